@@ -14,8 +14,7 @@ FIRST_YEAR, LAST_YEAR = 1900, 2099
 
 def has_valid_date_id() -> Column:
     """Whether ``date_id`` is valid; never null, so it can be negated."""
-    date_id = F.col("date_id")
-    return date_id.isNotNull() & date_id.rlike(r"\ADT[0-9]{5}\z")
+    return F.expr(r"date_id IS NOT NULL AND date_id RLIKE r'\ADT[0-9]{5}\z'")
 
 
 def valid_date_id() -> Column:

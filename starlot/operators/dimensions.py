@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from starlot.functions.dates import day_number
 from starlot.functions.sales import row_count
 from starlot.operators.joins import lookup, side_by_side
-from starlot.operators.keys import KeyScheme, interleaved_keys
 from starlot.schemas import Dimension
 
 
@@ -66,30 +65,26 @@ def unambiguous_members(silver: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def lowest_keys(stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """Each stored id once, with its lowest key. An inherited dimension may hold an id under several."""
+    """The dimension's key map: each id once, with its lowest key. An inherited table may hold an id under several."""
     return stored.groupBy(dimension.id).agg(F.min(dimension.key).alias(dimension.key))
 
 
-def new_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The members whose id the stored dimension lacks.
+def new_members(members: DataFrame, key_map: DataFrame, dimension: Dimension) -> DataFrame:
+    """The members whose id has no key yet.
 
     This is an outer join because the optimizer would push an anti join below the aggregate that made ``members``,
     where it probes once per sale instead of once per id.
     """
-    keyed = lookup(members, lowest_keys(stored, dimension), [dimension.id])
-    return keyed.where(F.isnull(dimension.key)).drop(dimension.key)
-
-
-def upsert_members(
-    stored: DataFrame, members: DataFrame, dimension: Dimension, above: int, keys: KeyScheme = interleaved_keys
-) -> DataFrame:
-    """The dimension after an upsert: known ids take the incoming label, even null, and new ids get keys ``above``."""
-    added = keys(new_members(members, stored, dimension), dimension, above)
-    if dimension.label:
-        incoming = members.select(dimension.id, F.struct(dimension.label).alias("incoming"))
-        label = F.when(F.isnull("incoming"), F.col(dimension.label)).otherwise(F.col("incoming")[dimension.label])
-        stored = lookup(stored, incoming, [dimension.id]).withColumn(dimension.label, label).drop("incoming")
-    return stored.unionByName(added)
+    return lookup(members, key_map, [dimension.id]).where(F.isnull(dimension.key)).drop(dimension.key)
+
+
+def relabel(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """All stored rows; those whose id is among the members take the member's label, even a null one."""
+    if not dimension.label:
+        return stored
+    incoming = members.selectExpr(dimension.id, f"{dimension.label} AS new_label", "true AS is_sent")
+    label = F.expr(f"if(is_sent, new_label, {dimension.label})")
+    return lookup(stored, incoming, [dimension.id]).withColumn(dimension.label, label).drop("new_label", "is_sent")
 
 
 def classify_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:

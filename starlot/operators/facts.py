@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.functions.sales import row_count
-from starlot.operators.dimensions import lowest_keys, surplus_keys
+from starlot.operators.dimensions import surplus_keys
 from starlot.operators.joins import lookup, matching, not_matching
 from starlot.schemas import DIMENSIONS, FACT_KEYS, MEASURES, Dimension
 from starlot.storage.scratch import materialize
@@ -17,10 +17,10 @@ from starlot.storage.scratch import materialize
 Dimensions = Mapping[Dimension, DataFrame]
 
 
-def with_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add the lowest key of each id, or null for a null or unknown id. No sale is lost and none is doubled."""
-    for dimension, members in dimensions.items():
-        sales = lookup(sales, lowest_keys(members.where(F.isnotnull(dimension.id)), dimension), [dimension.id])
+def with_keys(sales: DataFrame, key_maps: Dimensions) -> DataFrame:
+    """Add the key of each id, or null for a null or unknown id. No sale is lost, and with one key per id none doubled."""
+    for dimension, key_map in key_maps.items():
+        sales = lookup(sales, key_map.where(F.isnotnull(dimension.id)), [dimension.id])
     return sales
 
 

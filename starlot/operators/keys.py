@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.operators.running import running_totals
@@ -26,9 +26,9 @@ def interleaved_keys(members: DataFrame, dimension: Dimension, above: int) -> Da
     Ids are hashed into lanes and numbered within their lane. Each lane owns every ``KEY_LANES``-th key, so no lane
     needs to know how many ids the others hold.
     """
-    lane = F.pmod(F.xxhash64(dimension.id), F.lit(KEY_LANES))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(dimension.id)).cast("bigint") - 1
-    return members.withColumn(dimension.key, place * KEY_LANES + lane + (above + 1))
+    lane = f"pmod(xxhash64({dimension.id}), {KEY_LANES})"
+    place = f"(row_number() OVER (PARTITION BY {lane} ORDER BY {dimension.id}) - 1L)"
+    return members.withColumn(dimension.key, F.expr(f"{above + 1}L + {place} * {KEY_LANES} + {lane}"))
 
 
 def gap_free_keys(members: DataFrame, dimension: Dimension, above: int) -> DataFrame:
@@ -37,6 +37,7 @@ def gap_free_keys(members: DataFrame, dimension: Dimension, above: int) -> DataF
     return numbered.withColumn(dimension.key, F.col(dimension.key) + above)
 
 
-def highest_keys(rows: DataFrame, keys: list[str]) -> dict[str, int]:
-    """The greatest value of each key column, or 0 if it has none."""
-    return rows.agg(*(F.coalesce(F.max(key), F.lit(0)).alias(key) for key in keys)).first().asDict()
+def greatest_key(members: DataFrame, dimension: Dimension) -> int:
+    """The greatest key of a dimension, or 0 if it is empty."""
+    top = members.select(dimension.key).orderBy(F.desc(dimension.key)).first()
+    return top[dimension.key] if top else 0

@@ -45,11 +45,6 @@ class LoadWindow:
     def is_empty(self) -> bool:
         return self.watermark == self.last_load
 
-    @property
-    def batch(self) -> str:
-        """The name under which tables take in this window."""
-        return "empty-window" if self.is_empty else f"through-{self.current_load}"
-
     def rows_of(self, sales: DataFrame) -> DataFrame:
         if self.is_empty:
             return sales.where(F.lit(False))

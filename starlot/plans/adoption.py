@@ -5,10 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starlot.operators.facts import Dimensions, with_members
 from starlot.operators.frames import with_lineage
-from starlot.operators.keys import highest_keys
 from starlot.schemas import BOOKING_DATE, FACT_KEYS
 from starlot.session import concurrently
 from starlot.storage.periods import PERIOD, period
@@ -36,7 +36,8 @@ def _adopt_facts(warehouse: Warehouse, facts: DataFrame, dates: DataFrame) -> No
     written later take their keys from the dimensions, so the note saves every load a scan of the fact table.
     """
     table = warehouse.facts
-    days = warehouse.period_days(table, facts)
+    days = warehouse.period_days(facts)
     rows = with_lineage(with_members(facts, {BOOKING_DATE: dates})).withColumn(PERIOD, period(days))
-    folders, highest = concurrently(warehouse.spark, partial(table.stage, rows), partial(highest_keys, facts, FACT_KEYS))
-    table.publish(folders, period_days=days, highest_keys=highest)
+    highest_keys = facts.agg(*(F.max(key).alias(key) for key in FACT_KEYS))
+    folders, highest = concurrently(warehouse.spark, partial(table.stage, rows), highest_keys.first)
+    table.publish(folders, period_days=days, highest_keys=highest.asDict())

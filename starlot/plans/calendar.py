@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starlot.functions.dates import sale_date
 from starlot.functions.sales import row_count
+from starlot.operators.dimensions import lowest_keys
 from starlot.operators.facts import with_keys
 from starlot.schemas import BOOKING_DATE, schema
 from starlot.sources.dataset import Dataset
@@ -29,7 +30,7 @@ def calendar_of(sales: DataFrame, dates: DataFrame) -> DataFrame:
         )
     )
     date = F.col("winner.date")
-    return with_keys(elected, {BOOKING_DATE: dates}).select(
+    return with_keys(elected, {BOOKING_DATE: lowest_keys(dates, BOOKING_DATE)}).select(
         "date_id",
         BOOKING_DATE.key,
         date.alias("calendar_date"),

@@ -1,4 +1,4 @@
-"""Control tables: how far each source has been loaded."""
+"""How far loading has come: the watermark, the windows each table has taken in, and logs of runs."""
 
 from __future__ import annotations
 
@@ -9,43 +9,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.operators.frames import literal_frame
+from starlot.operators.windows import latest
 from starlot.schemas import INT, LOAD_CONTROL, TEXT, schema
-from starlot.sources.dataset import SALES_TABLE
 from starlot.sources.deliveries import Delivery
 from starlot.storage.table import BATCH, Table
 from starlot.storage.warehouse import Warehouse
 
 RUN_LOG = schema(run_no=INT, delivery_no=INT, last_load=TEXT, current_load=TEXT)
 
+_WINDOW_PREFIX = "through-"
 
-def watermark_in(load_control: DataFrame, source_name: str = SALES_TABLE) -> str | None:
+LogEntry = dict[str, Any]
+
+
+def watermark_in(load_control: DataFrame, source_name: str) -> str | None:
     """The greatest ``date_id`` loaded from the source, or None if it was never loaded."""
     row = load_control.where(F.col("source_name") == source_name).first()
     return row["last_load"] if row else None
 
 
-def store_watermark(warehouse: Warehouse, watermark: str | None, source_name: str = SALES_TABLE) -> None:
-    """Set one source's watermark. This comes last in a load, so that a stopped load is taken up again."""
+def read_watermark(warehouse: Warehouse) -> str | None:
+    return watermark_in(warehouse.load_control.read(), warehouse.source_name)
+
+
+def store_watermark(warehouse: Warehouse, watermark: str | None) -> None:
+    """Set the watermark of the warehouse's source. This comes last in a load, so a stopped load is taken up again."""
     table = warehouse.load_control
-    stored = table.version.notes.get("watermarks", {})
-    if source_name not in stored or stored[source_name] != watermark:
-        others = table.read().where(F.col("source_name") != source_name)
-        own = literal_frame(warehouse.spark, [(source_name, watermark)], LOAD_CONTROL)
-        table.overwrite(others.unionByName(own), watermarks=stored | {source_name: watermark})
+    if not table.exists() or read_watermark(warehouse) != watermark:
+        others = table.read().where(F.col("source_name") != warehouse.source_name)
+        own = literal_frame(warehouse.spark, [(warehouse.source_name, watermark)], LOAD_CONTROL)
+        table.overwrite(others.unionByName(own))
+
+
+def window_batch(watermark: str | None) -> str:
+    """The name under which a table takes in the window that ends at ``watermark``."""
+    return _WINDOW_PREFIX + (watermark or "")
+
+
+def loaded_through(table: Table) -> str | None:
+    """The end of the last window that the table took in. It is published with the rows, so it is never out of step."""
+    return latest(*map(_end_of_window, table.version.batches))
+
+
+def rows_after(table: Table, watermark: str | None) -> DataFrame:
+    """The table's rows above ``watermark``. Folders of earlier windows are not even listed."""
+    if watermark is None:
+        return table.read()
+    ends = {partition: _end_of_window(partition) for partition in table.version.folders}
+    later = [partition for partition, end in ends.items() if end is None or end > watermark]
+    return table.read(later).where(F.col("date_id") > watermark)
+
+
+def _end_of_window(batch: str) -> str | None:
+    return (batch.removeprefix(_WINDOW_PREFIX) or None) if batch.startswith(_WINDOW_PREFIX) else None
 
 
-def run_logged(log: Table, deliveries: Iterable[Delivery], run: Callable[[Delivery, str | None], dict[str, Any]]) -> None:
-    """Call ``run(delivery, last_load)`` for each delivery that the log lacks, and log what it returns.
+def run_logged(log: Table, deliveries: Iterable[Delivery], run: Callable[[Delivery, LogEntry], LogEntry]) -> None:
+    """Call ``run(delivery, previous_entry)`` for each delivery that the log lacks, and log what it returns.
 
     The log has the ``RUN_LOG`` columns and any others. It is also the control table: a run starts from the
     ``current_load`` of the run before, so one write both finishes a run and moves the watermark.
     """
     columns = schema(**{each.name: each.dataType for each in log.schema if each.name != BATCH})
+    last_row = log.read(log.version.batches[-1:]).first()
+    previous = last_row.asDict() if last_row else dict.fromkeys(columns.names)
     for delivery in deliveries:
-        finished = log.version.batches
-        if delivery.batch in finished:
+        if log.has_batch(delivery.batch):
             continue
-        last_load = log.read(finished[-1:]).first()["current_load"] if finished else None
-        entry = {"run_no": len(finished), "delivery_no": delivery.number, "last_load": last_load}
-        entry |= run(delivery, last_load)
+        entry = run(delivery, previous)
+        entry |= {"run_no": log.version.number, "delivery_no": delivery.number, "last_load": previous["current_load"]}
         log.append(literal_frame(log.spark, [[entry[name] for name in columns.names]], columns), delivery.batch)
+        previous = entry

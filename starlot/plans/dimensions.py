@@ -13,11 +13,12 @@ from starlot.operators.dimensions import (
     distinct_pairs,
     label_or_null,
     latest_members,
+    lowest_keys,
     new_members,
-    upsert_members,
+    relabel,
 )
 from starlot.operators.frames import per_dimension
-from starlot.operators.keys import KeyScheme, gap_free_keys, highest_keys, interleaved_keys
+from starlot.operators.keys import KeyScheme, gap_free_keys, greatest_key, interleaved_keys
 from starlot.operators.silver import refine
 from starlot.plans.adoption import adopt_table
 from starlot.schemas import BOOKING_DATE, BRANCH, DEALER, DIMENSIONS, MODEL, Dimension
@@ -29,9 +30,20 @@ from starlot.storage.warehouse import Warehouse
 def highest_key(warehouse: Warehouse, dimension: Dimension) -> int:
     """The key above which new members start: the highest in the dimension or in inherited facts, at least 0."""
     table = warehouse.dimensions[dimension]
-    in_dimension = highest_keys(table.read(), [dimension.key]) if table.exists() else {}
-    in_facts = warehouse.facts.version.notes.get("highest_keys", {})
-    return max(0, in_dimension.get(dimension.key, 0), in_facts.get(dimension.key, 0))
+    in_facts = warehouse.facts.version.notes.get("highest_keys", {}).get(dimension.key)
+    return max(0, greatest_key(table.read(), dimension) if table.exists() else 0, in_facts or 0)
+
+
+def key_map(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """One key per id. Only an inherited table needs an aggregate for that; one built here is noted as ``unique_ids``."""
+    table = warehouse.dimensions[dimension]
+    if table.version.notes.get("unique_ids"):
+        return table.read().select(dimension.id, dimension.key)
+    return lowest_keys(table.read(), dimension)
+
+
+def key_maps(warehouse: Warehouse) -> dict[Dimension, DataFrame]:
+    return {dimension: key_map(warehouse, dimension) for dimension in DIMENSIONS}
 
 
 def upsert_dimension(
@@ -41,23 +53,32 @@ def upsert_dimension(
     batch: str | None = None,
     keys: KeyScheme = interleaved_keys,
 ) -> None:
-    """Merge members, one row per id, into a dimension. A missing table is created; a known ``batch`` is skipped."""
+    """Merge members, one row per id, into a dimension: relabel the known, add the others and delete nothing."""
     table = warehouse.dimensions[dimension]
-    if not table.has_batch(batch):
-        table.overwrite(upsert_members(table.read(), members, dimension, highest_key(warehouse, dimension), keys), batch)
+    above = highest_key(warehouse, dimension)
+    if table.exists():
+        added = keys(new_members(members, key_map(warehouse, dimension), dimension), dimension, above)
+        table.overwrite(relabel(table.read(), members, dimension).unionByName(added), batch)
+    else:
+        table.overwrite(keys(members, dimension, above), batch, unique_ids=True)
 
 
 def upsert_dimensions(
     warehouse: Warehouse,
     silver: DataFrame,
     batch: str | None = None,
+    *,
+    again: bool = False,
     keys: KeyScheme = interleaved_keys,
     members: Callable[[DataFrame, Dimension], DataFrame] = latest_members,
 ) -> None:
-    """Merge the members of refined sales into all four dimensions at once. Each reads only its own columns."""
+    """Merge the members of refined sales into all four dimensions at once. Each reads only its own columns.
+
+    A dimension that has taken in ``batch`` is skipped, unless it is to be merged ``again``.
+    """
     for_each(
         warehouse.spark,
-        DIMENSIONS,
+        [dimension for dimension, table in warehouse.dimensions.items() if again or not table.has_batch(batch)],
         lambda dimension: upsert_dimension(warehouse, dimension, members(silver, dimension), batch, keys),
     )
 
@@ -137,8 +158,8 @@ def surrogate_keys_gap_free(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def numbered(dimension: Dimension) -> DataFrame:
         stored = data.stored_dimension(dimension)
-        unknown = new_members(data.sales().select(dimension.id).distinct(), stored, dimension)
-        keyed = gap_free_keys(unknown, dimension, highest_keys(stored, [dimension.key])[dimension.key])
+        unknown = new_members(data.sales().select(dimension.id).distinct(), lowest_keys(stored, dimension), dimension)
+        keyed = gap_free_keys(unknown, dimension, greatest_key(stored, dimension))
         return keyed.select(F.col(dimension.id).alias("member_id"), F.col(dimension.key).alias("member_key"))
 
     return per_dimension(for_each(spark, DIMENSIONS, numbered).get)

@@ -22,6 +22,7 @@ from starlot.operators.frames import empty_frame, with_lineage
 from starlot.operators.joins import matching, not_matching
 from starlot.operators.silver import refine
 from starlot.plans.adoption import adopt_gold
+from starlot.plans.dimensions import key_maps
 from starlot.schemas import BOOKING_DATE, DELIVERY, DIMENSIONS, FACTS, LINEAGE, REFINED_SALES, Dimension, schema
 from starlot.session import concurrently, for_each
 from starlot.sources.dataset import Dataset
@@ -36,24 +37,32 @@ class AmbiguousMatch(ValueError):
     """A strict merge found several sales for one stored fact row."""
 
 
-def fact_rows(silver: DataFrame, dimensions: Dimensions, period_days: int) -> DataFrame:
+def fact_rows(silver: DataFrame, keys: Dimensions, period_days: int) -> DataFrame:
     """Refined sales with their keys and their partition.
 
     The partition depends on the date key alone, so all rows of a grain lie in one partition and a merge can ignore
     the others.
     """
     partition = F.when(F.isnull(BOOKING_DATE.key), UNDATED).otherwise(period(period_days))
-    return with_keys(with_lineage(silver), dimensions).withColumn(PERIOD, partition)
+    return with_keys(with_lineage(silver), keys).withColumn(PERIOD, partition)
 
 
 def upsert_facts(
-    warehouse: Warehouse, silver: DataFrame, batch: str | None = None, rule: MergeRule = replace_grains
+    warehouse: Warehouse,
+    silver: DataFrame,
+    batch: str | None = None,
+    *,
+    again: bool = False,
+    rule: MergeRule = replace_grains,
 ) -> None:
-    """Merge refined sales into the facts by ``rule``. A missing table is created; a known ``batch`` is skipped."""
+    """Merge refined sales into the facts by ``rule``, creating the table if it is missing.
+
+    A ``batch`` that the table has taken in is skipped, unless it is to be merged ``again``.
+    """
     table = warehouse.facts
-    if not table.has_batch(batch):
-        days = warehouse.period_days(table, silver)
-        table.merge(fact_rows(silver, warehouse.read_dimensions(), days), rule, batch, period_days=days)
+    if again or not table.has_batch(batch):
+        days = warehouse.period_days(silver)
+        table.merge(fact_rows(silver, key_maps(warehouse), days), rule, batch, period_days=days)
 
 
 def rejected_facts_table(warehouse: Warehouse) -> Table:
@@ -90,8 +99,8 @@ def waiting_sales_table(warehouse: Warehouse) -> Table:
 def upsert_ready_facts(warehouse: Warehouse, silver: DataFrame) -> None:
     """Replace the grains of the sales whose members all have keys, and let the other sales wait."""
     table = warehouse.facts
-    days = warehouse.period_days(table, silver)
-    ready, waiting = split_off_unknown(fact_rows(silver, warehouse.read_dimensions(), days))
+    days = warehouse.period_days(silver)
+    ready, waiting = split_off_unknown(fact_rows(silver, key_maps(warehouse), days))
     concurrently(
         warehouse.spark,
         partial(table.merge, ready, replace_grains, period_days=days),
@@ -101,12 +110,11 @@ def upsert_ready_facts(warehouse: Warehouse, silver: DataFrame) -> None:
 
 def backfill_facts(warehouse: Warehouse, silver: DataFrame, first_date_id: str, last_date_id: str) -> None:
     """Replace all facts of the date dimension's days in an inclusive range by the sales of those days."""
-    table, dimensions = warehouse.facts, warehouse.read_dimensions()
-    days = warehouse.period_days(table, silver)
+    days = warehouse.period_days(silver)
     in_range = F.col("date_id").between(first_date_id, last_date_id)
-    reloaded = dimensions[BOOKING_DATE].where(in_range)
-    table.merge(
-        fact_rows(matching(silver.where(in_range), reloaded, ["date_id"]), dimensions, days),
+    reloaded = warehouse.dimensions[BOOKING_DATE].read().where(in_range)
+    warehouse.facts.merge(
+        fact_rows(matching(silver.where(in_range), reloaded, ["date_id"]), key_maps(warehouse), days),
         lambda stored, incoming: not_matching(stored, reloaded, [BOOKING_DATE.key]).unionByName(incoming),
         also_rewrite=[str(number) for (number,) in reloaded.select(period(days)).distinct().collect()],
         period_days=days,
@@ -124,7 +132,7 @@ def collapse_duplicate_members(warehouse: Warehouse) -> DataFrame:
     table.publish(repaired)
 
     def collapse(dimension: Dimension) -> None:
-        warehouse.dimensions[dimension].overwrite(surviving_members(dimensions[dimension], dimension))
+        warehouse.dimensions[dimension].overwrite(surviving_members(dimensions[dimension], dimension), unique_ids=True)
 
     for_each(warehouse.spark, DIMENSIONS, collapse)
     return table.read_folders(repaired, flagged)

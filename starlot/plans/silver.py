@@ -16,10 +16,9 @@ from starlot.storage.table import Table
 from starlot.storage.warehouse import Warehouse
 
 
-def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, batch: str = "rebuild") -> None:
+def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, batch: str = "rebuild", reload: int | None = None) -> None:
     """Overwrite Silver with the refined rows of ``bronze``."""
-    silver = warehouse.silver
-    silver.publish(silver.stage(with_lineage(refine(bronze)), batch), batch, afresh=True)
+    warehouse.silver.overwrite(with_lineage(refine(bronze)), batch, afresh=True, reload=reload)
 
 
 def append_to_silver(warehouse: Warehouse, sales: DataFrame, batch: str) -> None:
@@ -56,6 +55,5 @@ def silver_incremental_append(spark: SparkSession, data_dir: str, output_dir: st
     Returns all of Silver, with the ``delivery_no`` of each row (null for the history).
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    for delivery in deliveries(data.sales(), data.increments()):
-        append_to_silver(warehouse, delivery.rows, delivery.batch)
+    warehouse.silver.append_all({each.batch: refine(each.rows) for each in deliveries(data.sales(), data.increments())})
     return warehouse.silver.read_by_name().select(*REFINED_SALES.names, "delivery_no")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import suppress
 from enum import Enum
 from functools import partial
@@ -21,11 +21,11 @@ from starlot.operators.silver import refine
 from starlot.operators.windows import LoadWindow
 from starlot.plans.adoption import adopt_gold, adopt_table
 from starlot.plans.bronze import append_pending, append_window, quarantine_undated, reload_all
-from starlot.plans.control import store_watermark, watermark_in
+from starlot.plans.control import loaded_through, rows_after, store_watermark, watermark_in, window_batch
 from starlot.plans.dimensions import highest_key, upsert_dimensions
 from starlot.plans.facts import fact_rows, upsert_facts
 from starlot.plans.ingest import ingest_lines
-from starlot.plans.silver import rebuild_silver
+from starlot.plans.silver import append_to_silver, rebuild_silver
 from starlot.schemas import (
     BOOKING_DATE,
     DEALER,
@@ -38,8 +38,8 @@ from starlot.schemas import (
     Dimension,
 )
 from starlot.session import concurrently, for_each
-from starlot.sources.dataset import SALES_TABLE, Dataset
-from starlot.sources.deliveries import deliveries
+from starlot.sources.dataset import Dataset
+from starlot.sources.deliveries import Delivery, deliveries
 from starlot.storage.catalog import Folders
 from starlot.storage.warehouse import Warehouse
 
@@ -62,43 +62,50 @@ def run_star(
     output: str | Warehouse | None,
     incremental: bool = True,
     *,
-    source_name: str = SALES_TABLE,
+    reprocess: bool = False,
     after_step: Callable[[Step], None] = lambda step: None,
 ) -> Warehouse:
     """Load the sales of ``source`` through all layers of the warehouse in the folder ``output``.
 
-    An incremental run appends the days above the watermark to Bronze, rebuilds Silver and upserts the dimensions and
-    then the facts, creating whatever is missing. Otherwise all layers are replaced. Each table records the state of
-    Bronze that it reflects, so after a stop at any point the next run does just the steps that are left.
+    An incremental run appends the days above the watermark to Bronze. Silver, the dimensions and then the facts each
+    take in the days they lack, so a run costs what is new, and after a stop at any point the next run does just what
+    is left. With ``reprocess``, Silver is overwritten from all of Bronze and all sales are merged into Gold again,
+    keeping its keys. Without ``incremental``, all layers are replaced. Missing tables are created either way.
+
     ``after_step`` is told of each finished step, for monitoring, and may raise to stop the run.
     """
     warehouse = output if isinstance(output, Warehouse) else Warehouse(source.sparkSession, output)
-    window = (append_pending if incremental else reload_all)(warehouse, source, source_name)
+    bronze, silver, facts = warehouse.bronze, warehouse.silver, warehouse.facts
+    window = append_pending(warehouse, source) if incremental else reload_all(warehouse, source)
     after_step(Step.BRONZE)
 
-    bronze = warehouse.bronze.version
-    batch = f"bronze-v{bronze.number}"
-    if not warehouse.silver.has_batch(batch):
-        rebuild_silver(warehouse, warehouse.bronze.read(), batch)
+    batch, reload = window_batch(loaded_through(bronze)), bronze.version.notes.get("reload")
+    if reprocess or silver.version.notes.get("reload") != reload or loaded_through(silver) is None:
+        rebuild_silver(warehouse, bronze.read(), batch, reload)
+    else:
+        append_to_silver(warehouse, rows_after(bronze, loaded_through(silver)), batch)
     after_step(Step.SILVER)
 
-    silver = warehouse.silver.read()
-    if bronze.notes.get("reload") != warehouse.facts.version.notes.get("reload"):
-        rebuild_gold(warehouse, silver, batch, reload=bronze.notes["reload"])
-    upsert_dimensions(warehouse, silver, batch)
-    after_step(Step.DIMENSIONS)
-    upsert_facts(warehouse, silver, batch)
+    if facts.version.notes.get("reload") != reload:
+        rebuild_gold(warehouse, silver.read(), batch, reload)
+        after_step(Step.DIMENSIONS)
+    else:
+        pending = silver.read() if reprocess else rows_after(silver, loaded_through(facts))
+        upsert_dimensions(warehouse, pending, batch, again=reprocess)
+        after_step(Step.DIMENSIONS)
+        upsert_facts(warehouse, pending, batch, again=reprocess)
     after_step(Step.FACTS)
 
-    store_watermark(warehouse, window.watermark, source_name)
+    store_watermark(warehouse, window.watermark)
     return warehouse
 
 
-def rebuild_gold(warehouse: Warehouse, silver: DataFrame, batch: str | None = None, **notes: int) -> None:
+def rebuild_gold(warehouse: Warehouse, silver: DataFrame, batch: str | None = None, reload: int | None = None) -> None:
     """Replace all five Gold tables by ones built from ``silver`` alone.
 
     Nothing is switched until all five are written. New keys lie above the old ones, so even during the switch an old
-    fact row cannot resolve to the wrong member.
+    fact row cannot resolve to the wrong member. The facts are switched last and note the ``reload`` of Bronze that
+    they stem from, which makes the next run finish a rebuild that stopped.
     """
 
     def stage(dimension: Dimension) -> Folders:
@@ -106,28 +113,33 @@ def rebuild_gold(warehouse: Warehouse, silver: DataFrame, batch: str | None = No
         return warehouse.dimensions[dimension].stage(members)
 
     staged = for_each(warehouse.spark, DIMENSIONS, stage)
-    dimensions = {each: warehouse.dimensions[each].read_folders(folders) for each, folders in staged.items()}
-    days = warehouse.period_days(warehouse.facts, silver)
-    facts = warehouse.facts.stage(fact_rows(silver, dimensions, days))
+    keys = {each: warehouse.dimensions[each].read_folders(staged[each]).select(each.id, each.key) for each in staged}
+    days = warehouse.period_days(silver, afresh=True)
+    facts = warehouse.facts.stage(fact_rows(silver, keys, days))
     for dimension, folders in staged.items():
-        warehouse.dimensions[dimension].publish(folders, batch, afresh=True)
-    warehouse.facts.publish(facts, batch, afresh=True, period_days=days, **notes)
+        warehouse.dimensions[dimension].publish(folders, batch, afresh=True, unique_ids=True)
+    warehouse.facts.publish(facts, batch, afresh=True, period_days=days, reload=reload)
 
 
-def load_delivery(warehouse: Warehouse, sales: DataFrame, batch: str) -> None:
-    """Upsert one delivery into Gold, however late its sales are. Its rows replace the stored rows of their grains.
+def load_deliveries(warehouse: Warehouse, batches: Iterable[Delivery]) -> None:
+    """Upsert deliveries into Gold in order, however late their sales are: first the dimensions, then the facts.
 
-    The fact table is written last and records the batch, which marks the delivery as finished.
+    A delivery's rows replace the stored rows of their grains, and it is finished once the fact table records it.
+    Keys never change, so the facts of one delivery can be merged while the dimensions take in the next.
     """
-    if warehouse.facts.has_batch(batch):
-        return
-    silver = refine(sales.where(has_valid_date_id()))
-    concurrently(
-        warehouse.spark,
-        partial(upsert_dimensions, warehouse, silver, batch),
-        partial(quarantine_undated, warehouse, sales, batch),
-    )
-    upsert_facts(warehouse, silver, batch)
+    unmerged_facts = []
+    for delivery in batches:
+        if warehouse.facts.has_batch(delivery.batch):
+            continue
+        silver = refine(delivery.rows.where(has_valid_date_id()))
+        concurrently(
+            warehouse.spark,
+            *unmerged_facts,
+            partial(upsert_dimensions, warehouse, silver, delivery.batch),
+            partial(quarantine_undated, warehouse, delivery.rows, delivery.batch),
+        )
+        unmerged_facts = [partial(upsert_facts, warehouse, silver, delivery.batch)]
+    concurrently(warehouse.spark, *unmerged_facts)
 
 
 def read_star(warehouse: Warehouse, *dimensions: Dimension) -> DataFrame:
@@ -157,13 +169,13 @@ def star_incremental_run(spark: SparkSession, data_dir: str, output_dir: str | N
         partial(_adopt_bronze, warehouse, data),
         partial(adopt_gold, warehouse, data.stored_dimensions(), data.stored_facts()),
     )
-    run_star(data.sales(), warehouse, incremental=True)
+    run_star(data.sales(), warehouse, incremental=True, reprocess=True)
     return read_star(warehouse).select(*FACT_KEYS, *GRAIN, *MEASURES)
 
 
 def _adopt_bronze(warehouse: Warehouse, data: Dataset) -> None:
     """Give a new Bronze the days that the inherited watermark counts as loaded."""
-    last_load = watermark_in(data.load_control())
+    last_load = watermark_in(data.load_control(), warehouse.source_name)
     if last_load is not None and not warehouse.bronze.exists():
         loaded = data.sales().where(F.col("date_id") <= last_load)
         append_window(warehouse, LoadWindow.pending_in(loaded, None), loaded)
@@ -187,8 +199,7 @@ def star_delivery_runs(spark: SparkSession, data_dir: str, output_dir: str | Non
     Returns every fact afterwards with its ids, labels and measures. A restart skips the finished deliveries.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    for delivery in deliveries(data.sales(), data.increments()):
-        load_delivery(warehouse, delivery.rows, delivery.batch)
+    load_deliveries(warehouse, deliveries(data.sales(), data.increments()))
     return read_star(warehouse).select(*MEMBER_COLUMNS, *MEASURES)
 
 

@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 
 # Results do not depend on these. Joins rely on adaptive execution to split the partitions of hot keys.
 SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -22,6 +23,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+MAX_CONCURRENT_STEPS = 8
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session with ``SETTINGS``, overridden by ``settings``."""
@@ -34,7 +37,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Every step has ended before the results are returned or the first error is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 

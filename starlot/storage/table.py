@@ -11,7 +11,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot.operators.frames import empty_frame
+from starlot.session import for_each
 from starlot.storage.catalog import WHOLE_TABLE, CatalogEntry, Folders
 from starlot.storage.files import Folder
 
@@ -51,9 +52,10 @@ class Table:
     @property
     def version(self) -> Version:
         """The live version, as found in storage."""
-        while self.folder.exists(_version_file(self._version.number + 1)):
-            self._version = self._stored_version(self._version.number + 1)
-        return self._version
+        version = self._version
+        while self.folder.exists(_version_file(version.number + 1)):
+            version = self._version = self._stored_version(version.number + 1)
+        return version
 
     def exists(self) -> bool:
         return self.version.number > 0
@@ -80,22 +82,28 @@ class Table:
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
-        return reader.parquet(*(self.folder / name for name in folders.values())).select(schema.names)
+        return reader.parquet(*(self.folder / name for name in folders.values())).selectExpr(*schema.names)
 
-    def overwrite(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> None:
+    def overwrite(self, rows: DataFrame, batch: str | None = None, *, afresh: bool = False, **notes: Any) -> None:
         """Replace all rows, creating the table if it is missing."""
-        self.publish(self.stage(rows, batch), batch, **notes)
+        self.publish(self.stage(rows, batch), batch, afresh=afresh, **notes)
 
-    def append(self, rows: DataFrame, batch: str, **notes: Any) -> None:
+    def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows as a new partition of a table partitioned by ``BATCH``, unless that batch was added before."""
         if not self.has_batch(batch):
-            self.replace_batch(rows, batch, **notes)
+            self.replace_batch(rows, batch)
 
-    def replace_batch(self, rows: DataFrame, batch: str, **notes: Any) -> None:
+    def append_all(self, batches: Mapping[str, DataFrame]) -> None:
+        """``append`` a backlog. The batches are written side by side and become visible one by one, in order."""
+        missing = [batch for batch in batches if not self.has_batch(batch)]
+        for batch, staged in for_each(self.spark, missing, lambda each: self.stage(batches[each], each)).items():
+            self.publish(self.version.folders | staged, batch)
+
+    def replace_batch(self, rows: DataFrame, batch: str) -> None:
         """Make these the rows of one batch, whether or not the table has it."""
         if self.partition_by != BATCH:
             raise ValueError(f"{self.name} is not partitioned by {BATCH}")
-        self.publish(self.version.folders | self.stage(rows, batch), batch, **notes)
+        self.publish(self.version.folders | self.stage(rows, batch), batch)
 
     def merge(
         self,
@@ -138,8 +146,8 @@ class Table:
 
     def publish(self, folders: Folders, batch: str | None = None, *, afresh: bool = False, **notes: Any) -> None:
         """Make exactly these folders the table. Earlier batch names and notes are kept unless ``afresh``."""
-        number = self.version.number + 1
-        earlier = Version() if afresh else self._version
+        live = self.version
+        number, earlier = live.number + 1, Version() if afresh else live
         batches = earlier.batches if batch is None or batch in earlier.batches else [*earlier.batches, batch]
         version = Version(number, folders, batches, earlier.notes | notes)
         self.register()
@@ -168,7 +176,7 @@ class Table:
         return Version(**json.loads(self.folder.read_text(_version_file(number)))) if number else Version()
 
     def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        rows = rows.select(schema.names)
+        rows = rows.selectExpr(*schema.names)
         if rows.schema.simpleString() != schema.simpleString():
             raise TypeError(f"{self.name} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         return rows

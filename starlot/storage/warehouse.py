@@ -34,14 +34,20 @@ class Warehouse:
     """Tables at ``<path>/<layer>/<table>``, known to the catalog as ``<name>_<layer>.<table>``.
 
     All state is in the folder, so a new object or a new application carries on where another stopped. Without a
-    ``path`` the warehouse is a new folder in the cluster's shared space. ``period_days`` fixes the length of the
-    booking periods that new tables are partitioned by; by default it follows from the size of their first load.
+    ``path`` the warehouse is a new folder in the cluster's shared space. ``source_name`` is its row in the control
+    table. ``period_days`` sets the length of the booking periods that a new fact table is partitioned by; by default
+    it follows from the size of the first load.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str | None = None, name: str | None = None, period_days: int | None = None
+        self,
+        spark: SparkSession,
+        path: str | None = None,
+        name: str | None = None,
+        source_name: str = "car_sales",
+        period_days: int | None = None,
     ):
-        self.spark = spark
+        self.spark, self.source_name = spark, source_name
         self.folder = Folder(spark, path or shared_folder(spark).new_subfolder("starlot-warehouse"))
         self.name = name or "sales_" + sha256(self.folder.uri.encode()).hexdigest()[:12]
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
@@ -86,9 +92,10 @@ class Warehouse:
     def read_dimensions(self) -> dict[Dimension, DataFrame]:
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
 
-    def period_days(self, table: Table, first_load: DataFrame) -> int:
-        """The period length of ``table``. Writers store it as the note ``period_days``, which then always wins."""
-        return table.version.notes.get("period_days") or self._period_days or suitable_period_days(first_load)
+    def period_days(self, first_load: DataFrame, afresh: bool = False) -> int:
+        """The period length of the fact table. Writers store it as a note, which holds until they start ``afresh``."""
+        stored = None if afresh else self.facts.version.notes.get("period_days")
+        return stored or self._period_days or suitable_period_days(first_load)
 
     def stream_progress(self, stream: str) -> str:
         """The checkpoint folder of a streaming job. It lies with the tables because it describes what they hold."""

@@ -85,7 +85,7 @@ def load_star_stream(warehouse: Warehouse, sales: DataFrame) -> None:
             partial(upsert_dimensions, warehouse, silver, batch),
             partial(quarantine_undated, warehouse, rows, batch),
         )
-        upsert_facts(warehouse, keep_latest_delivery(silver, GRAIN), batch, replace_earlier_deliveries)
+        upsert_facts(warehouse, keep_latest_delivery(silver, GRAIN), batch, rule=replace_earlier_deliveries)
 
     drain(sales, warehouse, "star", load)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starlot.functions.dates import sale_date, week_start
 from starlot.functions.sales import model_category, row_count
-from starlot.operators.dimensions import new_members
+from starlot.operators.dimensions import lowest_keys, new_members
 from starlot.operators.facts import Dimensions
 from starlot.operators.frames import per_dimension
 from starlot.operators.joins import not_matching
@@ -52,7 +52,8 @@ def watch_unknown_members(warehouse: Warehouse, sales: DataFrame, dimensions: Di
 
     def unknown(sightings: DataFrame, dimension: Dimension) -> DataFrame:
         ids = sightings.where(F.isnotnull(dimension.id)).groupBy(dimension.id).agg(*totals)
-        return new_members(ids, dimensions[dimension], dimension).withColumnRenamed(dimension.id, "member_id")
+        key_map = lowest_keys(dimensions[dimension], dimension)
+        return new_members(ids, key_map, dimension).withColumnRenamed(dimension.id, "member_id")
 
     def update(rows: DataFrame, batch: str) -> None:
         if not table.has_batch(batch):
