@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starlot.functions.dates import has_calendar_month, month_number, year_and_month
 from starlot.functions.sales import model_category, row_count
 from starlot.operators.frames import literal_frame
-from starlot.operators.joins import lookup
+from starlot.operators.joins import lookup, side_by_side
 from starlot.schemas import BIGINT, DOUBLE, schema
 from starlot.sources.dataset import Dataset
 from starlot.storage.scratch import materialize
@@ -44,7 +44,7 @@ def category_demand_forecast(
     )
     cutoff = last_year * 12 + last_month - 1
     forecasts = forecast_units(history.where(F.col("month") <= cutoff), cutoff, horizon_months)
-    return lookup(forecasts, history, ["model_category", "month"]).select(
+    return side_by_side(forecasts, history, ["model_category", "month"], "left").select(
         "model_category",
         *year_and_month(F.col("month")),
         "forecast_units",
@@ -73,7 +73,7 @@ def forecast_units(history: DataFrame, cutoff: int, horizon_months: int) -> Data
     )
     forecast = F.col("market_units") * F.col("share") * F.greatest(1 + F.col("drift") * age, F.lit(0.0))
     months = shares.withColumn("month", F.explode(F.lit(future).cast("array<bigint>")))
-    return months.join(fitted, "month").select("model_category", "month", forecast.alias("forecast_units"))
+    return lookup(months, fitted, ["month"]).select("model_category", "month", forecast.alias("forecast_units"))
 
 
 def _market_units(history: DataFrame, cutoff: int, future: list[int]) -> dict[int, float]:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlot.functions.sales import row_count, sum_or_zero
+from starlot.functions.sales import plain_text, row_count, sum_or_zero
 from starlot.operators.components import linked_groups
 from starlot.operators.joins import lookup
 from starlot.schemas import DEALER
@@ -22,8 +20,8 @@ def dealer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     seen = data.sales().select(DEALER.attributes).unionByName(data.stored_dimension(DEALER).select(DEALER.attributes))
-    name = F.nullif(F.translate(F.trim("dealer_name"), ascii_uppercase, ascii_lowercase), F.lit(""))
-    names = materialize(seen.where(F.col("dealer_id") != "").distinct().select("dealer_id", name.alias("plain_name")))
+    pairs = seen.where(F.col("dealer_id") != "").distinct()
+    names = materialize(pairs.select("dealer_id", plain_text("dealer_name").alias("plain_name")))
     dealers = linked_groups(names, "dealer_id", "plain_name")
     groups = dealers.groupBy("component").agg(F.min("dealer_id").alias("group_id"), row_count("group_size"))
     return lookup(dealers, groups, ["component"]).drop("component")
@@ -43,4 +41,5 @@ def dealer_branch_networks(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("component")
         .agg(F.count_distinct("branch_id").alias("network_branches"), F.sum("revenue").alias("network_revenue"))
     )
-    return lookup(dealers, members.join(business, "component"), ["component"]).drop("component")
+    networks = materialize(members.join(business, "component"))
+    return lookup(dealers, networks, ["component"]).drop("component")

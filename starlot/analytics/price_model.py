@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starlot.functions.dates import has_calendar_month, month_number
 from starlot.functions.sales import is_priced, model_category, rev_per_unit, row_count
-from starlot.operators.joins import lookup
+from starlot.operators.joins import lookup_each
 from starlot.operators.median import rough_medians
 from starlot.schemas import GRAIN
 from starlot.session import concurrently
@@ -80,8 +80,11 @@ class PriceModel:
         priced = sales.where(is_priced()).withColumn("price", rev_per_unit())
         medians = rough_medians(priced, "model_id", "price")
         models = materialize(medians.select("model_id", F.log("median").alias("model_level")))
-        residuals = lookup(priced, models, ["model_id"]).withColumn("residual", F.log("price") - F.col("model_level"))
-        residuals = residuals.where(F.isnotnull("model_id") & (F.abs("residual") < log(OUTLIER_FACTOR)))
+        residuals = (
+            lookup_each(priced, {"model_id": models})
+            .withColumn("residual", F.log("price") - F.col("model_level"))
+            .where(F.abs("residual") < log(OUTLIER_FACTOR))
+        )
         market, (overall_level,) = concurrently(
             sales.sparkSession, lambda: MarketEffects.fit(residuals), models.agg(F.avg("model_level")).first
         )
@@ -90,11 +93,11 @@ class PriceModel:
         return cls(models, dealers, market, overall_level)
 
     def score(self, sales: DataFrame) -> DataFrame:
-        """Add ``expected_price``. An unseen model is priced like its category, and an unseen category like all models."""
+        """Add ``expected_price``. An unseen model is priced like its category, or failing that like all models."""
         category = model_category().alias("price_category")
         categories = self.models.groupBy(category).agg(F.avg("model_level").alias("category_level"))
-        known = lookup(sales.select("*", category), self.models, ["model_id"])
-        known = lookup(lookup(known, categories, ["price_category"]), self.dealers, ["dealer_id"])
+        tables = {"model_id": self.models, "price_category": categories, "dealer_id": self.dealers}
+        known = lookup_each(sales.select("*", category), tables)
         level = F.coalesce("model_level", "category_level", F.lit(self.overall_level).cast("double"))
         log_price = level + self.market.log_factor() + F.coalesce("dealer_premium", F.lit(0.0))
         return known.select(*sales.columns, F.exp(log_price).alias("expected_price"))

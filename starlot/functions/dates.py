@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_NUMBERS = 100_000
 FIRST_YEAR, LAST_YEAR = 1900, 2099
 
 
@@ -27,6 +28,11 @@ def day_number() -> Column:
     return F.substring(valid_date_id(), 3, 5).cast("int")
 
 
+def delivery_then_day() -> Column:
+    """An integer that orders sales by ``delivery_no`` and then by booking day, with invalid ids first."""
+    return F.col("delivery_no").cast("bigint") * (DAY_NUMBERS + 1) + F.coalesce(day_number(), F.lit(-1))
+
+
 def days_before(date_id: str | None, days: int) -> str | None:
     """The id so many days before a valid ``date_id``; None if there is no such day."""
     if date_id is None or int(date_id[2:]) < days:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def is_blank(column: str) -> Column:
     return F.trim(column) == ""
 
 
+def plain_text(column: str) -> Column:
+    """The text without outer spaces and with ASCII letters in lower case; null if nothing is left."""
+    return F.nullif(F.translate(F.trim(column), ascii_uppercase, ascii_lowercase), F.lit(""))
+
+
 def row_hash(columns: list[str]) -> Column:
     """A 64-bit hash of the columns. ``xxhash64`` skips nulls, so where they stand is hashed as well."""
     return F.xxhash64(*columns, *(F.isnull(column) for column in columns))

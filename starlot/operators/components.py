@@ -27,15 +27,15 @@ def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
     renamings = []
     while not edges.isEmpty():
         renamings.append(materialize(_nearby_names(edges, seed=len(renamings))))
-        edges = _distinct_edges(_renamed(_renamed(edges, "node", renamings[-1]), "other", renamings[-1]))
+        edges = _distinct_edges(_renamed(edges, renamings[-1], "node", "other"))
 
     # Composed from the last, smallest renaming backwards, so each member takes part in one join only.
     members = pairs.select(member).distinct().withColumn("component", F.col(member))
     if renamings:
         final_names = renamings.pop()
         for earlier in reversed(renamings):
-            final_names = _renamed(earlier, "name", final_names)
-        members = materialize(_renamed(members, "component", final_names))
+            final_names = materialize(_renamed(earlier, final_names, "name"))
+        members = materialize(_renamed(members, final_names, "component"))
     return members
 
 
@@ -61,6 +61,7 @@ def _nearby_names(edges: DataFrame, seed: int) -> DataFrame:
     return lookup(first, second, ["neighbour"]).select("node", name.alias("name"))
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    new_names = names.select(F.col("node").alias(column), F.col("name").alias("new_name"))
-    return lookup(rows, new_names, [column]).withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+def _renamed(rows: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
+    tables = {column: names.selectExpr(f"node AS {column}", f"name AS new_{column}") for column in columns}
+    new_names = {column: F.coalesce(f"new_{column}", column) for column in columns}
+    return lookup_each(rows, tables).withColumns(new_names).select(rows.columns)

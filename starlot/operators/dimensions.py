@@ -5,6 +5,8 @@ Ids match exactly, and null is an id like any other. Otherwise the null member w
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +29,16 @@ def distinct_pairs(silver: DataFrame, dimension: Dimension) -> DataFrame:
     return silver.select(dimension.attributes).distinct()
 
 
-def latest_members(silver: DataFrame, dimension: Dimension) -> DataFrame:
-    """Each id once, with the label of its latest booking day; among equals the greatest label wins.
+def latest_members(silver: DataFrame, dimension: Dimension, recency: Callable[[], Column] = day_number) -> DataFrame:
+    """Each id once, with the label of its latest sale by ``recency``; among equals the greatest label wins.
 
     The first aggregate reduces the sales to their distinct pairs with an integer maximum, which Spark does in a hash
     table before the shuffle. Only that remainder meets the sort-based maximum over text.
     """
     if not dimension.renamable:
         return distinct_pairs(silver, dimension)
-    pairs = silver.groupBy(dimension.attributes).agg(F.max(day_number()).alias("last_day"))
-    latest = F.max(F.struct("last_day", dimension.label))[dimension.label]
+    pairs = silver.groupBy(dimension.attributes).agg(F.max(recency()).alias("last_seen"))
+    latest = F.max(F.struct("last_seen", dimension.label))[dimension.label]
     return pairs.groupBy(dimension.id).agg(latest.alias(dimension.label))
 
 
@@ -75,7 +77,7 @@ def new_members(members: DataFrame, key_map: DataFrame, dimension: Dimension) ->
     This is an outer join because the optimizer would push an anti join below the aggregate that made ``members``,
     where it probes once per sale instead of once per id.
     """
-    return lookup(members, key_map, [dimension.id]).where(F.isnull(dimension.key)).drop(dimension.key)
+    return side_by_side(members, key_map, [dimension.id], "left").where(F.isnull(dimension.key)).drop(dimension.key)
 
 
 def relabel(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -119,4 +121,4 @@ def surplus_keys(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The keys of all other rows, each with the ``surviving_key`` of its id."""
     survivors = lowest_keys(stored, dimension).withColumnRenamed(dimension.key, "surviving_key")
     paired = lookup(stored, survivors, [dimension.id])
-    return paired.where(~F.col(dimension.key).eqNullSafe(F.col("surviving_key"))).select(dimension.key, "surviving_key")
+    return paired.where(F.col(dimension.key) != F.col("surviving_key")).select(dimension.key, "surviving_key")

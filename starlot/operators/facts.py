@@ -8,27 +8,32 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlot.functions.sales import row_count
+from starlot.functions.sales import row_count, sum_or_zero
 from starlot.operators.dimensions import surplus_keys
-from starlot.operators.joins import lookup, matching, not_matching
+from starlot.operators.joins import lookup, lookup_each, matching, not_matching, side_by_side
 from starlot.schemas import DIMENSIONS, FACT_KEYS, MEASURES, Dimension
+from starlot.session import for_each
 from starlot.storage.scratch import materialize
 
 Dimensions = Mapping[Dimension, DataFrame]
 
 
 def with_keys(sales: DataFrame, key_maps: Dimensions) -> DataFrame:
-    """Add the key of each id, or null for a null or unknown id. No sale is lost, and with one key per id none doubled."""
-    for dimension, key_map in key_maps.items():
-        sales = lookup(sales, key_map.where(F.isnotnull(dimension.id)), [dimension.id])
-    return sales
+    """Add the one key that each map has for the sale's id, or null for a null or unknown id."""
+    return lookup_each(sales, {dimension.id: key_map for dimension, key_map in key_maps.items()})
 
 
 def with_members(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the id and label that each key stands for, or nulls for a null or dangling key."""
-    for dimension, members in dimensions.items():
-        facts = facts.join(members, dimension.key, "left")
-    return facts
+    return lookup_each(facts, {dimension.key: members for dimension, members in dimensions.items()})
+
+
+def dangling_keys(facts: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The non-null keys that facts have but the dimension lacks, with their ``fact_rows`` and ``revenue``."""
+    keyed = facts.where(F.isnotnull(dimension.key))
+    used = keyed.groupBy(dimension.key).agg(row_count("fact_rows"), F.sum("revenue").alias("revenue"))
+    held = members.select(dimension.key, F.lit(True).alias("is_held"))
+    return side_by_side(used, held, [dimension.key], "left").where(F.isnull("is_held")).drop("is_held")
 
 
 def split_off_unknown(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,14 +95,43 @@ def update_or_insert(stored: DataFrame, incoming: DataFrame) -> MergeOutcome:
     )
 
 
+def merge_effects(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per grain, the rows that ``update_or_insert`` would insert, update, reject and keep, and the revenue it moves."""
+
+    def side(rows: DataFrame, is_stored: bool) -> DataFrame:
+        return rows.select(*FACT_KEYS, "revenue", F.lit(is_stored).alias("is_stored"))
+
+    is_stored, revenue = F.col("is_stored"), F.col("revenue")
+    stored_rows, stored_revenue = F.count_if(is_stored), sum_or_zero(F.when(is_stored, revenue))
+    offered_rows, offered_revenue = F.count_if(~is_stored), sum_or_zero(F.when(~is_stored, revenue))
+    is_matched = (stored_rows > 0) & F.expr(" AND ".join(f"{key} IS NOT NULL" for key in FACT_KEYS))
+    is_updated = is_matched & (offered_rows == 1)
+    effects = {
+        "inserted_rows": F.when(~is_matched, offered_rows),
+        "updated_rows": F.when(is_updated, stored_rows),
+        "rejected_rows": F.when(is_matched & ~is_updated, offered_rows),
+        "kept_rows": F.when(~is_updated, stored_rows),
+        "revenue_change": F.when(~is_matched, offered_revenue).when(
+            is_updated, offered_revenue * stored_rows - stored_revenue
+        ),
+    }
+    both = side(stored, True).unionByName(side(incoming, False))
+    return both.groupBy(FACT_KEYS).agg(*(effect.otherwise(0).alias(name) for name, effect in effects.items()))
+
+
 def point_at_survivors(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Replace each key by the lowest key of its id, and mark the rows that changed as ``rekeyed``."""
-    facts = facts.withColumn("rekeyed", F.lit(False))
-    for dimension, members in dimensions.items():
-        changes = {
-            dimension.key: F.coalesce("surviving_key", dimension.key),
-            "rekeyed": F.col("rekeyed") | F.isnotnull("surviving_key"),
-        }
-        facts = facts.join(surplus_keys(members, dimension), dimension.key, "left").withColumns(changes)
-        facts = facts.drop("surviving_key")
-    return facts
+    """Replace each key by the lowest key of its id, and mark the rows that changed as ``rekeyed``.
+
+    The surplus keys are written down first. They are far fewer than the members, and once that is known the facts
+    usually need no shuffle.
+    """
+    survivors = {dimension.key: f"surviving_{dimension.key}" for dimension in dimensions}
+
+    def moves(dimension: Dimension) -> DataFrame:
+        surplus = materialize(surplus_keys(dimensions[dimension], dimension))
+        return surplus.withColumnRenamed("surviving_key", survivors[dimension.key])
+
+    tables = {dimension.key: table for dimension, table in for_each(facts.sparkSession, dimensions, moves).items()}
+    changes = {key: F.coalesce(survivor, key) for key, survivor in survivors.items()}
+    changes["rekeyed"] = F.coalesce(*survivors.values()).isNotNull()
+    return lookup_each(facts, tables).withColumns(changes).drop(*survivors.values())

@@ -1,44 +1,82 @@
-"""Joins in which null equals null, shaped so that a hot key on the left cannot overload one task.
+"""Joins that hold up when one key has a large share of the rows. Unless stated otherwise, null equals null.
 
-There are no broadcast hints: Spark broadcasts the right side when its measured size allows and shuffles otherwise.
-In a shuffle, adaptive execution splits the partitions of hot keys, under two conditions that these functions meet.
-It splits only the left side of such joins, so the right side has one row per key. And each side must come straight
-from its own shuffle; null-safe keys ensure that even when the right side is an aggregate on the same columns.
+The right side has one row per key, or very few. It is broadcast if its size allows, and then the left side is not
+shuffled at all. Beyond that size both sides are shuffled, and the hot keys of the left are salted: their rows are
+cut into pieces, and their partners on the right are repeated once for each piece.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlot.operators.frames import literal_frame
+from starlot.operators.sizes import fits_broadcast, hot_keys
+from starlot.schemas import INT, schema
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Add the other columns of ``table``, which has one row per key; they are null where it has none."""
-    return _join(rows, table, on, "left").drop(*map(_right, on))
+_SALT = "_salt"
 
 
-def matching(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``."""
-    return _join(rows, other.select(*on).distinct(), on, "left_semi")
-
-
-def not_matching(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``."""
-    return _join(rows, other.select(*on).distinct(), on, "left_anti")
+def lookup(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """Add the other columns of ``table``; they are null where it lacks the row's key."""
+    return _balanced_join(rows, table, on, "left")
 
 
-def side_by_side(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """One row per key of either frame, with the columns of both. Each frame has one row per key."""
-    keys = {column: F.coalesce(column, _right(column)) for column in on}
-    return _join(left, right, on, "full").withColumns(keys).drop(*map(_right, on))
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A star join: look up each named column of ``rows`` in its own table. Here a null finds nothing."""
+    joined = rows
+    for column, table in tables.items():
+        joined = _balanced_join(joined, table, [column], "left", equals="=", sampled=rows)
+    return joined
 
 
-def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    condition = F.expr(" AND ".join(f"{column} <=> {_right(column)}" for column in on))
-    return left.join(right.withColumnsRenamed({column: _right(column) for column in on}), condition, how)
+def matching(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``."""
+    return _balanced_join(rows, other.selectExpr(*on).distinct(), on, "left_semi")
 
 
-def _right(column: str) -> str:
-    return f"_right_{column}"
+def not_matching(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+    """The rows whose key does not occur in ``other``."""
+    return _balanced_join(rows, other.selectExpr(*on).distinct(), on, "left_anti")
+
+
+def side_by_side(left: DataFrame, right: DataFrame, on: list[str], how: str = "full") -> DataFrame:
+    """Join two frames that both have one row per key, so that no key can be hot. The strategy is left to Spark."""
+    return _join(left, right, on, how)
+
+
+def _balanced_join(
+    left: DataFrame, right: DataFrame, on: list[str], how: str, equals: str = "<=>", sampled: DataFrame | None = None
+) -> DataFrame:
+    """Broadcast or salt. ``sampled`` has the same keys as ``left`` and stands in for it where that is costly to run."""
+    if fits_broadcast(right):
+        return _join(left, F.broadcast(right), on, how, equals)
+    hot = hot_keys(left if sampled is None else sampled, on)
+    if not hot:
+        return _join(left, right, on, how, equals)
+    return _join(*_salted(left, right, on, hot), [*on, _SALT], how, equals).drop(_SALT)
+
+
+def _salted(left: DataFrame, right: DataFrame, on: list[str], hot: dict[tuple, int]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a salt column, which is 0 for keys that are not hot.
+
+    A row's salt comes from the number of its input partition. Unlike a hash of the row, that also separates exact
+    copies; unlike a random number, it is the same when a lost task is run again.
+    """
+    columns = schema(left.selectExpr(*on).schema, _pieces=INT)
+    cuts = F.broadcast(literal_frame(left.sparkSession, [(*key, pieces) for key, pieces in hot.items()], columns))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    left = _join(left, cuts, on, "left").withColumn(_SALT, F.spark_partition_id() % pieces)
+    right = _join(right, cuts, on, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return left.drop("_pieces"), right.drop("_pieces")
+
+
+def _join(left: DataFrame, right: DataFrame, on: list[str], how: str, equals: str = "<=>") -> DataFrame:
+    twins = {column: f"_right_{column}" for column in on}
+    condition = F.expr(" AND ".join(f"{column} {equals} {twin}" for column, twin in twins.items()))
+    joined = left.join(right.withColumnsRenamed(twins), condition, how)
+    if how == "full":
+        joined = joined.withColumns({column: F.coalesce(column, twin) for column, twin in twins.items()})
+    return joined.drop(*twins.values())

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlot.functions.sales import row_count
+from starlot.operators.joins import lookup_each
 from starlot.storage.scratch import materialize
 
 # The first histogram has this many buckets per doubling of the value; later ones have BUCKETS in all.
@@ -44,7 +45,7 @@ def _first_brackets(values: DataFrame, group: str) -> DataFrame:
 
 
 def _narrowed(values: DataFrame, brackets: DataFrame, group: str, bucket: Column) -> DataFrame:
-    inside = values.join(brackets, group).where(F.col("value").between(F.col("low"), F.col("high")))
+    inside = lookup_each(values, {group: brackets}).where(F.col("value").between(F.col("low"), F.col("high")))
     return _bucket_at_rank(_histogram(inside, [group, "middle", "rank"], bucket), group)
 
 

@@ -11,6 +11,7 @@ from starlot.operators.facts import Dimensions, with_members
 from starlot.operators.frames import with_lineage
 from starlot.schemas import BOOKING_DATE, FACT_KEYS
 from starlot.session import concurrently
+from starlot.sources.dataset import Dataset
 from starlot.storage.periods import PERIOD, period
 from starlot.storage.table import Table
 from starlot.storage.warehouse import Warehouse
@@ -29,6 +30,11 @@ def adopt_gold(warehouse: Warehouse, dimensions: Dimensions, facts: DataFrame |
     concurrently(warehouse.spark, *copies)
 
 
+def adopt_stored_star(warehouse: Warehouse, data: Dataset) -> None:
+    """``adopt_gold`` for the five stored tables of a data folder."""
+    adopt_gold(warehouse, data.stored_dimensions(), data.stored_facts())
+
+
 def _adopt_facts(warehouse: Warehouse, facts: DataFrame, dates: DataFrame) -> None:
     """Partition the facts by period and note their highest keys.
 

@@ -95,7 +95,8 @@ def dims_initial_load(spark: SparkSession, data_dir: str, output_dir: str | None
     upsert_dimensions(warehouse, refine(Dataset(spark, data_dir).sales()))
 
     def members(dimension: Dimension) -> DataFrame:
-        return warehouse.dimensions[dimension].read_by_name().select(
+        stored = warehouse.dimensions[dimension].read_by_name()
+        return stored.select(
             F.col(dimension.id).alias("member_id"),
             label_or_null(dimension).alias("member_label"),
             F.col(dimension.key).alias("member_key"),
@@ -147,9 +148,7 @@ def dim_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, without writing, which members an upsert would add, relabel, leave as they are or not see at all."""
     data = Dataset(spark, data_dir)
     silver = refine(data.sales())
-    return per_dimension(
-        lambda dimension: classify_members(data.stored_dimension(dimension), latest_members(silver, dimension), dimension)
-    )
+    return per_dimension(lambda each: classify_members(data.stored_dimension(each), latest_members(silver, each), each))
 
 
 def surrogate_keys_gap_free(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +165,7 @@ def surrogate_keys_gap_free(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each dimension's size, its highest key there and among the facts, and the next key that is free in both."""
+    """Report each dimension's size, its highest key there and among the facts, and the next key free in both."""
     data = Dataset(spark, data_dir)
     in_dimensions = per_dimension(
         lambda each: data.stored_dimension(each).agg(row_count("member_rows"), F.max(each.key).alias("max_key"))

@@ -1,4 +1,4 @@
-"""Loading and repairing the Gold fact table."""
+"""Loading the Gold fact table."""
 
 from __future__ import annotations
 
@@ -7,24 +7,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
-from starlot.operators.dimensions import surviving_members
+from starlot.operators.dimensions import lowest_keys
 from starlot.operators.facts import (
     Dimensions,
-    point_at_survivors,
+    merge_effects,
     replace_grains,
     split_off_unknown,
     update_or_insert,
     with_keys,
+    with_members,
 )
 from starlot.operators.frames import empty_frame, with_lineage
 from starlot.operators.joins import matching, not_matching
 from starlot.operators.silver import refine
-from starlot.plans.adoption import adopt_gold
-from starlot.plans.dimensions import key_maps
-from starlot.schemas import BOOKING_DATE, DELIVERY, DIMENSIONS, FACTS, LINEAGE, REFINED_SALES, Dimension, schema
-from starlot.session import concurrently, for_each
+from starlot.plans.adoption import adopt_gold, adopt_stored_star
+from starlot.plans.dimensions import key_maps, upsert_dimensions
+from starlot.schemas import BOOKING_DATE, DELIVERY, FACT_KEYS, FACTS, GRAIN, LINEAGE, MEASURES, REFINED_SALES, schema
+from starlot.session import concurrently
 from starlot.sources.dataset import Dataset
 from starlot.storage.periods import PERIOD, UNDATED, period
 from starlot.storage.table import Table
@@ -92,20 +92,31 @@ def merge_facts(warehouse: Warehouse, silver: DataFrame, strict: bool = False) -
 
 
 def waiting_sales_table(warehouse: Warehouse) -> Table:
-    """The sales that the latest ``upsert_ready_facts`` held back."""
+    """The sales that ``upsert_ready_facts`` holds back until all their members have keys."""
     return warehouse.table("quarantine", "waiting_sales", schema(REFINED_SALES, LINEAGE))
 
 
 def upsert_ready_facts(warehouse: Warehouse, silver: DataFrame) -> None:
-    """Replace the grains of the sales whose members all have keys, and let the other sales wait."""
-    table = warehouse.facts
+    """Replace the grains of the sales whose members all have keys, and let the other sales wait.
+
+    Sales from earlier loads go on waiting unless their grain is sent again. The waiting table is switched last, so
+    no sale leaves it before the facts have it.
+    """
+    waiting = waiting_sales_table(warehouse)
     days = warehouse.period_days(silver)
-    ready, waiting = split_off_unknown(fact_rows(silver, key_maps(warehouse), days))
-    concurrently(
+    ready, unknown = split_off_unknown(fact_rows(silver, key_maps(warehouse), days))
+    held_back = not_matching(waiting.read(), silver, GRAIN).unionByName(unknown.select(waiting.schema.names))
+    _, staged = concurrently(
         warehouse.spark,
-        partial(table.merge, ready, replace_grains, period_days=days),
-        partial(waiting_sales_table(warehouse).overwrite, waiting),
+        partial(warehouse.facts.merge, ready, replace_grains, period_days=days),
+        partial(waiting.stage, held_back),
     )
+    waiting.publish(staged)
+
+
+def release_waiting_sales(warehouse: Warehouse) -> None:
+    """Move the waiting sales whose members have got keys in the meantime into the facts."""
+    upsert_ready_facts(warehouse, waiting_sales_table(warehouse).read())
 
 
 def backfill_facts(warehouse: Warehouse, silver: DataFrame, first_date_id: str, last_date_id: str) -> None:
@@ -121,23 +132,6 @@ def backfill_facts(warehouse: Warehouse, silver: DataFrame, first_date_id: str,
     )
 
 
-def collapse_duplicate_members(warehouse: Warehouse) -> DataFrame:
-    """Leave each id only its lowest key. Returns the written facts with a ``rekeyed`` flag.
-
-    The facts are switched before any dimension row is removed, so they resolve wherever the job may stop.
-    """
-    table, dimensions = warehouse.facts, warehouse.read_dimensions()
-    flagged = schema(table.schema, rekeyed=BooleanType())
-    repaired = table.stage(point_at_survivors(table.read(), dimensions), schema=flagged)
-    table.publish(repaired)
-
-    def collapse(dimension: Dimension) -> None:
-        warehouse.dimensions[dimension].overwrite(surviving_members(dimensions[dimension], dimension), unique_ids=True)
-
-    for_each(warehouse.spark, DIMENSIONS, collapse)
-    return table.read_folders(repaired, flagged)
-
-
 def fact_initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create the fact table: one row per sale, with the stored dimensions' keys in place of its ids."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
@@ -148,26 +142,56 @@ def fact_initial_load(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def fact_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the sales into the stored facts by key: a sole match updates, no match inserts, rival matches are set aside.
+    """Merge the sales into the stored facts by key: a sole match updates, no match inserts, rivals are set aside.
 
     Returns the whole fact table. A null key never matches, so a rerun inserts such sales again; ``fact_replace_grain``
     is the load that can be repeated.
     """
-    data, warehouse = _stored_star(spark, data_dir, output_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    adopt_stored_star(warehouse, data)
     merge_facts(warehouse, refine(data.sales()))
     return warehouse.facts.read_by_name().select(FACTS.names)
 
 
+def fact_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, without writing, what ``fact_merge`` would do to each booking day and how far its revenue would move.
+
+    Sales are counted as inserted or rejected, and stored rows as updated or kept. Rows whose date key is null or
+    leads nowhere are counted under a null ``date_id``.
+    """
+    data = Dataset(spark, data_dir)
+    keys = {dimension: lowest_keys(members, dimension) for dimension, members in data.stored_dimensions().items()}
+    effects = merge_effects(data.stored_facts(), with_keys(data.sales(), keys))
+    sums = [F.sum(name).alias(name) for name in effects.columns if name not in FACT_KEYS]
+    by_key = effects.groupBy(BOOKING_DATE.key).agg(*sums)
+    return by_key.join(data.stored_dimension(BOOKING_DATE), BOOKING_DATE.key, "left").groupBy("date_id").agg(*sums)
+
+
 def fact_replace_grain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Let the sales replace the stored facts of their grains, which is safe to repeat.
 
     Sales with an id that its dimension lacks wait in a side table. Returns the whole fact table.
     """
-    data, warehouse = _stored_star(spark, data_dir, output_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    adopt_stored_star(warehouse, data)
     upsert_ready_facts(warehouse, refine(data.sales()))
     return warehouse.facts.read_by_name().select(FACTS.names)
 
 
+def fact_waiting_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the sales that the stored dimensions can key, let the dimensions catch up, and release those that waited.
+
+    Returns every fact afterwards with its ids and measures.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    adopt_stored_star(warehouse, data)
+    silver = refine(data.sales())
+    upsert_ready_facts(warehouse, silver)
+    upsert_dimensions(warehouse, silver)
+    release_waiting_sales(warehouse)
+    return with_members(warehouse.facts.read_by_name(), warehouse.read_dimensions()).select(*GRAIN, *MEASURES)
+
+
 def fact_range_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -179,21 +203,7 @@ def fact_range_backfill(
 
     Returns the whole fact table.
     """
-    data, warehouse = _stored_star(spark, data_dir, output_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    adopt_stored_star(warehouse, data)
     backfill_facts(warehouse, refine(data.sales()), first_date_id, last_date_id)
     return warehouse.facts.read_by_name().select(FACTS.names)
-
-
-def dim_duplicate_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reduce every stored id to one dimension row and move its facts to that row's key.
-
-    Returns the repaired facts; ``rekeyed`` marks those in which a key changed.
-    """
-    _, warehouse = _stored_star(spark, data_dir, output_dir)
-    return collapse_duplicate_members(warehouse).select(*FACTS.names, "rekeyed")
-
-
-def _stored_star(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Dataset, Warehouse]:
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    adopt_gold(warehouse, data.stored_dimensions(), data.stored_facts())
-    return data, warehouse

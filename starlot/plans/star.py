@@ -15,11 +15,10 @@ from starlot.functions.sales import row_count, sum_or_zero
 from starlot.operators.dimensions import latest_members
 from starlot.operators.facts import with_members
 from starlot.operators.frames import union_all
-from starlot.operators.joins import lookup, side_by_side
+from starlot.operators.joins import side_by_side
 from starlot.operators.keys import interleaved_keys
 from starlot.operators.silver import refine
-from starlot.operators.windows import LoadWindow
-from starlot.plans.adoption import adopt_gold, adopt_table
+from starlot.plans.adoption import adopt_stored_star, adopt_table
 from starlot.plans.bronze import append_pending, append_window, quarantine_undated, reload_all
 from starlot.plans.control import loaded_through, rows_after, store_watermark, watermark_in, window_batch
 from starlot.plans.dimensions import highest_key, upsert_dimensions
@@ -40,6 +39,7 @@ from starlot.schemas import (
 from starlot.session import concurrently, for_each
 from starlot.sources.dataset import Dataset
 from starlot.sources.deliveries import Delivery, deliveries
+from starlot.sources.sales import FrameSource, SalesSource, as_sales
 from starlot.storage.catalog import Folders
 from starlot.storage.warehouse import Warehouse
 
@@ -58,7 +58,7 @@ class RunStopped(Exception):
 
 
 def run_star(
-    source: DataFrame,
+    source: DataFrame | SalesSource,
     output: str | Warehouse | None,
     incremental: bool = True,
     *,
@@ -74,7 +74,8 @@ def run_star(
 
     ``after_step`` is told of each finished step, for monitoring, and may raise to stop the run.
     """
-    warehouse = output if isinstance(output, Warehouse) else Warehouse(source.sparkSession, output)
+    source = FrameSource(as_sales(source)) if isinstance(source, DataFrame) else source
+    warehouse = output if isinstance(output, Warehouse) else Warehouse(source.spark, output)
     bronze, silver, facts = warehouse.bronze, warehouse.silver, warehouse.facts
     window = append_pending(warehouse, source) if incremental else reload_all(warehouse, source)
     after_step(Step.BRONZE)
@@ -136,7 +137,7 @@ def load_deliveries(warehouse: Warehouse, batches: Iterable[Delivery]) -> None:
             warehouse.spark,
             *unmerged_facts,
             partial(upsert_dimensions, warehouse, silver, delivery.batch),
-            partial(quarantine_undated, warehouse, delivery.rows, delivery.batch),
+            partial(quarantine_undated, warehouse, FrameSource(delivery.rows), delivery.batch),
         )
         unmerged_facts = [partial(upsert_facts, warehouse, silver, delivery.batch)]
     concurrently(warehouse.spark, *unmerged_facts)
@@ -167,7 +168,7 @@ def star_incremental_run(spark: SparkSession, data_dir: str, output_dir: str | N
         spark,
         partial(adopt_table, warehouse.load_control, data.load_control()),
         partial(_adopt_bronze, warehouse, data),
-        partial(adopt_gold, warehouse, data.stored_dimensions(), data.stored_facts()),
+        partial(adopt_stored_star, warehouse, data),
     )
     run_star(data.sales(), warehouse, incremental=True, reprocess=True)
     return read_star(warehouse).select(*FACT_KEYS, *GRAIN, *MEASURES)
@@ -177,8 +178,7 @@ def _adopt_bronze(warehouse: Warehouse, data: Dataset) -> None:
     """Give a new Bronze the days that the inherited watermark counts as loaded."""
     last_load = watermark_in(data.load_control(), warehouse.source_name)
     if last_load is not None and not warehouse.bronze.exists():
-        loaded = data.sales().where(F.col("date_id") <= last_load)
-        append_window(warehouse, LoadWindow.pending_in(loaded, None), loaded)
+        append_window(warehouse, FrameSource(data.sales().where(F.col("date_id") <= last_load)), None)
 
 
 def star_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -222,8 +222,8 @@ def star_run_restart(spark: SparkSession, data_dir: str, output_dir: str | None
 
     facts = warehouse.facts.read_by_name()
     totals = facts.groupBy(DEALER.key).agg(row_count("fact_rows"), F.sum("revenue").alias("revenue"))
-    dealers = warehouse.dimensions[DEALER].read_by_name().where(F.isnotnull(DEALER.id))
-    return lookup(lookup(dealers, before, [DEALER.id]), totals, [DEALER.key]).select(
+    dealers = warehouse.dimensions[DEALER].read_by_name().where(F.isnotnull(DEALER.id)).join(totals, DEALER.key, "left")
+    return dealers.join(before, DEALER.id, "left").select(
         DEALER.id,
         F.isnull("key_before").alias("is_new"),
         "key_before",
@@ -245,7 +245,7 @@ def star_full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     Returns, per table, its rows before and after, the ids it lost and gained, and the revenue that it now accounts for.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    adopt_gold(warehouse, data.stored_dimensions(), data.stored_facts())
+    adopt_stored_star(warehouse, data)
     old_dimensions, old_fact_rows = warehouse.read_dimensions(), warehouse.facts.read().count()
     run_star(data.sales(), warehouse, incremental=False)
 

@@ -52,12 +52,14 @@ def late_rows_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     increments = with_lineage(data.increments())
     everything = with_lineage(data.sales()).unionByName(increments)
     late = materialize(
-        increments.join(_watermarks(everything), "delivery_no")
+        lookup(increments, _watermarks(everything), ["delivery_no"])
         .select(*GRAIN, "delivery_no", "revenue", (F.col("watermark") - day_number()).alias("days_late"))
         .where(F.col("days_late") >= 0)
     )
-    first_sent = matching(everything, late, GRAIN).groupBy(GRAIN).agg(
-        F.bool_or(F.isnull("delivery_no")).alias("in_history"), F.min("delivery_no").alias("first_delivery_no")
+    first_sent = (
+        matching(everything, late, GRAIN)
+        .groupBy(GRAIN)
+        .agg(F.bool_or(F.isnull("delivery_no")).alias("in_history"), F.min("delivery_no").alias("first_delivery_no"))
     )
     unseen = ~F.col("in_history") & (F.col("first_delivery_no") == F.col("delivery_no"))
     return (

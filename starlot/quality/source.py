@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from starlot.functions.csv_lines import VERDICTS, is_header
-from starlot.functions.sales import is_blank, is_priced, rev_per_unit, row_count, row_hash, sum_or_zero
+from starlot.functions.dates import day_number
+from starlot.functions.sales import is_blank, is_priced, plain_text, rev_per_unit, row_count, row_hash, sum_or_zero
 from starlot.operators.dimensions import label_conflicts
 from starlot.operators.frames import per_dimension, union_all
-from starlot.operators.joins import matching
+from starlot.operators.joins import lookup_each, matching
 from starlot.operators.median import exact_medians
-from starlot.schemas import BRANCH, DEALER, GRAIN, SALES, TEXT
+from starlot.schemas import BRANCH, DEALER, GRAIN, SALES, TEXT, Dimension
 from starlot.sources.csv_files import HEADER_LINE, with_verdicts
 from starlot.sources.dataset import Dataset
 from starlot.storage.scratch import materialize
@@ -62,6 +63,51 @@ def dim_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_dimension(lambda dimension: label_conflicts(sales, dimension), (BRANCH, DEALER))
 
 
+def member_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that differ from a more used one only in outer spaces or ASCII case, beside that ``usual_id``.
+
+    Loads match ids exactly, so each variant becomes a member of its own and takes sales away from the real one. Among
+    equally used spellings, the least counts as the usual one.
+    """
+    sales = Dataset(spark, data_dir).sales()
+
+    def counted(dimension: Dimension) -> DataFrame:
+        return sales.groupBy(F.col(dimension.id).alias("member_id")).agg(row_count())
+
+    family = F.concat("dimension", F.lit(":"), plain_text("member_id"))
+    spellings = materialize(per_dimension(counted).withColumn("family", family))
+    usual = F.min(F.struct((-F.col("sale_rows")).alias("minus_rows"), "member_id"))
+    families = spellings.groupBy("family").agg(
+        usual["member_id"].alias("usual_id"), F.max("sale_rows").alias("usual_rows")
+    )
+    return lookup_each(spellings, {"family": families}).where("member_id != usual_id").drop("family")
+
+
+def booking_day_volumes(spark: SparkSession, data_dir: str, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """Rate the number of sales on every booking day from the first to the last, to spot lost or doubled extracts.
+
+    ``usual_rows`` is the median of the same weekday in the ``weeks`` before. ``volume`` is missing without sales, low
+    or high beyond ``factor``, and otherwise usual. Missing days at the end betray a sale booked far ahead, which
+    would push the watermark past all real ones.
+    """
+    sales = Dataset(spark, data_dir).sales()
+    booked = materialize(sales.groupBy("date_id").agg(row_count()).select(day_number().alias("day"), "sale_rows"))
+    days = booked.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
+
+    # There are at most 100,000 day numbers, so each weekday's window stays small.
+    weeks_before = Window.partitionBy(F.col("day") % 7).orderBy("day").rowsBetween(-weeks, -1)
+    median = F.expr("(get(earlier, (size(earlier) - 1) div 2) + get(earlier, size(earlier) div 2)) / 2")
+    rows, usual = F.col("sale_rows"), F.col("usual_rows")
+    volume = F.when(rows == 0, "missing").when(rows * factor < usual, "low").when(rows > usual * factor, "high")
+    return (
+        days.join(booked, "day", "left")
+        .fillna({"sale_rows": 0})
+        .withColumn("earlier", F.sort_array(F.collect_list("sale_rows").over(weeks_before)))
+        .select(F.format_string("DT%05d", "day").alias("date_id"), "sale_rows", median.alias("usual_rows"))
+        .withColumn("volume", volume.otherwise("usual"))
+    )
+
+
 def duplicate_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the grains that several sales share, and how many different rows and amounts each has.
 
@@ -98,5 +144,8 @@ def model_price_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0
     )
     medians = materialize(exact_medians(priced, "model_id", "rev_per_unit"))
     price, median = F.col("rev_per_unit"), F.col("median")
-    outliers = priced.join(medians, "model_id").where((price > median * factor) | (price < median / factor))
-    return outliers.select(*priced.columns, median.alias("median_price"))
+    return (
+        lookup_each(priced, {"model_id": medians})
+        .where((price > median * factor) | (price < median / factor))
+        .withColumnRenamed("median", "median_price")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starlot.functions.sales import row_count, sum_or_zero
 from starlot.operators.facts import with_members
 from starlot.operators.frames import per_dimension, union_all
+from starlot.operators.joins import matching
 from starlot.plans.star import read_star, run_star
 from starlot.schemas import BOOKING_DATE, GRAIN, Dimension
 from starlot.sources.dataset import Dataset
@@ -83,13 +84,14 @@ def fact_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     sales, dimensions = data.sales(), data.stored_dimensions()
     dated_facts = with_members(data.stored_facts(), {BOOKING_DATE: dimensions.pop(BOOKING_DATE)})
-    common_days = materialize(dated_facts.select("date_id").distinct().join(sales.select("date_id").distinct(), "date_id"))
+    fact_days, source_days = (rows.select("date_id").distinct() for rows in (dated_facts, sales))
+    common_days = materialize(fact_days.join(source_days, "date_id"))
 
     def side(rows: DataFrame, is_source: bool) -> DataFrame:
         return rows.select(*GRAIN, "revenue", F.lit(is_source).alias("is_source"))
 
-    source = side(sales.join(common_days, "date_id", "left_semi"), True)
-    facts = side(with_members(dated_facts.join(common_days, "date_id", "left_semi"), dimensions), False)
+    source = side(matching(sales, common_days, ["date_id"]), True)
+    facts = side(with_members(matching(dated_facts, common_days, ["date_id"]), dimensions), False)
     is_source, revenue = F.col("is_source"), F.col("revenue")
     drift_kind = (
         F.when(F.col("fact_rows") == 0, "only_source").when(F.col("source_rows") == 0, "only_fact").otherwise("differs")

@@ -75,8 +75,9 @@ def approx_hot_members(spark: SparkSession, data_dir: str, share: float = 0.005)
     candidates, total_rows = concurrently(spark, sketch.first, sales.count)
 
     def counted(dimension: Dimension) -> DataFrame:
-        is_candidate = F.col(dimension.id).isin(candidates[f"{dimension.id}_freqItems"])
-        return sales.where(is_candidate).groupBy(F.col(dimension.id).alias("member_id")).agg(row_count("estimated_rows"))
+        member_id = F.col(dimension.id)
+        is_candidate = member_id.isin(candidates[f"{dimension.id}_freqItems"])
+        return sales.where(is_candidate).groupBy(member_id.alias("member_id")).agg(row_count("estimated_rows"))
 
     hot = per_dimension(counted, dimensions).where(F.col("estimated_rows") >= ceil(Fraction(str(share)) * total_rows))
     return hot.withColumn("total_rows", F.lit(total_rows).cast("bigint"))

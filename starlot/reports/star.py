@@ -24,13 +24,16 @@ TOTAL_LEVELS = ["dealer_category", "dealer", "category", "all"]
 
 
 def star_revenue_by_branch_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total Gold's sales, revenue and units per branch and booking day, named as under the branch's lowest key."""
+    """Total Gold's sales, revenue and units per branch and booking day, named as under the branch's lowest key.
+
+    The names are settled in the dimension, since the report has nearly as many rows as the fact table.
+    """
     data = Dataset(spark, data_dir)
-    names = surviving_members(data.stored_dimension(BRANCH).where(F.isnotnull(BRANCH.id)), BRANCH).drop(BRANCH.key)
-    totals = _totals(_resolved_facts(data, BOOKING_DATE, BRANCH), "branch_id", "date_id")
-    return lookup(totals, names, [BRANCH.id]).select(
-        "branch_id", "date_id", "branch_name", "sale_rows", "revenue", "units"
-    )
+    branches = data.stored_dimension(BRANCH).where(F.isnotnull(BRANCH.id))
+    names = surviving_members(branches, BRANCH).drop(BRANCH.key)
+    named = materialize(lookup(branches.drop(BRANCH.label), names, [BRANCH.id]))
+    facts = with_members(data.stored_facts(), {BRANCH: named} | data.stored_dimensions(BOOKING_DATE))
+    return _totals(facts, "branch_id", "date_id", "branch_name")
 
 
 def star_reporting_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,7 +89,7 @@ def star_branch_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame
     by_key = data.stored_facts().groupBy(BRANCH.key).agg(F.sum("revenue").alias("revenue"))
     members = data.stored_dimension(BRANCH).where(F.isnotnull(BRANCH.id))
     branches = materialize(
-        lookup(members, by_key, [BRANCH.key]).groupBy(BRANCH.id).agg(sum_or_zero("revenue").alias("revenue"))
+        members.join(by_key, BRANCH.key, "left").groupBy(BRANCH.id).agg(sum_or_zero("revenue").alias("revenue"))
     )
     tied = F.col("tied_branches")
     levels, totals = running_totals(

@@ -13,12 +13,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results do not depend on these. Joins rely on adaptive execution to split the partitions of hot keys.
+# Results do not depend on these. The skew factor keeps large partitions visible to adaptive execution in shuffles of
+# more than 2,000 partitions, and the map threshold lets it skip a join's sorts when the partitions prove small.
 SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -15,7 +15,7 @@ BAD_LINES = schema(CSV_LINES, verdict=TEXT)
 HEADER_LINE = 1
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The files at ``path`` as ``file_name``, ``line_no`` and ``line_text``.
 
     A large file is read in parallel splits. A line's number is its place in its split plus the lines of the splits
@@ -31,7 +31,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = lines.groupBy("file_name", "split").agg(F.max("place").alias("last_place"), row_count("split_lines"))
     last_line = F.sum("split_lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line - F.col("last_place")).alias("shift"))
+    shifts = materialize(splits.select("file_name", "split", (last_line - F.col("last_place")).alias("shift")))
     numbered = lookup(lines, shifts, ["file_name", "split"]).withColumn("line_no", F.col("place") + F.col("shift"))
     return numbered.select(CSV_LINES.names)
 
@@ -39,9 +39,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def with_verdicts(lines: DataFrame) -> DataFrame:
     """Add ``line``, the text without its carriage return, and a ``verdict`` that is null for the header."""
     verdict = F.when(F.col("line_no") != HEADER_LINE, csv_lines.line_verdict(F.col("line"), SALES))
-    return lines.withColumn("line", csv_lines.without_carriage_return(F.col("line_text"))).withColumn(
-        "verdict", verdict
-    )
+    bare = lines.withColumn("line", csv_lines.without_carriage_return(F.col("line_text")))
+    return bare.withColumn("verdict", verdict)
 
 
 def good_sales(lines: DataFrame) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def escape_pattern(path: str) -> str:
+    """The path as a pattern that matches only itself; Spark's readers give brackets and stars a meaning."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlot.functions.dates import day_number
+from starlot.operators.sizes import estimated_bytes
 
 PERIOD = "period"
 UNDATED = -1
@@ -19,12 +20,7 @@ def period(days: int) -> Column:
     return F.coalesce(F.floor(day_number() / days).cast("int"), F.lit(UNDATED))
 
 
-def period_of(date_id: str, days: int) -> int:
-    """``period`` of one valid id."""
-    return int(date_id[2:]) // days
-
-
 def suitable_period_days(first_load: DataFrame) -> int:
     """Daily partitions for terabytes, longer ones for tables that they would crumble into small files."""
-    size = int(first_load._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(first_load)
     return next(days for least_size, days in _DAYS_FROM_SIZE.items() if size >= least_size)

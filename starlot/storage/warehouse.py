@@ -28,6 +28,7 @@ from starlot.storage.scratch import shared_folder
 from starlot.storage.table import BATCH, Table
 
 _PARTITION_TYPES = {BATCH: TEXT, PERIOD: INT}
+_STREAMS = "streams"
 
 
 class Warehouse:
@@ -97,6 +98,12 @@ class Warehouse:
         stored = None if afresh else self.facts.version.notes.get("period_days")
         return stored or self._period_days or suitable_period_days(first_load)
 
+    def unused_folders(self) -> list[str]:
+        """The ``Table.unused_folders`` of every table in the warehouse."""
+        layers = [layer for layer in self.folder.children() if layer != _STREAMS]
+        tables = [self.table(layer, name, schema()) for layer in layers for name in self.folder.children(layer)]
+        return [path for table in tables for path in table.unused_folders()]
+
     def stream_progress(self, stream: str) -> str:
         """The checkpoint folder of a streaming job. It lies with the tables because it describes what they hold."""
-        return self.folder / f"streams/{stream}"
+        return self.folder / f"{_STREAMS}/{stream}"

@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlot.functions.dates import day_number, has_valid_date_id
+from starlot.functions.dates import delivery_then_day, has_valid_date_id
+from starlot.operators.dimensions import latest_members
 from starlot.operators.facts import keep_latest_delivery, replace_earlier_deliveries
 from starlot.operators.frames import with_lineage
-from starlot.operators.joins import matching, not_matching
+from starlot.operators.joins import matching
 from starlot.operators.silver import refine
+from starlot.operators.sizes import fits_broadcast
 from starlot.plans.adoption import adopt_table
 from starlot.plans.bronze import quarantine_undated
 from starlot.plans.dimensions import upsert_dimension, upsert_dimensions, with_prior_keys
@@ -24,13 +26,14 @@ from starlot.session import concurrently
 from starlot.sources.csv_files import bad_lines, good_sales
 from starlot.sources.dataset import CSV_TABLE, INCREMENTS_TABLE, Dataset
 from starlot.sources.deliveries import HISTORY
+from starlot.sources.sales import FrameSource
 from starlot.storage.table import BATCH
 from starlot.storage.warehouse import Warehouse
 from starlot.streaming.runner import drain, drain_updates
 
 
 def load_csv_stream(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Append streamed CSV lines to Bronze and from there to Silver, so that a line is parsed once; quarantine the bad."""
+    """Append the good streamed CSV lines to Bronze and from there to Silver, and quarantine the bad ones."""
     quarantine = bad_lines_table(warehouse)
 
     def load_good(rows: DataFrame, batch: str) -> None:
@@ -40,7 +43,8 @@ def load_csv_stream(warehouse: Warehouse, lines: DataFrame) -> None:
         append_to_silver(warehouse, sales if is_compacted else warehouse.bronze.read([batch]), batch)
 
     def load(rows: DataFrame, batch: str) -> None:
-        concurrently(warehouse.spark, partial(load_good, rows, batch), partial(quarantine.append, bad_lines(rows), batch))
+        set_aside = partial(quarantine.append, bad_lines(rows), batch)
+        concurrently(warehouse.spark, partial(load_good, rows, batch), set_aside)
 
     drain(lines, warehouse, "csv", load)
 
@@ -49,13 +53,20 @@ def append_first_arrivals(warehouse: Warehouse, sales: DataFrame) -> None:
     """Append to Bronze the streamed sales that it does not hold yet, one copy of each.
 
     Bronze itself is the memory. A state store would be a second copy of every row ever seen, since a repeat may come
-    at any time. Only the stored rows that match the micro-batch are brought together with it.
+    at any time. A micro-batch small enough to broadcast picks out its stored twins without shuffling Bronze.
     """
 
     def append(rows: DataFrame, batch: str) -> None:
-        arrivals = rows.groupBy(SALES.names).agg(F.min("delivery_no").alias("delivery_no"))
-        known = matching(warehouse.bronze.read(), arrivals, SALES.names)
-        warehouse.bronze.append(with_lineage(not_matching(arrivals, known, SALES.names)), batch)
+        stored = warehouse.bronze.read().select(*SALES.names, F.lit(True).alias("is_stored"))
+        if fits_broadcast(rows):
+            stored = matching(stored, rows, SALES.names)
+        first_arrivals = (
+            stored.unionByName(rows, allowMissingColumns=True)
+            .groupBy(SALES.names)
+            .agg(F.count("is_stored").alias("stored_copies"), F.min("delivery_no").alias("delivery_no"))
+            .where(F.col("stored_copies") == 0)
+        )
+        warehouse.bronze.append(with_lineage(first_arrivals), batch)
 
     drain(with_lineage(sales), warehouse, "first_arrivals", append)
 
@@ -66,7 +77,7 @@ def upsert_dimension_stream(warehouse: Warehouse, dimension: Dimension, sales: D
     The stream's state holds each id's winning label by delivery, booking day and text, so a row that comes out of
     order cannot bring an old name back.
     """
-    rank = F.struct("delivery_no", day_number().alias("day"), dimension.label)
+    rank = F.struct(delivery_then_day().alias("recency"), dimension.label)
     members = sales.groupBy(dimension.id).agg(F.max(rank)[dimension.label].alias(dimension.label))
     drain_updates(members, warehouse, dimension.table, partial(upsert_dimension, warehouse, dimension))
 
@@ -75,15 +86,16 @@ def load_star_stream(warehouse: Warehouse, sales: DataFrame) -> None:
     """Upsert streamed deliveries into the dimensions and then the facts.
 
     A micro-batch may hold several deliveries or part of one, so facts keep their ``delivery_no`` and the latest wins
-    its grain. Labels follow the order of arrival.
+    its grain. A label comes from the latest delivery in the last micro-batch that had the id.
     """
+    members = partial(latest_members, recency=delivery_then_day)
 
     def load(rows: DataFrame, batch: str) -> None:
         silver = refine(rows.where(has_valid_date_id()))
         concurrently(
             warehouse.spark,
-            partial(upsert_dimensions, warehouse, silver, batch),
-            partial(quarantine_undated, warehouse, rows, batch),
+            partial(upsert_dimensions, warehouse, silver, batch, members=members),
+            partial(quarantine_undated, warehouse, FrameSource(rows), batch),
         )
         upsert_facts(warehouse, keep_latest_delivery(silver, GRAIN), batch, rule=replace_earlier_deliveries)
 
@@ -91,7 +103,7 @@ def load_star_stream(warehouse: Warehouse, sales: DataFrame) -> None:
 
 
 def stream_csv_to_silver(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Carry newly arrived CSV lines into Bronze and Silver, each exactly once. Returns Silver with each row's origin."""
+    """Carry each newly arrived CSV line into Bronze and Silver exactly once. Returns Silver with its rows' origins."""
     warehouse = Warehouse(spark, output_dir)
     load_csv_stream(warehouse, Dataset(spark, data_dir).stream(CSV_TABLE))
     return warehouse.silver.read_by_name().select(*FILE_POSITION.names, *REFINED_SALES.names)

@@ -13,10 +13,10 @@ from starlot.storage.warehouse import Warehouse
 BatchHandler = Callable[[DataFrame, str], None]
 
 
-def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, output_mode: str = "append") -> None:
+def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, mode: str = "append") -> None:
     """Hand everything that is new since the saved progress of stream ``name`` to ``handle``, and wait for the end."""
     query = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode(mode)
         .option("checkpointLocation", warehouse.stream_progress(name))
         .foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
         .trigger(availableNow=True)
