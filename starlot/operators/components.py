@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlot.operators.joins import lookup
+from starlot.operators.joins import lookup, lookup_each
 from starlot.storage.scratch import materialize
 
 
