@@ -7,9 +7,6 @@ by commas, and a field wholly in double quotes may hold commas and doubled quote
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -26,8 +23,7 @@ _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?>"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _FIELD_TEXT_AND_COMMA = rf'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
 
-# A number with at most this many digits always fits its type.
-_SAFE_DIGITS = {INT: 9, BIGINT: 18}
+_GREATEST_VALUES = {INT: 2**31 - 1, BIGINT: 2**63 - 1}
 
 
 def without_carriage_return(text: Column) -> Column:
@@ -52,40 +48,49 @@ def typed_values(fields: Column, schema: StructType) -> list[Column]:
     """One typed column per schema field, from ``split_fields`` of a good line. An empty field is null."""
 
     def value(text: Column, data_type: DataType) -> Column:
-        typed = F.replace(text, F.lit('""'), F.lit('"')) if data_type == TEXT else text.try_cast(data_type)
-        return F.when(text != "", typed)
+        if data_type == TEXT:
+            return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
+        return text.try_cast(data_type)
 
     return [value(F.get(fields, place), field.dataType).alias(field.name) for place, field in enumerate(schema)]
 
 
-def line_verdict(line: Column, schema: StructType) -> Column:
-    """The first of ``VERDICTS`` that applies to a data line.
+def is_good(text: Column, schema: StructType) -> Column:
+    """Whether a line, with or without its carriage return, has exactly the schema's fields."""
+    return _consists_of(text, ",".join(_typed_field(field.dataType) for field in schema))
 
-    One pattern passes nearly every good line; only the others are taken apart to find what is wrong.
-    """
+
+def line_verdict(text: Column, schema: StructType) -> Column:
+    """The first of ``VERDICTS`` that applies to a data line. Only the few that are not good meet a second pattern."""
     return (
-        F.when(line == "", EMPTY)
-        .when(line.rlike(_plainly_good_pattern(schema)), GOOD)
-        .when(~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), BAD_QUOTE)
-        .when(F.size(split_fields(line)) != len(schema), BAD_WIDTH)
-        .when(_has_bad_number(split_fields(line), schema), BAD_NUMBER)
-        .otherwise(GOOD)
+        F.when(text.isin("", "\r"), EMPTY)
+        .when(is_good(text, schema), GOOD)
+        .when(~_consists_of(text, f"{_FIELD}(?:,{_FIELD})*+"), BAD_QUOTE)
+        .when(~_consists_of(text, ",".join([_FIELD] * len(schema))), BAD_WIDTH)
+        .otherwise(BAD_NUMBER)
     )
 
 
-def _plainly_good_pattern(schema: StructType) -> str:
-    def pattern(data_type: DataType) -> str:
-        if data_type == TEXT:
-            return _FIELD
-        number = rf"(?:-?[0-9]{{1,{_SAFE_DIGITS[data_type]}}}+)?+"
-        return rf'(?>"{number}"|{number})'
+def _consists_of(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\r?\z")
 
-    return r"\A" + ",".join(pattern(field.dataType) for field in schema) + r"\z"
 
+def _typed_field(data_type: DataType) -> str:
+    """The pattern of a field. It checks a number's range too, so no line is split before it is known to be good."""
+    if data_type == TEXT:
+        return _FIELD
+    greatest = _GREATEST_VALUES[data_type]
+    number = f"(?:{_digits_up_to(greatest)}|-{_digits_up_to(greatest + 1)})?"
+    return f'(?>"{number}"|{number})'
 
-def _has_bad_number(fields: Column, schema: StructType) -> Column:
-    def is_bad(text: Column, data_type: DataType) -> Column:
-        return (text != "") & (~text.rlike(r"\A-?[0-9]++\z") | text.try_cast(data_type).isNull())
 
-    numbers = [(place, field.dataType) for place, field in enumerate(schema) if field.dataType != TEXT]
-    return reduce(or_, (is_bad(F.get(fields, place), data_type) for place, data_type in numbers), F.lit(False))
+def _digits_up_to(greatest: int) -> str:
+    """After any leading zeros, a number in range is shorter than the limit, first differs by a lower digit or is it."""
+    limit = str(greatest)
+    shorter = f"[0-9]{{0,{len(limit) - 1}}}+"
+    lower = [
+        f"{limit[:place]}[0-{int(digit) - 1}][0-9]{{{len(limit) - place - 1}}}"
+        for place, digit in enumerate(limit)
+        if digit != "0"
+    ]
+    return f"(?=[0-9])0*+(?:{'|'.join([shorter, *lower, limit])})(?![0-9])"

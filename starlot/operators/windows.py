@@ -7,9 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlot.functions.dates import has_valid_date_id, valid_date_id
+from starlot.functions.dates import days_before, has_valid_date_id, valid_date_id
 from starlot.functions.sales import row_count, sum_or_zero
 
+# A window of up to this many days is selected by listing them.
+LISTED_DAYS = 400
+
 
 def is_after(date_id: str | None) -> Column:
     """Whether a sale has a valid id above ``date_id``, if there is one. The comparison is pushed down to the scan."""
@@ -46,8 +49,17 @@ class LoadWindow:
         return self.watermark == self.last_load
 
     def rows_of(self, sales: DataFrame) -> DataFrame:
+        """The sales in the window.
+
+        A single malformed id such as ``DT3456`` puts a Parquet row group within reach of nearly every range. Against a
+        list of days, the reader checks the group's dictionary instead and skips it unless it really holds one.
+        """
         if self.is_empty:
             return sales.where(F.lit(False))
+        recent = (days_before(self.current_load, age) for age in range(LISTED_DAYS + 1))
+        days = [f"'{day}'" for day in recent if day is not None and day > (self.last_load or "")]
+        if len(days) <= LISTED_DAYS:
+            return sales.where(f"date_id IN ({', '.join(days)})")
         return sales.where((F.col("date_id") <= self.current_load) & is_after(self.last_load))
 
 

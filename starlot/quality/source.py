@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from starlot.functions.csv_lines import VERDICTS, is_header
+from starlot.functions.csv_lines import VERDICTS, is_header, without_carriage_return
 from starlot.functions.dates import day_number
 from starlot.functions.sales import is_blank, is_priced, plain_text, rev_per_unit, row_count, row_hash, sum_or_zero
 from starlot.operators.dimensions import label_conflicts
@@ -21,7 +21,8 @@ from starlot.storage.scratch import materialize
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each CSV file whether its header is right and how many lines are good, empty or bad for which reason."""
-    has_header = F.bool_or((F.col("line_no") == HEADER_LINE) & is_header(F.col("line"), SALES))
+    line = without_carriage_return(F.col("line_text"))
+    has_header = F.bool_or((F.col("line_no") == HEADER_LINE) & is_header(line, SALES))
     verdicts = with_verdicts(Dataset(spark, data_dir).csv_lines()).groupBy("file_name", "verdict")
     counts = [sum_or_zero(F.when(F.col("verdict") == each, F.col("lines"))).alias(f"{each}_lines") for each in VERDICTS]
     return (

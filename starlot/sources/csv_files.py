@@ -37,17 +37,20 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def with_verdicts(lines: DataFrame) -> DataFrame:
-    """Add ``line``, the text without its carriage return, and a ``verdict`` that is null for the header."""
-    verdict = F.when(F.col("line_no") != HEADER_LINE, csv_lines.line_verdict(F.col("line"), SALES))
-    bare = lines.withColumn("line", csv_lines.without_carriage_return(F.col("line_text")))
-    return bare.withColumn("verdict", verdict)
+    """Add each line's ``verdict``, which is null for the header."""
+    verdict = csv_lines.line_verdict(F.col("line_text"), SALES)
+    return lines.withColumn("verdict", F.when(F.col("line_no") != HEADER_LINE, verdict))
 
 
 def good_sales(lines: DataFrame) -> DataFrame:
     """The typed sale on each good line, with its file and line number."""
-    good = with_verdicts(lines).where(F.col("verdict") == csv_lines.GOOD)
-    fields = good.select(*FILE_POSITION.names, csv_lines.split_fields(F.col("line")).alias("fields"))
-    return fields.select(*FILE_POSITION.names, *csv_lines.typed_values(F.col("fields"), SALES))
+    text = F.col("line_text")
+    return (
+        lines.where((F.col("line_no") != HEADER_LINE) & csv_lines.is_good(text, SALES))
+        .select(*FILE_POSITION.names, csv_lines.without_carriage_return(text).alias("line"))
+        .select(*FILE_POSITION.names, csv_lines.split_fields(F.col("line")).alias("fields"))
+        .select(*FILE_POSITION.names, *csv_lines.typed_values(F.col("fields"), SALES))
+    )
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

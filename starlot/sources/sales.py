@@ -50,7 +50,7 @@ class SalesSource(Protocol):
 
 @dataclass(frozen=True)
 class FrameSource:
-    """Any DataFrame as a ``SalesSource``. Spark pushes the window's bounds down to its files."""
+    """Any DataFrame as a ``SalesSource``. Spark pushes the window down to its files."""
 
     sales: DataFrame
 
