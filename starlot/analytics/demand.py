@@ -21,6 +21,9 @@ from starlot.storage.scratch import materialize
 
 HALF_LIFE_MONTHS = 24
 
+# A month that sells this many times more than those around it, as when an extract is sent over and over, is a one-off.
+SPIKE_FACTOR = 3
+
 # Typical sizes, as relative changes, of the effects. They act as priors: noise smaller than this is not fitted.
 SEASON_SIZE = 0.2
 MARKET_TREND_SIZE = 0.02
@@ -64,24 +67,28 @@ def forecast_units(history: DataFrame, cutoff: int, horizon_months: int) -> Data
     middle = float(np.average(past, weights=exposure)) if len(past) else 0.0
     spread = float(np.average((past - middle) ** 2, weights=exposure)) if len(past) else 0.0
 
-    weight, age = _recency(F.col("month"), cutoff), F.col("month") - middle
+    weight = F.when(F.col("month").isin(past.tolist()), _recency(F.col("month"), cutoff))
+    age = F.col("month") - middle
     units = F.sum(weight * F.col("units"))
     evidence = F.sum(weight * F.col("sale_rows"))
     drift = F.sum(weight * F.col("units") * age) / units / (spread + 1 / (evidence * SHARE_DRIFT_SIZE**2))
     shares = history.groupBy("model_category").agg(
         F.try_divide(units, F.lit(float(exposure.sum()))).alias("share"), drift.alias("drift")
     )
-    forecast = F.col("market_units") * F.col("share") * F.greatest(1 + F.col("drift") * age, F.lit(0.0))
+    forecast = F.greatest(F.col("market_units") * F.col("share") * (1 + F.col("drift") * age), F.lit(0.0))
     months = shares.withColumn("month", F.explode(F.lit(future).cast("array<bigint>")))
     return lookup(months, fitted, ["month"]).select("model_category", "month", forecast.alias("forecast_units"))
 
 
 def _market_units(history: DataFrame, cutoff: int, future: list[int]) -> dict[int, float]:
-    """Fitted units of all categories together, for past and future months. One row per month is collected."""
+    """Fitted units of all categories together, for future months and past ones that are no spike.
+
+    One row per month is collected.
+    """
     totals = sorted(history.groupBy("month").agg(F.sum("sale_rows"), F.sum("units")).collect())
     if not totals:
         return {}
-    past, rows, units = np.array(totals).T
+    past, rows, units = _without_spikes(np.array(totals)).T
     months = np.append(past, future)
     features = np.column_stack([np.ones(len(months)), months - cutoff, np.eye(12)[months % 12]])
     known = features[: len(past)]
@@ -91,5 +98,11 @@ def _market_units(history: DataFrame, cutoff: int, future: list[int]) -> dict[in
     return dict(zip(months.tolist(), np.exp(features @ coefficients).tolist()))
 
 
+def _without_spikes(totals: np.ndarray) -> np.ndarray:
+    units = totals[:, -1]
+    usual = np.array([np.median(units[max(place - 2, 0) : place + 3]) for place in range(len(units))])
+    return totals[units <= SPIKE_FACTOR * usual]
+
+
 def _recency(month: Column | np.ndarray, cutoff: int) -> Column | np.ndarray:
     return 0.5 ** ((cutoff - month) / HALF_LIFE_MONTHS)

@@ -21,7 +21,7 @@ LEAST_DEVIATION = 1e-9
 
 
 def dealer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Sort the dealers into at most ``segments`` groups by how much they sell, at what prices and in what deal sizes."""
+    """Sort the dealers into at most ``segments`` groups by their sales volume, price level and deal size."""
     dealers = materialize(
         Dataset(spark, data_dir)
         .sales()
@@ -48,7 +48,9 @@ def with_segments(dealers: DataFrame, segments: int) -> DataFrame:
     # k-means draws its starting centres by position, so the layout is made to depend on the dealers alone.
     tasks = max(ceil(moments["dealers"] / DEALERS_PER_TASK), 4)
     laid_out = dealers.repartition(tasks, "dealer_id").sortWithinPartitions("dealer_id")
-    model = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.01).fit(laid_out.select(F.array(*point).alias("features")))
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.01, solver="row")
+    model = k_means.fit(laid_out.select(F.array(*point).alias("features")))
 
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     distances = F.array(*(sum((value - at) ** 2 for value, at in zip(point, centre)) for centre in centres))
