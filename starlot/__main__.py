@@ -11,6 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from starlot.jobs import Job, all_jobs
+from starlot.operators.dimensions import latest_members, unambiguous_members
+from starlot.operators.keys import gap_free_keys, interleaved_keys
 from starlot.plans.control import read_watermark
 from starlot.plans.ingest import ingest_files
 from starlot.plans.star import run_star
@@ -40,6 +42,8 @@ def _parser() -> ArgumentParser:
     mode = load.add_mutually_exclusive_group()
     mode.add_argument("--full", action="store_true", help="replace all layers and give out new keys")
     mode.add_argument("--reprocess", action="store_true", help="merge all of Bronze again, keeping the keys")
+    load.add_argument("--gap-free-keys", action="store_true", help="number new members consecutively, in id order")
+    load.add_argument("--strict-names", action="store_true", help="fail the load if an id comes with several names")
 
     run = commands.add_parser("run", help="run a ready-made job on a data folder")
     run.set_defaults(command=_run)
@@ -63,6 +67,8 @@ def _load(arguments: Namespace) -> None:
         warehouse,
         incremental=not arguments.full,
         reprocess=arguments.reprocess,
+        keys=gap_free_keys if arguments.gap_free_keys else interleaved_keys,
+        members=unambiguous_members if arguments.strict_names else latest_members,
         after_step=lambda step: print(f"{step.value}: done"),
     )
     print(f"watermark: {read_watermark(warehouse)}")

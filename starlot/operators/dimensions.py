@@ -15,6 +15,9 @@ from starlot.functions.sales import row_count
 from starlot.operators.joins import lookup, side_by_side
 from starlot.schemas import Dimension
 
+# Takes refined sales and a dimension; gives that dimension's ids, each once and with the label it is to have.
+MemberRule = Callable[[DataFrame, Dimension], DataFrame]
+
 
 class ConflictingLabels(ValueError):
     """A load that was told to expect one label per id met an id with several."""

@@ -54,9 +54,19 @@ def replace_grains(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def keep_latest_delivery(rows: DataFrame, grain: list[str], rivals: DataFrame | None = None) -> DataFrame:
     """Drop the rows whose grain has a later ``delivery_no`` among ``rivals``, by default the rows themselves.
 
-    A null number stands for the history and is the earliest.
+    A null number stands for the history and is the earliest. Only the few grains that came in several deliveries are
+    joined back to the rows.
     """
-    newest = (rows if rivals is None else rivals).groupBy(grain).agg(F.max("delivery_no").alias("newest"))
+    newest = materialize(
+        (rows if rivals is None else rivals)
+        .groupBy(grain)
+        .agg(
+            F.max("delivery_no").alias("newest"),
+            F.expr("min(delivery_no) < max(delivery_no) OR bool_or(delivery_no IS NULL)").alias("has_earlier"),
+        )
+        .where(F.isnotnull("newest") & F.col("has_earlier"))
+        .drop("has_earlier")
+    )
     is_current = F.isnull("newest") | (F.col("delivery_no") >= F.col("newest"))
     return lookup(rows, newest, grain).where(is_current).drop("newest")
 

@@ -12,9 +12,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlot.functions.sales import row_hash
 from starlot.operators.frames import literal_frame
 from starlot.operators.sizes import fits_broadcast, hot_keys
 from starlot.schemas import INT, schema
+from starlot.storage.scratch import materialize
 
 _SALT = "_salt"
 
@@ -34,12 +36,21 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def matching(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return _balanced_join(rows, other.selectExpr(*on).distinct(), on, "left_semi")
+    return _filtered_by_keys(rows, other, on, "left_semi")
+
+
+def possibly_matching(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+    """All ``matching`` rows and very rarely a few more: a cheap first cut before wide keys are compared exactly.
+
+    The keys of ``other`` are written down as 8-byte hashes, of which far more fit into a broadcast.
+    """
+    hashes = materialize(other.select(row_hash(on).alias("_hash")).distinct())
+    return _balanced_join(rows.withColumn("_hash", row_hash(on)), hashes, ["_hash"], "left_semi", "=").drop("_hash")
 
 
 def not_matching(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
-    return _balanced_join(rows, other.selectExpr(*on).distinct(), on, "left_anti")
+    return _filtered_by_keys(rows, other, on, "left_anti")
 
 
 def side_by_side(left: DataFrame, right: DataFrame, on: list[str], how: str = "full") -> DataFrame:
@@ -47,6 +58,13 @@ def side_by_side(left: DataFrame, right: DataFrame, on: list[str], how: str = "f
     return _join(left, right, on, how)
 
 
+def _filtered_by_keys(rows: DataFrame, other: DataFrame, on: list[str], how: str) -> DataFrame:
+    """A large table may have few distinct keys. Writing them down shows that, and can save the shuffle of ``rows``."""
+    keys = other.selectExpr(*on).distinct()
+    both_look_large = not fits_broadcast(keys) and not fits_broadcast(rows)
+    return _balanced_join(rows, materialize(keys) if both_look_large else keys, on, how)
+
+
 def _balanced_join(
     left: DataFrame, right: DataFrame, on: list[str], how: str, equals: str = "<=>", sampled: DataFrame | None = None
 ) -> DataFrame:

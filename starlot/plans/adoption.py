@@ -12,7 +12,7 @@ from starlot.operators.frames import with_lineage
 from starlot.schemas import BOOKING_DATE, FACT_KEYS
 from starlot.session import concurrently
 from starlot.sources.dataset import Dataset
-from starlot.storage.periods import PERIOD, period
+from starlot.storage.periods import PERIOD, UNDATED, period
 from starlot.storage.table import Table
 from starlot.storage.warehouse import Warehouse
 
@@ -43,7 +43,8 @@ def _adopt_facts(warehouse: Warehouse, facts: DataFrame, dates: DataFrame) -> No
     """
     table = warehouse.facts
     days = warehouse.period_days(facts)
-    rows = with_lineage(with_members(facts, {BOOKING_DATE: dates})).withColumn(PERIOD, period(days))
+    periods = dates.select(BOOKING_DATE.key, period(days).alias(PERIOD))
+    rows = with_lineage(with_members(facts, {BOOKING_DATE: periods})).fillna({PERIOD: UNDATED})
     highest_keys = facts.agg(*(F.max(key).alias(key) for key in FACT_KEYS))
     folders, highest = concurrently(warehouse.spark, partial(table.stage, rows), highest_keys.first)
     table.publish(folders, period_days=days, highest_keys=highest.asDict())

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot.functions.sales import row_count
 from starlot.operators.dimensions import (
+    MemberRule,
     classify_members,
     distinct_pairs,
     label_or_null,
@@ -35,7 +34,7 @@ def highest_key(warehouse: Warehouse, dimension: Dimension) -> int:
 
 
 def key_map(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    """One key per id. Only an inherited table needs an aggregate for that; one built here is noted as ``unique_ids``."""
+    """One key per id. Only an inherited table needs an aggregate for that; one built here notes ``unique_ids``."""
     table = warehouse.dimensions[dimension]
     if table.version.notes.get("unique_ids"):
         return table.read().select(dimension.id, dimension.key)
@@ -70,7 +69,7 @@ def upsert_dimensions(
     *,
     again: bool = False,
     keys: KeyScheme = interleaved_keys,
-    members: Callable[[DataFrame, Dimension], DataFrame] = latest_members,
+    members: MemberRule = latest_members,
 ) -> None:
     """Merge the members of refined sales into all four dimensions at once. Each reads only its own columns.
 

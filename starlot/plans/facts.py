@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from starlot.operators.dimensions import lowest_keys
 from starlot.operators.facts import (
     Dimensions,
+    keep_latest_delivery,
     merge_effects,
+    replace_earlier_deliveries,
     replace_grains,
     split_off_unknown,
     update_or_insert,
@@ -43,8 +45,8 @@ def fact_rows(silver: DataFrame, keys: Dimensions, period_days: int) -> DataFram
     The partition depends on the date key alone, so all rows of a grain lie in one partition and a merge can ignore
     the others.
     """
-    partition = F.when(F.isnull(BOOKING_DATE.key), UNDATED).otherwise(period(period_days))
-    return with_keys(with_lineage(silver), keys).withColumn(PERIOD, partition)
+    dates = keys[BOOKING_DATE].withColumn(PERIOD, period(period_days))
+    return with_keys(with_lineage(silver), {**keys, BOOKING_DATE: dates}).fillna({PERIOD: UNDATED})
 
 
 def upsert_facts(
@@ -65,6 +67,15 @@ def upsert_facts(
         table.merge(fact_rows(silver, key_maps(warehouse), days), rule, batch, period_days=days)
 
 
+def upsert_delivered_facts(warehouse: Warehouse, silver: DataFrame, batch: str) -> None:
+    """``upsert_facts`` for a batch that may hold several deliveries or part of one: the latest wins each grain."""
+    table = warehouse.facts
+    if not table.has_batch(batch):
+        days = warehouse.period_days(silver)
+        rows = fact_rows(keep_latest_delivery(silver, GRAIN), key_maps(warehouse), days)
+        table.merge(rows, replace_earlier_deliveries, batch, period_days=days)
+
+
 def rejected_facts_table(warehouse: Warehouse) -> Table:
     """The rows that the latest ``merge_facts`` refused."""
     return warehouse.table("quarantine", "ambiguous_facts", schema(FACTS, DELIVERY))

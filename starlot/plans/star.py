@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from starlot.functions.dates import has_valid_date_id
 from starlot.functions.sales import row_count, sum_or_zero
-from starlot.operators.dimensions import latest_members
+from starlot.operators.dimensions import MemberRule, latest_members
 from starlot.operators.facts import with_members
 from starlot.operators.frames import union_all
 from starlot.operators.joins import side_by_side
-from starlot.operators.keys import interleaved_keys
+from starlot.operators.keys import KeyScheme, interleaved_keys
 from starlot.operators.silver import refine
 from starlot.plans.adoption import adopt_stored_star, adopt_table
 from starlot.plans.bronze import append_pending, append_window, quarantine_undated, reload_all
@@ -63,6 +63,8 @@ def run_star(
     incremental: bool = True,
     *,
     reprocess: bool = False,
+    keys: KeyScheme = interleaved_keys,
+    members: MemberRule = latest_members,
     after_step: Callable[[Step], None] = lambda step: None,
 ) -> Warehouse:
     """Load the sales of ``source`` through all layers of the warehouse in the folder ``output``.
@@ -72,7 +74,8 @@ def run_star(
     is left. With ``reprocess``, Silver is overwritten from all of Bronze and all sales are merged into Gold again,
     keeping its keys. Without ``incremental``, all layers are replaced. Missing tables are created either way.
 
-    ``after_step`` is told of each finished step, for monitoring, and may raise to stop the run.
+    ``keys`` numbers new members, and ``members`` settles which label an id gets. ``after_step`` is told of each
+    finished step, for monitoring, and may raise to stop the run.
     """
     source = FrameSource(as_sales(source)) if isinstance(source, DataFrame) else source
     warehouse = output if isinstance(output, Warehouse) else Warehouse(source.spark, output)
@@ -88,11 +91,11 @@ def run_star(
     after_step(Step.SILVER)
 
     if facts.version.notes.get("reload") != reload:
-        rebuild_gold(warehouse, silver.read(), batch, reload)
+        rebuild_gold(warehouse, silver.read(), batch, reload, keys=keys, members=members)
         after_step(Step.DIMENSIONS)
     else:
         pending = silver.read() if reprocess else rows_after(silver, loaded_through(facts))
-        upsert_dimensions(warehouse, pending, batch, again=reprocess)
+        upsert_dimensions(warehouse, pending, batch, again=reprocess, keys=keys, members=members)
         after_step(Step.DIMENSIONS)
         upsert_facts(warehouse, pending, batch, again=reprocess)
     after_step(Step.FACTS)
@@ -101,7 +104,15 @@ def run_star(
     return warehouse
 
 
-def rebuild_gold(warehouse: Warehouse, silver: DataFrame, batch: str | None = None, reload: int | None = None) -> None:
+def rebuild_gold(
+    warehouse: Warehouse,
+    silver: DataFrame,
+    batch: str | None = None,
+    reload: int | None = None,
+    *,
+    keys: KeyScheme = interleaved_keys,
+    members: MemberRule = latest_members,
+) -> None:
     """Replace all five Gold tables by ones built from ``silver`` alone.
 
     Nothing is switched until all five are written. New keys lie above the old ones, so even during the switch an old
@@ -110,13 +121,13 @@ def rebuild_gold(warehouse: Warehouse, silver: DataFrame, batch: str | None = No
     """
 
     def stage(dimension: Dimension) -> Folders:
-        members = interleaved_keys(latest_members(silver, dimension), dimension, highest_key(warehouse, dimension))
-        return warehouse.dimensions[dimension].stage(members)
+        keyed = keys(members(silver, dimension), dimension, highest_key(warehouse, dimension))
+        return warehouse.dimensions[dimension].stage(keyed)
 
     staged = for_each(warehouse.spark, DIMENSIONS, stage)
-    keys = {each: warehouse.dimensions[each].read_folders(staged[each]).select(each.id, each.key) for each in staged}
+    maps = {each: warehouse.dimensions[each].read_folders(staged[each]).select(each.id, each.key) for each in staged}
     days = warehouse.period_days(silver, afresh=True)
-    facts = warehouse.facts.stage(fact_rows(silver, keys, days))
+    facts = warehouse.facts.stage(fact_rows(silver, maps, days))
     for dimension, folders in staged.items():
         warehouse.dimensions[dimension].publish(folders, batch, afresh=True, unique_ids=True)
     warehouse.facts.publish(facts, batch, afresh=True, period_days=days, reload=reload)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starlot.functions.dates import day_number
 from starlot.functions.sales import row_count, sum_or_zero
 from starlot.operators.frames import literal_frame, with_lineage
-from starlot.operators.joins import lookup, matching
+from starlot.operators.joins import lookup, possibly_matching
 from starlot.schemas import GRAIN, INT, schema
 from starlot.sources.dataset import Dataset
 from starlot.storage.scratch import materialize
@@ -24,7 +24,7 @@ def delivery_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     increments = with_lineage(data.increments())
-    versions = with_lineage(matching(data.sales(), increments, GRAIN)).unionByName(increments)
+    versions = with_lineage(possibly_matching(data.sales(), increments, GRAIN)).unionByName(increments)
     totals = F.struct(row_count(), sum_or_zero("revenue").alias("revenue"), sum_or_zero("units_sold").alias("units"))
     now, before = F.col("now"), F.col("before")
     return (
@@ -57,7 +57,7 @@ def late_rows_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("days_late") >= 0)
     )
     first_sent = (
-        matching(everything, late, GRAIN)
+        possibly_matching(everything, late, GRAIN)
         .groupBy(GRAIN)
         .agg(F.bool_or(F.isnull("delivery_no")).alias("in_history"), F.min("delivery_no").alias("first_delivery_no"))
     )

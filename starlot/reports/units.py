@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starlot.functions.sales import row_count, sum_or_zero
 from starlot.operators.frames import with_lineage
-from starlot.operators.joins import matching
+from starlot.operators.joins import possibly_matching
 from starlot.schemas import BIGINT, DOUBLE, GRAIN, INT, TEXT, schema
 from starlot.sources.dataset import Dataset
 from starlot.sources.deliveries import deliveries
@@ -57,7 +57,8 @@ def _corrections(history: DataFrame, increments: DataFrame, first_pending: int)
     is_pending = F.col("delivery_no") >= first_pending
     pending = with_lineage(increments.where(is_pending))
     earlier = with_lineage(history).unionByName(with_lineage(increments.where(~is_pending)))
-    versions = _counted(matching(earlier, pending, GRAIN).unionByName(pending), [*GRAIN, "delivery_no", *GROUPS])
+    affected = possibly_matching(earlier, pending, GRAIN).unionByName(pending)
+    versions = _counted(affected, [*GRAIN, "delivery_no", *GROUPS])
 
     later = Window.partitionBy(GRAIN).orderBy(F.col("delivery_no").cast("bigint").desc())
     replaced_by = F.min("delivery_no").over(later.rangeBetween(Window.unboundedPreceding, -1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql.types import StructType
 Folders = dict[str, str]
 WHOLE_TABLE = ""
 
-_VERSION_PROPERTY = "'starlot.version'"
+# Table properties: a digest of the folder that the entry belongs to, and the version whose partitions it lists.
+_OWNER, _VERSION = "starlot.folder", "starlot.version"
 
 
 class CatalogEntry:
@@ -21,56 +23,59 @@ class CatalogEntry:
     def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType, partition_by: str | None):
         self._spark, self._name, self._location = spark, name, location
         self._schema, self._partition_by = schema, partition_by
-        self._shown_version: int | None = None
+        self._owner = sha256(location.encode()).hexdigest()
+        self._pointed_at: int | None = None
         self._lock = Lock()
 
     def point_at(self, version: int, folders: Folders, folders_of: Callable[[int], Folders]) -> None:
         """Bring the entry from the version it shows to ``version``. Every statement is safe to repeat."""
         with self._lock:
-            if self._shown_version == version:
+            if self._pointed_at == version:
                 return
-            if self._partition_by is None:
-                self._move_table(f"{self._location}/{folders[WHOLE_TABLE]}")
+            properties = self._properties()
+            if self._partition_by:
+                if not properties:
+                    self._create(f"PARTITIONED BY ({self._partition_by}) LOCATION {_literal(self._location)}")
+                self._move_partitions(folders_of(int(properties.get(_VERSION, 0))), folders)
+                self._alter(f"SET TBLPROPERTIES ('{_VERSION}' = '{version}')")
+            elif properties:
+                self._alter(f"SET {self._location_of(folders[WHOLE_TABLE])}")
             else:
-                self._move_partitions(version, folders, folders_of)
-            self._shown_version = version
-
-    def _move_table(self, location: str) -> None:
-        if self._spark.catalog.tableExists(self._name):
-            self._alter(f"SET LOCATION {_literal(location)}")
-        else:
-            self._create(f"LOCATION {_literal(location)}")
-
-    def _move_partitions(self, version: int, folders: Folders, folders_of: Callable[[int], Folders]) -> None:
-        if self._spark.catalog.tableExists(self._name):
-            shown = self._spark.sql(f"SHOW TBLPROPERTIES {self._name} ({_VERSION_PROPERTY})").first()
-            before = folders_of(int(shown["value"]))
-        else:
-            before = {}
-            self._create(
-                f"PARTITIONED BY ({self._partition_by}) LOCATION {_literal(self._location)} "
-                f"TBLPROPERTIES ({_VERSION_PROPERTY} = '0')"
-            )
-
+                self._create(self._location_of(folders[WHOLE_TABLE]))
+            self._pointed_at = version
+
+    def _properties(self) -> dict[str, str]:
+        """Nothing if the table is missing. A table of this name that was made for other data is never touched."""
+        if not self._spark.catalog.tableExists(self._name):
+            return {}
+        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._name}").collect())
+        if properties.get(_OWNER) != self._owner:
+            raise ValueError(f"The catalog's {self._name} does not belong to {self._location}; choose another name")
+        return properties
+
+    def _move_partitions(self, before: Folders, after: Folders) -> None:
         def spec(partition: str) -> str:
             return f"PARTITION ({self._partition_by} = {_literal(partition)})"
 
-        def location(partition: str) -> str:
-            return "LOCATION " + _literal(f"{self._location}/{folders[partition]}")
+        if added := sorted(after.keys() - before.keys()):
+            placed = [f"{spec(partition)} {self._location_of(after[partition])}" for partition in added]
+            self._alter("ADD IF NOT EXISTS " + " ".join(placed))
+        for partition in after.keys() & before.keys():
+            if after[partition] != before[partition]:
+                self._alter(f"{spec(partition)} SET {self._location_of(after[partition])}")
+        if dropped := sorted(before.keys() - after.keys()):
+            self._alter("DROP IF EXISTS " + ", ".join(map(spec, dropped)))
 
-        if added := folders.keys() - before.keys():
-            self._alter("ADD IF NOT EXISTS " + " ".join(f"{spec(each)} {location(each)}" for each in sorted(added)))
-        for partition in folders.keys() & before.keys():
-            if folders[partition] != before[partition]:
-                self._alter(f"{spec(partition)} SET {location(partition)}")
-        if dropped := before.keys() - folders.keys():
-            self._alter("DROP IF EXISTS " + ", ".join(spec(each) for each in sorted(dropped)))
-        self._alter(f"SET TBLPROPERTIES ({_VERSION_PROPERTY} = '{version}')")
+    def _location_of(self, folder: str) -> str:
+        return "LOCATION " + _literal(f"{self._location}/{folder}")
 
     def _create(self, clauses: str) -> None:
         schema_name, schema_location = self._name.rpartition(".")[0], self._location.rpartition("/")[0]
         self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION {_literal(schema_location)}")
-        self._spark.sql(f"CREATE TABLE {self._name} ({self._schema.toDDL()}) USING parquet {clauses}")
+        self._spark.sql(
+            f"CREATE TABLE {self._name} ({self._schema.toDDL()}) USING parquet {clauses} "
+            f"TBLPROPERTIES ('{_OWNER}' = '{self._owner}')"
+        )
 
     def _alter(self, change: str) -> None:
         self._spark.sql(f"ALTER TABLE {self._name} {change}")

@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,12 @@ from starlot.storage.files import Folder
 # Partition column of tables that grow by appends: the name of the batch that brought a row.
 BATCH = "batch"
 
+# A partition that is fed by many tasks is written by at least this many, however well its rows compress.
+WRITE_LANES = 4
+
+# Copies of one row take next to no bytes. Without a limit on rows, one file and one reading task could hold billions.
+ROWS_PER_FILE = 5_000_000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -131,15 +137,16 @@ class Table:
         name = f"write=v{self.version.number + 1}-{uuid4().hex[:12]}"
         schema = schema or self.schema
         if self.partition_by is None:
-            self._conform(rows, schema).write.parquet(self.folder / name)
+            _writer(self._conform(rows, schema)).parquet(self.folder / name)
             return {WHOLE_TABLE: name}
         if self.partition_by == BATCH and batch is not None:
             name += f"/{BATCH}={batch}"
-            self._conform(rows.withColumn(BATCH, F.lit(batch)), schema).drop(BATCH).write.parquet(self.folder / name)
+            _writer(self._conform(rows.withColumn(BATCH, F.lit(batch)), schema).drop(BATCH)).parquet(self.folder / name)
             return {batch: name}
-        # Rebalancing gives each partition few, evenly sized files and spreads a large one over many tasks.
-        balanced = self._conform(rows, schema).hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(self.folder / name)
+        # Rebalancing gives each partition few, evenly sized files and cuts a large lane into further tasks.
+        salted = self._conform(rows, schema).withColumn("_lane", F.spark_partition_id() % WRITE_LANES)
+        balanced = salted.hint("rebalance", self.partition_by, "_lane").drop("_lane")
+        _writer(balanced).partitionBy(self.partition_by).parquet(self.folder / name)
         prefix = f"{self.partition_by}="
         written = [child for child in self.folder.children(name) if child.startswith(prefix)]
         return {child.removeprefix(prefix): f"{name}/{child}" for child in written}
@@ -182,5 +189,9 @@ class Table:
         return rows
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"

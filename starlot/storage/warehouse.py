@@ -22,7 +22,7 @@ from starlot.schemas import (
     Dimension,
     schema,
 )
-from starlot.storage.files import Folder
+from starlot.storage.files import Folder, escape_pattern
 from starlot.storage.periods import PERIOD, suitable_period_days
 from starlot.storage.scratch import shared_folder
 from starlot.storage.table import BATCH, Table
@@ -50,6 +50,8 @@ class Warehouse:
     ):
         self.spark, self.source_name = spark, source_name
         self.folder = Folder(spark, path or shared_folder(spark).new_subfolder("starlot-warehouse"))
+        if escape_pattern(self.folder.uri) != self.folder.uri:
+            raise ValueError(f"The catalog would read {self.folder.uri!r} as a pattern; choose a plainer folder name")
         self.name = name or "sales_" + sha256(self.folder.uri.encode()).hexdigest()[:12]
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
             raise ValueError(f"A warehouse name consists of letters, digits and underscores, unlike {self.name!r}")

@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 
 from starlot.functions.dates import delivery_then_day, has_valid_date_id
 from starlot.operators.dimensions import latest_members
-from starlot.operators.facts import keep_latest_delivery, replace_earlier_deliveries
 from starlot.operators.frames import with_lineage
-from starlot.operators.joins import matching
-from starlot.operators.silver import refine
-from starlot.operators.sizes import fits_broadcast
+from starlot.operators.joins import possibly_matching
 from starlot.plans.adoption import adopt_table
 from starlot.plans.bronze import quarantine_undated
 from starlot.plans.dimensions import upsert_dimension, upsert_dimensions, with_prior_keys
-from starlot.plans.facts import upsert_facts
+from starlot.plans.facts import upsert_delivered_facts
 from starlot.plans.ingest import bad_lines_table
 from starlot.plans.silver import append_to_silver
 from starlot.plans.star import read_star
@@ -53,15 +50,14 @@ def append_first_arrivals(warehouse: Warehouse, sales: DataFrame) -> None:
     """Append to Bronze the streamed sales that it does not hold yet, one copy of each.
 
     Bronze itself is the memory. A state store would be a second copy of every row ever seen, since a repeat may come
-    at any time. A micro-batch small enough to broadcast picks out its stored twins without shuffling Bronze.
+    at any time. While a micro-batch's hashes fit a broadcast, they pick out its stored twins without shuffling Bronze.
     """
 
     def append(rows: DataFrame, batch: str) -> None:
-        stored = warehouse.bronze.read().select(*SALES.names, F.lit(True).alias("is_stored"))
-        if fits_broadcast(rows):
-            stored = matching(stored, rows, SALES.names)
         first_arrivals = (
-            stored.unionByName(rows, allowMissingColumns=True)
+            possibly_matching(warehouse.bronze.read(), rows, SALES.names)
+            .select(*SALES.names, F.lit(True).alias("is_stored"))
+            .unionByName(rows, allowMissingColumns=True)
             .groupBy(SALES.names)
             .agg(F.count("is_stored").alias("stored_copies"), F.min("delivery_no").alias("delivery_no"))
             .where(F.col("stored_copies") == 0)
@@ -83,21 +79,22 @@ def upsert_dimension_stream(warehouse: Warehouse, dimension: Dimension, sales: D
 
 
 def load_star_stream(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Upsert streamed deliveries into the dimensions and then the facts.
+    """Append streamed deliveries to Silver, and upsert them from there into the dimensions and then the facts.
 
-    A micro-batch may hold several deliveries or part of one, so facts keep their ``delivery_no`` and the latest wins
-    its grain. A label comes from the latest delivery in the last micro-batch that had the id.
+    Spark cannot prune the columns of a micro-batch, whereas each step reads from Silver only those it needs. A label
+    comes from the latest delivery in the last micro-batch that had the id.
     """
     members = partial(latest_members, recency=delivery_then_day)
 
     def load(rows: DataFrame, batch: str) -> None:
-        silver = refine(rows.where(has_valid_date_id()))
         concurrently(
             warehouse.spark,
-            partial(upsert_dimensions, warehouse, silver, batch, members=members),
+            partial(append_to_silver, warehouse, rows.where(has_valid_date_id()), batch),
             partial(quarantine_undated, warehouse, FrameSource(rows), batch),
         )
-        upsert_facts(warehouse, keep_latest_delivery(silver, GRAIN), batch, rule=replace_earlier_deliveries)
+        silver = warehouse.silver.read([batch])
+        upsert_dimensions(warehouse, silver, batch, members=members)
+        upsert_delivered_facts(warehouse, silver, batch)
 
     drain(sales, warehouse, "star", load)
 

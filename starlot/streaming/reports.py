@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from starlot.functions.dates import sale_date, week_start
 from starlot.functions.sales import model_category, row_count
-from starlot.operators.dimensions import lowest_keys, new_members
 from starlot.operators.facts import Dimensions
 from starlot.operators.frames import per_dimension
 from starlot.operators.joins import not_matching
-from starlot.schemas import BIGINT, INT, TEXT, Dimension, schema
+from starlot.schemas import BIGINT, INT, TEXT, schema
 from starlot.sources.dataset import INCREMENTS_TABLE, SALES_TABLE, Dataset
 from starlot.storage.table import Table
 from starlot.storage.warehouse import Warehouse
@@ -39,8 +38,8 @@ def maintain_report(warehouse: Warehouse, name: str, aggregate: DataFrame, group
 def watch_unknown_members(warehouse: Warehouse, sales: DataFrame, dimensions: Dimensions) -> Table:
     """Keep a table of the streamed ids that the dimensions lack.
 
-    Each micro-batch is reduced to one row per id before it meets a dimension. The table is the only state, so known
-    ids, which are nearly all, cost nothing to remember.
+    Each micro-batch is read once, and reduced to one row per id before any shuffle. The table is the only state, so
+    known ids, which are nearly all, cost nothing to remember.
     """
     table = warehouse.table("reports", "unknown_members", UNKNOWN_MEMBERS)
     totals = [
@@ -49,24 +48,18 @@ def watch_unknown_members(warehouse: Warehouse, sales: DataFrame, dimensions: Di
         F.sum("sale_rows").alias("sale_rows"),
         F.sum("revenue").alias("revenue"),
     ]
-
-    def unknown(sightings: DataFrame, dimension: Dimension) -> DataFrame:
-        ids = sightings.where(F.isnotnull(dimension.id)).groupBy(dimension.id).agg(*totals)
-        key_map = lowest_keys(dimensions[dimension], dimension)
-        return new_members(ids, key_map, dimension).withColumnRenamed(dimension.id, "member_id")
+    member = ["dimension", "member_id"]
+    known = per_dimension(lambda each: dimensions[each].select(F.col(each.id).alias("member_id")), dimensions)
 
     def update(rows: DataFrame, batch: str) -> None:
         if not table.has_batch(batch):
-            found = per_dimension(lambda dimension: unknown(rows, dimension), dimensions)
-            table.overwrite(table.read().unionByName(found).groupBy("dimension", "member_id").agg(*totals), batch)
-
-    sightings = sales.select(
-        *(dimension.id for dimension in dimensions),
-        F.col("delivery_no").alias("first_delivery_no"),
-        F.col("delivery_no").alias("last_delivery_no"),
-        F.lit(1).alias("sale_rows"),
-        "revenue",
-    )
+            unknown = rows.groupBy(member).agg(*totals).join(known.distinct(), member, "left_anti")
+            table.overwrite(table.read().unionByName(unknown).groupBy(member).agg(*totals), batch)
+
+    delivery_no = F.col("delivery_no")
+    figures = {"first_delivery_no": delivery_no, "last_delivery_no": delivery_no, "sale_rows": F.lit(1)}
+    ids = [F.col(dimension.id).alias(dimension.name) for dimension in dimensions]
+    sightings = sales.withColumns(figures).unpivot([*figures, "revenue"], ids, *member).where(F.isnotnull("member_id"))
     drain(sightings, warehouse, "unknown_members", update)
     return table
 
