@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from starlot import Warehouse, build_session
+from tests.awkward_data import write_awkward_dataset
 
 
 @pytest.fixture(scope="session")
@@ -20,17 +21,27 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def typical_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "warehouse")
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+def warehouse(spark, output_dir) -> Warehouse:
+    return Warehouse(spark, output_dir)

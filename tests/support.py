@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -34,6 +35,9 @@ ORDINARY_SALE = {
     "product_name": "Kevra",
 }
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+HAS_VALID_DATE_ID = "coalesce(regexp_full_match(date_id, 'DT[0-9]{5}'), false)"
+
 
 class Crash(Exception):
     """Stands for the loss of the whole application."""
@@ -92,6 +96,16 @@ def records_of(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def sql_rows(data_dir: Path | str, sql: str) -> list[tuple]:
+    return in_order(records_of(query(data_dir, sql)))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_agrees_with_sql(result: DataFrame, job: Job, data_dir: Path | str) -> None:
     """The result has the types and rows that the job's SQL gives, in the columns that it states."""
     expected = query(data_dir, check_sql(job))

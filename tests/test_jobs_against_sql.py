@@ -1,29 +1,54 @@
-"""Every job that SQL can describe gives the rows of its SQL, on typical, awkward and empty tables."""
+"""Every job that SQL can describe gives the rows of its SQL, on typical, awkward and empty tables.
+
+The ``shuffled`` case takes the path of very large inputs: nothing is broadcast, and frequent keys are salted.
+"""
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from starlot.jobs import all_jobs, check_sql
+from starlot.operators import sizes
 from tests.awkward_data import write_awkward_dataset
-from tests.support import assert_agrees_with_sql, write_dataset
+from tests.support import NO_BROADCAST, assert_agrees_with_sql, plan_of, settings, write_dataset
 
 JOBS_WITH_SQL = [name for name, job in all_jobs().items() if check_sql(job)]
 JOBS_WITHOUT_SQL = sorted(all_jobs().keys() - set(JOBS_WITH_SQL))
 
 
-@pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
-def data_dir(request, data_root, tmp_path_factory) -> str:
-    if request.param == "typical":
-        return str(data_root / "sf0.01")
-    folder = tmp_path_factory.mktemp(request.param)
-    return write_awkward_dataset(folder, seed=1) if request.param == "awkward" else write_dataset(folder)
+@pytest.fixture(scope="module")
+def cases(spark, typical_dir, awkward_dir, tmp_path_factory):
+    shuffling = spark.newSession()
+    with settings(shuffling, NO_BROADCAST), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sizes, "SAMPLE_FRACTION", 1.0)
+        yield {
+            "typical": (spark, typical_dir),
+            "awkward": (spark, awkward_dir),
+            "empty": (spark, write_dataset(tmp_path_factory.mktemp("empty"))),
+            "shuffled": (shuffling, write_awkward_dataset(tmp_path_factory.mktemp("shuffled"), seed=2)),
+        }
+
+
+@pytest.fixture(scope="module", params=JOBS_WITH_SQL)
+def comparisons(request, cases) -> dict[str, Future]:
+    """One job's cases. They are run side by side, because each alone leaves most cores idle."""
+    job = all_jobs()[request.param]
+
+    def compare(session, data_dir):
+        result = job(session, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        assert_agrees_with_sql(result, job, data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        return {name: pool.submit(compare, *case) for name, case in cases.items()}
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_agrees_with_its_sql(spark, data_dir, name):
-    job = all_jobs()[name]
-    assert_agrees_with_sql(job(spark, data_dir), job, data_dir)
+@pytest.mark.parametrize("case", ["typical", "awkward", "empty", "shuffled"])
+def test_job_agrees_with_its_sql(comparisons, case):
+    comparisons[case].result()
 
 
 @pytest.mark.parametrize("name", JOBS_WITHOUT_SQL)
