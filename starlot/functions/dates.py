@@ -47,9 +47,9 @@ def has_calendar_month() -> Column:
 
 def sale_date() -> Column:
     """The date entered with the sale; null unless year, month and day form a real, plausible date."""
-    midnight = [F.lit(0)] * 3
-    moment = F.try_make_timestamp_ntz("sale_year", "sale_month", "sale_day", *midnight)
-    return F.when(has_calendar_month(), moment.cast("date"))
+    first_of_month = F.make_date("sale_year", "sale_month", F.when(has_calendar_month(), 1))
+    day = F.col("sale_day")
+    return F.when(day.between(1, F.day(F.last_day(first_of_month))), F.date_add(first_of_month, day - 1))
 
 
 def week_start(date: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +20,13 @@ def refine(sales: DataFrame) -> DataFrame:
 
 def validate(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split sales into usable ones and the rest, whose ``reasons`` lists the columns at fault."""
-    reasons = F.concat_ws(",", *(F.when(failed, column) for column, failed in _failed_checks().items()))
-    return sales.where(reasons == ""), sales.withColumn("reasons", reasons).where(F.col("reasons") != "")
+    checks = _failed_checks()
+    is_unusable = reduce(or_, checks.values())
+    reasons = F.concat_ws(",", *(F.when(failed, column) for column, failed in checks.items()))
+    return sales.where(~is_unusable), sales.where(is_unusable).withColumn("reasons", reasons)
 
 
 def _failed_checks() -> dict[str, Column]:
+    """Whether each checked column is at fault. None of these is ever null."""
     ids = {column: F.isnull(column) | is_blank(column) for column in ("branch_id", "dealer_id", "model_id")}
     return ids | {"date_id": ~has_valid_date_id(), "units_sold": F.isnull("units_sold") | (F.col("units_sold") == 0)}

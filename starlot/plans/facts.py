@@ -23,12 +23,14 @@ from starlot.operators.facts import (
 from starlot.operators.frames import empty_frame, with_lineage
 from starlot.operators.joins import matching, not_matching
 from starlot.operators.silver import refine
+from starlot.operators.sizes import fits_broadcast
 from starlot.plans.adoption import adopt_gold, adopt_stored_star
 from starlot.plans.dimensions import key_maps, upsert_dimensions
 from starlot.schemas import BOOKING_DATE, DELIVERY, FACT_KEYS, FACTS, GRAIN, LINEAGE, MEASURES, REFINED_SALES, schema
 from starlot.session import concurrently
 from starlot.sources.dataset import Dataset
 from starlot.storage.periods import PERIOD, UNDATED, period
+from starlot.storage.scratch import materialize
 from starlot.storage.table import Table
 from starlot.storage.warehouse import Warehouse
 
@@ -103,8 +105,9 @@ def merge_facts(warehouse: Warehouse, silver: DataFrame, strict: bool = False) -
 
 
 def waiting_sales_table(warehouse: Warehouse) -> Table:
-    """The sales that ``upsert_ready_facts`` holds back until all their members have keys."""
-    return warehouse.table("quarantine", "waiting_sales", schema(REFINED_SALES, LINEAGE))
+    """The ids, measures and origin of the sales that are held back until all their members have keys."""
+    sale = schema(**{name: REFINED_SALES[name].dataType for name in [*GRAIN, *MEASURES]})
+    return warehouse.table("quarantine", "waiting_sales", schema(sale, LINEAGE))
 
 
 def upsert_ready_facts(warehouse: Warehouse, silver: DataFrame) -> None:
@@ -113,9 +116,10 @@ def upsert_ready_facts(warehouse: Warehouse, silver: DataFrame) -> None:
     Sales from earlier loads go on waiting unless their grain is sent again. The waiting table is switched last, so
     no sale leaves it before the facts have it.
     """
-    waiting = waiting_sales_table(warehouse)
-    days = warehouse.period_days(silver)
-    ready, unknown = split_off_unknown(fact_rows(silver, key_maps(warehouse), days))
+    waiting, keys, days = waiting_sales_table(warehouse), key_maps(warehouse), warehouse.period_days(silver)
+    keyed = fact_rows(with_lineage(silver).select(waiting.schema.names), keys, days)
+    # Both tables are fed from this join. Running it twice is cheaper than writing it down only if nothing is shuffled.
+    ready, unknown = split_off_unknown(keyed if all(map(fits_broadcast, keys.values())) else materialize(keyed))
     held_back = not_matching(waiting.read(), silver, GRAIN).unionByName(unknown.select(waiting.schema.names))
     _, staged = concurrently(
         warehouse.spark,

@@ -11,7 +11,7 @@ from starlot.functions.dates import day_number
 from starlot.functions.sales import is_blank, is_priced, plain_text, rev_per_unit, row_count, row_hash, sum_or_zero
 from starlot.operators.dimensions import label_conflicts
 from starlot.operators.frames import per_dimension, union_all
-from starlot.operators.joins import lookup_each, matching
+from starlot.operators.joins import lookup_each
 from starlot.operators.median import exact_medians
 from starlot.schemas import BRANCH, DEALER, GRAIN, SALES, TEXT, Dimension
 from starlot.sources.csv_files import HEADER_LINE, with_verdicts
@@ -117,9 +117,10 @@ def duplicate_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sales = Dataset(spark, data_dir).sales().withColumn("grain_hash", row_hash(GRAIN))
     is_shared = F.col("sale_rows") > 1
-    shared = materialize(sales.groupBy("grain_hash").agg(row_count()).where(is_shared).select("grain_hash"))
+    shared = materialize(sales.groupBy("grain_hash").agg(row_count()).where(is_shared))
     return (
-        matching(sales, shared, ["grain_hash"])
+        lookup_each(sales, {"grain_hash": shared})
+        .where(is_shared)
         .groupBy(SALES.names)
         .agg(row_count("copies"))
         .groupBy(*GRAIN, "revenue", "units_sold")

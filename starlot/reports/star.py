@@ -49,11 +49,12 @@ def star_reporting_table(spark: SparkSession, data_dir: str, output_dir: str | N
 def star_dealer_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total Gold per dealer and model category, per dealer, per category and overall, as told by ``total_level``.
 
-    The cube is taken over the pair totals, so the facts are aggregated once instead of four times.
+    The facts are first totalled per dealer key and category. Only those totals meet the dealers and the cube.
     """
-    groups = "dealer_id", "model_category"
+    data, groups = Dataset(spark, data_dir), ("dealer_id", "model_category")
     return (
-        _totals(_resolved_facts(Dataset(spark, data_dir), MODEL, DEALER), *groups)
+        _totals(_resolved_facts(data, MODEL), DEALER.key, "model_category")
+        .join(data.stored_dimension(DEALER), DEALER.key, "left")
         .cube(*groups)
         .agg(F.grouping_id().alias("level"), *(F.sum(name).alias(name) for name in ("sale_rows", "revenue", "units")))
         .select(

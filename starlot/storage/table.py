@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -35,14 +35,23 @@ WRITE_LANES = 4
 ROWS_PER_FILE = 5_000_000
 
 
+class Notes(TypedDict, total=False):
+    """What loads remember about a table. It is published with the rows, so the two cannot get out of step."""
+
+    reload: int | None  # the full reload of Bronze that the rows stem from
+    unique_ids: bool  # the dimension is known to hold each id once
+    period_days: int  # the length of the fact table's partitions
+    highest_keys: dict[str, int | None]  # per key column, the greatest value among inherited facts
+
+
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of, which batches it has taken in, and notes that must change together with its rows."""
+    """What a table consists of and which batches it has taken in."""
 
     number: int = 0
     folders: Folders = field(default_factory=dict)
     batches: list[str] = field(default_factory=list)
-    notes: dict[str, Any] = field(default_factory=dict)
+    notes: Notes = field(default_factory=Notes)
 
 
 class Table:

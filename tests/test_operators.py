@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
-from itertools import accumulate
+from datetime import date
+from itertools import accumulate, product
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
+from starlot.functions.dates import sale_date
 from starlot.operators.components import linked_groups
 from starlot.operators.keys import gap_free_keys, interleaved_keys
 from starlot.operators.median import exact_medians, rough_medians
@@ -39,6 +41,20 @@ def test_refining_never_fails_on_odd_values(spark):
     assert rows(refine(sales), "model_category", "units_sold", "rev_per_unit") == in_order(cases.values())
 
 
+def test_only_real_and_plausible_dates_become_sale_dates(spark):
+    def real_date(year, month, day) -> date | None:
+        try:
+            return date(year, month, day) if 1900 <= year <= 2099 else None
+        except (TypeError, ValueError):
+            return None
+
+    odd = [None, -(2**31), 2**31 - 1]
+    entered = list(product([*odd, 23, 1899, 1900, 2000, 2023, 2099, 2100], [*odd, *range(14)], [*odd, *range(33)]))
+    sales = frame(spark, [sale(sale_year=year, sale_month=month, sale_day=day) for year, month, day in entered])
+    found = rows(sales.select("sale_year", "sale_month", "sale_day", sale_date()))
+    assert found == in_order((*parts, real_date(*parts)) for parts in entered)
+
+
 def test_units_are_listed_by_year_and_then_best_seller_first(spark):
     listed = [(None, "A", 1), (2022, "B", 5), (2022, None, 2), (2022, "A", -1), (2022, "C", None), (2023, "A", 9)]
     sales = frame(spark, [sale(sale_year=year, branch_name=name, units_sold=n) for year, name, n in reversed(listed)])
