@@ -42,6 +42,7 @@ def _parser() -> ArgumentParser:
     mode = load.add_mutually_exclusive_group()
     mode.add_argument("--full", action="store_true", help="replace all layers and give out new keys")
     mode.add_argument("--reprocess", action="store_true", help="merge all of Bronze again, keeping the keys")
+    load.add_argument("--lookback", type=int, metavar="DAYS", help="keep so many days open for late sales")
     load.add_argument("--gap-free-keys", action="store_true", help="number new members consecutively, in id order")
     load.add_argument("--strict-names", action="store_true", help="fail the load if an id comes with several names")
 
@@ -66,6 +67,7 @@ def _load(arguments: Namespace) -> None:
         _source(arguments, warehouse),
         warehouse,
         incremental=not arguments.full,
+        lookback_days=arguments.lookback,
         reprocess=arguments.reprocess,
         keys=gap_free_keys if arguments.gap_free_keys else interleaved_keys,
         members=unambiguous_members if arguments.strict_names else latest_members,

@@ -17,6 +17,9 @@ from starlot.storage.warehouse import Warehouse
 
 RUN_LOG = schema(run_no=INT, delivery_no=INT, last_load=TEXT, current_load=TEXT)
 
+# The partition of Bronze and Silver for the days that a lookback will read again. All other days are settled.
+RECENT_DAYS = "recent-days"
+
 _WINDOW_PREFIX = "through-"
 
 LogEntry = dict[str, Any]
@@ -51,6 +54,10 @@ def loaded_through(table: Table) -> str | None:
     return latest(*map(_end_of_window, table.version.batches))
 
 
+def has_recent_days(table: Table) -> bool:
+    return RECENT_DAYS in table.version.folders
+
+
 def rows_after(table: Table, watermark: str | None) -> DataFrame:
     """The table's rows above ``watermark``. Folders of earlier windows are not even listed."""
     if watermark is None:

@@ -5,20 +5,42 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlot.operators.frames import with_lineage
 from starlot.operators.silver import refine, validate
+from starlot.plans.control import RECENT_DAYS, has_recent_days, loaded_through, rows_after, window_batch
 from starlot.schemas import REFINED_SALES, SALES, TEXT, schema
 from starlot.session import concurrently
 from starlot.sources.dataset import Dataset
 from starlot.sources.deliveries import deliveries
-from starlot.storage.table import Table
+from starlot.storage.table import BATCH, Table
 from starlot.storage.warehouse import Warehouse
 
 
-def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, batch: str = "rebuild", reload: int | None = None) -> None:
+def rebuild_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Overwrite Silver with the refined rows of ``bronze``."""
-    warehouse.silver.overwrite(with_lineage(refine(bronze)), batch, afresh=True, reload=reload)
+    warehouse.silver.overwrite(with_lineage(refine(bronze)), "rebuild", afresh=True)
+
+
+def update_silver(warehouse: Warehouse, overwrite: bool = False) -> None:
+    """Give Silver the days of the warehouse's Bronze that it lacks, and Bronze's recent days in place of its own.
+
+    Silver is built from all of Bronze if ``overwrite`` says so or if it does not stem from this load of Bronze.
+    """
+    bronze, silver = warehouse.bronze, warehouse.silver
+    batch, reload = window_batch(loaded_through(bronze)), bronze.version.notes.get("reload")
+    known_through = None if overwrite or silver.version.notes.get("reload") != reload else loaded_through(silver)
+    afresh = known_through is None
+
+    sales, parts = refine(rows_after(bronze, known_through)), {}
+    if afresh or not silver.has_batch(batch):
+        parts[batch] = sales.where(F.col(BATCH) != RECENT_DAYS)
+    if has_recent_days(bronze):
+        parts[RECENT_DAYS] = sales.where(F.col(BATCH) == RECENT_DAYS)
+    if parts:
+        kept = {} if afresh else silver.version.folders
+        silver.publish(kept | silver.stage_all(parts), batch, afresh=afresh, reload=reload)
 
 
 def append_to_silver(warehouse: Warehouse, sales: DataFrame, batch: str) -> None:

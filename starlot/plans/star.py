@@ -19,12 +19,12 @@ from starlot.operators.joins import side_by_side
 from starlot.operators.keys import KeyScheme, interleaved_keys
 from starlot.operators.silver import refine
 from starlot.plans.adoption import adopt_stored_star, adopt_table
-from starlot.plans.bronze import append_pending, append_window, quarantine_undated, reload_all
+from starlot.plans.bronze import append_window, load_pending, quarantine_undated, reload_all
 from starlot.plans.control import loaded_through, rows_after, store_watermark, watermark_in, window_batch
 from starlot.plans.dimensions import highest_key, upsert_dimensions
 from starlot.plans.facts import fact_rows, upsert_facts
 from starlot.plans.ingest import ingest_lines
-from starlot.plans.silver import append_to_silver, rebuild_silver
+from starlot.plans.silver import update_silver
 from starlot.schemas import (
     BOOKING_DATE,
     DEALER,
@@ -62,6 +62,7 @@ def run_star(
     output: str | Warehouse | None,
     incremental: bool = True,
     *,
+    lookback_days: int | None = None,
     reprocess: bool = False,
     keys: KeyScheme = interleaved_keys,
     members: MemberRule = latest_members,
@@ -71,33 +72,34 @@ def run_star(
 
     An incremental run appends the days above the watermark to Bronze. Silver, the dimensions and then the facts each
     take in the days they lack, so a run costs what is new, and after a stop at any point the next run does just what
-    is left. With ``reprocess``, Silver is overwritten from all of Bronze and all sales are merged into Gold again,
-    keeping its keys. Without ``incremental``, all layers are replaced. Missing tables are created either way.
+    is left. Without ``incremental``, all layers are replaced. Missing tables are created either way.
 
-    ``keys`` numbers new members, and ``members`` settles which label an id gets. ``after_step`` is told of each
-    finished step, for monitoring, and may raise to stop the run.
+    :param lookback_days: an incremental run leaves this many days open for the next to read again, with late sales
+    :param reprocess: overwrite Silver from all of Bronze and merge all sales into Gold again, keeping its keys
+    :param keys: how new members are numbered
+    :param members: which label an id gets if its sales disagree
+    :param after_step: is told of each finished step, for monitoring, and may raise to stop the run
     """
     source = FrameSource(as_sales(source)) if isinstance(source, DataFrame) else source
     warehouse = output if isinstance(output, Warehouse) else Warehouse(source.spark, output)
     bronze, silver, facts = warehouse.bronze, warehouse.silver, warehouse.facts
-    window = append_pending(warehouse, source) if incremental else reload_all(warehouse, source)
+    window = load_pending(warehouse, source, lookback_days) if incremental else reload_all(warehouse, source)
     after_step(Step.BRONZE)
 
-    batch, reload = window_batch(loaded_through(bronze)), bronze.version.notes.get("reload")
-    if reprocess or silver.version.notes.get("reload") != reload or loaded_through(silver) is None:
-        rebuild_silver(warehouse, bronze.read(), batch, reload)
-    else:
-        append_to_silver(warehouse, rows_after(bronze, loaded_through(silver)), batch)
+    update_silver(warehouse, overwrite=reprocess)
     after_step(Step.SILVER)
 
+    batch, reload = window_batch(loaded_through(bronze)), bronze.version.notes.get("reload")
     if facts.version.notes.get("reload") != reload:
         rebuild_gold(warehouse, silver.read(), batch, reload, keys=keys, members=members)
         after_step(Step.DIMENSIONS)
     else:
+        # Only whole days are merged, so they hold every sale of their grains and can safely be merged again.
         pending = silver.read() if reprocess else rows_after(silver, loaded_through(facts))
-        upsert_dimensions(warehouse, pending, batch, again=reprocess, keys=keys, members=members)
+        again = reprocess or lookback_days is not None
+        upsert_dimensions(warehouse, pending, batch, again=again, keys=keys, members=members)
         after_step(Step.DIMENSIONS)
-        upsert_facts(warehouse, pending, batch, again=reprocess)
+        upsert_facts(warehouse, pending, batch, again=again)
     after_step(Step.FACTS)
 
     store_watermark(warehouse, window.watermark)
@@ -225,11 +227,10 @@ def star_run_restart(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = first_run.folder.uri
     before = first_run.dimensions[DEALER].read().select(DEALER.id, F.col(DEALER.key).alias("key_before"))
 
-    grown_source = data.sales().unionByName(data.increments(), allowMissingColumns=True)
     for last_step in (Step.BRONZE, Step.DIMENSIONS):
         with suppress(RunStopped):
-            run_star(grown_source, folder, after_step=partial(stop_after, last_step))
-    warehouse = run_star(grown_source, folder)
+            run_star(data.all_sales(), folder, after_step=partial(stop_after, last_step))
+    warehouse = run_star(data.all_sales(), folder)
 
     facts = warehouse.facts.read_by_name()
     totals = facts.groupBy(DEALER.key).agg(row_count("fact_rows"), F.sum("revenue").alias("revenue"))

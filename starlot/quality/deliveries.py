@@ -49,10 +49,9 @@ def late_rows_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     ``unseen_rows`` and ``unseen_revenue`` cover those whose grain was never sent before: lost sales, not corrections.
     """
     data = Dataset(spark, data_dir)
-    increments = with_lineage(data.increments())
-    everything = with_lineage(data.sales()).unionByName(increments)
+    everything = data.all_sales()
     late = materialize(
-        lookup(increments, _watermarks(everything), ["delivery_no"])
+        lookup(data.increments(), _watermarks(everything), ["delivery_no"])
         .select(*GRAIN, "delivery_no", "revenue", (F.col("watermark") - day_number()).alias("days_late"))
         .where(F.col("days_late") >= 0)
     )

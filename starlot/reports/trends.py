@@ -81,14 +81,12 @@ def dealer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A dealer's name on a booking day is the one on most of its sales. A version lasts from ``from_date_id`` until the
     next starts at ``to_date_id``, which is null for the current one.
     """
-    data, columns = Dataset(spark, data_dir), ["dealer_id", "date_id", "dealer_name"]
     days = Window.partitionBy("dealer_id").orderBy("date_id")
     return (
-        data.sales()
-        .select(columns)
-        .unionByName(data.increments().select(columns))
+        Dataset(spark, data_dir)
+        .all_sales()
         .where(F.isnotnull("dealer_id") & F.isnotnull("dealer_name") & has_valid_date_id())
-        .groupBy(columns)
+        .groupBy("dealer_id", "date_id", "dealer_name")
         .agg(row_count())
         .groupBy("dealer_id", "date_id")
         .agg(F.max(F.struct("sale_rows", "dealer_name"))["dealer_name"].alias("dealer_name"))

@@ -43,6 +43,10 @@ class Dataset:
         """What reached the source later, in numbered deliveries."""
         return self.read(INCREMENTS_TABLE)
 
+    def all_sales(self) -> DataFrame:
+        """The source table once every delivery has arrived."""
+        return self.sales().unionByName(self.increments(), allowMissingColumns=True)
+
     def csv_lines(self) -> DataFrame:
         """CSV files waiting to be ingested, one row per line."""
         return self.read(CSV_TABLE)

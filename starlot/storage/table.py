@@ -110,9 +110,9 @@ class Table:
 
     def append_all(self, batches: Mapping[str, DataFrame]) -> None:
         """``append`` a backlog. The batches are written side by side and become visible one by one, in order."""
-        missing = [batch for batch in batches if not self.has_batch(batch)]
-        for batch, staged in for_each(self.spark, missing, lambda each: self.stage(batches[each], each)).items():
-            self.publish(self.version.folders | staged, batch)
+        missing = {batch: rows for batch, rows in batches.items() if not self.has_batch(batch)}
+        for batch, folder in self.stage_all(missing).items():
+            self.publish(self.version.folders | {batch: folder}, batch)
 
     def replace_batch(self, rows: DataFrame, batch: str) -> None:
         """Make these the rows of one batch, whether or not the table has it."""
@@ -160,6 +160,10 @@ class Table:
         written = [child for child in self.folder.children(name) if child.startswith(prefix)]
         return {child.removeprefix(prefix): f"{name}/{child}" for child in written}
 
+    def stage_all(self, batches: Mapping[str, DataFrame]) -> Folders:
+        """``stage`` several batches side by side."""
+        return for_each(self.spark, batches, lambda batch: self.stage(batches[batch], batch)[batch])
+
     def publish(self, folders: Folders, batch: str | None = None, *, afresh: bool = False, **notes: Any) -> None:
         """Make exactly these folders the table. Earlier batch names and notes are kept unless ``afresh``."""
         live = self.version

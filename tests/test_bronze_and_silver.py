@@ -6,14 +6,9 @@ import pytest
 
 from starlot.operators.frames import with_lineage
 from starlot.operators.windows import LISTED_DAYS, LoadWindow
-from starlot.plans.bronze import (
-    bronze_compaction,
-    bronze_incremental_load,
-    bronze_lookback_loads,
-    bronze_scheduled_loads,
-    compact_bronze,
-)
+from starlot.plans.bronze import bronze_compaction, bronze_incremental_load, bronze_scheduled_loads, compact_bronze
 from starlot.plans.control import read_watermark
+from starlot.plans.lookback import bronze_lookback_loads
 from starlot.plans.silver import silver_incremental_append, silver_quarantine, silver_refresh
 from starlot.schemas import SALES
 from starlot.sources.dataset import Dataset

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starlot import read_star, run_star
+from starlot import Warehouse, read_star, run_star
 from starlot.operators.dimensions import ConflictingLabels, unambiguous_members
 from starlot.plans.control import read_watermark
 from starlot.plans.star import (
@@ -66,6 +66,8 @@ def test_a_run_that_stops_anywhere_is_finished_by_the_next(spark, output_dir, ta
     first_keys = dealer_keys(run_star(frame(spark, HISTORY), output_dir))
     with crash_at(table):
         run_star(frame(spark, HISTORY + LATER[:1]), output_dir)
+    meanwhile = rows(read_star(Warehouse(spark, output_dir)), "revenue", "dealer_id")
+    assert meanwhile[:3] == [(1, "DLR1"), (1, "DLR1"), (2, None)]
 
     warehouse = run_star(frame(spark, HISTORY + LATER), output_dir)
     assert rows(read_star(warehouse), "revenue", "dealer_name") == REVENUES_AND_NAMES
@@ -87,6 +89,33 @@ def test_a_stopped_full_refresh_is_finished_by_an_incremental_run(spark, output_
     assert read_watermark(warehouse) == "DT00900"
 
 
+@pytest.mark.parametrize("table", ["silver.sales", "gold.fact_sales"])
+def test_a_lookback_takes_late_sales_to_gold_once_even_after_a_stop(spark, warehouse, table):
+    def run(*days: int, **options) -> None:
+        sales = frame(spark, [sale(date_id=f"DT{day:05d}", revenue=day) for day in days])
+        run_star(sales, warehouse, lookback_days=10, **options)
+
+    def assert_loaded(*days: int) -> None:
+        for layer in (warehouse.bronze, warehouse.silver, warehouse.facts):
+            assert values(layer.read_by_name(), "revenue") == list(days)
+
+    run(50, 95, 100)
+    with crash_at(table):
+        run(50, 95, 100, 90, 91, 95, 107)
+    run(50, 95, 100, 90, 91, 95, 107, 97, 98)
+    assert_loaded(50, 91, 95, 95, 98, 100, 107)
+    run(50, 95, 100, 90, 91, 95, 107, 97, 98, 107, reprocess=table == "silver.sales")
+    assert_loaded(50, 91, 95, 95, 98, 100, 107, 107)
+
+
+def test_a_lookback_can_be_taken_up_but_not_forgotten(spark, warehouse):
+    run_star(frame(spark, HISTORY), warehouse)
+    run_star(frame(spark, HISTORY + LATER), warehouse, lookback_days=1000)
+    with pytest.raises(ValueError, match="lookback"):
+        run_star(frame(spark, HISTORY + LATER), warehouse)
+    assert rows(read_star(warehouse), "revenue", "dealer_name") == REVENUES_AND_NAMES
+
+
 def test_a_strict_run_stops_at_an_id_with_two_names(spark, warehouse):
     with pytest.raises(ConflictingLabels, match="DLR1"):
         run_star(frame(spark, HISTORY + LATER), warehouse, members=unambiguous_members)
