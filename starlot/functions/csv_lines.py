@@ -17,9 +17,9 @@ GOOD, EMPTY, BAD_QUOTE, BAD_WIDTH, BAD_NUMBER = "good", "empty", "bad_quote", "b
 VERDICTS = (EMPTY, BAD_QUOTE, BAD_WIDTH, BAD_NUMBER, GOOD)
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_PLAIN_TEXT = r'[^",]*+'
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+# Nothing here backtracks, which keeps matching linear and off the stack however long a field is.
+_PLAIN_TEXT = r'(?>[^",]*)'
+_QUOTED_TEXT = r'(?>[^"]*)(?:""(?>[^"]*))*+'
 _FIELD = rf'(?>"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _FIELD_TEXT_AND_COMMA = rf'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
 

@@ -12,7 +12,7 @@ PERIOD = "period"
 UNDATED = -1
 
 # Size of a table's first load, in bytes, from which its periods are this many days long.
-_DAYS_FROM_SIZE = {1 << 40: 1, 1 << 34: 7, 1 << 25: 91, 0: 364}
+_DAYS_FROM_SIZE = {1 << 40: 1, 1 << 34: 7, 1 << 29: 28, 1 << 23: 91, 0: 364}
 
 
 def period(days: int) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot.operators.frames import empty_frame
+from starlot.operators.sizes import estimated_bytes
 from starlot.session import for_each
 from starlot.storage.catalog import WHOLE_TABLE, CatalogEntry, Folders
 from starlot.storage.files import Folder
@@ -28,11 +29,13 @@ from starlot.storage.files import Folder
 # Partition column of tables that grow by appends: the name of the batch that brought a row.
 BATCH = "batch"
 
-# A partition that is fed by many tasks is written by at least this many, however well its rows compress.
-WRITE_LANES = 4
+# A partition's rows are salted into this many lanes, so that several tasks write it however well they compress.
+# The number is odd because the input splits that hold rows often come at an even stride.
+WRITE_LANES = 5
 
-# Copies of one row take next to no bytes. Without a limit on rows, one file and one reading task could hold billions.
-ROWS_PER_FILE = 5_000_000
+# Files are limited by rows, since copies of one row take next to no bytes and one file could hold billions.
+LEAST_FILE_ROWS, MOST_FILE_ROWS = 64_000, 5_000_000
+TYPICAL_ROW_BYTES = 20
 
 
 class Notes(TypedDict, total=False):
@@ -126,6 +129,7 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: str | None = None,
         also_rewrite: Iterable[str] = (),
+        lanes: int = WRITE_LANES,
         **notes: Any,
     ) -> None:
         """Merge rows into a partitioned table, rewriting only the partitions they fall in and ``also_rewrite``.
@@ -133,15 +137,17 @@ class Table:
         ``combine(stored, incoming)`` gives the new rows of the partitions that the table already has. ``rows`` is
         computed once, and what falls in new partitions is published as first written.
         """
-        live, incoming = self.version.folders, self.stage(rows)
+        live, incoming = self.version.folders, self.stage(rows, lanes=lanes)
         touched = live.keys() & {*incoming, *also_rewrite}
         folders = {partition: name for partition, name in (live | incoming).items() if partition not in touched}
         if touched:
             overlap = self.read_folders({partition: incoming[partition] for partition in touched & incoming.keys()})
-            folders |= self.stage(combine(self.read(touched), overlap))
+            folders |= self.stage(combine(self.read(touched), overlap), lanes=lanes)
         self.publish(folders, batch, **notes)
 
-    def stage(self, rows: DataFrame, batch: str | None = None, schema: StructType | None = None) -> Folders:
+    def stage(
+        self, rows: DataFrame, batch: str | None = None, schema: StructType | None = None, lanes: int = WRITE_LANES
+    ) -> Folders:
         """Write rows to a new folder without making them live. A wider ``schema`` keeps extra columns in the files."""
         name = f"write=v{self.version.number + 1}-{uuid4().hex[:12]}"
         schema = schema or self.schema
@@ -150,10 +156,11 @@ class Table:
             return {WHOLE_TABLE: name}
         if self.partition_by == BATCH and batch is not None:
             name += f"/{BATCH}={batch}"
-            _writer(self._conform(rows.withColumn(BATCH, F.lit(batch)), schema).drop(BATCH)).parquet(self.folder / name)
+            rows = self._conform(rows.withColumn(BATCH, F.lit(batch)), schema).drop(BATCH)
+            _writer(rows, _rows_per_core(rows)).parquet(self.folder / name)
             return {batch: name}
         # Rebalancing gives each partition few, evenly sized files and cuts a large lane into further tasks.
-        salted = self._conform(rows, schema).withColumn("_lane", F.spark_partition_id() % WRITE_LANES)
+        salted = self._conform(rows, schema).withColumn("_lane", F.spark_partition_id() % lanes)
         balanced = salted.hint("rebalance", self.partition_by, "_lane").drop("_lane")
         _writer(balanced).partitionBy(self.partition_by).parquet(self.folder / name)
         prefix = f"{self.partition_by}="
@@ -202,8 +209,13 @@ class Table:
         return rows
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+def _writer(rows: DataFrame, file_rows: int = MOST_FILE_ROWS) -> DataFrameWriter:
+    return rows.write.option("maxRecordsPerFile", min(max(file_rows, LEAST_FILE_ROWS), MOST_FILE_ROWS))
+
+
+def _rows_per_core(batch: DataFrame) -> int:
+    """Files of this size let the next step use all cores, even if the batch's source could not be split."""
+    return estimated_bytes(batch) // TYPICAL_ROW_BYTES // batch.sparkSession.sparkContext.defaultParallelism
 
 
 def _version_file(number: int) -> str:

@@ -106,7 +106,7 @@ def test_compaction_changes_no_row_and_is_not_undone_by_a_rerun(spark, awkward_d
     sent = sql_rows(awkward_dir, "FROM car_sales UNION ALL SELECT * EXCLUDE (delivery_no) FROM car_sales_increments")
     assert rows(warehouse.bronze.read_by_name(), *SALES.names) == sent
     assert len(folders) == len(warehouse.bronze.version.folders)
-    assert sum(folder["file_count"] for folder in folders) == len(warehouse.bronze.read().inputFiles())
+    assert sum(folder["file_count"] for folder in folders) == len(warehouse.bronze.read().inputFiles()) == len(folders)
 
 
 def test_compaction_switches_when_complete_and_leaves_quiet_months_alone(spark, warehouse):

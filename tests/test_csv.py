@@ -37,9 +37,10 @@ def verdicts(spark, lines, columns) -> dict[str, str]:
 
 
 def test_each_kind_of_damage_gets_its_verdict(spark):
+    long_lines = ["x" * 100_000 + ",1", '"' + 'x""' * 100_000 + '",1']
     lines = {
         EMPTY: ["", "\r"],
-        GOOD: ["a,1", "a,1\r", ",", '"",""', '"a,""b""","-1"\r', "\\,007", "x" * 100_000 + ",1"],
+        GOOD: ["a,1", "a,1\r", ",", '"",""', '"a,""b""","-1"\r', "\\,007", *long_lines],
         BAD_QUOTE: ['a"b,1', '"a,1', '"a" ,1', 'a,"1"\r\r', '"a"b"'],
         BAD_WIDTH: ["a", "a,1,", '"a,1"', " ", "\r\r"],
         BAD_NUMBER: ["a,+1", "a, 1", "a,1.0", "a,-", "a,1\r\r", 'a,"1""2"', "a,٣", "a,1\n"],

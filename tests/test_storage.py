@@ -15,7 +15,7 @@ from starlot.session import concurrently
 from starlot.storage.catalog import CatalogEntry
 from starlot.storage.periods import PERIOD
 from starlot.storage.scratch import materialize, shared_folder
-from starlot.storage.table import BATCH, WRITE_LANES
+from starlot.storage.table import BATCH, LEAST_FILE_ROWS, WRITE_LANES
 from tests.support import Crash, frame, rows, settings, values
 
 NUMBERS = schema(id=BIGINT)
@@ -63,6 +63,12 @@ def test_a_batch_is_appended_once(spark, warehouse):
     assert rows(table.read_by_name()) == rows(table.read()) == [(0, "first"), (1, "007")]
 
 
+def test_a_batch_from_a_single_task_can_be_read_by_several(spark, warehouse):
+    table = warehouse.table("bronze", "numbers", NUMBERS, BATCH)
+    table.append(spark.range(3 * LEAST_FILE_ROWS, numPartitions=1), "first")
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
     table = warehouse.table("gold", "numbers", NUMBERS, PERIOD)
     table.merge(in_periods(spark, (1, -1), (2, 2), (3, 3)), add_up)
