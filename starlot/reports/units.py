@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starlot.functions.sales import row_count, sum_or_zero
 from starlot.operators.frames import with_lineage
-from starlot.operators.joins import possibly_matching
+from starlot.operators.joins import lookup, possibly_matching
 from starlot.schemas import BIGINT, DOUBLE, GRAIN, INT, TEXT, schema
 from starlot.sources.dataset import Dataset
 from starlot.sources.deliveries import deliveries
@@ -17,6 +17,9 @@ from starlot.storage.warehouse import Warehouse
 
 GROUPS = ["sale_year", "branch_name"]
 
+# A sending is the rows of one grain in one batch.
+SENDING = [*GRAIN, "delivery_no"]
+
 # Whole numbers that can be added and taken back exactly. rows_with_units tells a total of 0 from no total at all.
 COUNTERS = ["sale_rows", "rows_with_units", "units"]
 STORED_REPORT = schema(sale_year=INT, branch_name=TEXT, total_units_sold=DOUBLE, **dict.fromkeys(COUNTERS, BIGINT))
@@ -44,29 +47,32 @@ def refresh_units_report(warehouse: Warehouse, history: DataFrame, increments: D
         corrections = materialize(_corrections(history, increments, pending[0].number))
         for delivery in pending:
             changes = corrections.where(F.col("delivery_no") == delivery.number).drop("delivery_no")
-            store(_added_up(table.read().select(changes.columns).unionByName(changes), GROUPS), delivery.batch)
+            store(_added_up(table.read().select(changes.columns).unionByName(changes)), delivery.batch)
     return table
 
 
 def _corrections(history: DataFrame, increments: DataFrame, first_pending: int) -> DataFrame:
-    """What each pending delivery changes in the report.
+    """What each pending delivery adds to the report's counters and takes from them.
 
     A grain's rows count from their own delivery on and are taken back by the next delivery of that grain. Earlier
     sales are searched once for all pending deliveries together.
     """
-    is_pending = F.col("delivery_no") >= first_pending
-    pending = with_lineage(increments.where(is_pending))
-    earlier = with_lineage(history).unionByName(with_lineage(increments.where(~is_pending)))
-    affected = possibly_matching(earlier, pending, GRAIN).unionByName(pending)
-    versions = _counted(affected, [*GRAIN, "delivery_no", *GROUPS])
+    is_pending, columns = F.col("delivery_no") >= first_pending, [*SENDING, *GROUPS, "units_sold"]
+    pending = increments.where(is_pending).select(columns)
+    earlier = with_lineage(history).select(columns).unionByName(increments.where(~is_pending).select(columns))
+    affected = materialize(possibly_matching(earlier, pending, GRAIN)).unionByName(pending)
+
+    counters = _counted(lookup(affected, _replacements(affected), SENDING), ["delivery_no", "replaced_by", *GROUPS])
+    both_entries = F.expr("stack(2, delivery_no, 1, replaced_by, -1) AS (delivery_no, sign)")
+    entries = counters.select(*GROUPS, *COUNTERS, both_entries).where(is_pending)
+    return entries.withColumns({name: F.col(name) * F.col("sign") for name in COUNTERS}).drop("sign")
+
 
-    later = Window.partitionBy(GRAIN).orderBy(F.col("delivery_no").cast("bigint").desc())
-    replaced_by = F.min("delivery_no").over(later.rangeBetween(Window.unboundedPreceding, -1))
-    entries = versions.withColumn("replaced_by", replaced_by).select(
-        *GROUPS, *COUNTERS, F.expr("stack(2, delivery_no, 1, replaced_by, -1) AS (delivery_no, sign)")
-    )
-    signed = entries.where(is_pending).withColumns({name: F.col(name) * F.col("sign") for name in COUNTERS})
-    return _added_up(signed, ["delivery_no", *GROUPS])
+def _replacements(sales: DataFrame) -> DataFrame:
+    """Each sending that is ``replaced_by`` a later delivery. The window sees at most one row per delivery."""
+    next_delivery = F.lead("delivery_no").over(Window.partitionBy(GRAIN).orderBy("delivery_no"))
+    sendings = sales.select(SENDING).distinct().withColumn("replaced_by", next_delivery)
+    return materialize(sendings.where(F.isnotnull("replaced_by")))
 
 
 def _counted(sales: DataFrame, groups: list[str]) -> DataFrame:
@@ -74,8 +80,8 @@ def _counted(sales: DataFrame, groups: list[str]) -> DataFrame:
     return sales.groupBy(groups).agg(row_count(), *units)
 
 
-def _added_up(counters: DataFrame, groups: list[str]) -> DataFrame:
-    return counters.groupBy(groups).agg(*(F.sum(name).alias(name) for name in COUNTERS))
+def _added_up(counters: DataFrame) -> DataFrame:
+    return counters.groupBy(GROUPS).agg(*(F.sum(name).alias(name) for name in COUNTERS))
 
 
 def units_by_year_branch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -130,6 +130,12 @@ def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def split_into(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Keeps small test data from being gathered into one task."""
+    no_coalescing = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    return settings(spark, no_coalescing | {"spark.sql.shuffle.partitions": tasks})
+
+
 @contextmanager
 def crash_at(table_name: str, nth: int = 1, after: bool = False) -> Iterator[None]:
     """The enclosed job must die at its ``nth`` publication of a table, just before it or just ``after``."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from starlot.__main__ import main
 from starlot.jobs import all_jobs
-from tests.support import add_file, rows, sale, write_dataset
+from starlot.sources.database import DatabaseTable, embedded_database
+from tests.support import add_file, frame, rows, sale, values, write_dataset
 
 
 def test_loads_from_parquet_continue_the_named_warehouse(spark, tmp_path, output_dir, capsys):
@@ -31,6 +34,14 @@ def test_a_load_from_csv_files_reaches_gold(warehouse, tmp_path, output_dir):
     assert rows(warehouse.facts.read(), "revenue", "units_sold", "rev_per_unit") == [(900, "3", 300.0)]
 
 
+def test_a_load_from_a_database_reaches_gold(spark, warehouse, tmp_path, output_dir):
+    with embedded_database(spark) as url:
+        DatabaseTable(spark, url, "sales").append(frame(spark, [sale(revenue=1), sale(revenue=2, date_id="DT00200")]))
+        (tmp_path / "source.json").write_text(json.dumps({"url": url, "dbtable": "sales", "fetchsize": 1}))
+        main(["load", output_dir, "--jdbc", str(tmp_path / "source.json"), "--lookback", "30"])
+    assert values(warehouse.facts.read(), "revenue") == [1, 2]
+
+
 def test_a_job_takes_typed_parameters_and_saves_its_result(spark, typical_dir, tmp_path):
     main(["run", "star_top_models_per_dealer", typical_dir, "top=1", "--save", str(tmp_path / "result")])
     assert rows(spark.read.parquet(str(tmp_path / "result")).select("model_rank").distinct()) == [(1,)]

@@ -43,7 +43,7 @@ def test_each_kind_of_damage_gets_its_verdict(spark):
         GOOD: ["a,1", "a,1\r", ",", '"",""', '"a,""b""","-1"\r', "\\,007", *long_lines],
         BAD_QUOTE: ['a"b,1', '"a,1', '"a" ,1', 'a,"1"\r\r', '"a"b"'],
         BAD_WIDTH: ["a", "a,1,", '"a,1"', " ", "\r\r"],
-        BAD_NUMBER: ["a,+1", "a, 1", "a,1.0", "a,-", "a,1\r\r", 'a,"1""2"', "a,٣", "a,1\n"],
+        BAD_NUMBER: ["a,+1", "a, 1", "a,1.0", "a,-", "a,1\r\r", 'a,"1""2"', "a,\u0663", "a,1\n"],
     }
     expected = {line: verdict for verdict in lines for line in lines[verdict]}
     assert verdicts(spark, expected, schema(name=TEXT, number=INT)) == expected
@@ -62,7 +62,7 @@ def test_any_text_survives_the_round_trip(spark, quoting):
     draw = random.Random(0)
 
     def text() -> str | None:
-        return "".join(draw.choices('a ,""\\\r\0￿\U0001f697', k=draw.randrange(5))) or None
+        return "".join(draw.choices('a ,""\\\r\0\uffff\U0001f697', k=draw.randrange(5))) or None
 
     sales = [sale(branch_id=text(), dealer_id=text(), product_name=text(), revenue=-(2**63)) for _ in range(1000)]
     lines = frame(spark, [("a.csv", n, csv_line(each, quoting)) for n, each in enumerate(sales, start=2)], CSV_LINES)

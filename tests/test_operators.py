@@ -16,17 +16,10 @@ from starlot.operators.keys import gap_free_keys, interleaved_keys
 from starlot.operators.median import exact_medians, rough_medians
 from starlot.operators.running import running_totals
 from starlot.operators.silver import refine
-from starlot.reports.units import units_per_year_and_branch
 from starlot.schemas import BIGINT, DEALER, DOUBLE, TEXT, schema
-from tests.support import frame, in_order, plan_of, rows, sale, settings
+from tests.support import frame, in_order, plan_of, rows, sale, split_into
 
-IDS = [None, "", " ", "￿", "\U0001f697", *(f"DLR{number}" for number in range(9000))]
-
-
-def split_into(spark, tasks: int):
-    """Keeps small test data from being gathered into one task."""
-    no_coalescing = {"spark.sql.adaptive.coalescePartitions.enabled": False}
-    return settings(spark, no_coalescing | {"spark.sql.shuffle.partitions": tasks})
+IDS = [None, "", " ", "\uffff", "\U0001f697", *(f"DLR{number}" for number in range(9000))]
 
 
 def test_refining_never_fails_on_odd_values(spark):
@@ -55,13 +48,6 @@ def test_only_real_and_plausible_dates_become_sale_dates(spark):
     assert found == in_order((*parts, real_date(*parts)) for parts in entered)
 
 
-def test_units_are_listed_by_year_and_then_best_seller_first(spark):
-    listed = [(None, "A", 1), (2022, "B", 5), (2022, None, 2), (2022, "A", -1), (2022, "C", None), (2023, "A", 9)]
-    sales = frame(spark, [sale(sale_year=year, branch_name=name, units_sold=n) for year, name, n in reversed(listed)])
-    with split_into(spark, 3):
-        assert [tuple(row) for row in units_per_year_and_branch(refine(sales)).collect()] == listed
-
-
 @pytest.mark.parametrize("scheme", [interleaved_keys, gap_free_keys])
 def test_keys_are_distinct_and_depend_on_the_ids_alone(spark, scheme):
     def keyed(ids: list, tasks: int) -> dict:

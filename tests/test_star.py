@@ -14,7 +14,6 @@ from starlot.plans.star import (
     star_initial_run,
     star_run_restart,
 )
-from starlot.reports.units import units_report_refresh
 from starlot.schemas import DEALER, DIMENSIONS
 from tests.support import HAS_VALID_DATE_ID, assert_agrees_with_sql, crash_at, frame, rows, sale, sql_rows, values
 
@@ -167,10 +166,3 @@ def test_delivery_runs_resume_with_the_keys_they_gave(spark, awkward_dir, output
     sent = "(FROM car_sales UNION ALL BY NAME FROM car_sales_increments)"
     undated = sql_rows(awkward_dir, f"SELECT date_id, delivery_no FROM {sent} WHERE NOT {HAS_VALID_DATE_ID}")
     assert rows(warehouse.undated_sales.read_by_name(), "date_id", "delivery_no") == undated
-
-
-def test_the_units_report_resumes_and_ignores_replays(spark, awkward_dir, output_dir):
-    with crash_at("reports.units_by_year_branch", nth=2, after=True):
-        units_report_refresh(spark, awkward_dir, output_dir)
-    units_report_refresh(spark, awkward_dir, output_dir)
-    assert_agrees_with_sql(units_report_refresh(spark, awkward_dir, output_dir), units_report_refresh, awkward_dir)

@@ -16,7 +16,7 @@ from starlot.storage.catalog import CatalogEntry
 from starlot.storage.periods import PERIOD
 from starlot.storage.scratch import materialize, shared_folder
 from starlot.storage.table import BATCH, LEAST_FILE_ROWS, WRITE_LANES
-from tests.support import Crash, frame, rows, settings, values
+from tests.support import Crash, frame, rows, split_into, values
 
 NUMBERS = schema(id=BIGINT)
 
@@ -83,7 +83,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
 
 def test_one_large_partition_is_written_by_several_tasks(spark, warehouse):
     table = warehouse.table("gold", "numbers", NUMBERS, PERIOD)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 31}):
+    with split_into(spark, 31):
         table.overwrite(spark.range(1000, numPartitions=16).withColumn(PERIOD, F.lit(1)))
     assert 1 < len(table.read().inputFiles()) <= WRITE_LANES
 
