@@ -14,24 +14,28 @@ from pyspark.sql import functions as F
 
 from starlot.functions.sales import row_hash
 from starlot.operators.frames import literal_frame
-from starlot.operators.sizes import fits_broadcast, hot_keys
+from starlot.operators.sizes import HotKeys, fits_broadcast, hot_keys, hot_keys_of_each
 from starlot.schemas import INT, schema
 from starlot.storage.scratch import materialize
 
 _SALT = "_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
-    """Add the other columns of ``table``; they are null where it lacks the row's key."""
-    return _balanced_join(rows, table, on, "left")
+def lookup(rows: DataFrame, table: DataFrame, on: list[str], hot: HotKeys | None = None) -> DataFrame:
+    """Add the other columns of ``table``; they are null where it lacks the row's key.
+
+    A caller that knows the ``hot`` keys of ``rows`` saves the pass that samples them.
+    """
+    return _balanced_join(rows, table, on, "left", hot=hot)
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """A star join: look up each named column of ``rows`` in its own table. Here a null finds nothing."""
-    joined = rows
+    large = [column for column, table in tables.items() if not fits_broadcast(table)]
+    hot = dict(zip(large, hot_keys_of_each(rows, [[column] for column in large]))) if large else {}
     for column, table in tables.items():
-        joined = _balanced_join(joined, table, [column], "left", equals="=", sampled=rows)
-    return joined
+        rows = _balanced_join(rows, table, [column], "left", equals="=", hot=hot.get(column))
+    return rows
 
 
 def matching(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
@@ -66,12 +70,13 @@ def _filtered_by_keys(rows: DataFrame, other: DataFrame, on: list[str], how: str
 
 
 def _balanced_join(
-    left: DataFrame, right: DataFrame, on: list[str], how: str, equals: str = "<=>", sampled: DataFrame | None = None
+    left: DataFrame, right: DataFrame, on: list[str], how: str, equals: str = "<=>", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Broadcast or salt. ``sampled`` has the same keys as ``left`` and stands in for it where that is costly to run."""
+    """Broadcast or salt."""
     if fits_broadcast(right):
         return _join(left, F.broadcast(right), on, how, equals)
-    hot = hot_keys(left if sampled is None else sampled, on)
+    if hot is None:
+        hot = hot_keys(left, on)
     if not hot:
         return _join(left, right, on, how, equals)
     return _join(*_salted(left, right, on, hot), [*on, _SALT], how, equals).drop(_SALT)

@@ -15,6 +15,9 @@ LEAST_SAMPLED_ROWS = 10
 # Hot keys are cut finer than tasks, because several pieces may be hashed to the same task.
 PIECES_PER_TASK = 4
 
+# The keys that would overload a shuffle task, each with the number of pieces to cut it into.
+HotKeys = dict[tuple, int]
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate from the sizes of the files read. It runs no job, and assumes that filters drop nothing."""
@@ -27,15 +30,32 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def hot_keys(rows: DataFrame, on: list[str]) -> dict[tuple, int]:
-    """The keys that would overload a shuffle task, each with the number of pieces to cut it into.
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(rows: DataFrame, on: list[str]) -> HotKeys:
+    """The hot keys of a sample, which can affect how evenly a join is spread but never its result."""
+    return hot_keys_of_each(rows, [on])[0]
+
+
+def hot_keys_of_each(rows: DataFrame, keys: list[list[str]]) -> list[HotKeys]:
+    """``hot_keys`` for several keys in one pass. At most ``PIECES_PER_TASK`` per key and task are collected."""
+    pieces = PIECES_PER_TASK * shuffle_partitions(rows)
+    names = [f"key_{number}" for number in range(len(keys))]
+    sample = rows.select(*(F.struct(*on).alias(name) for name, on in zip(names, keys))).sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.groupingSets([[], *([name] for name in names)], *names).count()
+    # The grand total has only null keys, and sorts first.
+    largest = counts.orderBy(F.desc("count"), *names).take(pieces * len(keys) + 1)
+    piece_rows = max(largest[0]["count"] / pieces if largest else 0, LEAST_SAMPLED_ROWS)
+    hot = [row for row in largest[1:] if row["count"] > piece_rows]
+    return [{tuple(row[name]): ceil(row["count"] / piece_rows) for row in hot if row[name]} for name in names]
+
 
-    At most ``PIECES_PER_TASK`` keys per shuffle partition are collected. They come from a sample, which can affect
-    how evenly a join is spread but never its result.
-    """
-    pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.struct(*on).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    # The rollup's grand total has the null key, and sorts first.
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(pieces + 1))
-    piece_rows = max(counts.pop(None, 0) / pieces, LEAST_SAMPLED_ROWS)
-    return {tuple(key): ceil(count / piece_rows) for key, count in counts.items() if count > piece_rows}
+def counted_hot_keys(counts: DataFrame, on: list[str], count: str) -> HotKeys:
+    """The hot keys of rows that have been counted already: ``counts`` has one row per key."""
+    total = counts.agg(F.sum(count)).first()[0] or 0
+    piece_rows = max(total / (PIECES_PER_TASK * shuffle_partitions(counts)), LEAST_SAMPLED_ROWS / SAMPLE_FRACTION)
+    hot = counts.where(F.col(count) > piece_rows).select(count, *on).collect()
+    return {tuple(key): ceil(rows / piece_rows) for rows, *key in hot}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -60,3 +62,12 @@ class Folder:
         if remove_at_exit:
             self._file_system.deleteOnExit(self._new_path(path))
         return path
+
+    @contextmanager
+    def temporary_subfolder(self, purpose: str) -> Iterator[str]:
+        """A ``new_subfolder`` that is removed, with all that was put into it, when the block ends."""
+        path = self.new_subfolder(purpose)
+        try:
+            yield path
+        finally:
+            self._file_system.delete(self._new_path(path), True)

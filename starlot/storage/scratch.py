@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starlot.storage.files import Folder
 
+# A thread-local Spark property, which steps started by ``concurrently`` inherit.
+_SCOPE = "starlot.scratch.scope"
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where all tasks share one JVM and one disk."""
@@ -26,12 +31,32 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into shared storage and read them back, in ``spark`` or else their own session.
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared folder that lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return Folder(spark, scope).new_subfolder(purpose)
+    return shared_folder(spark).new_subfolder(f"starlot-{purpose}", remove_at_exit=True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results of a block when it ends. No DataFrame that reads them may outlive it."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with shared_folder(spark).temporary_subfolder("starlot-scope") as scope:
+        context.setLocalProperty(_SCOPE, scope)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None, *, compression: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a ``scratch_folder`` and read them back, in ``spark`` or else their own session.
 
     The copy survives lost executors. Unlike ``checkpoint()`` it is columnar and has a known size, so later steps
-    prune its columns and Spark broadcasts it only if it really is small. It is removed when the application ends.
+    prune its columns and Spark broadcasts it only if it really is small.
     """
-    path = shared_folder(rows.sparkSession).new_subfolder("starlot-stage", remove_at_exit=True) + "/rows"
-    rows.write.parquet(path)
+    path = scratch_folder(rows.sparkSession, "stage") + "/rows"
+    rows.write.parquet(path, compression=compression)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
