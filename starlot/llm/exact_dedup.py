@@ -4,7 +4,8 @@ The method is the distributed single-shot Bloom filter of Sanders, Schlag and M
 
 1. Each partition sorts short fingerprints of its texts and sends every owner its range of them, Golomb-coded.
 2. An owner answers each message with a bitmap: which of these fingerprints it got from elsewhere too.
-3. The partition picks up its bitmaps in a second scan. Only the marked texts are shuffled and compared byte by byte.
+3. The partition picks up its bitmaps in a second scan, and also marks the fingerprints that it has twice itself.
+4. Only the marked texts are shuffled and compared byte by byte.
 
 A text that fills a third of the table is sent once per partition, and is merged per task before it is compared.
 """
@@ -51,7 +52,7 @@ def find_exact_copies(docs: DataFrame, precision_bits: int = 10) -> DataFrame:
     count and get a row, and only one of them is kept. No rows give no rows. Other columns are ignored.
     """
     texts = id_and_text(docs).select("doc_id", _normalized(whole_text()).alias("text"))
-    is_suspect = _exchange_fingerprints(texts, precision_bits)
+    is_suspect = exchange_fingerprints(texts, precision_bits)
     marked = materialize(
         texts.select(
             "doc_id",
@@ -79,7 +80,7 @@ def find_exact_copies(docs: DataFrame, precision_bits: int = 10) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, precision_bits: int = 10) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns and their texts as they were."""
     texts = docs.select(F.struct("*").alias("document"), _normalized(whole_text()).alias("text"))
-    is_suspect = _exchange_fingerprints(texts, precision_bits)
+    is_suspect = exchange_fingerprints(texts, precision_bits)
     marked = materialize(texts.select("document", is_suspect.alias("suspect")), compression="zstd")
 
     text = _normalized(F.coalesce("document.text", F.lit("")))
@@ -92,7 +93,7 @@ def _normalized(text: Column) -> Column:
     return F.regexp_replace(text, _UNEVEN_SPACE, " ")
 
 
-def _exchange_fingerprints(texts: DataFrame, precision_bits: int) -> Column:
+def exchange_fingerprints(texts: DataFrame, precision_bits: int) -> Column:
     """Run the exchange, and return the column of ``texts`` that says whether another row may have the same text."""
     n_rows = max(texts.count(), 1)
     owners = max(shuffle_partitions(texts), ceil(n_rows / _FINGERPRINTS_PER_OWNER))
@@ -156,13 +157,13 @@ class _Exchange:
 
     def receive(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for fingerprints in _per_sender(batches):
-            distinct, which = np.unique(fingerprints, return_inverse=True)
+            distinct, which, times = np.unique(fingerprints, return_inverse=True, return_counts=True)
             try:
                 with open_file(f"{self.mailbox}/{_sender_name(distinct)}") as file:
                     suspect = np.unpackbits(np.frombuffer(file.read(), np.uint8)).astype(bool)
             except FileNotFoundError:
                 suspect = np.ones(len(distinct), bool)
-            yield pa.array(suspect[which])
+            yield pa.array(suspect[which] | (times[which] > 1))
 
 
 def _per_sender(batches: Iterable[pa.Array]) -> Iterator[np.ndarray]:

@@ -22,6 +22,17 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 STORAGE_TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = repeating_weights([5, 2, 1])
 
+# What ``exact_copies`` returns, stated independently for DuckDB.
+EXACT_COPIES_SQL = r"""
+WITH normalized AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents
+)
+SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+       doc_id = min(doc_id) OVER equal AS kept, sha256(text) AS text_sha256
+FROM normalized
+WINDOW equal AS (PARTITION BY text)
+"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
