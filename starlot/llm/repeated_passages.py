@@ -51,7 +51,8 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = 3, least_words: i
 def _spans(docs: pa.RecordBatch, sentences: int, least_words: int) -> pa.RecordBatch:
     spans = sentence_spans(docs["text"], sentences, least_words)
     doc = spans.pop("text")
-    return pa.record_batch({"key": docs["key"].take(doc), "rank": docs["doc_id"].fill_null(_LAST_RANK).take(doc)} | spans)
+    ranks = docs["doc_id"].fill_null(_LAST_RANK)
+    return pa.record_batch({"key": docs["key"].take(doc), "rank": ranks.take(doc)} | spans)
 
 
 def _cut(docs: pa.RecordBatch) -> pa.RecordBatch:

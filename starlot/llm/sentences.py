@@ -40,7 +40,7 @@ def sentence_bounds(words: Words, hashes: np.ndarray) -> np.ndarray:
 
 
 def sentence_spans(texts: pa.Array, sentences: int, least_words: int) -> dict[str, np.ndarray]:
-    """From each sentence on, the shortest run of at least so many sentences and words that its text holds.
+    """The shortest runs of at least so many sentences and words that begin or end with each sentence of a text.
 
     Returns each span's ``text`` number, ``start`` and ``end`` in bytes (with the white space after it), a 96-bit hash
     of its words as ``high`` and ``low``, and whether it came up earlier in the same text (``again``).
@@ -48,11 +48,16 @@ def sentence_spans(texts: pa.Array, sentences: int, least_words: int) -> dict[st
     words = Words.of(texts)
     hashes = words.hashes()
     bounds = sentence_bounds(words, hashes)
-    first_words = bounds[:-1]
+    every = np.arange(len(bounds))
+    ahead = np.maximum(every + sentences, np.searchsorted(bounds, bounds + least_words))
+    behind = np.minimum(every - sentences, np.searchsorted(bounds, bounds - least_words, "right") - 1)
+    forward, backward = ahead < len(bounds), (behind >= 0) & (ahead[np.maximum(behind, 0)] != every)
+    first_words = bounds[np.append(every[forward], behind[backward])]
+    end_words = bounds[np.append(ahead[forward], every[backward])]
     text = np.searchsorted(words.offsets, first_words, "right") - 1
-    after = np.maximum(np.arange(len(first_words)) + sentences, np.searchsorted(bounds, first_words + least_words))
-    complete = after <= np.searchsorted(bounds, words.offsets[text + 1])
-    text, first_words, end_words = text[complete], first_words[complete], bounds[after[complete]]
+    inside = np.flatnonzero(end_words <= words.offsets[text + 1])
+    inside = inside[np.argsort(first_words[inside], kind="stable")]
+    text, first_words, end_words = text[inside], first_words[inside], end_words[inside]
 
     spelled = memoryview(hashes)
     digests = [xxhash.xxh3_128_digest(spelled[a:b]) for a, b in zip(first_words.tolist(), end_words.tolist())]
