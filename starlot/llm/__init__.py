@@ -2,5 +2,5 @@
 
 The operators take a DataFrame with an integer ``doc_id`` and a string ``text``. Those that report on documents ignore
 all other columns, and those that select documents pass them on untouched, so no column name can clash with a result.
-``starlot.llm.queries`` applies each operator to a folder of tables. Nothing else in the library depends on this package.
+``starlot.llm.queries`` applies each operator to a folder of tables. The rest of the library does not need this package.
 """

@@ -125,8 +125,8 @@ def _read_each(paths: DataFrame, read: Callable[[str], Iterable[warc.WarcRecord]
             for record in read(path):
                 headers, payload = record.http_headers_and_payload()
                 row = {column: record.fields.get(name) for column, name in _FIELDS.items()}
-                row.update(path=path, http_headers=headers.decode("latin-1"), payload_bytes=len(payload), payload=payload)
-                rows.append(row)
+                row.update(path=path, http_headers=headers.decode("latin-1"))
+                rows.append(row | {"payload_bytes": len(payload), "payload": payload})
                 held += len(record.block) + 1024
                 if held > SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)

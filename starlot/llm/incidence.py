@@ -57,7 +57,8 @@ def linkable_rows(docs: DataFrame, sets: DataFrame, classes: DataFrame, width: i
     buckets = max(shuffle_partitions(docs), ceil(entries / ENTRIES_PER_BUCKET))
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(sets))
 
-    by_column = map_texts(docs.select("key", "text"), partial(_scatter, width=width, hot=hot, buckets=buckets), _PACKETS)
+    scatter = partial(_scatter, width=width, hot=hot, buckets=buckets)
+    by_column = map_texts(docs.select("key", "text"), scatter, _PACKETS)
     by_row = map_groups(by_column, ["bucket"], partial(_keep_shared, hot=hot, buckets=buckets), _PACKETS)
     wanted = classes.select(_bucket_of(F.col("key"), buckets).alias("bucket"), "key", "size", "weight")
     both = spread(by_row, "bucket").groupBy("bucket").cogroup(spread(wanted, "bucket").groupBy("bucket"))

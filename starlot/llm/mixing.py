@@ -8,8 +8,6 @@ documents both come out as expected.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa

@@ -14,6 +14,7 @@ from starlot.llm.arc import ArcRecord
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_RESPONSE = "application/http; msgtype=response"
+_UNKNOWN_TYPE = "application/octet-stream"
 _END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n")
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
@@ -76,7 +77,7 @@ def info_record(archive: str, description: ArcRecord, version: int, file_name: s
 def capture_record(archive: str, capture: ArcRecord) -> WarcRecord:
     """An HTTP message becomes a ``response``, and any other content a ``resource`` of its declared type."""
     is_http = capture.content.startswith(b"HTTP/")
-    declared_type = " ".join(capture.content_type.split()) if "/" in capture.content_type else "application/octet-stream"
+    declared_type = " ".join(capture.content_type.split()) if "/" in capture.content_type else _UNKNOWN_TYPE
     fields = {
         "WARC-Type": "response" if is_http else "resource",
         "WARC-Record-ID": record_id(archive, capture.offset),
