@@ -2,7 +2,8 @@
 
 One category's months are too noisy to show a season, but all categories share it. So the market as a whole is fitted
 with a trend and a season, and each category is forecast as its share of the market, allowing for a drift in the share
-as far as its sales prove one.
+as far as its sales prove one. Every month is learnt from, but one that stands out, as when an extract was sent over and
+over, weighs little unless the same month of other years stands out too.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from starlot.storage.scratch import materialize
 
 HALF_LIFE_MONTHS = 24
 
-# A month that sells this many times more than those around it, as when an extract is sent over and over, is a one-off.
-SPIKE_FACTOR = 3
+# A month that is this far, as a logarithm, from what other years lead one to expect has a quarter of its weight.
+SURPRISE_SIZE = 0.5
 
 # Typical sizes, as relative changes, of the effects. They act as priors: noise smaller than this is not fitted.
 SEASON_SIZE = 0.2
@@ -58,50 +59,60 @@ def category_demand_forecast(
 def forecast_units(history: DataFrame, cutoff: int, horizon_months: int) -> DataFrame:
     """``forecast_units`` per category for the months after number ``cutoff``, from its monthly rows and units."""
     future = list(range(cutoff + 1, cutoff + horizon_months + 1))
-    market = _market_units(history, cutoff, future)
+    market, trust = _fit_market(history, cutoff, future)
     fitted = literal_frame(history.sparkSession, list(market.items()), schema(month=BIGINT, market_units=DOUBLE))
 
     # A category's months without sales count as zeros: they add nothing to its sums, but do add to the market's.
-    past = np.array([month for month in market if month <= cutoff])
-    exposure = np.array([market[month] for month in past]) * _recency(past, cutoff)
+    past = np.array(list(trust))
+    exposure = np.array([market[month] * trust[month] for month in past]) * _recency(past, cutoff)
     middle = float(np.average(past, weights=exposure)) if len(past) else 0.0
     spread = float(np.average((past - middle) ** 2, weights=exposure)) if len(past) else 0.0
 
-    weight = F.when(F.col("month").isin(past.tolist()), _recency(F.col("month"), cutoff))
+    trusted = literal_frame(history.sparkSession, list(trust.items()), schema(month=BIGINT, trust=DOUBLE))
+    weight = F.col("trust") * _recency(F.col("month"), cutoff)
     age = F.col("month") - middle
     units = F.sum(weight * F.col("units"))
     evidence = F.sum(weight * F.col("sale_rows"))
     drift = F.sum(weight * F.col("units") * age) / units / (spread + 1 / (evidence * SHARE_DRIFT_SIZE**2))
-    shares = history.groupBy("model_category").agg(
-        F.try_divide(units, F.lit(float(exposure.sum()))).alias("share"), drift.alias("drift")
-    )
+    categories = lookup(history, trusted, ["month"]).groupBy("model_category")
+    shares = categories.agg(F.try_divide(units, F.lit(float(exposure.sum()))).alias("share"), drift.alias("drift"))
     forecast = F.greatest(F.col("market_units") * F.col("share") * (1 + F.col("drift") * age), F.lit(0.0))
     months = shares.withColumn("month", F.explode(F.lit(future).cast("array<bigint>")))
     return lookup(months, fitted, ["month"]).select("model_category", "month", forecast.alias("forecast_units"))
 
 
-def _market_units(history: DataFrame, cutoff: int, future: list[int]) -> dict[int, float]:
-    """Fitted units of all categories together, for future months and past ones that are no spike.
+def _fit_market(history: DataFrame, cutoff: int, future: list[int]) -> tuple[dict[int, float], dict[int, float]]:
+    """Fitted units of all categories together for past and future months, and how far each past one is trusted.
 
     One row per month is collected.
     """
     totals = sorted(history.groupBy("month").agg(F.sum("sale_rows"), F.sum("units")).collect())
     if not totals:
-        return {}
-    past, rows, units = _without_spikes(np.array(totals)).T
+        return {}, {}
+    past, rows, units = np.array(totals).T
+    seasons, trust = _compare_years(past, np.log(units))
     months = np.append(past, future)
     features = np.column_stack([np.ones(len(months)), months - cutoff, np.eye(12)[months % 12]])
     known = features[: len(past)]
-    weighted = known.T * rows * _recency(past, past.max())
+    weighted = known.T * rows * trust * _recency(past, past.max())
     priors = np.diag([0, MARKET_TREND_SIZE**-2, *[SEASON_SIZE**-2] * 12])
-    coefficients = np.linalg.solve(weighted @ known + priors, weighted @ np.log(units))
-    return dict(zip(months.tolist(), np.exp(features @ coefficients).tolist()))
+
+    # The prior would flatten a season far beyond the typical size, so one that the years agree on is taken as given.
+    given = seasons * seasons**4 / (seasons**4 + (2 * SEASON_SIZE) ** 4)
+    coefficients = np.linalg.solve(weighted @ known + priors, weighted @ (np.log(units) - given[past % 12]))
+    fitted = np.exp(features @ coefficients + given[months % 12])
+    return dict(zip(months.tolist(), fitted.tolist())), dict(zip(past.tolist(), trust.tolist()))
 
 
-def _without_spikes(totals: np.ndarray) -> np.ndarray:
-    units = totals[:, -1]
-    usual = np.array([np.median(units[max(place - 2, 0) : place + 3]) for place in range(len(units))])
-    return totals[units <= SPIKE_FACTOR * usual]
+def _compare_years(months: np.ndarray, log_units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far each month of the year usually stands out from those around it, and a weight for every month.
+
+    "Not at all" casts the deciding vote, so one year alone cannot establish a season.
+    """
+    excess = log_units - [np.median(log_units[abs(months - month) <= 6]) for month in months]
+    votes = (excess[months % 12 == of_year] for of_year in range(12))
+    seasons = np.array([np.median([*own, 0]) if len(own) > 1 else 0 for own in votes])
+    return seasons, (1 + ((excess - seasons[months % 12]) / SURPRISE_SIZE) ** 4) ** -2.0
 
 
 def _recency(month: Column | np.ndarray, cutoff: int) -> Column | np.ndarray:

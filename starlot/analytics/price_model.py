@@ -1,8 +1,8 @@
 """Expected prices for sales, learnt from earlier ones.
 
 A price is the model's usual price times factors for inflation, the season, fleet deals and the dealer. Each stage is
-fitted on what the stages before leave unexplained. The usual price is a median and sales far from it are left out
-of the later stages, so amounts keyed in the wrong unit teach the model nothing.
+fitted on what the stages before leave unexplained. The usual price is a median, and the later stages weigh a sale
+the less the further it is from that, so amounts keyed in the wrong unit teach the model next to nothing.
 """
 
 from __future__ import annotations
@@ -15,22 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot.functions.dates import has_calendar_month, month_number
-from starlot.functions.sales import is_priced, model_category, rev_per_unit, row_count
+from starlot.functions.sales import is_priced, model_category, rev_per_unit
 from starlot.operators.joins import lookup_each
 from starlot.operators.median import rough_medians
 from starlot.schemas import GRAIN
-from starlot.session import concurrently
 from starlot.sources.dataset import Dataset
 from starlot.storage.scratch import materialize
 
 FLEET_UNITS = 4
-OUTLIER_FACTOR = 2.0
 
 # Every effect is estimated as if this many more sales had shown none, which tames those with little evidence.
 PRIOR_ROWS = 3.0
 
-# Inflation is carried at most this far beyond the training months.
-TREND_HORIZON_MONTHS = 36
+# Without its model, a sale can only be compared with the price of all models, which says far less.
+UNKNOWN_MODEL_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
@@ -42,13 +40,14 @@ class MarketEffects:
     monthly_trend: float = 0.0
     seasons: tuple[float, ...] = (0.0,) * 12
     middle_month: float = 0.0
-    last_month: float = 0.0
+    last_trend_month: float = 0.0
 
     @classmethod
-    def fit(cls, residuals: DataFrame) -> MarketEffects:
+    def fit(cls, residuals: DataFrame, trend_horizon_months: int) -> MarketEffects:
         """Ridge regression on the mean residual per month and deal size, of which there are at most 4,800."""
         cells = residuals.where(has_calendar_month()).groupBy(month_number(), _is_fleet_deal())
-        figures = np.array(cells.agg(row_count(), F.avg("residual")).collect(), dtype=float)
+        mean = F.sum(F.col("weight") * F.col("residual")) / F.sum("weight")
+        figures = np.array(cells.agg(F.sum("weight"), mean).collect(), dtype=float)
         if not len(figures):
             return cls()
         month, fleet, rows, residual = figures.T
@@ -57,10 +56,10 @@ class MarketEffects:
         weighted = features.T * rows
         ridge = PRIOR_ROWS * np.eye(features.shape[1])
         base, fleet_effect, trend, *seasons = np.linalg.solve(weighted @ features + ridge, weighted @ residual).tolist()
-        return cls(base, fleet_effect, trend, tuple(seasons), float(middle), float(month.max()))
+        return cls(base, fleet_effect, trend, tuple(seasons), float(middle), float(month.max() + trend_horizon_months))
 
     def log_factor(self) -> Column:
-        months = F.least(month_number(), F.lit(self.last_month + TREND_HORIZON_MONTHS)) - self.middle_month
+        months = F.least(month_number(), F.lit(self.last_trend_month)) - self.middle_month
         timing = months * self.monthly_trend + F.get(F.lit(list(self.seasons)), F.col("sale_month") - 1)
         return self.base + _is_fleet_deal() * self.fleet + F.when(has_calendar_month(), timing).otherwise(0.0)
 
@@ -75,20 +74,21 @@ class PriceModel:
     overall_level: float | None
 
     @classmethod
-    def fit(cls, sales: DataFrame) -> PriceModel:
-        """Learn from the priced rows of ``sales``."""
+    def fit(cls, sales: DataFrame, outlier_factor: float, trend_horizon_months: int) -> PriceModel:
+        """Learn from all priced rows of ``sales``. ``unit_price_model`` explains the parameters."""
         priced = sales.where(is_priced()).withColumn("price", rev_per_unit())
         medians = rough_medians(priced, "model_id", "price")
         models = materialize(medians.select("model_id", F.log("median").alias("model_level")))
+        (overall_level,) = models.agg(F.avg("model_level")).first()
+        level = F.coalesce("model_level", F.lit(overall_level).cast("double"))
+        closeness = 1 / (1 + F.pow(F.col("residual") / log(outlier_factor), 6))
         residuals = (
             lookup_each(priced, {"model_id": models})
-            .withColumn("residual", F.log("price") - F.col("model_level"))
-            .where(F.abs("residual") < log(OUTLIER_FACTOR))
+            .withColumn("residual", F.log("price") - level)
+            .withColumn("weight", closeness * F.when(F.isnull("model_id"), UNKNOWN_MODEL_WEIGHT).otherwise(1.0))
         )
-        market, (overall_level,) = concurrently(
-            sales.sparkSession, lambda: MarketEffects.fit(residuals), models.agg(F.avg("model_level")).first
-        )
-        premium = F.sum(F.col("residual") - market.log_factor()) / (F.count(F.lit(1)) + PRIOR_ROWS)
+        market = MarketEffects.fit(residuals, trend_horizon_months)
+        premium = F.sum(F.col("weight") * (F.col("residual") - market.log_factor())) / (F.sum("weight") + PRIOR_ROWS)
         dealers = materialize(residuals.groupBy("dealer_id").agg(premium.alias("dealer_premium")))
         return cls(models, dealers, market, overall_level)
 
@@ -107,12 +107,20 @@ def _is_fleet_deal() -> Column:
     return F.when(F.col("units_sold") >= FLEET_UNITS, 1).otherwise(0)
 
 
-def unit_price_model(spark: SparkSession, data_dir: str, first_scored_year: int = 2024) -> DataFrame:
+def unit_price_model(
+    spark: SparkSession,
+    data_dir: str,
+    first_scored_year: int = 2024,
+    outlier_factor: float = 2.0,
+    trend_horizon_months: int = 36,
+) -> DataFrame:
     """Give each sale from ``first_scored_year`` on an expected price per unit, learnt from the years before alone.
 
-    The price serves to check the sale's revenue, or to stand in where that is missing.
+    The price serves to check the sale's revenue, or to stand in where that is missing. A training sale at
+    ``outlier_factor`` times its model's median, or that far below, has half the usual weight. Inflation is carried
+    ``trend_horizon_months`` beyond the last training month, and prices stay level after that.
     """
     sales = Dataset(spark, data_dir).sales()
-    model = PriceModel.fit(sales.where(F.col("sale_year") < first_scored_year))
+    model = PriceModel.fit(sales.where(F.col("sale_year") < first_scored_year), outlier_factor, trend_horizon_months)
     recent = sales.where((F.col("sale_year") >= first_scored_year) & (F.col("units_sold") > 0))
     return model.score(recent).select(*GRAIN, "units_sold", "revenue", "expected_price")

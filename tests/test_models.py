@@ -76,6 +76,15 @@ def test_expected_prices_halve_the_error_without_seeing_recent_revenue(spark, ty
     assert values(rescored, "expected_price") == pytest.approx(values(scored, "expected_price"), rel=1e-9)
 
 
+def test_a_dealer_who_always_charges_far_more_is_learnt_but_a_mistyped_amount_is_not(spark, tmp_path):
+    training = [sale()] * 300 + [sale(dealer_id="Dear", revenue=220)] * 200 + [sale(dealer_id="Typo", revenue=10_000)]
+    recent = [sale(dealer_id=dealer, sale_year=2024) for dealer in ("DLR1", "Dear", "Typo")]
+    scored = unit_price_model(spark, write_dataset(tmp_path, car_sales=training + recent))
+    prices = dict(rows(scored, "dealer_id", "expected_price"))
+    assert (prices["DLR1"], prices["Dear"]) == pytest.approx((100, 220), rel=0.04)
+    assert 100 < prices["Typo"] < 120
+
+
 @pytest.mark.parametrize(("training", "price"), [([], None), ([sale(model_id=None, sale_month=None)], 100)])
 def test_a_price_is_missing_only_without_any_training_sale(spark, tmp_path, training, price):
     data_dir = write_dataset(tmp_path, car_sales=[*training, sale(sale_year=2024, revenue=None)])
@@ -106,7 +115,14 @@ def test_a_burst_of_copies_in_one_month_does_not_move_the_forecast(spark, tmp_pa
     steady = [sale(sale_month=month, units_sold=10) for month in range(1, 13)]
     burst = [sale(sale_month=8), sale(sale_month=8, model_id="Once")] * 500
     forecasts = category_demand_forecast(spark, write_dataset(tmp_path, car_sales=steady + burst))
-    assert values(forecasts, "forecast_units") == pytest.approx([0] * 6 + [10] * 6)
+    assert values(forecasts, "forecast_units") == pytest.approx([0] * 6 + [10] * 6, abs=1e-4)
+
+
+def test_a_peak_that_comes_every_year_is_forecast(spark, tmp_path):
+    months = [(year, month) for year in range(2021, 2025) for month in range(1, 13)]
+    sales = [sale(sale_year=y, sale_month=m, units_sold=400 if m == 12 else 100 + (y + m) % 5) for y, m in months]
+    forecasts = rows(category_demand_forecast(spark, write_dataset(tmp_path, car_sales=sales)))
+    assert [row[3] for row in forecasts] == pytest.approx([102] * 5 + [400], rel=0.03)
 
 
 def test_segments_are_tight_and_the_same_on_every_run(spark, data_dir):
