@@ -18,6 +18,9 @@ from starlot.sources.csv_files import HEADER_LINE, with_verdicts
 from starlot.sources.dataset import Dataset
 from starlot.storage.scratch import materialize
 
+# A count of independent sales scatters by its square root. So many of those are still chance.
+NOISE_DEVIATIONS = 2
+
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each CSV file whether its header is right and how many lines are good, empty or bad for which reason."""
@@ -75,7 +78,7 @@ def member_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(dimension: Dimension) -> DataFrame:
         return sales.groupBy(F.col(dimension.id).alias("member_id")).agg(row_count())
 
-    family = F.concat("dimension", F.lit(":"), plain_text("member_id"))
+    family = F.when(F.isnotnull("member_id"), F.concat_ws(":", "dimension", plain_text("member_id")))
     spellings = materialize(per_dimension(counted).withColumn("family", family))
     usual = F.min(F.struct((-F.col("sale_rows")).alias("minus_rows"), "member_id"))
     families = spellings.groupBy("family").agg(
@@ -84,12 +87,13 @@ def member_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_each(spellings, {"family": families}).where("member_id != usual_id").drop("family")
 
 
-def booking_day_volumes(spark: SparkSession, data_dir: str, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+def booking_day_volumes(spark: SparkSession, data_dir: str, weeks: int = 4, factor: float = 1.45) -> DataFrame:
     """Rate the number of sales on every booking day from the first to the last, to spot lost or doubled extracts.
 
     ``usual_rows`` is the median of the same weekday in the ``weeks`` before. ``volume`` is missing without sales, low
-    or high beyond ``factor``, and otherwise usual. Missing days at the end betray a sale booked far ahead, which
-    would push the watermark past all real ones.
+    or high beyond both ``factor`` and the noise of counting, and otherwise usual. The default factor lies about halfway
+    to a doubled or halved day. Missing days at the end betray a sale booked far ahead, which would push the watermark
+    past all real ones.
     """
     sales = Dataset(spark, data_dir).sales()
     booked = materialize(sales.groupBy("date_id").agg(row_count()).select(day_number().alias("day"), "sale_rows"))
@@ -99,7 +103,9 @@ def booking_day_volumes(spark: SparkSession, data_dir: str, weeks: int = 4, fact
     weeks_before = Window.partitionBy(F.col("day") % 7).orderBy("day").rowsBetween(-weeks, -1)
     median = F.expr("(get(earlier, (size(earlier) - 1) div 2) + get(earlier, size(earlier) div 2)) / 2")
     rows, usual = F.col("sale_rows"), F.col("usual_rows")
-    volume = F.when(rows == 0, "missing").when(rows * factor < usual, "low").when(rows > usual * factor, "high")
+    is_noise = (rows - usual) * (rows - usual) <= NOISE_DEVIATIONS**2 * usual
+    volume = F.when(rows == 0, "missing").when(is_noise, "usual")
+    volume = volume.when(rows * factor < usual, "low").when(rows > usual * factor, "high")
     return (
         days.join(booked, "day", "left")
         .fillna({"sale_rows": 0})

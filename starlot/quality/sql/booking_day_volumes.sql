@@ -11,7 +11,8 @@ WITH booked AS (
 )
 SELECT printf('DT%05d', day_no) AS date_id, sale_rows, usual_rows,
        CASE WHEN sale_rows = 0 THEN 'missing'
-            WHEN sale_rows * 2 < usual_rows THEN 'low'
-            WHEN sale_rows > usual_rows * 2 THEN 'high'
+            WHEN (sale_rows - usual_rows) * (sale_rows - usual_rows) <= 4 * usual_rows THEN 'usual'
+            WHEN sale_rows * 1.45::DOUBLE < usual_rows THEN 'low'
+            WHEN sale_rows > usual_rows * 1.45::DOUBLE THEN 'high'
             ELSE 'usual' END AS volume
 FROM compared

@@ -9,6 +9,6 @@ WITH spellings AS (
 SELECT dimension, member_id, sale_rows,
        first_value(member_id) OVER by_use AS usual_id, first_value(sale_rows) OVER by_use AS usual_rows
 FROM spellings
-WHERE plain_id <> ''
+WHERE plain_id IS NOT NULL
 WINDOW by_use AS (PARTITION BY dimension, plain_id ORDER BY sale_rows DESC, member_id)
 QUALIFY member_id <> usual_id
