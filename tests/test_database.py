@@ -33,6 +33,8 @@ def test_a_window_is_whole_and_evenly_divided_even_if_one_day_has_most_rows(spar
     window, extracted = table.extract("DT00100")
     assert window.watermark == "DT00139"
     assert rows(extracted) == in_order(each.values() for each in wanted)
+    assert extracted.rdd.getNumPartitions() <= connections
+    assert table.undated().rdd.getNumPartitions() == 1
     assert max(values(extracted.groupBy(F.spark_partition_id()).count(), "count")) <= 1.5 * len(wanted) / connections
 
 
