@@ -1,4 +1,4 @@
-"""The command line: load a warehouse, run a ready-made job, or list jobs and expirable folders."""
+"""The command line: load and maintain a warehouse, or run a ready-made job."""
 
 from __future__ import annotations
 
@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame
 from starlot.jobs import Job, all_jobs
 from starlot.operators.dimensions import latest_members, unambiguous_members
 from starlot.operators.keys import gap_free_keys, interleaved_keys
+from starlot.plans.bronze import compact_bronze
 from starlot.plans.control import read_watermark
 from starlot.plans.ingest import ingest_files
+from starlot.plans.recovery import replay_quarantine
 from starlot.plans.star import run_star
+from starlot.plans.tasks import TASKS, run_task
 from starlot.session import build_session
 from starlot.sources.database import DatabaseTable
+from starlot.sources.parquet_files import ParquetFiles
 from starlot.sources.sales import SalesSource
 from starlot.storage.warehouse import Warehouse
 
@@ -46,6 +50,22 @@ def _parser() -> ArgumentParser:
     load.add_argument("--gap-free-keys", action="store_true", help="number new members consecutively, in id order")
     load.add_argument("--strict-names", action="store_true", help="fail the load if an id comes with several names")
 
+    task = commands.add_parser("task", help="bring one table up to date from the layer before it")
+    task.set_defaults(command=_task)
+    task.add_argument("warehouse", help="the warehouse's folder")
+    task.add_argument("task", choices=TASKS)
+    task.add_argument("--name", help="the prefix of the warehouse's schemas in the catalog")
+    task.add_argument("--full", action="store_true", help="replace the table instead of upserting")
+
+    for name, step, purpose in (
+        ("replay", replay_quarantine, "date the quarantined sales by their calendar columns and load them"),
+        ("compact", _compact, "gather the small files that loads have added to Bronze and the facts"),
+    ):
+        upkeep = commands.add_parser(name, help=purpose)
+        upkeep.set_defaults(command=lambda arguments, step=step: step(_warehouse(arguments)))
+        upkeep.add_argument("warehouse", help="the warehouse's folder")
+        upkeep.add_argument("--name", help="the prefix of the warehouse's schemas in the catalog")
+
     run = commands.add_parser("run", help="run a ready-made job on a data folder")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from 'starlot jobs'")
@@ -61,8 +81,12 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _warehouse(arguments: Namespace) -> Warehouse:
+    return Warehouse(build_session(), arguments.warehouse, arguments.name)
+
+
 def _load(arguments: Namespace) -> None:
-    warehouse = Warehouse(build_session(), arguments.warehouse, arguments.name)
+    warehouse = _warehouse(arguments)
     run_star(
         _source(arguments, warehouse),
         warehouse,
@@ -76,15 +100,24 @@ def _load(arguments: Namespace) -> None:
     print(f"watermark: {read_watermark(warehouse)}")
 
 
-def _source(arguments: Namespace, warehouse: Warehouse) -> DataFrame | SalesSource:
+def _source(arguments: Namespace, warehouse: Warehouse) -> DataFrame | SalesSource | ParquetFiles:
     if arguments.parquet:
-        return warehouse.spark.read.parquet(arguments.parquet)
+        return ParquetFiles(warehouse.spark, arguments.parquet)
     if arguments.csv:
         return ingest_files(warehouse, arguments.csv).read()
     options = {name: str(value) for name, value in json.loads(Path(arguments.jdbc).read_text()).items()}
     return DatabaseTable(warehouse.spark, options.pop("url"), options.pop("dbtable"), options)
 
 
+def _task(arguments: Namespace) -> None:
+    run_task(_warehouse(arguments), arguments.task, incremental=not arguments.full)
+
+
+def _compact(warehouse: Warehouse) -> None:
+    compact_bronze(warehouse)
+    warehouse.facts.compact()
+
+
 def _run(arguments: Namespace) -> None:
     job = all_jobs()[arguments.job]
     parameters = _typed_parameters(job, arguments.parameters)

@@ -28,9 +28,14 @@ def day_number() -> Column:
     return F.substring(valid_date_id(), 3, 5).cast("int")
 
 
+def delivery_rank() -> Column:
+    """An integer that orders sales by ``delivery_no``, with the history, whose number is null, first."""
+    return F.coalesce(F.col("delivery_no").cast("bigint"), F.lit(-(2**31) - 1))
+
+
 def delivery_then_day() -> Column:
-    """An integer that orders sales by ``delivery_no`` and then by booking day, with invalid ids first."""
-    return F.col("delivery_no").cast("bigint") * (DAY_NUMBERS + 1) + F.coalesce(day_number(), F.lit(-1))
+    """An integer that orders sales by ``delivery_rank`` and then by booking day, with invalid ids first."""
+    return delivery_rank() * (DAY_NUMBERS + 1) + F.coalesce(day_number(), F.lit(-1))
 
 
 def days_before(date_id: str | None, days: int) -> str | None:

@@ -33,17 +33,20 @@ def all_jobs() -> dict[str, Job]:
 def check_sql(job: Job) -> str | None:
     """DuckDB SQL over the input tables for the job's default result, or None where SQL cannot state it.
 
-    It lies in the ``sql`` folder beside the job. ``$name`` stands for a query in ``operators/sql``. Columns whose
-    values are free, such as new surrogate keys, are left out.
+    It lies in the ``sql`` folder beside the job. Columns whose values are free, such as new keys, are left out.
     """
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return _expanded(path) if path.exists() else None
+    return expanded_sql(path.read_text(encoding="utf-8")) if path.exists() else None
 
 
 def _is_job(value: object) -> bool:
     return inspect.isfunction(value) and list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]
 
 
-def _expanded(path: Path) -> str:
-    text = path.read_text(encoding="utf-8")
-    return re.sub(r"\$([a-z_]+)", lambda name: f"(\n{_expanded(SQL_FRAGMENTS / f'{name[1]}.sql')})", text)
+def expanded_sql(sql: str) -> str:
+    """The statement with each ``$name`` replaced by that query from ``operators/sql``."""
+
+    def fragment(name: re.Match) -> str:
+        return "(\n" + expanded_sql((SQL_FRAGMENTS / f"{name[1]}.sql").read_text(encoding="utf-8")) + ")"
+
+    return re.sub(r"\$([a-z_]+)", fragment, sql)

@@ -40,9 +40,18 @@ def latest_members(silver: DataFrame, dimension: Dimension, recency: Callable[[]
     """
     if not dimension.renamable:
         return distinct_pairs(silver, dimension)
-    pairs = silver.groupBy(dimension.attributes).agg(F.max(recency()).alias("last_seen"))
-    latest = F.max(F.struct("last_seen", dimension.label))[dimension.label]
-    return pairs.groupBy(dimension.id).agg(latest.alias(dimension.label))
+    return newest_labels(label_sightings(silver, dimension, recency), dimension).drop("last_seen")
+
+
+def label_sightings(silver: DataFrame, dimension: Dimension, recency: Callable[[], Column]) -> DataFrame:
+    """Each id once with each of its labels, and the ``recency`` at which that pair was ``last_seen``."""
+    return silver.groupBy(dimension.attributes).agg(F.max(recency()).alias("last_seen"))
+
+
+def newest_labels(sightings: DataFrame, dimension: Dimension) -> DataFrame:
+    """Of each id's ``label_sightings`` the last, and of equally late ones that with the greatest label."""
+    newest = F.max(F.struct("last_seen", dimension.label)).alias("newest")
+    return sightings.groupBy(dimension.id).agg(newest).select(dimension.id, "newest.*")
 
 
 def label_conflicts(silver: DataFrame, dimension: Dimension) -> DataFrame:
@@ -114,6 +123,13 @@ def classify_members(stored: DataFrame, members: DataFrame, dimension: Dimension
     )
 
 
+def changed_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The members that an upsert has to write; each either ``is_new`` or has another label than is stored."""
+    changes = classify_members(stored, members, dimension).where(F.col("change_kind").isin("new", "changed"))
+    columns = (F.col(name).alias(own) for name, own in zip(["member_id", "source_label"], dimension.attributes))
+    return changes.select(*columns, (F.col("change_kind") == "new").alias("is_new"))
+
+
 def surviving_members(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """For each id, the stored row with the lowest key."""
     row = F.struct(dimension.key, *dimension.attributes)

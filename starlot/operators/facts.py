@@ -1,17 +1,16 @@
-"""Star joins between ids and surrogate keys, and the rules for merging sales into stored facts."""
+"""Star joins between ids and surrogate keys, and comparisons of sales with stored facts."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.functions.sales import row_count, sum_or_zero
 from starlot.operators.dimensions import surplus_keys
-from starlot.operators.joins import lookup, lookup_each, matching, not_matching, side_by_side
-from starlot.schemas import DIMENSIONS, FACT_KEYS, MEASURES, Dimension
+from starlot.operators.joins import lookup, lookup_each, side_by_side
+from starlot.schemas import DIMENSIONS, FACT_KEYS, Dimension
 from starlot.session import for_each
 from starlot.storage.scratch import materialize
 
@@ -42,24 +41,14 @@ def split_off_unknown(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed.where(~unknown), keyed.where(unknown)
 
 
-def replace_grains(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Let the incoming rows replace all stored rows of their grains, null keys included.
-
-    Applying the same rows again changes nothing, even when sales share a grain. In exchange, ``incoming`` must hold
-    every row of each grain that it touches.
-    """
-    return not_matching(stored, incoming, FACT_KEYS).unionByName(incoming)
-
-
-def keep_latest_delivery(rows: DataFrame, grain: list[str], rivals: DataFrame | None = None) -> DataFrame:
-    """Drop the rows whose grain has a later ``delivery_no`` among ``rivals``, by default the rows themselves.
+def keep_latest_delivery(rows: DataFrame, grain: list[str]) -> DataFrame:
+    """Drop the rows whose grain also came with a later ``delivery_no``.
 
     A null number stands for the history and is the earliest. Only the few grains that came in several deliveries are
     joined back to the rows.
     """
     newest = materialize(
-        (rows if rivals is None else rivals)
-        .groupBy(grain)
+        rows.groupBy(grain)
         .agg(
             F.max("delivery_no").alias("newest"),
             F.expr("min(delivery_no) < max(delivery_no) OR bool_or(delivery_no IS NULL)").alias("has_earlier"),
@@ -71,40 +60,6 @@ def keep_latest_delivery(rows: DataFrame, grain: list[str], rivals: DataFrame |
     return lookup(rows, newest, grain).where(is_current).drop("newest")
 
 
-def replace_earlier_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per grain, keep the rows of the latest delivery on either side.
-
-    Deliveries may come in any order and in pieces. Pieces of one delivery add up, so none may be applied twice.
-    """
-    contested = matching(stored, incoming, FACT_KEYS).unionByName(incoming)
-    return keep_latest_delivery(stored.unionByName(incoming), FACT_KEYS, contested)
-
-
-class MergeOutcome(NamedTuple):
-    facts: DataFrame
-    rejected: DataFrame
-
-
-def update_or_insert(stored: DataFrame, incoming: DataFrame) -> MergeOutcome:
-    """SQL ``MERGE`` on the four keys: update matched rows, insert the others and delete nothing.
-
-    A null key matches nothing. Where several incoming rows match a stored one, SQL would fail the statement; here
-    they are rejected and the stored row stays.
-    """
-    offers = materialize(
-        matching(incoming.dropna(subset=FACT_KEYS), stored, FACT_KEYS)
-        .groupBy(FACT_KEYS)
-        .agg(row_count("offered_rows"), F.first(F.struct(*MEASURES)).alias("offer"))
-    )
-    is_unambiguous = F.col("offered_rows") == 1
-    measures = {name: F.when(is_unambiguous, F.col("offer")[name]).otherwise(F.col(name)) for name in MEASURES}
-    updated = lookup(stored, offers, FACT_KEYS).withColumns(measures).select(stored.columns)
-    return MergeOutcome(
-        facts=updated.unionByName(not_matching(incoming, offers, FACT_KEYS)),
-        rejected=matching(incoming, offers.where(~is_unambiguous), FACT_KEYS),
-    )
-
-
 def merge_effects(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per grain, the rows that ``update_or_insert`` would insert, update, reject and keep, and the revenue it moves."""
 

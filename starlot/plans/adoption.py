@@ -42,7 +42,7 @@ def _adopt_facts(warehouse: Warehouse, facts: DataFrame, dates: DataFrame) -> No
     written later take their keys from the dimensions, so the note saves every load a scan of the fact table.
     """
     table = warehouse.facts
-    days = warehouse.period_days(facts)
+    days = warehouse.period_days()
     periods = dates.select(BOOKING_DATE.key, period(days).alias(PERIOD))
     rows = with_lineage(with_members(facts, {BOOKING_DATE: periods})).fillna({PERIOD: UNDATED})
     highest_keys = facts.agg(*(F.max(key).alias(key) for key in FACT_KEYS))

@@ -54,6 +54,11 @@ def loaded_through(table: Table) -> str | None:
     return latest(*map(_end_of_window, table.version.batches))
 
 
+def has_windows(table: Table) -> bool:
+    """Whether a watermark load has reached the table."""
+    return any(batch.startswith(_WINDOW_PREFIX) for batch in table.version.batches)
+
+
 def has_recent_days(table: Table) -> bool:
     return RECENT_DAYS in table.version.folders
 
@@ -71,11 +76,13 @@ def _end_of_window(batch: str) -> str | None:
     return (batch.removeprefix(_WINDOW_PREFIX) or None) if batch.startswith(_WINDOW_PREFIX) else None
 
 
-def run_logged(log: Table, deliveries: Iterable[Delivery], run: Callable[[Delivery, LogEntry], LogEntry]) -> None:
+def run_logged(
+    warehouse: Warehouse, log: Table, deliveries: Iterable[Delivery], run: Callable[[Delivery, LogEntry], LogEntry]
+) -> None:
     """Call ``run(delivery, previous_entry)`` for each delivery that the log lacks, and log what it returns.
 
-    The log has the ``RUN_LOG`` columns and any others. It is also the control table: a run starts from the
-    ``current_load`` of the run before, so one write both finishes a run and moves the watermark.
+    The log has the ``RUN_LOG`` columns and any others. A run starts from the ``current_load`` of the run before, so
+    one write both finishes a run and moves its watermark. The last one is stored as the warehouse's watermark too.
     """
     columns = schema(**{each.name: each.dataType for each in log.schema if each.name != BATCH})
     last_row = log.read(log.version.batches[-1:]).first()
@@ -87,3 +94,4 @@ def run_logged(log: Table, deliveries: Iterable[Delivery], run: Callable[[Delive
         entry |= {"run_no": log.version.number, "delivery_no": delivery.number, "last_load": previous["current_load"]}
         log.append(literal_frame(log.spark, [[entry[name] for name in columns.names]], columns), delivery.batch)
         previous = entry
+    store_watermark(warehouse, previous["current_load"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starlot.functions.sales import row_count
 from starlot.operators.dimensions import (
     MemberRule,
+    changed_members,
     classify_members,
     distinct_pairs,
     label_or_null,
@@ -21,8 +22,9 @@ from starlot.operators.keys import KeyScheme, gap_free_keys, greatest_key, inter
 from starlot.operators.silver import refine
 from starlot.plans.adoption import adopt_table
 from starlot.schemas import BOOKING_DATE, BRANCH, DEALER, DIMENSIONS, MODEL, Dimension
-from starlot.session import for_each
+from starlot.session import concurrently, for_each
 from starlot.sources.dataset import Dataset
+from starlot.storage.scratch import materialize
 from starlot.storage.warehouse import Warehouse
 
 
@@ -52,14 +54,34 @@ def upsert_dimension(
     batch: str | None = None,
     keys: KeyScheme = interleaved_keys,
 ) -> None:
-    """Merge members, one row per id, into a dimension: relabel the known, add the others and delete nothing."""
+    """Merge members, one row per id, into a dimension: relabel the known, add the others and delete nothing.
+
+    If no member is new or renamed, the table's files stay as they are.
+    """
     table = warehouse.dimensions[dimension]
-    above = highest_key(warehouse, dimension)
-    if table.exists():
-        added = keys(new_members(members, key_map(warehouse, dimension), dimension), dimension, above)
-        table.overwrite(relabel(table.read(), members, dimension).unionByName(added), batch)
-    else:
-        table.overwrite(keys(members, dimension, above), batch, unique_ids=True)
+    if not table.exists():
+        table.overwrite(keys(members, dimension, highest_key(warehouse, dimension)), batch, unique_ids=True)
+        return
+    changes, above = concurrently(
+        warehouse.spark,
+        lambda: materialize(changed_members(table.read(), members, dimension)),
+        lambda: highest_key(warehouse, dimension),
+    )
+    if not changes.isEmpty():
+        added = keys(changes.where("is_new").drop("is_new"), dimension, above)
+        table.overwrite(relabel(table.read(), changes, dimension).unionByName(added), batch)
+    elif batch is not None and not table.has_batch(batch):
+        table.amend({}, batch)
+
+
+def dimension_rebuilds(warehouse: Warehouse) -> dict[str, int]:
+    """The dimensions that were given new keys on their own. Facts that note other rebuilds have stale keys."""
+    notes = {dimension.table: table.version.notes for dimension, table in warehouse.dimensions.items()}
+    return {name: own["rebuild"] for name, own in notes.items() if "rebuild" in own}
+
+
+def facts_have_stale_keys(warehouse: Warehouse) -> bool:
+    return warehouse.facts.version.notes.get("dimension_rebuilds", {}) != dimension_rebuilds(warehouse)
 
 
 def upsert_dimensions(

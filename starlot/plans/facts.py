@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot.operators.dimensions import lowest_keys
@@ -13,15 +13,13 @@ from starlot.operators.facts import (
     Dimensions,
     keep_latest_delivery,
     merge_effects,
-    replace_earlier_deliveries,
-    replace_grains,
     split_off_unknown,
-    update_or_insert,
     with_keys,
     with_members,
 )
 from starlot.operators.frames import empty_frame, with_lineage
 from starlot.operators.joins import matching, not_matching
+from starlot.operators.merges import MergeRule, Revision, replace_earlier_deliveries, replace_grains, update_or_insert
 from starlot.operators.silver import refine
 from starlot.operators.sizes import fits_broadcast
 from starlot.plans.adoption import adopt_gold, adopt_stored_star
@@ -34,8 +32,6 @@ from starlot.storage.scratch import materialize
 from starlot.storage.table import Table
 from starlot.storage.warehouse import Warehouse
 
-MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 class AmbiguousMatch(ValueError):
     """A strict merge found several sales for one stored fact row."""
@@ -51,6 +47,31 @@ def fact_rows(silver: DataFrame, keys: Dimensions, period_days: int) -> DataFram
     return with_keys(with_lineage(silver), {**keys, BOOKING_DATE: dates}).fillna({PERIOD: UNDATED})
 
 
+def keyed_facts(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
+    """``fact_rows`` by the warehouse's own dimensions and periods."""
+    return fact_rows(silver, key_maps(warehouse), warehouse.period_days())
+
+
+def merge_keyed_facts(
+    warehouse: Warehouse, facts: DataFrame, rule: MergeRule, batch: str | None = None, also_review: Iterable[str] = ()
+) -> None:
+    """Merge the result of ``keyed_facts`` into the fact table by ``rule``, creating the table if it is missing.
+
+    The rule is shown the stored periods that the rows fall in, and those in ``also_review``. Only periods in which it
+    changes a stored row are rewritten; elsewhere the new rows are put beside the stored files.
+    """
+    table = warehouse.facts
+    staged, rewritten = table.stage(facts), []
+    if reviewed := table.version.folders.keys() & {*staged, *also_review}:
+        incoming = table.read_folders({number: staged[number] for number in reviewed & staged.keys()})
+        rewritten, revise, added, _ = rule(table.read(reviewed), incoming)
+        if rewritten or added is not None:
+            rows = incoming if added is None else added
+            rows = revise(table.read(rewritten)).unionByName(rows) if rewritten else rows
+            staged = {number: staged[number] for number in staged.keys() - reviewed} | table.stage(rows)
+    table.amend(staged, batch, replacing=rewritten, period_days=warehouse.period_days())
+
+
 def upsert_facts(
     warehouse: Warehouse,
     silver: DataFrame,
@@ -59,23 +80,29 @@ def upsert_facts(
     again: bool = False,
     rule: MergeRule = replace_grains,
 ) -> None:
-    """Merge refined sales into the facts by ``rule``, creating the table if it is missing.
-
-    A ``batch`` that the table has taken in is skipped, unless it is to be merged ``again``.
-    """
-    table = warehouse.facts
-    if again or not table.has_batch(batch):
-        days = warehouse.period_days(silver)
-        table.merge(fact_rows(silver, key_maps(warehouse), days), rule, batch, period_days=days)
+    """Merge refined sales into the facts. A ``batch`` that was taken in is skipped, unless it is wanted ``again``."""
+    if again or not warehouse.facts.has_batch(batch):
+        merge_keyed_facts(warehouse, keyed_facts(warehouse, silver), rule, batch)
 
 
 def upsert_delivered_facts(warehouse: Warehouse, silver: DataFrame, batch: str) -> None:
     """``upsert_facts`` for a batch that may hold several deliveries or part of one: the latest wins each grain."""
-    table = warehouse.facts
-    if not table.has_batch(batch):
-        days = warehouse.period_days(silver)
-        rows = fact_rows(keep_latest_delivery(silver, GRAIN), key_maps(warehouse), days)
-        table.merge(rows, replace_earlier_deliveries, batch, period_days=days)
+    if not warehouse.facts.has_batch(batch):
+        upsert_facts(warehouse, keep_latest_delivery(silver, GRAIN), batch, rule=replace_earlier_deliveries)
+
+
+def replace_facts(warehouse: Warehouse, silver: DataFrame, cleared: DataFrame, batch: str | None = None) -> None:
+    """``upsert_facts`` that also removes the facts which match ``cleared``: some key columns, and their ``PERIOD``."""
+    periods = [str(number) for (number,) in cleared.select(PERIOD).distinct().collect()]
+    rule = partial(replace_grains, cleared=cleared.drop(PERIOD))
+    merge_keyed_facts(warehouse, keyed_facts(warehouse, silver), rule, batch, also_review=periods)
+
+
+def replace_days(warehouse: Warehouse, silver: DataFrame, is_replaced: Column, batch: str | None = None) -> None:
+    """Make the sales the only facts of the days whose ``date_id`` meets a condition, so cancelled sales go too."""
+    days = warehouse.dimensions[BOOKING_DATE].read().where(is_replaced)
+    cleared = days.select(BOOKING_DATE.key, period(warehouse.period_days()).alias(PERIOD))
+    replace_facts(warehouse, silver, cleared, batch)
 
 
 def rejected_facts_table(warehouse: Warehouse) -> Table:
@@ -92,12 +119,12 @@ def merge_facts(warehouse: Warehouse, silver: DataFrame, strict: bool = False) -
     rejected = rejected_facts_table(warehouse)
     earlier_rejects = rejected.version
 
-    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    def merge(stored: DataFrame, incoming: DataFrame) -> Revision:
         outcome = update_or_insert(stored, incoming)
         rejected.overwrite(outcome.rejected)
         if strict and not rejected.read().isEmpty():
             raise AmbiguousMatch(f"Several sales match one stored fact row; see {rejected.name}")
-        return outcome.facts
+        return outcome
 
     upsert_facts(warehouse, silver, rule=merge)
     if rejected.version == earlier_rejects:
@@ -116,14 +143,14 @@ def upsert_ready_facts(warehouse: Warehouse, silver: DataFrame) -> None:
     Sales from earlier loads go on waiting unless their grain is sent again. The waiting table is switched last, so
     no sale leaves it before the facts have it.
     """
-    waiting, keys, days = waiting_sales_table(warehouse), key_maps(warehouse), warehouse.period_days(silver)
-    keyed = fact_rows(with_lineage(silver).select(waiting.schema.names), keys, days)
+    waiting, keys = waiting_sales_table(warehouse), key_maps(warehouse)
+    keyed = fact_rows(with_lineage(silver).select(waiting.schema.names), keys, warehouse.period_days())
     # Both tables are fed from this join. Running it twice is cheaper than writing it down only if nothing is shuffled.
     ready, unknown = split_off_unknown(keyed if all(map(fits_broadcast, keys.values())) else materialize(keyed))
     held_back = not_matching(waiting.read(), silver, GRAIN).unionByName(unknown.select(waiting.schema.names))
     _, staged = concurrently(
         warehouse.spark,
-        partial(warehouse.facts.merge, ready, replace_grains, period_days=days),
+        partial(merge_keyed_facts, warehouse, ready, replace_grains),
         partial(waiting.stage, held_back),
     )
     waiting.publish(staged)
@@ -136,15 +163,9 @@ def release_waiting_sales(warehouse: Warehouse) -> None:
 
 def backfill_facts(warehouse: Warehouse, silver: DataFrame, first_date_id: str, last_date_id: str) -> None:
     """Replace all facts of the date dimension's days in an inclusive range by the sales of those days."""
-    days = warehouse.period_days(silver)
     in_range = F.col("date_id").between(first_date_id, last_date_id)
-    reloaded = warehouse.dimensions[BOOKING_DATE].read().where(in_range)
-    warehouse.facts.merge(
-        fact_rows(matching(silver.where(in_range), reloaded, ["date_id"]), key_maps(warehouse), days),
-        lambda stored, incoming: not_matching(stored, reloaded, [BOOKING_DATE.key]).unionByName(incoming),
-        also_rewrite=[str(number) for (number,) in reloaded.select(period(days)).distinct().collect()],
-        period_days=days,
-    )
+    known_days = warehouse.dimensions[BOOKING_DATE].read().where(in_range)
+    replace_days(warehouse, matching(silver.where(in_range), known_days, ["date_id"]), in_range)
 
 
 def fact_initial_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

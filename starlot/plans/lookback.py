@@ -14,7 +14,7 @@ from starlot.schemas import MEASURES, MEMBER_COLUMNS, SALES
 from starlot.sources.dataset import Dataset
 from starlot.sources.deliveries import Delivery, deliveries
 from starlot.storage.table import BATCH
-from starlot.storage.warehouse import Warehouse
+from starlot.storage.warehouse import Feed, Warehouse
 
 
 def bronze_lookback_loads(
@@ -31,8 +31,9 @@ def bronze_lookback_loads(
         reload_recent_days(warehouse, delivery.arrived, watermark, lookback_days)
         return {"current_load": watermark}
 
+    warehouse.claim_for(Feed.LOOKBACK_SCHEDULE)
     log = warehouse.table("control", "lookback_runs", RUN_LOG, BATCH)
-    run_logged(log, deliveries(data.sales(), data.increments()), load)
+    run_logged(warehouse, log, deliveries(data.sales(), data.increments()), load)
     delivered = warehouse.bronze.read_by_name().where(F.isnotnull("delivery_no"))
     recovered = F.coalesce(F.col("date_id") <= F.col("last_load"), F.lit(False))
     return lookup(delivered, log.read().select("delivery_no", "last_load"), ["delivery_no"]).select(

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType
+from pyspark.sql import functions as F
 
 from starlot.operators.dimensions import surviving_members
 from starlot.operators.facts import dangling_keys, point_at_survivors
 from starlot.operators.frames import per_dimension
 from starlot.plans.adoption import adopt_stored_star
-from starlot.schemas import DIMENSIONS, FACTS, Dimension, schema
+from starlot.schemas import BOOLEAN, DIMENSIONS, FACTS, Dimension, schema
 from starlot.session import for_each
 from starlot.sources.dataset import Dataset
 from starlot.storage.scratch import materialize
 from starlot.storage.warehouse import Warehouse
 
+# Unicode reserves U+FDD0 for a program's own use, so no id from a source begins with it.
+PLACEHOLDER_PREFIX = "\ufdd0unknown-"
+
 
 def collapse_duplicate_members(warehouse: Warehouse) -> DataFrame:
     """Leave each id only its lowest key. Returns the written facts with a ``rekeyed`` flag.
@@ -22,7 +25,7 @@ def collapse_duplicate_members(warehouse: Warehouse) -> DataFrame:
     The facts are switched before any dimension row is removed, so they resolve wherever the job may stop.
     """
     table, dimensions = warehouse.facts, warehouse.read_dimensions()
-    flagged = schema(table.schema, rekeyed=BooleanType())
+    flagged = schema(table.schema, rekeyed=BOOLEAN)
     repaired = table.stage(point_at_survivors(table.read(), dimensions), schema=flagged)
     table.publish(repaired)
 
@@ -34,15 +37,16 @@ def collapse_duplicate_members(warehouse: Warehouse) -> DataFrame:
 
 
 def add_placeholder_members(warehouse: Warehouse) -> DataFrame:
-    """Give every dangling fact key a dimension row without id or label. Returns the keys that were added."""
+    """Give every dangling fact key a row with a reserved id and no label. Returns the keys that were added."""
     facts = warehouse.facts.read()
 
     def add(dimension: Dimension) -> DataFrame:
         table = warehouse.dimensions[dimension]
         dangling = materialize(dangling_keys(facts, table.read(), dimension))
         if not dangling.isEmpty():
-            placeholders = dangling.select(dimension.key)
-            table.overwrite(table.read().unionByName(placeholders, allowMissingColumns=True), unique_ids=False)
+            reserved_id = F.concat(F.lit(PLACEHOLDER_PREFIX), F.col(dimension.key).cast("string"))
+            placeholders = dangling.select(dimension.key, reserved_id.alias(dimension.id))
+            table.overwrite(table.read().unionByName(placeholders, allowMissingColumns=True))
         return dangling.withColumnRenamed(dimension.key, "member_key")
 
     return per_dimension(for_each(warehouse.spark, DIMENSIONS, add).get)

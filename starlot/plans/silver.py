@@ -15,7 +15,7 @@ from starlot.session import concurrently
 from starlot.sources.dataset import Dataset
 from starlot.sources.deliveries import deliveries
 from starlot.storage.table import BATCH, Table
-from starlot.storage.warehouse import Warehouse
+from starlot.storage.warehouse import Feed, Warehouse
 
 
 def rebuild_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
@@ -60,7 +60,7 @@ def silver_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Overwrite Silver with every sale plus its model category and revenue per unit, and read it back by path."""
     warehouse = Warehouse(spark, output_dir)
     rebuild_silver(warehouse, Dataset(spark, data_dir).sales())
-    return warehouse.silver.read().select(REFINED_SALES.names)
+    return warehouse.silver.read_by_path().select(REFINED_SALES.names)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,5 +77,6 @@ def silver_incremental_append(spark: SparkSession, data_dir: str, output_dir: st
     Returns all of Silver, with the ``delivery_no`` of each row (null for the history).
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    warehouse.claim_for(Feed.DELIVERIES)
     warehouse.silver.append_all({each.batch: refine(each.rows) for each in deliveries(data.sales(), data.increments())})
     return warehouse.silver.read_by_name().select(*REFINED_SALES.names, "delivery_no")

@@ -18,12 +18,14 @@ from starlot.operators.frames import union_all
 from starlot.operators.joins import side_by_side
 from starlot.operators.keys import KeyScheme, interleaved_keys
 from starlot.operators.silver import refine
+from starlot.operators.windows import is_after
 from starlot.plans.adoption import adopt_stored_star, adopt_table
-from starlot.plans.bronze import append_window, load_pending, quarantine_undated, reload_all
-from starlot.plans.control import loaded_through, rows_after, store_watermark, watermark_in, window_batch
-from starlot.plans.dimensions import highest_key, upsert_dimensions
-from starlot.plans.facts import fact_rows, upsert_facts
-from starlot.plans.ingest import ingest_lines
+from starlot.plans.bronze import append_window, load_pending, reload_all
+from starlot.plans.control import has_windows, loaded_through, rows_after, store_watermark, watermark_in, window_batch
+from starlot.plans.dimensions import facts_have_stale_keys, highest_key, upsert_dimensions
+from starlot.plans.facts import fact_rows, replace_days, upsert_facts
+from starlot.plans.ingest import ingest_fetch, ingest_lines
+from starlot.plans.quarantine import quarantine_batch
 from starlot.plans.silver import update_silver
 from starlot.schemas import (
     BOOKING_DATE,
@@ -39,9 +41,10 @@ from starlot.schemas import (
 from starlot.session import concurrently, for_each
 from starlot.sources.dataset import Dataset
 from starlot.sources.deliveries import Delivery, deliveries
+from starlot.sources.parquet_files import ParquetFiles
 from starlot.sources.sales import FrameSource, SalesSource, as_sales
 from starlot.storage.catalog import Folders
-from starlot.storage.warehouse import Warehouse
+from starlot.storage.warehouse import Feed, Warehouse
 
 
 class Step(Enum):
@@ -58,7 +61,7 @@ class RunStopped(Exception):
 
 
 def run_star(
-    source: DataFrame | SalesSource,
+    source: DataFrame | SalesSource | ParquetFiles,
     output: str | Warehouse | None,
     incremental: bool = True,
     *,
@@ -74,7 +77,7 @@ def run_star(
     take in the days they lack, so a run costs what is new, and after a stop at any point the next run does just what
     is left. Without ``incremental``, all layers are replaced. Missing tables are created either way.
 
-    :param lookback_days: an incremental run leaves this many days open for the next to read again, with late sales
+    :param lookback_days: an incremental run leaves this many days open, and the next replaces them in every layer
     :param reprocess: overwrite Silver from all of Bronze and merge all sales into Gold again, keeping its keys
     :param keys: how new members are numbered
     :param members: which label an id gets if its sales disagree
@@ -90,7 +93,7 @@ def run_star(
     after_step(Step.SILVER)
 
     batch, reload = window_batch(loaded_through(bronze)), bronze.version.notes.get("reload")
-    if facts.version.notes.get("reload") != reload:
+    if facts.version.notes.get("reload") != reload or facts_have_stale_keys(warehouse):
         rebuild_gold(warehouse, silver.read(), batch, reload, keys=keys, members=members)
         after_step(Step.DIMENSIONS)
     else:
@@ -99,7 +102,10 @@ def run_star(
         again = reprocess or lookback_days is not None
         upsert_dimensions(warehouse, pending, batch, again=again, keys=keys, members=members)
         after_step(Step.DIMENSIONS)
-        upsert_facts(warehouse, pending, batch, again=again)
+        if lookback_days is not None and has_windows(facts):
+            replace_days(warehouse, pending, is_after(loaded_through(facts)), batch)
+        else:
+            upsert_facts(warehouse, pending, batch, again=again)
     after_step(Step.FACTS)
 
     store_watermark(warehouse, window.watermark)
@@ -128,7 +134,7 @@ def rebuild_gold(
 
     staged = for_each(warehouse.spark, DIMENSIONS, stage)
     maps = {each: warehouse.dimensions[each].read_folders(staged[each]).select(each.id, each.key) for each in staged}
-    days = warehouse.period_days(silver, afresh=True)
+    days = warehouse.period_days(afresh=True)
     facts = warehouse.facts.stage(fact_rows(silver, maps, days))
     for dimension, folders in staged.items():
         warehouse.dimensions[dimension].publish(folders, batch, afresh=True, unique_ids=True)
@@ -141,6 +147,7 @@ def load_deliveries(warehouse: Warehouse, batches: Iterable[Delivery]) -> None:
     A delivery's rows replace the stored rows of their grains, and it is finished once the fact table records it.
     Keys never change, so the facts of one delivery can be merged while the dimensions take in the next.
     """
+    warehouse.claim_for(Feed.DELIVERIES)
     unmerged_facts = []
     for delivery in batches:
         if warehouse.facts.has_batch(delivery.batch):
@@ -150,12 +157,24 @@ def load_deliveries(warehouse: Warehouse, batches: Iterable[Delivery]) -> None:
             warehouse.spark,
             *unmerged_facts,
             partial(upsert_dimensions, warehouse, silver, delivery.batch),
-            partial(quarantine_undated, warehouse, FrameSource(delivery.rows), delivery.batch),
+            partial(quarantine_batch, warehouse, delivery.rows, delivery.batch),
         )
         unmerged_facts = [partial(upsert_facts, warehouse, silver, delivery.batch)]
     concurrently(warehouse.spark, *unmerged_facts)
 
 
+def load_csv_fetch(warehouse: Warehouse, lines: DataFrame, fetch: str) -> None:
+    """Carry one fetch of CSV files through the source table and a watermark load into Gold.
+
+    The files may have the names of earlier ones, since only the name of the ``fetch`` tells whether they are new.
+    Offering a fetch again finishes a run that stopped, and otherwise changes nothing.
+    """
+    source = ingest_fetch(warehouse, lines, fetch)
+    if not warehouse.load_control.has_batch(fetch):
+        run_star(source.read(), warehouse)
+        warehouse.load_control.amend({}, fetch)
+
+
 def read_star(warehouse: Warehouse, *dimensions: Dimension) -> DataFrame:
     """The Gold facts with the ids and labels of the given dimensions, or of all four, read by table name."""
     members = {dimension: warehouse.dimensions[dimension].read_by_name() for dimension in dimensions or DIMENSIONS}
@@ -177,13 +196,14 @@ def star_incremental_run(spark: SparkSession, data_dir: str, output_dir: str | N
     Returns every fact afterwards with its keys, their ids and its measures.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
+    warehouse.claim_for(Feed.WATERMARK)
     concurrently(
         spark,
         partial(adopt_table, warehouse.load_control, data.load_control()),
         partial(_adopt_bronze, warehouse, data),
         partial(adopt_stored_star, warehouse, data),
     )
-    run_star(data.sales(), warehouse, incremental=True, reprocess=True)
+    run_star(data.sales_files(), warehouse, incremental=True, reprocess=True)
     return read_star(warehouse).select(*FACT_KEYS, *GRAIN, *MEASURES)
 
 
@@ -191,7 +211,7 @@ def _adopt_bronze(warehouse: Warehouse, data: Dataset) -> None:
     """Give a new Bronze the days that the inherited watermark counts as loaded."""
     last_load = watermark_in(data.load_control(), warehouse.source_name)
     if last_load is not None and not warehouse.bronze.exists():
-        append_window(warehouse, FrameSource(data.sales().where(F.col("date_id") <= last_load)), None)
+        append_window(warehouse, *FrameSource(data.sales().where(F.col("date_id") <= last_load)).extract(None))
 
 
 def star_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

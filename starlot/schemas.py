@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, BIGINT, DOUBLE, DATE = StringType(), IntegerType(), LongType(), DoubleType(), DateType()
+BOOLEAN = BooleanType()
 
 
 def schema(*parts: StructType, **columns: DataType) -> StructType:
@@ -52,9 +54,13 @@ class Dimension:
         """The id and, if there is one, the label."""
         return [self.id, self.label] if self.label else [self.id]
 
+    @property
+    def attribute_schema(self) -> StructType:
+        return schema(**dict.fromkeys(self.attributes, TEXT))
+
     @property
     def schema(self) -> StructType:
-        return schema(**{self.key: BIGINT}, **dict.fromkeys(self.attributes, TEXT))
+        return schema(schema(**{self.key: BIGINT}), self.attribute_schema)
 
 
 BRANCH = Dimension("branch", "branch_name", renamable=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starlot.schemas import CSV_LINES, DELIVERY, DIMENSIONS, FACTS, LOAD_CONTROL, SALES, Dimension, schema
+from starlot.sources.parquet_files import ParquetFiles
 
 SALES_TABLE, INCREMENTS_TABLE, CSV_TABLE = "car_sales", "car_sales_increments", "car_sales_csv"
 
@@ -39,6 +40,10 @@ class Dataset:
         """The source table."""
         return self.read(SALES_TABLE)
 
+    def sales_files(self) -> ParquetFiles:
+        """The source table for loads that remember which of its files they have finished."""
+        return ParquetFiles(self._spark, f"{self._data_dir}/{SALES_TABLE}.parquet", SALES)
+
     def increments(self) -> DataFrame:
         """What reached the source later, in numbered deliveries."""
         return self.read(INCREMENTS_TABLE)

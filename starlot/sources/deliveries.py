@@ -22,8 +22,12 @@ class Delivery:
 
     @property
     def batch(self) -> str:
-        """The name under which tables take in this delivery."""
-        return HISTORY if self.number is None else f"delivery-{self.number}"
+        return delivery_batch(self.number)
+
+
+def delivery_batch(number: int | None) -> str:
+    """The name under which tables take in a delivery."""
+    return HISTORY if number is None else f"delivery-{number}"
 
 
 def deliveries(history: DataFrame, increments: DataFrame) -> list[Delivery]:

@@ -1,84 +1,127 @@
-"""The DDL that keeps an external catalog table pointing at the folders that hold its rows."""
+"""The DDL that keeps a table's name in the catalog pointing at the folders that hold its rows.
+
+Readers by name see the old rows or the new ones, never a mix, because one statement makes the switch. For an
+unpartitioned table that is ``SET LOCATION``. A partitioned one is an external table in a schema of its own, which
+lists old and new folders alike for a moment, and a view under the public name that selects the live ones.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Iterable
 from hashlib import sha256
 from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-# Partition value -> folder, relative to the table's own. An unpartitioned table has the one entry WHOLE_TABLE.
-Folders = dict[str, str]
+from starlot.schemas import TEXT, schema
+
+# Partition value -> its folders, relative to the table's own. An unpartitioned table has the one entry WHOLE_TABLE.
+Folders = dict[str, list[str]]
 WHOLE_TABLE = ""
 
-# Table properties: a digest of the folder that the entry belongs to, and the version whose partitions it lists.
-_OWNER, _VERSION = "starlot.folder", "starlot.version"
+# Folders are named ``write=<id>`` or ``write=<id>/<partition column>=<value>``.
+WRITE = "write"
+
+# A table property: a digest of the folder that the entry belongs to.
+_OWNER = "starlot.folder"
+
+
+def all_of(folders: Folders) -> list[str]:
+    return [name for names in folders.values() for name in names]
 
 
 class CatalogEntry:
-    """The external Parquet table ``schema.table``. Its schema is created, in the parent folder, if it is absent."""
+    """The name ``schema.table``. Its schema is created, in the parent folder, if it is absent."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType, partition_by: str | None):
+    def __init__(self, spark: SparkSession, name: str, location: str, columns: StructType, partition_by: str | None):
         self._spark, self._name, self._location = spark, name, location
-        self._schema, self._partition_by = schema, partition_by
+        self._columns, self._partition_by = columns, partition_by
+        self._files_name = name.replace(".", "_files.")
         self._owner = sha256(location.encode()).hexdigest()
-        self._pointed_at: int | None = None
+        self._pointed_at: list[str] | None = None
         self._lock = Lock()
 
-    def point_at(self, version: int, folders: Folders, folders_of: Callable[[int], Folders]) -> None:
-        """Bring the entry from the version it shows to ``version``. Every statement is safe to repeat."""
+    def point_at(self, folders: Folders) -> None:
+        """Make the name stand for these folders. Every statement is safe to repeat."""
+        live = sorted(all_of(folders))
         with self._lock:
-            if self._pointed_at == version:
+            if self._pointed_at == live:
                 return
-            properties = self._properties()
+            listed, self._pointed_at = self._pointed_at, None
+            exists = listed is not None or self._exists(self._name)
             if self._partition_by:
-                if not properties:
-                    self._create(f"PARTITIONED BY ({self._partition_by}) LOCATION {_literal(self._location)}")
-                self._move_partitions(folders_of(int(properties.get(_VERSION, 0))), folders)
-                self._alter(f"SET TBLPROPERTIES ('{_VERSION}' = '{version}')")
-            elif properties:
-                self._alter(f"SET {self._location_of(folders[WHOLE_TABLE])}")
+                self._switch_view(live, listed, exists)
+            elif exists:
+                self._run(f"ALTER TABLE {self._name} SET {self._location_of(live[0])}")
             else:
-                self._create(self._location_of(folders[WHOLE_TABLE]))
-            self._pointed_at = version
-
-    def _properties(self) -> dict[str, str]:
-        """Nothing if the table is missing. A table of this name that was made for other data is never touched."""
-        if not self._spark.catalog.tableExists(self._name):
-            return {}
-        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._name}").collect())
-        if properties.get(_OWNER) != self._owner:
-            raise ValueError(f"The catalog's {self._name} does not belong to {self._location}; choose another name")
-        return properties
-
-    def _move_partitions(self, before: Folders, after: Folders) -> None:
-        def spec(partition: str) -> str:
-            return f"PARTITION ({self._partition_by} = {_literal(partition)})"
-
-        if added := sorted(after.keys() - before.keys()):
-            placed = [f"{spec(partition)} {self._location_of(after[partition])}" for partition in added]
-            self._alter("ADD IF NOT EXISTS " + " ".join(placed))
-        for partition in after.keys() & before.keys():
-            if after[partition] != before[partition]:
-                self._alter(f"{spec(partition)} SET {self._location_of(after[partition])}")
-        if dropped := sorted(before.keys() - after.keys()):
-            self._alter("DROP IF EXISTS " + ", ".join(map(spec, dropped)))
+                self._create_table(self._name, self._columns, self._location_of(live[0]))
+            self._pointed_at = live
+
+    def _switch_view(self, live: list[str], listed: list[str] | None, exists: bool) -> None:
+        files = self._files_name
+        if listed is None and self._exists(files):
+            listed = [name for (name,) in self._spark.sql(f"SHOW PARTITIONS {files}").collect()]
+        elif listed is None:
+            clauses = f"PARTITIONED BY ({WRITE}, {self._partition_by}) LOCATION {_literal(self._location)}"
+            self._create_table(files, schema(self._columns, **{WRITE: TEXT}), clauses)
+
+        if added := sorted(set(live).difference(listed or [])):
+            placed = [f"{_partition(folder)} {self._location_of(folder)}" for folder in added]
+            self._run(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(placed)}")
+        query = f"SELECT {', '.join(self._columns.names)} FROM {files} WHERE {self._lies_in(live)}"
+        if exists:
+            self._run(f"ALTER VIEW {self._name} AS {query}")
+        else:
+            self._create_schema_of(self._name)
+            self._run(f"CREATE VIEW {self._name} TBLPROPERTIES ('{_OWNER}' = '{self._owner}') AS {query}")
+        if dropped := sorted(set(listed or []).difference(live)):
+            self._run(f"ALTER TABLE {files} DROP IF EXISTS {', '.join(map(_partition, dropped))}")
+
+    def _lies_in(self, folders: Iterable[str]) -> str:
+        is_text, by_write = self._columns[self._partition_by].dataType == TEXT, defaultdict(list)
+        for folder in folders:
+            write, value = (level.partition("=")[2] for level in folder.split("/"))
+            by_write[_literal(write)].append(_literal(value) if is_text else value)
+        terms = (f"{WRITE} = {write} AND {self._partition_by} IN ({', '.join(own)})" for write, own in by_write.items())
+        return _any_of(list(terms))
+
+    def _exists(self, name: str) -> bool:
+        """A table of this name that was made for other data is never touched."""
+        if not self._spark.catalog.tableExists(name):
+            return False
+        if dict(self._spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_OWNER) != self._owner:
+            raise ValueError(f"The catalog's {name} does not belong to {self._location}; choose another name")
+        return True
 
     def _location_of(self, folder: str) -> str:
         return "LOCATION " + _literal(f"{self._location}/{folder}")
 
-    def _create(self, clauses: str) -> None:
-        schema_name, schema_location = self._name.rpartition(".")[0], self._location.rpartition("/")[0]
-        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION {_literal(schema_location)}")
-        self._spark.sql(
-            f"CREATE TABLE {self._name} ({self._schema.toDDL()}) USING parquet {clauses} "
-            f"TBLPROPERTIES ('{_OWNER}' = '{self._owner}')"
-        )
+    def _create_schema_of(self, name: str) -> None:
+        location = _literal(self._location.rpartition("/")[0])
+        self._run(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]} LOCATION {location}")
+
+    def _create_table(self, name: str, columns: StructType, clauses: str) -> None:
+        self._create_schema_of(name)
+        owner = f"TBLPROPERTIES ('{_OWNER}' = '{self._owner}')"
+        self._run(f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet {clauses} {owner}")
+
+    def _run(self, statement: str) -> None:
+        self._spark.sql(statement)
+
+
+def _any_of(conditions: list[str]) -> str:
+    """Nested in halves, because a chain of thousands of ``OR`` is too deep for the analyzer."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    middle = len(conditions) // 2
+    return f"({_any_of(conditions[:middle])}) OR ({_any_of(conditions[middle:])})"
+
 
-    def _alter(self, change: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self._name} {change}")
+def _partition(folder: str) -> str:
+    levels = (level.partition("=") for level in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{column} = {_literal(value)}' for column, _, value in levels)})"
 
 
 def _literal(text: str) -> str:

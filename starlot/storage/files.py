@@ -31,6 +31,17 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._new_path(self / name))
 
+    def is_directory(self) -> bool:
+        """False if the path is missing, a single file or a pattern."""
+        return self._file_system.isDirectory(self._new_path(self.uri))
+
+    def move(self, name: str, other: Folder) -> None:
+        """Move an entry to another folder of the same file system. Nothing there is replaced."""
+        source, target = self._new_path(self / name), self._new_path(other / name)
+        self._file_system.mkdirs(target.getParent())
+        if other.exists(name) or not self._file_system.rename(source, target):
+            raise OSError(f"Could not move {self / name} to {other.uri}")
+
     def children(self, name: str = "") -> list[str]:
         """The sorted names directly below ``name``; none if it does not exist."""
         if not self.exists(name):

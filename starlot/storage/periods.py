@@ -1,26 +1,19 @@
-"""Partitioning by booking period, so that a load rewrites only the stretch of days it touches."""
+"""Partitioning by booking period, so that a load reads and rewrites only the stretch of days it touches."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starlot.functions.dates import day_number
-from starlot.operators.sizes import estimated_bytes
 
 PERIOD = "period"
 UNDATED = -1
 
-# Size of a table's first load, in bytes, from which its periods are this many days long.
-_DAYS_FROM_SIZE = {1 << 40: 1, 1 << 34: 7, 1 << 29: 28, 1 << 23: 91, 0: 364}
+# Four weeks: a correction rewrites little, and decades of sales still make only hundreds of partitions.
+DEFAULT_PERIOD_DAYS = 28
 
 
 def period(days: int) -> Column:
     """The period of ``date_id`` when periods are ``days`` long; ``UNDATED`` for a null or invalid id."""
     return F.coalesce(F.floor(day_number() / days).cast("int"), F.lit(UNDATED))
-
-
-def suitable_period_days(first_load: DataFrame) -> int:
-    """Daily partitions for terabytes, longer ones for tables that they would crumble into small files."""
-    size = estimated_bytes(first_load)
-    return next(days for least_size, days in _DAYS_FROM_SIZE.items() if size >= least_size)

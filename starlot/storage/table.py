@@ -11,8 +11,9 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from threading import Lock
 from typing import Any, TypedDict
 from uuid import uuid4
 
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from starlot.operators.frames import empty_frame
 from starlot.operators.sizes import estimated_bytes
 from starlot.session import for_each
-from starlot.storage.catalog import WHOLE_TABLE, CatalogEntry, Folders
+from starlot.storage.catalog import WHOLE_TABLE, WRITE, CatalogEntry, Folders, all_of
 from starlot.storage.files import Folder
 
 # Partition column of tables that grow by appends: the name of the batch that brought a row.
@@ -44,7 +45,10 @@ class Notes(TypedDict, total=False):
     reload: int | None  # the full reload of Bronze that the rows stem from
     unique_ids: bool  # the dimension is known to hold each id once
     period_days: int  # the length of the fact table's partitions
-    highest_keys: dict[str, int | None]  # per key column, the greatest value among inherited facts
+    highest_keys: dict[str, int | None]  # per key column, the greatest value that was inherited or is retired
+    unfinished: str | None  # the batch of recovered sales that has not reached every layer yet
+    rebuild: int  # the version at which a dimension alone was last given new keys
+    dimension_rebuilds: dict[str, int]  # those rebuilds, by table, that the facts take their keys from
 
 
 @dataclass(frozen=True)
@@ -64,15 +68,19 @@ class Table:
         self.spark, self.name, self.schema, self.partition_by = spark, name, schema, partition_by
         self.folder = Folder(spark, path)
         self._catalog_entry = CatalogEntry(spark, name, self.folder.uri, schema, partition_by)
-        numbers = [int(name[:-5]) for name in self.folder.children("_versions") if name.endswith(".json")]
-        self._version = self._stored_version(max(numbers, default=0))
+        self._offstage = self.folder
+        self._version = Version()
 
     @property
     def version(self) -> Version:
-        """The live version, as found in storage."""
+        """The live version, as found in storage. Strides that double and halve find it without listing all."""
         version = self._version
-        while self.folder.exists(_version_file(version.number + 1)):
-            version = self._version = self._stored_version(version.number + 1)
+        number, stride = version.number, 1
+        while stride:
+            found = self.folder.exists(_version_file(number + stride))
+            number, stride = (number + stride, 2 * stride) if found else (number, stride // 2)
+        if number > version.number:
+            version = self._version = self._stored_version(number)
         return version
 
     def exists(self) -> bool:
@@ -100,7 +108,7 @@ class Table:
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
-        return reader.parquet(*(self.folder / name for name in folders.values())).selectExpr(*schema.names)
+        return reader.parquet(*(self.folder / name for name in all_of(folders))).selectExpr(*schema.names)
 
     def overwrite(self, rows: DataFrame, batch: str | None = None, *, afresh: bool = False, **notes: Any) -> None:
         """Replace all rows, creating the table if it is missing."""
@@ -114,58 +122,48 @@ class Table:
     def append_all(self, batches: Mapping[str, DataFrame]) -> None:
         """``append`` a backlog. The batches are written side by side and become visible one by one, in order."""
         missing = {batch: rows for batch, rows in batches.items() if not self.has_batch(batch)}
-        for batch, folder in self.stage_all(missing).items():
-            self.publish(self.version.folders | {batch: folder}, batch)
+        for batch, folders in self.stage_all(missing).items():
+            self.amend({batch: folders}, batch)
 
     def replace_batch(self, rows: DataFrame, batch: str) -> None:
         """Make these the rows of one batch, whether or not the table has it."""
         if self.partition_by != BATCH:
             raise ValueError(f"{self.name} is not partitioned by {BATCH}")
-        self.publish(self.version.folders | self.stage(rows, batch), batch)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: str | None = None,
-        also_rewrite: Iterable[str] = (),
-        lanes: int = WRITE_LANES,
-        **notes: Any,
-    ) -> None:
-        """Merge rows into a partitioned table, rewriting only the partitions they fall in and ``also_rewrite``.
-
-        ``combine(stored, incoming)`` gives the new rows of the partitions that the table already has. ``rows`` is
-        computed once, and what falls in new partitions is published as first written.
-        """
-        live, incoming = self.version.folders, self.stage(rows, lanes=lanes)
-        touched = live.keys() & {*incoming, *also_rewrite}
-        folders = {partition: name for partition, name in (live | incoming).items() if partition not in touched}
-        if touched:
-            overlap = self.read_folders({partition: incoming[partition] for partition in touched & incoming.keys()})
-            folders |= self.stage(combine(self.read(touched), overlap), lanes=lanes)
-        self.publish(folders, batch, **notes)
+        self.amend(self.stage(rows, batch), batch, replacing=[batch])
+
+    def amend(self, staged: Folders, batch: str | None = None, *, replacing: Iterable[str] = (), **notes: Any) -> None:
+        """Publish staged folders beside the live ones, or in their place for the partitions in ``replacing``."""
+        replaced = set(replacing)
+        kept = {partition: names for partition, names in self.version.folders.items() if partition not in replaced}
+        grown = {partition: kept.get(partition, []) + names for partition, names in staged.items()}
+        self.publish(kept | grown, batch, **notes)
+
+    def compact(self) -> None:
+        """Rewrite as one folder each partition that has grown into several."""
+        if scattered := [partition for partition, names in self.version.folders.items() if len(names) > 1]:
+            self.amend(self.stage(self.read(scattered)), replacing=scattered)
 
     def stage(
         self, rows: DataFrame, batch: str | None = None, schema: StructType | None = None, lanes: int = WRITE_LANES
     ) -> Folders:
         """Write rows to a new folder without making them live. A wider ``schema`` keeps extra columns in the files."""
-        name = f"write=v{self.version.number + 1}-{uuid4().hex[:12]}"
+        name = f"{WRITE}=v{self.version.number + 1}-{uuid4().hex[:12]}"
         schema = schema or self.schema
         if self.partition_by is None:
-            _writer(self._conform(rows, schema)).parquet(self.folder / name)
-            return {WHOLE_TABLE: name}
+            _writer(self._conform(rows, schema)).parquet(self._offstage / name)
+            return {WHOLE_TABLE: [name]}
         if self.partition_by == BATCH and batch is not None:
             name += f"/{BATCH}={batch}"
             rows = self._conform(rows.withColumn(BATCH, F.lit(batch)), schema).drop(BATCH)
-            _writer(rows, _rows_per_core(rows)).parquet(self.folder / name)
-            return {batch: name}
+            _writer(rows, _rows_per_core(rows)).parquet(self._offstage / name)
+            return {batch: [name]}
         # Rebalancing gives each partition few, evenly sized files and cuts a large lane into further tasks.
         salted = self._conform(rows, schema).withColumn("_lane", F.spark_partition_id() % lanes)
         balanced = salted.hint("rebalance", self.partition_by, "_lane").drop("_lane")
-        _writer(balanced).partitionBy(self.partition_by).parquet(self.folder / name)
+        _writer(balanced).partitionBy(self.partition_by).parquet(self._offstage / name)
         prefix = f"{self.partition_by}="
-        written = [child for child in self.folder.children(name) if child.startswith(prefix)]
-        return {child.removeprefix(prefix): f"{name}/{child}" for child in written}
+        written = [child for child in self._offstage.children(name) if child.startswith(prefix)]
+        return {child.removeprefix(prefix): [f"{name}/{child}"] for child in written}
 
     def stage_all(self, batches: Mapping[str, DataFrame]) -> Folders:
         """``stage`` several batches side by side."""
@@ -186,21 +184,22 @@ class Table:
         """Point the catalog at the live version; this also finishes a switch that a stopped job left half done."""
         version = self.version
         if version.number:
-            self._catalog_entry.point_at(version.number, version.folders, lambda n: self._stored_version(n).folders)
+            self._catalog_entry.point_at(version.folders)
 
     def unused_folders(self) -> list[str]:
         """Paths left by failed or superseded writes. They are safe to expire while no job is running."""
-        live = set(self.version.folders.values())
+        live = set(all_of(self.version.folders))
         unused = []
-        for write in self.folder.children():
-            if not write.startswith("write=") or write in live:
-                continue
-            partitions = {f"{write}/{child}" for child in self.folder.children(write) if "=" in child}
-            unused += sorted(partitions - live) if partitions & live else [write]
-        return [self.folder / name for name in unused]
+        for write in _writes_in(self._offstage) - live:
+            partitions = {f"{write}/{child}" for child in self._offstage.children(write) if "=" in child}
+            unused += partitions - live if partitions & live else [write]
+        return [self._offstage / name for name in sorted(unused)]
 
     def _stored_version(self, number: int) -> Version:
-        return Version(**json.loads(self.folder.read_text(_version_file(number)))) if number else Version()
+        """Older version files name a partition's one folder without a list."""
+        stored = json.loads(self.folder.read_text(_version_file(number)))
+        folders = {key: [names] if isinstance(names, str) else names for key, names in stored.pop("folders").items()}
+        return Version(folders=folders, **stored)
 
     def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
         rows = rows.selectExpr(*schema.names)
@@ -209,6 +208,50 @@ class Table:
         return rows
 
 
+class PathTable(Table):
+    """A table whose folder holds nothing but its live rows, so that any Parquet reader can query it by path.
+
+    Writes are prepared in a folder beside it, and superseded ones are moved back there before the new ones move in.
+    A reader by path may therefore miss rows during a switch, but never sees one twice, and a DataFrame does not outlast
+    the replacement of its rows. Each write must be one whole batch.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None = None):
+        super().__init__(spark, name, path, schema, partition_by)
+        parent, _, own_name = self.folder.uri.rpartition("/")
+        self._offstage = Folder(spark, f"{parent}/_{own_name}")
+        self._in_place = 0
+        self._lock = Lock()
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        self._move_into_place()
+        return super().read(partitions)
+
+    def read_by_path(self) -> DataFrame:
+        """The table as a reader sees it who knows only its folder."""
+        self._move_into_place()
+        return self.spark.read.parquet(self.folder.uri) if self.version.folders else self.read()
+
+    def register(self) -> None:
+        self._move_into_place()
+        super().register()
+
+    def _move_into_place(self) -> None:
+        with self._lock:
+            version = self.version
+            if version.number != self._in_place:
+                live, present = {name.partition("/")[0] for name in all_of(version.folders)}, _writes_in(self.folder)
+                for write in present - live:
+                    self.folder.move(write, self._offstage)
+                for write in live - present:
+                    self._offstage.move(write, self.folder)
+                self._in_place = version.number
+
+
+def _writes_in(folder: Folder) -> set[str]:
+    return {name for name in folder.children() if name.startswith(f"{WRITE}=")}
+
+
 def _writer(rows: DataFrame, file_rows: int = MOST_FILE_ROWS) -> DataFrameWriter:
     return rows.write.option("maxRecordsPerFile", min(max(file_rows, LEAST_FILE_ROWS), MOST_FILE_ROWS))
 

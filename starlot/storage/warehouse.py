@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from enum import Enum
 from functools import cached_property
 from hashlib import sha256
 
@@ -23,12 +24,22 @@ from starlot.schemas import (
     schema,
 )
 from starlot.storage.files import Folder, escape_pattern
-from starlot.storage.periods import PERIOD, suitable_period_days
+from starlot.storage.periods import DEFAULT_PERIOD_DAYS, PERIOD
 from starlot.storage.scratch import shared_folder
-from starlot.storage.table import BATCH, Table
+from starlot.storage.table import BATCH, PathTable, Table
 
 _PARTITION_TYPES = {BATCH: TEXT, PERIOD: INT}
-_STREAMS = "streams"
+_STREAMS, _FEEDS = "streams", "_feeds"
+
+
+class Feed(Enum):
+    """The ways to fill a warehouse. Each keeps its own progress, so a second one would load the same sales again."""
+
+    WATERMARK = "watermark loads"
+    SCHEDULE = "scheduled Bronze loads"
+    LOOKBACK_SCHEDULE = "scheduled Bronze loads with a lookback"
+    DELIVERIES = "whole deliveries"
+    STREAM = "streams"
 
 
 class Warehouse:
@@ -36,8 +47,7 @@ class Warehouse:
 
     All state is in the folder, so a new object or a new application carries on where another stopped. Without a
     ``path`` the warehouse is a new folder in the cluster's shared space. ``source_name`` is its row in the control
-    table. ``period_days`` sets the length of the booking periods that a new fact table is partitioned by; by default
-    it follows from the size of the first load.
+    table. ``period_days`` sets the length of the booking periods that a new fact table is partitioned by.
     """
 
     def __init__(
@@ -46,7 +56,7 @@ class Warehouse:
         path: str | None = None,
         name: str | None = None,
         source_name: str = "car_sales",
-        period_days: int | None = None,
+        period_days: int = DEFAULT_PERIOD_DAYS,
     ):
         self.spark, self.source_name = spark, source_name
         self.folder = Folder(spark, path or shared_folder(spark).new_subfolder("starlot-warehouse"))
@@ -58,10 +68,11 @@ class Warehouse:
         self._period_days = period_days
 
     def table(self, layer: str, name: str, columns: StructType, partition_by: str | None = None) -> Table:
-        """A table of this warehouse, optionally partitioned by ``BATCH`` or ``PERIOD``."""
+        """A table of this warehouse, optionally partitioned by ``BATCH`` or ``PERIOD``. Silver's are read by path."""
         if partition_by:
             columns = schema(columns, **{partition_by: _PARTITION_TYPES[partition_by]})
-        return Table(self.spark, f"{self.name}_{layer}.{name}", self.folder / f"{layer}/{name}", columns, partition_by)
+        kind = PathTable if layer == "silver" else Table
+        return kind(self.spark, f"{self.name}_{layer}.{name}", self.folder / f"{layer}/{name}", columns, partition_by)
 
     @cached_property
     def load_control(self) -> Table:
@@ -79,8 +90,8 @@ class Warehouse:
         return self.table("quarantine", "undated_sales", schema(SALES, LINEAGE), BATCH)
 
     @cached_property
-    def silver(self) -> Table:
-        """Sales with their derived columns."""
+    def silver(self) -> PathTable:
+        """Sales with their derived columns, in a folder that any Parquet reader can query."""
         return self.table("silver", "sales", schema(REFINED_SALES, LINEAGE), BATCH)
 
     @cached_property
@@ -95,16 +106,25 @@ class Warehouse:
     def read_dimensions(self) -> dict[Dimension, DataFrame]:
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
 
-    def period_days(self, first_load: DataFrame, afresh: bool = False) -> int:
+    def period_days(self, afresh: bool = False) -> int:
         """The period length of the fact table. Writers store it as a note, which holds until they start ``afresh``."""
         stored = None if afresh else self.facts.version.notes.get("period_days")
-        return stored or self._period_days or suitable_period_days(first_load)
+        return stored or self._period_days
+
+    def claim_for(self, feed: Feed, *, taking_over: bool = False) -> None:
+        """Record how the warehouse is filled, and refuse a load of another kind unless it replaces all layers."""
+        claims = [name for name in self.folder.children(_FEEDS) if name.isdigit()]
+        current = Feed[self.folder.read_text(f"{_FEEDS}/{claims[-1]}")] if claims else None
+        if current not in (None, feed) and not taking_over:
+            raise ValueError(f"This warehouse is fed by {current.value}; {feed.value} would double its sales")
+        if current is not feed:
+            self.folder.create_text(f"{_FEEDS}/{len(claims):06d}", feed.name)
 
     def unused_folders(self) -> list[str]:
         """The ``Table.unused_folders`` of every table in the warehouse."""
-        layers = [layer for layer in self.folder.children() if layer != _STREAMS]
-        tables = [self.table(layer, name, schema()) for layer in layers for name in self.folder.children(layer)]
-        return [path for table in tables for path in table.unused_folders()]
+        layers = [layer for layer in self.folder.children() if layer not in (_STREAMS, _FEEDS)]
+        names = [(layer, name) for layer in layers for name in self.folder.children(layer) if not name.startswith("_")]
+        return [path for layer, name in names for path in self.table(layer, name, schema()).unused_folders()]
 
     def stream_progress(self, stream: str) -> str:
         """The checkpoint folder of a streaming job. It lies with the tables because it describes what they hold."""

@@ -4,30 +4,44 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot.functions.dates import delivery_then_day, has_valid_date_id
-from starlot.operators.dimensions import latest_members
+from starlot.operators.dimensions import distinct_pairs, label_sightings, newest_labels
 from starlot.operators.frames import with_lineage
 from starlot.operators.joins import possibly_matching
 from starlot.plans.adoption import adopt_table
-from starlot.plans.bronze import quarantine_undated
 from starlot.plans.dimensions import upsert_dimension, upsert_dimensions, with_prior_keys
 from starlot.plans.facts import upsert_delivered_facts
 from starlot.plans.ingest import bad_lines_table
+from starlot.plans.quarantine import quarantine_batch
 from starlot.plans.silver import append_to_silver
 from starlot.plans.star import read_star
-from starlot.schemas import DEALER, FACT_KEYS, FILE_POSITION, GRAIN, MEASURES, REFINED_SALES, SALES, Dimension
+from starlot.schemas import (
+    BIGINT,
+    DEALER,
+    FACT_KEYS,
+    FILE_POSITION,
+    GRAIN,
+    MEASURES,
+    REFINED_SALES,
+    SALES,
+    Dimension,
+    schema,
+)
 from starlot.session import concurrently
 from starlot.sources.csv_files import bad_lines, good_sales
 from starlot.sources.dataset import CSV_TABLE, INCREMENTS_TABLE, Dataset
 from starlot.sources.deliveries import HISTORY
-from starlot.sources.sales import FrameSource
+from starlot.storage.periods import DEFAULT_PERIOD_DAYS, period
 from starlot.storage.table import BATCH
-from starlot.storage.warehouse import Warehouse
+from starlot.storage.warehouse import Feed, Warehouse
 from starlot.streaming.runner import drain, drain_updates
 
+# Starts the names of the Bronze partitions that hold one booking period each.
+_DAYS_PREFIX = f"days{DEFAULT_PERIOD_DAYS}_"
+
 
 def load_csv_stream(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append the good streamed CSV lines to Bronze and from there to Silver, and quarantine the bad ones."""
@@ -43,6 +57,7 @@ def load_csv_stream(warehouse: Warehouse, lines: DataFrame) -> None:
         set_aside = partial(quarantine.append, bad_lines(rows), batch)
         concurrently(warehouse.spark, partial(load_good, rows, batch), set_aside)
 
+    warehouse.claim_for(Feed.STREAM)
     drain(lines, warehouse, "csv", load)
 
 
@@ -50,23 +65,37 @@ def append_first_arrivals(warehouse: Warehouse, sales: DataFrame) -> None:
     """Append to Bronze the streamed sales that it does not hold yet, one copy of each.
 
     Bronze itself is the memory. A state store would be a second copy of every row ever seen, since a repeat may come
-    at any time. While a micro-batch's hashes fit a broadcast, they pick out its stored twins without shuffling Bronze.
+    at any time. Equal rows have the same booking day, so a micro-batch is compared with its own periods only.
     """
 
     def append(rows: DataFrame, batch: str) -> None:
+        own = {name for (name,) in rows.select(_period_partition()).distinct().collect()}
+        needed = [name for name in warehouse.bronze.version.folders if name in own or not name.startswith(_DAYS_PREFIX)]
         first_arrivals = (
-            possibly_matching(warehouse.bronze.read(), rows, SALES.names)
+            possibly_matching(warehouse.bronze.read(needed), rows, SALES.names)
             .select(*SALES.names, F.lit(True).alias("is_stored"))
             .unionByName(rows, allowMissingColumns=True)
             .groupBy(SALES.names)
             .agg(F.count("is_stored").alias("stored_copies"), F.min("delivery_no").alias("delivery_no"))
             .where(F.col("stored_copies") == 0)
         )
-        warehouse.bronze.append(with_lineage(first_arrivals), batch)
+        append_by_period(warehouse, first_arrivals, batch)
 
+    warehouse.claim_for(Feed.STREAM)
     drain(with_lineage(sales), warehouse, "first_arrivals", append)
 
 
+def append_by_period(warehouse: Warehouse, sales: DataFrame, batch: str) -> None:
+    """Add a batch to Bronze, unless Bronze has it, in one partition for each booking period."""
+    bronze = warehouse.bronze
+    if not bronze.has_batch(batch):
+        bronze.amend(bronze.stage(with_lineage(sales).withColumn(BATCH, _period_partition())), batch)
+
+
+def _period_partition() -> Column:
+    return F.concat(F.lit(_DAYS_PREFIX), period(DEFAULT_PERIOD_DAYS).cast("string"))
+
+
 def upsert_dimension_stream(warehouse: Warehouse, dimension: Dimension, sales: DataFrame) -> None:
     """Keep a renamable dimension current from streamed deliveries.
 
@@ -81,24 +110,35 @@ def upsert_dimension_stream(warehouse: Warehouse, dimension: Dimension, sales: D
 def load_star_stream(warehouse: Warehouse, sales: DataFrame) -> None:
     """Append streamed deliveries to Silver, and upsert them from there into the dimensions and then the facts.
 
-    Spark cannot prune the columns of a micro-batch, whereas each step reads from Silver only those it needs. A label
-    comes from the latest delivery in the last micro-batch that had the id.
+    Spark cannot prune the columns of a micro-batch, whereas each step reads from Silver only those it needs. Names and
+    facts come from the latest delivery that has them, in whatever order the files arrive.
     """
-    members = partial(latest_members, recency=delivery_then_day)
+    members = partial(_with_newest_names, warehouse)
 
     def load(rows: DataFrame, batch: str) -> None:
         concurrently(
             warehouse.spark,
             partial(append_to_silver, warehouse, rows.where(has_valid_date_id()), batch),
-            partial(quarantine_undated, warehouse, FrameSource(rows), batch),
+            partial(quarantine_batch, warehouse, rows, batch),
         )
         silver = warehouse.silver.read([batch])
         upsert_dimensions(warehouse, silver, batch, members=members)
         upsert_delivered_facts(warehouse, silver, batch)
 
+    warehouse.claim_for(Feed.STREAM)
     drain(sales, warehouse, "star", load)
 
 
+def _with_newest_names(warehouse: Warehouse, silver: DataFrame, dimension: Dimension) -> DataFrame:
+    """The members with their newest names in any micro-batch so far. A side table remembers how recent those are."""
+    if not dimension.renamable:
+        return distinct_pairs(silver, dimension)
+    table = warehouse.table("control", f"{dimension.name}_names", schema(dimension.attribute_schema, last_seen=BIGINT))
+    sightings = label_sightings(silver, dimension, delivery_then_day)
+    table.overwrite(newest_labels(table.read().unionByName(sightings), dimension))
+    return table.read().drop("last_seen")
+
+
 def stream_csv_to_silver(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry each newly arrived CSV line into Bronze and Silver exactly once. Returns Silver with its rows' origins."""
     warehouse = Warehouse(spark, output_dir)
@@ -112,10 +152,10 @@ def stream_first_arrivals(spark: SparkSession, data_dir: str, output_dir: str |
     Returns the sales that the stream has added.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
-    warehouse.bronze.append(with_lineage(data.sales()), HISTORY)
+    warehouse.claim_for(Feed.STREAM)
+    append_by_period(warehouse, data.sales(), HISTORY)
     append_first_arrivals(warehouse, data.stream(INCREMENTS_TABLE))
-    delivered = (F.col(BATCH) != HISTORY) & F.isnotnull("delivery_no")
-    return warehouse.bronze.read_by_name().where(delivered).select(SALES.names)
+    return warehouse.bronze.read_by_name().where(F.isnotnull("delivery_no")).select(SALES.names)
 
 
 def stream_dim_dealer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starlot.storage.scratch import materialize
+from starlot.storage.scratch import materialize, scratch_scope
 from starlot.storage.warehouse import Warehouse
 
 # Takes a micro-batch and its name. After a stop, Spark offers the unfinished micro-batch again under the same name.
@@ -15,10 +15,15 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, mode: str = "append") -> None:
     """Hand everything that is new since the saved progress of stream ``name`` to ``handle``, and wait for the end."""
+
+    def handle_and_free_scratch(rows: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            handle(rows, f"{name}-{number}")
+
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", warehouse.stream_progress(name))
-        .foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
+        .foreachBatch(handle_and_free_scratch)
         .trigger(availableNow=True)
         .start()
     )

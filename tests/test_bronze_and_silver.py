@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from starlot.operators.frames import with_lineage
@@ -15,6 +19,7 @@ from starlot.sources.dataset import Dataset
 from tests.awkward_data import INVALID_DATE_IDS
 from tests.support import (
     add_file,
+    arrow_table,
     assert_agrees_with_sql,
     crash_at,
     frame,
@@ -70,6 +75,35 @@ def test_an_incremental_load_moves_its_own_watermark_and_quarantines_once(spark,
     assert values(warehouse.undated_sales.read_by_name(), "date_id") == [None, "DT001030"]
 
 
+def test_a_load_opens_no_file_that_it_has_finished(spark, source_dir, output_dir, warehouse):
+    bronze_incremental_load(spark, source_dir, output_dir)
+    # Blanked on purpose, at the same size and time, so that opening it would fail.
+    finished = Path(source_dir, "car_sales.parquet", "part-0.parquet")
+    before = finished.stat()
+    finished.write_bytes(bytes(before.st_size))
+    os.utime(finished, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    quarantine = warehouse.undated_sales.version
+    assert values(bronze_incremental_load(spark, source_dir, output_dir), "date_id") == []
+    assert warehouse.undated_sales.version == quarantine
+
+    add_file(source_dir, "car_sales", [sale(date_id="DT00103"), sale(date_id="soon")])
+    with crash_at("control.source_files"):
+        bronze_incremental_load(spark, source_dir, output_dir)
+    bronze_incremental_load(spark, source_dir, output_dir)
+    assert values(warehouse.bronze.read(), "date_id") == ["DT00101", "DT00101", "DT00102", "DT00103"]
+    assert values(warehouse.undated_sales.read_by_name(), "date_id") == [None, "DT001030", "soon"]
+
+
+def test_a_rewritten_source_file_is_searched_again(spark, source_dir, output_dir, warehouse):
+    add_file(source_dir, "car_sales", [sale(date_id="typo")])
+    bronze_incremental_load(spark, source_dir, output_dir)
+    corrected = arrow_table([sale(date_id="DT00103"), sale(date_id="new typo")], SALES)
+    pq.write_table(corrected, Path(source_dir, "car_sales.parquet", "part-1.parquet"))
+    assert values(bronze_incremental_load(spark, source_dir, output_dir), "date_id") == ["DT00103"]
+    assert values(warehouse.undated_sales.read_by_name(), "date_id") == [None, "DT001030", "new typo"]
+
+
 def test_a_stop_between_append_and_watermark_doubles_nothing(spark, source_dir, output_dir, warehouse):
     with crash_at("bronze.sales", after=True):
         bronze_incremental_load(spark, source_dir, output_dir)
@@ -127,6 +161,8 @@ def test_compaction_switches_when_complete_and_leaves_quiet_months_alone(spark,
 def test_refreshing_silver_again_leaves_the_same_rows(spark, awkward_dir, output_dir):
     silver_refresh(spark, awkward_dir, output_dir)
     assert_agrees_with_sql(silver_refresh(spark, awkward_dir, output_dir), silver_refresh, awkward_dir)
+    by_path = spark.sql(f"SELECT * FROM parquet.`{output_dir}/silver/sales`")
+    assert_agrees_with_sql(by_path, silver_refresh, awkward_dir)
 
 
 def test_a_delivery_is_appended_without_rewriting_silver(spark, source_dir, output_dir, warehouse):

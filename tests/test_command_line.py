@@ -26,6 +26,16 @@ def test_loads_from_parquet_continue_the_named_warehouse(spark, tmp_path, output
     assert "gold/dim_dealer/write=v1-" in capsys.readouterr().out
 
 
+def test_upkeep_commands_work_on_a_loaded_warehouse(warehouse, tmp_path, output_dir):
+    data_dir = write_dataset(tmp_path / "source", car_sales=[sale(revenue=1), sale(revenue=2, date_id=None)])
+    main(["load", output_dir, "--parquet", f"{data_dir}/car_sales.parquet/part-0.parquet"])
+    for command in (["replay"], ["compact"], ["task", "silver"]):
+        main([command[0], output_dir, *command[1:]])
+    for layer in (warehouse.bronze, warehouse.silver, warehouse.facts):
+        assert values(layer.read(), "revenue") == [1, 2]
+        assert len(layer.read().inputFiles()) == 1
+
+
 def test_a_load_from_csv_files_reaches_gold(warehouse, tmp_path, output_dir):
     # The sale is made up for the test.
     line = 'BR1,DLR1,Kev-M1,900,3,DT00100,1,1,2023,North Lot,"Able, Baker",Kevra'

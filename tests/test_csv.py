@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starlot.functions.csv_lines import BAD_NUMBER, BAD_QUOTE, BAD_WIDTH, EMPTY, GOOD, line_verdict
 from starlot.plans.ingest import bad_lines_table, csv_ingest, ingest_files
+from starlot.plans.star import load_csv_fetch, read_star
 from starlot.quality.source import csv_file_audit
 from starlot.schemas import BIGINT, CSV_LINES, INT, SALES, TEXT, schema
 from starlot.sources.csv_files import good_sales, read_lines
@@ -91,6 +92,34 @@ def test_only_new_files_are_ingested(warehouse, tmp_path):
     assert rows(bad_lines_table(warehouse).read(), "line_no", "line_text", "verdict") == [(3, "cut,short", BAD_WIDTH)]
 
 
+def test_new_lines_under_a_known_file_name_are_ingested_once(warehouse, tmp_path):
+    def ingest(*lines: str) -> list[int]:
+        write_csv(tmp_path / "inbox" / "increment.csv", *lines)
+        return values(ingest_files(warehouse, str(tmp_path / "inbox")).read(), "revenue")
+
+    one, two, three = (csv_line(sale(revenue=revenue)) for revenue in (1, 2, 3))
+    assert ingest(one, "bad") == [1]
+    assert ingest(one, "bad", one, two) == [1, 1, 2]
+    assert ingest(three, "worse") == ingest(three, "worse") == [1, 1, 2, 3]
+    assert values(bad_lines_table(warehouse).read(), "line_text") == ["bad", "worse"]
+
+
+def test_each_fetch_reaches_gold_once_whatever_its_files_are_called(spark, warehouse):
+    def fetch(name: str, *days: str) -> None:
+        lines = [("sales.csv", number, csv_line(sale(date_id=day))) for number, day in enumerate(days, start=2)]
+        load_csv_fetch(warehouse, frame(spark, lines, CSV_LINES), name)
+
+    fetch("monday", "DT00001", "undated")
+    with crash_at("gold.fact_sales"):
+        fetch("tuesday", "DT00002", "undated", "DT00001")
+    fetch("tuesday", "DT00002", "undated", "DT00001")
+    finished = warehouse.undated_sales.version
+    fetch("monday", "DT00001", "undated")
+    assert values(read_star(warehouse), "date_id") == ["DT00001", "DT00002"]
+    assert values(warehouse.undated_sales.read(), "date_id") == ["undated", "undated"]
+    assert warehouse.undated_sales.version == finished
+
+
 @pytest.mark.parametrize("table", ["source.sales", "quarantine.csv_lines"])
 def test_a_stopped_ingest_loses_and_doubles_no_line(spark, awkward_dir, output_dir, warehouse, table):
     with crash_at(table):

@@ -7,6 +7,7 @@ import pytest
 from starlot.operators.facts import dangling_keys, keep_latest_delivery
 from starlot.operators.silver import refine
 from starlot.plans.adoption import adopt_stored_star
+from starlot.plans.dimensions import dim_dealer_merge
 from starlot.plans.facts import (
     AmbiguousMatch,
     fact_initial_load,
@@ -20,7 +21,7 @@ from starlot.plans.facts import (
     waiting_sales_table,
 )
 from starlot.plans.repairs import dim_duplicate_repair, dim_placeholder_repair
-from starlot.schemas import DIMENSIONS, FACTS, INT, TEXT, schema
+from starlot.schemas import DEALER, DIMENSIONS, FACTS, INT, TEXT, schema
 from starlot.sources.dataset import Dataset
 from tests.support import assert_agrees_with_sql, crash_at, frame, rows, sale, sql_rows, values, write_dataset
 
@@ -75,7 +76,7 @@ def test_an_upsert_leaves_the_files_of_other_periods_alone(spark, star_dir, outp
     adopt_stored_star(warehouse, Dataset(spark, star_dir))
     before = warehouse.facts.version.folders
     fact_replace_grain(spark, star_dir, output_dir)
-    untouched = dict(before.items() & warehouse.facts.version.folders.items())
+    untouched = [period for period, folders in warehouse.facts.version.folders.items() if before.get(period) == folders]
     assert values(warehouse.facts.read(untouched), "revenue") == [30]
 
 
@@ -124,3 +125,15 @@ def test_placeholders_leave_no_key_dangling(spark, awkward_dir, output_dir, ware
     assert not dim_placeholder_repair(spark, awkward_dir, output_dir).isEmpty()
     assert dangling_rows(warehouse) == [[]] * len(DIMENSIONS)
     assert warehouse.facts.version.number == 1
+
+
+def test_a_placeholder_stays_nameless_and_keeps_its_key_through_merges_and_repairs(spark, tmp_path, output_dir):
+    data_dir = write_dataset(
+        tmp_path / "source",
+        stored_dim_dealer=[(1, None, "Old")],
+        stored_fact_sales=[(None, 7, None, None, 10, "1", 10.0)],
+        car_sales=[sale(dealer_id=None, dealer_name="Real")],
+    )
+    dim_placeholder_repair(spark, data_dir, output_dir)
+    assert rows(dim_dealer_merge(spark, data_dir, output_dir), DEALER.key, DEALER.label) == [(1, "Real"), (7, None)]
+    assert values(dim_duplicate_repair(spark, data_dir, output_dir), DEALER.key) == [7]

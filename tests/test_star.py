@@ -6,7 +6,9 @@ import pytest
 
 from starlot import Warehouse, read_star, run_star
 from starlot.operators.dimensions import ConflictingLabels, unambiguous_members
+from starlot.plans.bronze import bronze_scheduled_loads
 from starlot.plans.control import read_watermark
+from starlot.plans.lookback import bronze_lookback_loads
 from starlot.plans.star import (
     star_delivery_runs,
     star_full_refresh,
@@ -15,7 +17,17 @@ from starlot.plans.star import (
     star_run_restart,
 )
 from starlot.schemas import DEALER, DIMENSIONS
-from tests.support import HAS_VALID_DATE_ID, assert_agrees_with_sql, crash_at, frame, rows, sale, sql_rows, values
+from tests.support import (
+    HAS_VALID_DATE_ID,
+    assert_agrees_with_sql,
+    crash_at,
+    frame,
+    rows,
+    sale,
+    sql_rows,
+    values,
+    write_dataset,
+)
 
 HISTORY = [sale(revenue=1), sale(revenue=1), sale(revenue=2, dealer_id=None), sale(revenue=3, date_id="DT100")]
 LATER = [
@@ -107,6 +119,45 @@ def test_a_lookback_takes_late_sales_to_gold_once_even_after_a_stop(spark, wareh
     assert_loaded(50, 91, 95, 95, 98, 100, 107, 107)
 
 
+def test_new_days_and_unchanged_grains_rewrite_no_fact_or_dealer_file(spark, warehouse):
+    def files() -> list[set[str]]:
+        return [set(table.read().inputFiles()) for table in (warehouse.facts, warehouse.dimensions[DEALER])]
+
+    run_star(frame(spark, HISTORY), warehouse)
+    facts, dealers = files()
+    same_period = frame(spark, [*HISTORY, sale(revenue=4, date_id="DT00101")])
+    run_star(same_period, warehouse)
+    grown = files()
+    assert facts < grown[0] and dealers == grown[1]
+    run_star(same_period, warehouse, reprocess=True)
+    assert files() == grown
+    assert values(warehouse.facts.read_by_name(), "revenue") == [1, 1, 2, 4]
+
+
+@pytest.mark.parametrize("table", ["silver.sales", "gold.fact_sales"])
+def test_corrections_and_cancellations_inside_the_lookback_reach_gold(spark, warehouse, table):
+    settled, newest = sale(date_id="DT00001", revenue=9), sale(date_id="DT00150", revenue=2)
+    cancelled = sale(date_id="DT00070", revenue=3)
+    run_star(frame(spark, [settled, sale(revenue=1, branch_id="Typo"), cancelled, newest]), warehouse, lookback_days=90)
+    corrected = frame(spark, [sale(revenue=1), newest, sale(date_id="DT00170", revenue=4)])
+    with crash_at(table):
+        run_star(corrected, warehouse, lookback_days=90)
+    run_star(corrected, warehouse, lookback_days=90)
+    for layer in (warehouse.bronze.read(), warehouse.silver.read_by_path(), read_star(warehouse)):
+        assert rows(layer, "revenue", "branch_id") == [(1, "BR1"), (2, "BR1"), (4, "BR1"), (9, "BR1")]
+
+
+@pytest.mark.parametrize("job", [bronze_scheduled_loads, bronze_lookback_loads])
+def test_only_a_full_load_takes_over_from_a_feed_of_another_kind(spark, tmp_path, output_dir, warehouse, job):
+    job(spark, write_dataset(tmp_path / "source", car_sales=HISTORY), output_dir)
+    assert read_watermark(warehouse) == "DT00100"
+    before = versions(warehouse)
+    with pytest.raises(ValueError, match="fed by scheduled"):
+        run_star(frame(spark, HISTORY), warehouse)
+    assert versions(warehouse) == before
+    assert values(run_star(frame(spark, HISTORY), warehouse, incremental=False).facts.read(), "revenue") == [1, 1, 2]
+
+
 def test_a_lookback_can_be_taken_up_but_not_forgotten(spark, warehouse):
     run_star(frame(spark, HISTORY), warehouse)
     run_star(frame(spark, HISTORY + LATER), warehouse, lookback_days=1000)

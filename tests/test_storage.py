@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from starlot import Warehouse
 from starlot.schemas import BIGINT, INT, schema
 from starlot.session import concurrently
-from starlot.storage.catalog import CatalogEntry
+from starlot.storage.catalog import CatalogEntry, all_of
+from starlot.storage.files import Folder
 from starlot.storage.periods import PERIOD
-from starlot.storage.scratch import materialize, shared_folder
+from starlot.storage.scratch import materialize, scratch_scope, shared_folder
 from starlot.storage.table import BATCH, LEAST_FILE_ROWS, WRITE_LANES
 from tests.support import Crash, frame, rows, split_into, values
 
@@ -25,8 +27,8 @@ def in_periods(spark, *records):
     return frame(spark, records, schema(NUMBERS, period=INT))
 
 
-def add_up(stored, incoming):
-    return stored.unionByName(incoming)
+def add(table, *records, replacing=()):
+    table.amend(table.stage(in_periods(table.spark, *records)), replacing=replacing)
 
 
 def test_a_failed_write_leaves_the_earlier_rows_readable(spark, warehouse):
@@ -69,16 +71,19 @@ def test_a_batch_from_a_single_task_can_be_read_by_several(spark, warehouse):
     assert len(table.read().inputFiles()) == 3
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
+def test_an_amendment_rewrites_only_the_partitions_it_replaces(spark, warehouse):
     table = warehouse.table("gold", "numbers", NUMBERS, PERIOD)
-    table.merge(in_periods(spark, (1, -1), (2, 2), (3, 3)), add_up)
+    add(table, (1, -1), (2, 2), (3, 3))
     before = table.version.folders
-    added = in_periods(spark, (4, 2), (5, 4))
-    table.merge(added, lambda stored, incoming: add_up(stored.where("id != 3"), incoming), also_rewrite=["3"])
+    add(table, (4, 2), (5, 4), replacing=["3"])
     assert rows(spark.table(table.name)) == [(1, -1), (2, 2), (4, 2), (5, 4)]
-    assert table.version.folders["-1"] == before["-1"]
-    assert set(warehouse.unused_folders()) > {table.folder / before["2"], table.folder / before["3"]}
-    assert not set(warehouse.unused_folders()) & {table.folder / name for name in table.version.folders.values()}
+    assert warehouse.unused_folders() == [table.folder / before["3"][0]]
+
+    table.compact()
+    assert rows(spark.table(table.name)) == [(1, -1), (2, 2), (4, 2), (5, 4)]
+    assert table.version.folders["-1"] == before["-1"] and len(table.version.folders["2"]) == 1
+    assert set(warehouse.unused_folders()) > {table.folder / before["2"][0], table.folder / before["3"][0]}
+    assert not set(warehouse.unused_folders()) & {table.folder / name for name in all_of(table.version.folders)}
 
 
 def test_one_large_partition_is_written_by_several_tasks(spark, warehouse):
@@ -98,9 +103,10 @@ def test_a_lost_catalog_entry_is_restored_from_the_folder(spark, tmp_path, folde
     def reopened():
         return Warehouse(spark, str(tmp_path / folder)).table("gold", "numbers", NUMBERS, PERIOD)
 
-    reopened().merge(in_periods(spark, (1, 1)), add_up)
-    reopened().merge(in_periods(spark, (2, 1), (3, 2)), add_up)
-    spark.sql(f"DROP TABLE {reopened().name}")
+    add(reopened(), (1, 1))
+    add(reopened(), (2, 1), (3, 2))
+    spark.sql(f"DROP VIEW {reopened().name}")
+    spark.sql(f"DROP TABLE {reopened().name.replace('.', '_files.')}")
     assert rows(reopened().read_by_name()) == [(1, 1), (2, 1), (3, 2)]
 
 
@@ -117,17 +123,53 @@ def test_a_catalog_table_of_another_warehouse_is_not_taken_over(spark, tmp_path)
     assert values(spark.table("taken_gold.numbers"), "id") == [0]
 
 
-def test_a_switch_that_stopped_in_the_catalog_is_finished(spark, warehouse, output_dir):
-    def crash(*arguments):
-        raise Crash
+@pytest.mark.parametrize("statements", [0, 1, 2])
+def test_a_switch_that_stops_in_the_catalog_shows_old_or_new_rows_and_is_finished(spark, output_dir, statements):
+    def reopened():
+        return Warehouse(spark, output_dir).table("gold", "numbers", NUMBERS, PERIOD)
+
+    def run_or_crash(entry, statement):
+        if next(counter) == statements:
+            raise Crash
+        spark.sql(statement)
 
-    table = warehouse.table("gold", "numbers", NUMBERS, PERIOD)
-    table.overwrite(in_periods(spark, (1, 1), (2, 2)))
+    old, new, counter = [(1, 1), (2, 2)], [(3, 2), (4, 3)], count()
+    reopened().overwrite(in_periods(spark, *old))
+    table = reopened()
+    table.register()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(CatalogEntry, "_run", run_or_crash)
+        table.overwrite(in_periods(spark, *new))
+    assert rows(spark.table(table.name)) == (new if statements == 2 else old)
+    assert rows(reopened().read_by_name()) == new
+
+
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_table_read_by_path_never_doubles_a_row_and_finishes_a_stopped_switch(spark, output_dir, moves):
+    def reopened():
+        return Warehouse(spark, output_dir).table("silver", "numbers", NUMBERS, BATCH)
+
+    def move_or_crash(*arguments):
+        if next(counter) == moves:
+            raise Crash
+        move(*arguments)
+
+    move, counter, path = Folder.move, count(), f"{output_dir}/silver/numbers"
+    reopened().append_all({"kept": spark.range(1), "replaced": spark.range(1, 2)})
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(CatalogEntry, "_alter", crash)
-        table.overwrite(in_periods(spark, (3, 2), (4, 3)))
-    reopened = Warehouse(spark, output_dir).table("gold", "numbers", NUMBERS, PERIOD)
-    assert rows(reopened.read_by_name()) == [(3, 2), (4, 3)]
+        patch.setattr(Folder, "move", move_or_crash)
+        reopened().replace_batch(spark.range(1, 3), "replaced")
+    assert values(spark.read.parquet(path), "id") == [[0, 1], [0]][moves]
+    assert values(reopened().read_by_name(), "id") == values(spark.read.parquet(path), "id") == [0, 1, 2]
+    assert len(Warehouse(spark, output_dir).unused_folders()) == 1
+
+
+def test_a_scope_frees_the_intermediate_results_of_its_own_steps_only(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        [[inside]] = concurrently(spark, lambda: materialize(spark.range(1, numPartitions=1)).inputFiles())
+    assert not Path(inside.removeprefix("file:")).exists()
+    assert values(outside, "id") == values(materialize(outside), "id") == [0]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from starlot import read_star
 from starlot.schemas import DEALER, DIMENSIONS
 from starlot.sources import dataset
 from starlot.sources.dataset import CSV_TABLE, INCREMENTS_TABLE, SALES_TABLE, TABLE_SCHEMAS
@@ -55,12 +56,12 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, output_dir,
     assert values(warehouse.undated_sales.read_by_name(), "date_id") == ["soon"]
 
 
-def test_a_streamed_star_has_one_key_per_id_and_periods_that_suit_its_size(spark, typical_dir, output_dir, warehouse):
+def test_a_streamed_star_has_one_key_per_id_and_the_default_periods(spark, typical_dir, output_dir, warehouse):
     stream_star(spark, typical_dir, output_dir)
     for dimension in DIMENSIONS:
         members = rows(warehouse.dimensions[dimension].read_by_name(), dimension.id, dimension.key)
         assert len(members) == len(dict(members)) == len({key for _, key in members if key > 0})
-    assert warehouse.facts.version.notes["period_days"] == 364
+    assert warehouse.facts.version.notes["period_days"] == 28
 
 
 def test_a_streamed_dealer_keeps_its_key_and_its_newest_name(spark, tmp_path, output_dir):
@@ -74,3 +75,26 @@ def test_a_streamed_dealer_keeps_its_key_and_its_newest_name(spark, tmp_path, ou
     after = rows(stream_dim_dealer(spark, data_dir, output_dir), DEALER.key, DEALER.label)
     assert after[:2] == before
     assert [name for _, name in after] == ["Stored", "Newer", "Able Cars"]
+
+
+@pytest.mark.parametrize("order", [(1, 2), (2, 1)])
+def test_a_streamed_star_has_the_latest_names_in_any_order(spark, tmp_path, output_dir, warehouse, order):
+    data_dir = write_dataset(tmp_path / "source")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("starlot-*"))
+    for number in order:
+        add_file(data_dir, INCREMENTS_TABLE, [sale(delivery_no=number, dealer_name=f"Name {number}")])
+        stream_star(spark, data_dir, output_dir)
+    assert values(read_star(warehouse), DEALER.label) == ["Name 2"]
+    assert set(shared.glob("starlot-*")) == scratch
+
+
+def test_first_arrivals_are_compared_with_their_own_periods_only(spark, tmp_path, output_dir, warehouse):
+    data_dir = write_dataset(tmp_path / "source", car_sales=[sale(date_id="DT00010"), sale(date_id="DT00500")])
+    stream_first_arrivals(spark, data_dir, output_dir)
+    [old_period] = Path(output_dir).glob("bronze/sales/*/batch=days28_0/*.parquet")
+    # Damaged on purpose, so that reading it would fail.
+    old_period.write_bytes(b"not Parquet")
+    add_file(data_dir, INCREMENTS_TABLE, [sale(date_id="DT00500", revenue=each, delivery_no=1) for each in (100, 7)])
+    stream_first_arrivals(spark, data_dir, output_dir)
+    assert rows(warehouse.bronze.read(["days28_17"]), "revenue", "delivery_no") == [(7, 1), (100, None)]
