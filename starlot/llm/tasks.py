@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from starlot.llm.arrays import run_starts
-from starlot.llm.shared_files import publishing
 from starlot.operators.sizes import shuffle_partitions
+from starlot.storage.files import Folder
 from starlot.storage.scratch import shared_folder
 
 # A step's working arrays are some tens of times the text that it is given.
@@ -30,11 +30,10 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as members:
         for source in sorted(package.rglob("*.py")):
             members.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = shared_folder(spark).new_subfolder("starlot-code", remove_at_exit=True)
-    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    with publishing(path) as file:
-        file.write(archive.getvalue())
-    spark.sparkContext.addPyFile(path)
+    folder = Folder(spark, shared_folder(spark).new_subfolder("starlot-code", remove_at_exit=True))
+    name = f"{folder.uri.rpartition('/')[2]}.zip"
+    folder.create_file(name, archive.getvalue())
+    spark.sparkContext.addPyFile(folder / name)
 
 
 def map_batches(
