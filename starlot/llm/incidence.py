@@ -51,7 +51,8 @@ def linkable_rows(docs: DataFrame, sets: DataFrame, classes: DataFrame, width: i
     """The rows of ``classes`` (``key``, ``size``, ``weight``) that may have a link, with their shared ``columns``.
 
     Columns ascend in one global order, rare before frequent. ``anchor`` is the first column of the most frequent
-    kind within the row's prefix; like a min-hash, it is mostly the same for similar rows.
+    kind within the row's prefix; like a min-hash, it is mostly the same for similar rows. ``commonness`` is higher the
+    more frequent the row's shingles are.
     """
     entries = sets.agg(F.sum("size")).first()[0] or 0
     buckets = max(shuffle_partitions(docs), ceil(entries / ENTRIES_PER_BUCKET))
@@ -64,7 +65,7 @@ def linkable_rows(docs: DataFrame, sets: DataFrame, classes: DataFrame, width: i
     both = spread(by_row, "bucket").groupBy("bucket").cogroup(spread(wanted, "bucket").groupBy("bucket"))
     return both.applyInArrow(
         lambda packets, rows: _assemble(packets, rows, threshold),
-        "key long, size long, weight long, anchor long, columns array<long>",
+        "key long, size long, weight long, anchor long, commonness double, columns array<long>",
     )
 
 
@@ -150,8 +151,14 @@ def _assemble(packets: pa.Table, rows: pa.Table, threshold: Fraction) -> pa.Tabl
     kinds = run_starts(row, columns >> SHINGLE_BITS)
     anchors = columns[kinds[np.searchsorted(kinds, offsets[:-1] + prefix[linkable]) - 1]]
     kept = rows.select(["key", "size", "weight"]).filter(pa.array(linkable))
-    lists = pa.ListArray.from_arrays(offsets.astype(np.int32), columns)
-    return kept.append_column("anchor", pa.array(anchors)).append_column("columns", lists)
+    return pa.table(
+        {
+            **dict(zip(kept.column_names, kept.columns)),
+            "anchor": anchors,
+            "commonness": np.add.reduceat((columns >> SHINGLE_BITS) + 1, offsets[:-1]) / kept["size"].to_numpy(),
+            "columns": pa.ListArray.from_arrays(offsets.astype(np.int32), columns),
+        }
+    )
 
 
 def _pack(bucket: np.ndarray, keys: np.ndarray, entries: np.ndarray, entry_bytes: int) -> pa.RecordBatch:

@@ -4,9 +4,9 @@ With A the document-by-shingle incidence matrix, A times its transpose holds eve
 
 1. Documents with the same set become one weighted row, and ``incidence`` drops what cannot contribute.
 2. Rows with the same anchor form a family, which is cut into blocks of bounded size.
-3. Two families need multiplying only if their sizes fit and their rows' prefixes share a column. These are the size
+3. Two blocks need multiplying only if their sizes fit and their rows' prefixes share a column. These are the size
    and prefix bounds of Bayardo, Ma and Srikant (2007) and Xiao, Wang, Lin and Yu (2008), and they lose no link.
-4. Each such pair of blocks is one tile. Its overlaps are counted in full and reduced to one row per document.
+4. The rows for which that holds make up a tile. Its overlaps are counted in full and reduced to one row per document.
 5. The groups found in different tiles are merged into connected components.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlot.llm.documents import KeyedDocuments
@@ -87,11 +87,24 @@ def _join(keyed: KeyedDocuments, width: int, threshold: float, count_links: bool
     return with_words.unionByName(without_words)
 
 
-def _block_counts(rows: DataFrame, group: str) -> DataFrame:
-    """Each group's ``members``, the ``blocks`` it needs, and as ``pivot`` the row with the fewest unshared shingles."""
+def _block_counts(rows: DataFrame, group: str, *more: Column) -> DataFrame:
+    """Each group's ``members``, the ``blocks`` it needs, and any ``more`` aggregates."""
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_ENTRIES))
-    pivot = F.min(F.struct(F.col("size") - F.size("columns"), "key"))["key"]
-    return rows.groupBy(group).agg(F.count("*").alias("members"), blocks.alias("blocks"), pivot.alias("pivot"))
+    return rows.groupBy(group).agg(F.count("*").alias("members"), blocks.alias("blocks"), *more)
+
+
+def _pivots(rows: DataFrame) -> DataFrame:
+    """For the anchors that occur in the pivot of a crowd, a family of several blocks: the largest such crowd's pivot.
+
+    A crowd's pivot is its most common row. Near copies that lack the crowd's anchor, and have the next one instead,
+    thus still get the same pivot.
+    """
+    anchors = materialize(_block_counts(rows, "anchor", F.expr("max(struct(commonness, key)).key AS pivot")))
+    candidates = rows.selectExpr("key AS pivot", "size AS pivot_size", "columns AS pivot_columns")
+    crowds = materialize(anchors.where("blocks > 1").select("pivot", "members").join(candidates, "pivot"))
+    offers = crowds.select(F.explode("pivot_columns").alias("anchor"), "members", "pivot")
+    chosen = offers.groupBy("anchor").agg(F.max(F.struct("members", "pivot"))["pivot"].alias("pivot"))
+    return anchors.select("anchor", "members").join(chosen, "anchor").join(crowds.drop("members"), "pivot")
 
 
 def _split_off_cores(rows: DataFrame, closeness: Fraction) -> tuple[DataFrame, DataFrame]:
@@ -100,15 +113,13 @@ def _split_off_cores(rows: DataFrame, closeness: Fraction) -> tuple[DataFrame, D
     A crowd of near copies would need a number of tiles that grows with its square. But Jaccard distance is a metric,
     so the rows at least ``closeness`` similar to the crowd's pivot, its core, need no product among themselves.
     """
-    crowds = _block_counts(rows, "anchor").where("blocks > 1").select("anchor", "pivot", "members")
-    candidates = rows.selectExpr("key AS pivot", "size AS pivot_size", "columns AS pivot_columns")
-    pivots = materialize(crowds.join(candidates, "pivot"))
+    pivots = materialize(_pivots(rows))
     beside_pivot = lookup(rows, pivots, ["anchor"], counted_hot_keys(pivots, ["anchor"], "members"))
 
     common = F.size(F.array_intersect("columns", "pivot_columns"))
     needed = least_overlap(F.col("size") + F.col("pivot_size"), closeness / (1 + closeness))
     judged = beside_pivot.withColumn("core", F.isnotnull("pivot") & (common >= needed))
-    family = F.xxhash64("anchor", "core").alias("family")
+    family = F.expr("xxhash64(core, if(core, pivot, anchor)) AS family")
     rows = materialize(judged.select("key", "size", "weight", "columns", "core", "pivot", family))
 
     cores = rows.where("core").select("key", "weight", "pivot")
@@ -116,54 +127,60 @@ def _split_off_cores(rows: DataFrame, closeness: Fraction) -> tuple[DataFrame, D
     return rows, lookup(cores, totals, ["pivot"]).selectExpr("key", "pivot AS label", "total - weight AS links")
 
 
-def _neighbouring_families(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of different families between which a link is possible, as ``family`` and ``other``, both ways.
+def _prefix_postings(rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each column and block: the ``lanes`` and sizes of the rows that have the column in their prefix.
 
     Linked rows overlap in at least t of the larger and 2t / (1 + t) of the smaller one. So their first common column
-    lies within that distance from the end of each.
+    lies that far from the end of each: in the prefix of the larger, and ``early`` in that of the smaller.
     """
     long_prefix, short_prefix = (
         F.size("columns") - least_overlap(F.col("size"), share) + 1
         for share in (threshold, 2 * threshold / (1 + threshold))
     )
-    prefixes = rows.select("family", "size", short_prefix.alias("short"), F.slice("columns", 1, long_prefix).alias("p"))
-    entries = prefixes.select("family", "size", "short", F.posexplode("p").alias("place", "column"))
-    size_if_early = F.when(F.col("place") < F.col("short"), F.col("size"))
-    postings = materialize(
-        entries.groupBy("column", "family").agg(
-            F.min("size").alias("least"),
-            F.max("size").alias("greatest"),
-            F.min(size_if_early).alias("least_early"),
-            F.max(size_if_early).alias("greatest_early"),
-        )
+    prefixes = rows.withColumns({"short_prefix": short_prefix, "columns": F.slice("columns", 1, long_prefix)})
+    entries = prefixes.select("*", F.posexplode("columns").alias("place", "column"))
+    size_if_early = F.when(F.col("place") < F.col("short_prefix"), F.col("size"))
+    return entries.groupBy("column", "family", "core", "block").agg(
+        F.count("*").alias("holders"),
+        F.bit_or("lane").alias("lanes"),
+        F.min("size").alias("least"),
+        F.max("size").alias("greatest"),
+        F.min(size_if_early).alias("least_early"),
+        F.max(size_if_early).alias("greatest_early"),
     )
-    smaller = postings.where("least_early IS NOT NULL").select("column", "family", "least_early", "greatest_early")
-    larger = postings.selectExpr("column AS other_column", "family AS other", "least", "greatest")
-    may_link = F.expr("column = other_column AND family != other AND least_early <= greatest") & (
+
+
+def _block_pairs(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``block`` with every ``partner`` that it may have a link with, and the ``lanes`` of the rows in question."""
+    smaller = postings.where("least_early IS NOT NULL").drop("least", "greatest")
+    larger = postings.selectExpr(
+        "column", "family AS other", "block AS partner", "lanes AS partner_lanes", "least", "greatest"
+    )
+    # Families are paired before their blocks, so that the many blocks of one core never even meet.
+    families = smaller.join(larger.select("column", "other").distinct(), "column").where("family != other OR NOT core")
+    sizes_fit = (F.col("least_early") <= F.col("greatest")) & (
         F.col("greatest_early") >= least_overlap(F.col("least"), threshold)
     )
-    both_ways = "inline(array(struct(family, other), struct(other AS family, family AS other)))"
-    return smaller.join(larger, may_link).selectExpr(both_ways).distinct()
+    pairs = families.join(larger, ["column", "other"]).where(sizes_fit).where("block != partner OR holders > 1")
+    turned = "struct(partner AS block, block AS partner, partner_lanes AS lanes)"
+    both_ways = pairs.selectExpr(f"inline(array(struct(block, partner, lanes), {turned}))")
+    return both_ways.groupBy("block", "partner").agg(F.bit_or("lanes").alias("lanes"))
 
 
 def _tiles(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each row once for every tile (``left`` block, ``right`` block) that its own block takes part in."""
-    families = materialize(_block_counts(rows, "family").drop("pivot"))
-    inner = rows.where("NOT core").groupBy("family").count().where("count > 1").selectExpr("family", "family AS other")
-    pairs = materialize(_neighbouring_families(rows, threshold).unionByName(inner))
-
-    split = materialize(families.where("blocks > 1"))
-    pairs = lookup(pairs, split.select("family", "blocks"), ["family"])
-    pairs = lookup(pairs, split.selectExpr("family AS other", "blocks AS other_blocks"), ["other"])
-    block_pairs = (
-        pairs.selectExpr("*", "explode(sequence(0L, coalesce(blocks, 1) - 1)) AS part")
-        .selectExpr("*", "explode(sequence(0L, coalesce(other_blocks, 1) - 1)) AS other_part")
-        .selectExpr("xxhash64(family, part) AS block", "xxhash64(other, other_part) AS partner")
+    """Each row once for every tile (``left`` block, ``right`` block) that it takes part in.
+
+    A block's rows are dealt into 64 lanes, so that one bit mask tells roughly which of them a tile needs.
+    """
+    split = materialize(_block_counts(rows, "family").where("blocks > 1"))
+    blocked = lookup(rows, split, ["family"], counted_hot_keys(split, ["family"], "members")).selectExpr(
+        "*",
+        "xxhash64(family, pmod(xxhash64(key), coalesce(blocks, 1))) AS block",
+        "shiftleft(1L, pmod(hash(key), 64)) AS lane",
     )
-    sized = lookup(rows, split, ["family"], counted_hot_keys(split, ["family"], "members"))
-    blocked = sized.selectExpr("*", "xxhash64(family, pmod(xxhash64(key), coalesce(blocks, 1))) AS block")
+    pairs = _block_pairs(materialize(_prefix_postings(blocked, threshold)), threshold)
     tile = "least(block, partner) AS left", "greatest(block, partner) AS right", "block <= partner AS on_left"
-    return blocked.join(block_pairs, "block").selectExpr(*tile, "key", "size", "weight", "columns")
+    return blocked.join(pairs, "block").where("lanes & lane != 0").selectExpr(*tile, "key", "size", "weight", "columns")
 
 
 def _components(links: DataFrame, classes: DataFrame) -> DataFrame:
