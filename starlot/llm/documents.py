@@ -33,8 +33,9 @@ class KeyedDocuments:
         self._key = key.alias("key")
 
     def select(self, *columns: str) -> DataFrame:
-        """``key``, ``doc_id`` and the named columns of every row."""
-        return self._docs.select(self._key, F.col("doc_id").cast("long"), *columns)
+        """``key``, ``doc_id`` and the named string columns of every row."""
+        strings = (F.col(name).cast("string") for name in columns)
+        return self._docs.select(self._key, F.col("doc_id").cast("long"), *strings)
 
     def take(self, wanted: DataFrame) -> DataFrame:
         """The documents with all their columns, as often as the one row (``key``, ``copies``) of ``wanted`` says."""
