@@ -8,14 +8,23 @@ import pytest
 from starlot import Warehouse, build_session
 from tests.awkward_data import write_awkward_dataset
 
+# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves. They also write
+# many tiny files, for each of which Hadoop starts a process.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=vfork",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.driver.memory": "3g",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.explainMode": "simple",
