@@ -27,7 +27,7 @@ from starlot.storage.scratch import materialize
 Weights = Callable[[DataFrame], DataFrame]
 
 # A source flies in parts of about so many documents. What they leave undecided is pooled and flies on.
-PART_DOCUMENTS = 50_000
+PART_DOCUMENTS = 2048
 LANDING_DOCUMENTS = 12
 
 _UNITS = "key long, doc_id long, source string, size long, draw long, copies long, chance double, parts long"
@@ -88,7 +88,7 @@ def source_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFra
 
 def _plan(keyed: KeyedDocuments, weights: Weights, share: float, max_epochs: int, seed: int) -> DataFrame:
     size = F.size(words_of(whole_text())).cast("long").alias("size")
-    sized = materialize(keyed.select("source", "text").select("key", "doc_id", F.col("source").cast("string"), size))
+    sized = materialize(keyed.select("source", "text").select("key", "doc_id", "source", size))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     targets = materialize(source_targets(materialize(weights(sources)), share, max_epochs))
 
