@@ -17,19 +17,16 @@ from starlot.functions.sales import row_count
 from starlot.operators.joins import lookup, matching, not_matching
 from starlot.operators.sizes import fits_broadcast
 from starlot.schemas import FACT_KEYS, MEASURES
-from starlot.storage.periods import PERIOD
+from starlot.storage.periods import PERIOD, periods_of
 from starlot.storage.scratch import materialize
 
 
 class Revision(NamedTuple):
-    """The ``periods`` in which a stored row changes, how to ``revise`` their rows, and the rows to be ``added``.
-
-    ``added`` is None if the incoming rows are all added as they are.
-    """
+    """The ``periods`` in which a stored row changes, how to ``revise`` their rows, and the rows to be ``added``."""
 
     periods: list[str]
     revise: Callable[[DataFrame], DataFrame]
-    added: DataFrame | None
+    added: DataFrame
     rejected: DataFrame | None = None
 
 
@@ -92,8 +89,8 @@ def update_or_insert(stored: DataFrame, incoming: DataFrame) -> Revision:
 
     judged = lookup(incoming, verdicts.select(*FACT_KEYS, "offers"), FACT_KEYS)
     judged = judged if fits_broadcast(verdicts) else materialize(judged)
-    periods = [str(number) for (number,) in updates.select(PERIOD).distinct().collect()]
-    return Revision(periods, revise, judged.where("offers IS NULL").drop("offers"), judged.where("offers > 1"))
+    inserted, rejected = judged.where("offers IS NULL").drop("offers"), judged.where("offers > 1")
+    return Revision(periods_of(updates), revise, inserted, rejected)
 
 
 def _both_sides(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -111,5 +108,5 @@ def _dropping(verdicts: DataFrame, incoming: DataFrame, stored_go: Column, incom
     return Revision(
         [str(number) for number in periods],
         lambda rows: not_matching(rows, verdicts.where(stored_go), FACT_KEYS),
-        not_matching(incoming, verdicts.where(incoming_go), FACT_KEYS) if any_dropped else None,
+        not_matching(incoming, verdicts.where(incoming_go), FACT_KEYS) if any_dropped else incoming,
     )

@@ -17,7 +17,7 @@ from starlot.operators.facts import (
     with_keys,
     with_members,
 )
-from starlot.operators.frames import empty_frame, with_lineage
+from starlot.operators.frames import empty_frame, union_all, with_lineage
 from starlot.operators.joins import matching, not_matching
 from starlot.operators.merges import MergeRule, Revision, replace_earlier_deliveries, replace_grains, update_or_insert
 from starlot.operators.silver import refine
@@ -27,8 +27,8 @@ from starlot.plans.dimensions import key_maps, upsert_dimensions
 from starlot.schemas import BOOKING_DATE, DELIVERY, FACT_KEYS, FACTS, GRAIN, LINEAGE, MEASURES, REFINED_SALES, schema
 from starlot.session import concurrently
 from starlot.sources.dataset import Dataset
-from starlot.storage.periods import PERIOD, UNDATED, period
-from starlot.storage.scratch import materialize
+from starlot.storage.periods import PERIOD, UNDATED, period, periods_of
+from starlot.storage.scratch import materialize, scratch_scope
 from starlot.storage.table import Table
 from starlot.storage.warehouse import Warehouse
 
@@ -60,16 +60,17 @@ def merge_keyed_facts(
     The rule is shown the stored periods that the rows fall in, and those in ``also_review``. Only periods in which it
     changes a stored row are rewritten; elsewhere the new rows are put beside the stored files.
     """
-    table = warehouse.facts
-    staged, rewritten = table.stage(facts), []
-    if reviewed := table.version.folders.keys() & {*staged, *also_review}:
-        incoming = table.read_folders({number: staged[number] for number in reviewed & staged.keys()})
-        rewritten, revise, added, _ = rule(table.read(reviewed), incoming)
-        if rewritten or added is not None:
-            rows = incoming if added is None else added
-            rows = revise(table.read(rewritten)).unionByName(rows) if rewritten else rows
-            staged = {number: staged[number] for number in staged.keys() - reviewed} | table.stage(rows)
-    table.amend(staged, batch, replacing=rewritten, period_days=warehouse.period_days())
+    table, rewritten = warehouse.facts, []
+    with scratch_scope(warehouse.spark):
+        rows, reviewed = facts.select(table.schema.names), set()
+        if table.version.folders:
+            rows = materialize(rows, warehouse.spark)
+            reviewed = table.version.folders.keys() & {*periods_of(rows), *also_review}
+        if reviewed:
+            is_reviewed = F.expr(f"{PERIOD} IN ({', '.join(reviewed)})")
+            rewritten, revise, added, _ = rule(table.read(reviewed), rows.where(is_reviewed))
+            rows = union_all([rows.where(~is_reviewed), added, revise(table.read(rewritten))])
+        table.amend(table.stage(rows), batch, replacing=rewritten, period_days=warehouse.period_days())
 
 
 def upsert_facts(
@@ -93,9 +94,8 @@ def upsert_delivered_facts(warehouse: Warehouse, silver: DataFrame, batch: str)
 
 def replace_facts(warehouse: Warehouse, silver: DataFrame, cleared: DataFrame, batch: str | None = None) -> None:
     """``upsert_facts`` that also removes the facts which match ``cleared``: some key columns, and their ``PERIOD``."""
-    periods = [str(number) for (number,) in cleared.select(PERIOD).distinct().collect()]
     rule = partial(replace_grains, cleared=cleared.drop(PERIOD))
-    merge_keyed_facts(warehouse, keyed_facts(warehouse, silver), rule, batch, also_review=periods)
+    merge_keyed_facts(warehouse, keyed_facts(warehouse, silver), rule, batch, also_review=periods_of(cleared))
 
 
 def replace_days(warehouse: Warehouse, silver: DataFrame, is_replaced: Column, batch: str | None = None) -> None:

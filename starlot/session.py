@@ -15,12 +15,17 @@ Result = TypeVar("Result")
 
 # Results do not depend on these. The skew factor keeps large partitions visible to adaptive execution in shuffles of
 # more than 2,000 partitions, and the map threshold lets it skip a join's sorts when the partitions prove small.
+# A small load writes a small file to each of many periods, which takes less time side by side and needs no listing job.
+# Loads repeat their plans, so generated code is worth keeping.
 SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlot.functions.dates import day_number
@@ -17,3 +17,8 @@ DEFAULT_PERIOD_DAYS = 28
 def period(days: int) -> Column:
     """The period of ``date_id`` when periods are ``days`` long; ``UNDATED`` for a null or invalid id."""
     return F.coalesce(F.floor(day_number() / days).cast("int"), F.lit(UNDATED))
+
+
+def periods_of(rows: DataFrame) -> list[str]:
+    """The partitions that rows with a ``PERIOD`` column belong to. The calendar bounds their number."""
+    return [str(number) for (number,) in rows.select(PERIOD).distinct().collect()]

@@ -70,6 +70,7 @@ class Table:
         self._catalog_entry = CatalogEntry(spark, name, self.folder.uri, schema, partition_by)
         self._offstage = self.folder
         self._version = Version()
+        self._last_read: tuple[int | None, DataFrame | None] = None, None
 
     @property
     def version(self) -> Version:
@@ -92,10 +93,13 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The live rows, or those of some partitions, read by path. Later writes do not affect the result."""
-        folders = self.version.folders
+        version = self.version
         if partitions is not None:
-            folders = {partition: folders[partition] for partition in partitions if partition in folders}
-        return self.read_folders(folders)
+            return self.read_folders({each: version.folders[each] for each in partitions if each in version.folders})
+        number, rows = self._last_read
+        if number != version.number:
+            _, rows = self._last_read = version.number, self.read_folders(version.folders)
+        return rows
 
     def read_by_name(self) -> DataFrame:
         """The table as any other user of the catalog sees it. A table that was never written has no rows."""

@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.driver.memory": "3g",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
