@@ -8,9 +8,9 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 WINDOW_BYTES = 128
-EMBEDDING_SIZE = 8
+EMBEDDING_SIZE = 6
 FILTER_WIDTHS = (2, 3, 5)
-FILTERS_PER_WIDTH = 16
+FILTERS_PER_WIDTH = 12
 
 _BATCH, _LEARNING_RATE, _SHORTEST_CROP = 64, 0.02, 4
 
