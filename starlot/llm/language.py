@@ -15,6 +15,8 @@ from starlot.llm.byte_cnn import WINDOW_BYTES, ByteNetwork, cut_windows
 from starlot.llm.documents import bounded_sample, id_and_text
 from starlot.llm.expressions import whole_text
 from starlot.llm.tasks import map_texts
+from starlot.operators.joins import lookup
+from starlot.storage.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -32,10 +34,14 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``sample_size`` rows, ``excerpt_chars`` characters of each.
 
-    These two bound what is collected. Rows without a language or without a letter are skipped, and if none remain the
-    model knows no language. The same rows and seed give the same model.
+    These two bound what is collected. Each language gets an equal share of the sample, so that rare ones are learnt
+    too. Rows without a language or without a letter are skipped, and if none remain the model knows no language. The
+    same rows and seed give the same model.
     """
-    usable = labelled.select("doc_id", "text", "lang").where(F.isnotnull("lang") & _has_letter())
+    labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).where(F.isnotnull("lang"))
+    sizes = materialize(labelled.groupBy("lang").count())
+    in_share = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("count")) < sample_size / max(sizes.count(), 1)
+    usable = lookup(labelled, sizes, ["lang"]).where(in_share & _has_letter())
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
     excerpt = F.substring("text", start, excerpt_chars).alias("text")
     sample = bounded_sample(usable.select("doc_id", excerpt, "lang"), sample_size).toArrow()

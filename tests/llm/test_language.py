@@ -47,6 +47,12 @@ def test_the_whole_text_decides_not_its_beginning(spark, model):
     assert language == "bb" and 0.6 < score < 0.8
 
 
+def test_a_rare_language_gets_its_share_of_a_small_sample(spark):
+    labelled = [(n, other_language(n, 40), "bb") if n < 3 else (n, prose(n, 10), "aa") for n in range(3000)]
+    learnt = train_language_model(documents(spark, labelled), sample_size=40, steps=100)
+    assert rows(identify_languages(documents(spark, [(1, other_language(9, 20))]), learnt), "lang_pred") == [("bb",)]
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     found = identify_languages(with_clashes(documents(spark, odd_rows())), model)
     unknown = [(doc_id, "und") for doc_id in (None, -(2**63), 1, 2, 3)]
