@@ -8,7 +8,7 @@ on the corpus and are measured on a sample of it.
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from time import perf_counter
 
@@ -33,16 +33,23 @@ class Rule:
     name: str
     rejects: Callable[..., Column]
 
-    def verdict(self, measured: Collection[str]) -> Column:
-        """Whether the rule rejects a row that has ``text`` and, as columns, the ``measured`` values."""
-        needs = inspect.signature(self.rejects).parameters
-        values = [F.col(name) if name in ("text", *measured) else MEASURES[name](F.col("text")) for name in needs]
-        return F.coalesce(self.rejects(*values), F.lit(False))
+    @property
+    def needs(self) -> list[str]:
+        return list(inspect.signature(self.rejects).parameters)
+
+    @property
+    def work(self) -> set[str]:
+        """What takes time: the measures, which rules share, and under the rule's name what it does to the text."""
+        return {self.name if name == "text" else name for name in self.needs}
+
+    def verdict(self) -> Column:
+        """Whether the rule rejects a row that has a column for each of its needs."""
+        return F.coalesce(self.rejects(*map(F.col, self.needs)), F.lit(False))
 
 
 @dataclass(frozen=True)
 class RuleEstimate:
-    """A rule's time on the whole sample, and the share it rejects of the documents that reach it in the cascade."""
+    """The time on the sample that a rule adds to those before it, and the share it rejects of what they pass."""
 
     rule: Rule
     seconds: float
@@ -79,9 +86,8 @@ def judge_quality(
     exactly at a limit passes. Each row is judged alone, whatever its id and however often it is repeated. No rows give
     no rows. Other columns are ignored.
     """
-    order = [estimate.rule for estimate in calibrate(docs, rules, report=report, sample_size=sample_size)]
-    measured = _measure(id_and_text(docs), report)
-    judged = with_computed(measured, rejected_by=_first_rejection(order, report))
+    cascade = calibrate(docs, rules, report=report, sample_size=sample_size)
+    judged = _apply(cascade, _measure(id_and_text(docs), report))
     return judged.select("doc_id", *report, F.isnull("rejected_by").alias("kept"), "rejected_by")
 
 
@@ -89,9 +95,8 @@ def keep_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, *, sample_size: int = CALIBRATION_DOCUMENTS
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns. Nothing is shuffled."""
-    order = [estimate.rule for estimate in calibrate(docs, rules, sample_size=sample_size)]
     wrapped = docs.select(F.struct("*").alias("document"), whole_text().alias("text"))
-    judged = with_computed(wrapped, rejected_by=_first_rejection(order, ()))
+    judged = _apply(calibrate(docs, rules, sample_size=sample_size), wrapped)
     return judged.where(F.isnull("rejected_by")).select("document.*")
 
 
@@ -103,46 +108,62 @@ def calibrate(
     sample_size: int = CALIBRATION_DOCUMENTS,
 ) -> list[RuleEstimate]:
     """The rules in the order of the cascade, from their verdicts and times on at most ``sample_size`` documents."""
+    needed = [name for name in MEASURES if any(name in rule.needs for rule in rules)]
+    work = {name: MEASURES[name](F.col("text")) for name in needed if name not in report}
+    work |= {rule.name: rule.verdict() for rule in rules if "text" in rule.needs}
+
     with scratch_scope(docs.sparkSession):
-        sample = materialize(_measure(bounded_sample(id_and_text(docs), sample_size), report))
+        # Measuring the sample also warms up the code that is timed next.
+        sample = materialize(_measure(bounded_sample(id_and_text(docs), sample_size), needed))
+        outcomes = sample.groupBy(F.array(*(rule.verdict() for rule in rules))).count().collect()
 
-        def seconds(verdict: Column) -> float:
-            timed = with_computed(sample, rejected=verdict).select("rejected", F.octet_length("text"))
+        def seconds(value: Column) -> float:
+            timed = with_computed(sample, value=value).select("value", F.octet_length("text"))
             began = perf_counter()
             timed.write.format("noop").mode("overwrite").save()
             return perf_counter() - began
 
-        # This job also warms up the code that is timed next.
-        verdicts = F.array(*(rule.verdict(report) for rule in rules))
-        outcomes = with_computed(sample, verdicts=verdicts).groupBy("verdicts").count().collect()
-        overhead = min(seconds(F.lit(False)) for _ in range(2))
-        costs = [max(seconds(rule.verdict(report)) - overhead, _LEAST_SECONDS) for rule in rules]
+        overhead = min(seconds(F.lit(0)) for _ in range(2))
+        costs = {name: max(seconds(value) - overhead, 0) for name, value in work.items()}
     return order_by_yield(rules, costs, outcomes)
 
 
 def order_by_yield(
-    rules: Sequence[Rule], costs: Sequence[float], outcomes: Sequence[tuple[Sequence[bool], int]]
+    rules: Sequence[Rule], costs: Mapping[str, float], outcomes: Sequence[tuple[Sequence[bool], int]]
 ) -> list[RuleEstimate]:
     """Take again and again the rule that rejects most per cost of the documents still left; of equals, the cheaper.
 
+    ``costs`` has the seconds for each piece of ``Rule.work``, which is paid by the first rule that needs it.
     ``outcomes`` counts the documents by their verdicts under all rules, so rules that overlap are not credited twice.
     """
-    order, waiting = [], list(range(len(rules)))
+    order, waiting = [], dict(enumerate(rules))
     while waiting:
         left = sum(count for _, count in outcomes) or 1
-        shares = {rule: sum(count for verdicts, count in outcomes if verdicts[rule]) / left for rule in waiting}
-        best = max(waiting, key=lambda rule: (shares[rule] / costs[rule], -costs[rule]))
-        order.append(RuleEstimate(rules[best], costs[best], shares[best]))
-        waiting.remove(best)
+        estimates = {
+            number: RuleEstimate(
+                rule,
+                max(sum(costs.get(name, 0) for name in rule.work), _LEAST_SECONDS),
+                sum(count for verdicts, count in outcomes if verdicts[number]) / left,
+            )
+            for number, rule in waiting.items()
+        }
+        best = max(estimates, key=lambda n: (estimates[n].rejected_share / estimates[n].seconds, -estimates[n].seconds))
+        order.append(estimates[best])
+        costs = {**costs, **dict.fromkeys(waiting.pop(best).work, 0)}
         outcomes = [(verdicts, count) for verdicts, count in outcomes if not verdicts[best]]
     return order
 
 
 def _measure(docs: DataFrame, names: Sequence[str]) -> DataFrame:
     docs = docs.withColumn("text", whole_text())
-    return with_computed(docs, **{name: MEASURES[name](F.col("text")) for name in names}) if names else docs
+    return with_computed(docs, **{name: MEASURES[name](F.col("text")) for name in names})
 
 
-def _first_rejection(order: Sequence[Rule], measured: Collection[str]) -> Column:
-    """``coalesce`` evaluates its arguments from the left, and only as far as it must."""
-    return F.coalesce(*(F.when(rule.verdict(measured), rule.name) for rule in order), F.lit(None).cast("string"))
+def _apply(cascade: Sequence[RuleEstimate], rows: DataFrame) -> DataFrame:
+    """Add ``rejected_by``. A measure is computed once, when a rule first needs it, and only for the rows still in."""
+    rows, still_in = rows.withColumn("rejected_by", F.lit(None).cast("string")), F.isnull("rejected_by")
+    for rule in (estimate.rule for estimate in cascade):
+        missing = [name for name in rule.needs if name not in rows.columns]
+        rows = with_computed(rows, **{name: F.when(still_in, MEASURES[name](F.col("text"))) for name in missing})
+        rows = rows.withColumn("rejected_by", F.coalesce("rejected_by", F.when(rule.verdict(), rule.name)))
+    return rows

@@ -85,7 +85,7 @@ def stored_token_ids(
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure and judge every document. ``base_failed`` marks those that are too short or repetitive."""
     report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    base_failed = TOO_SHORT.verdict(report) | REPETITIVE.verdict(report)
+    base_failed = TOO_SHORT.verdict() | REPETITIVE.verdict()
     judged = judge_quality(read_documents(spark, data_dir), report=report)
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 

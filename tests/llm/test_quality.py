@@ -75,11 +75,18 @@ def test_kept_rows_are_unchanged_and_no_rows_give_none(spark):
 def test_rules_are_ordered_by_what_they_add_per_cost():
     slow, cheap, covered, rare = (Rule(name, lambda text: text) for name in ("slow", "cheap", "covered", "rare"))
     outcomes = [([1, 1, 1, 0], 30), ([1, 0, 0, 0], 30), ([0, 0, 0, 1], 7), ([0, 0, 0, 0], 33)]
-    order = order_by_yield([slow, cheap, covered, rare], [10, 1, 2, 1], outcomes)
+    order = order_by_yield([slow, cheap, covered, rare], {"slow": 10, "cheap": 1, "covered": 2, "rare": 1}, outcomes)
     assert [each.rule for each in order] == [cheap, rare, slow, covered]
     assert [each.rejected_share for each in order] == [30 / 100, 7 / 70, 30 / 63, 0]
 
 
+def test_a_measure_is_paid_for_once():
+    long, symbols = Rule("long", lambda n_words: n_words), Rule("symbols", lambda n_symbols: n_symbols)
+    outcomes = [([1, 0, 0], 10), ([0, 1, 0], 1), ([0, 0, 1], 80)]
+    order = order_by_yield([symbols, long, TOO_SHORT], {"n_words": 2, "n_symbols": 1}, outcomes)
+    assert [each.rule for each in order] == [TOO_SHORT, long, symbols]
+
+
 def test_a_rule_is_not_computed_for_documents_that_an_earlier_one_rejects(spark):
     trap = Rule("trap", lambda text: F.when(text == "trap", F.raise_error("computed")).cast("boolean"))
     docs = documents(spark, enumerate(["short"] * 500 + ["trap"]))
