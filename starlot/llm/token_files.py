@@ -31,7 +31,7 @@ from starlot.storage.files import Folder, escape_pattern
 from starlot.storage.scratch import materialize, scratch_scope
 
 _MANIFEST = "file_name string, start long, n_tokens long"
-_TOKENS_PER_READ = 1 << 19
+_BLOCKS_PER_READ = 2048
 
 
 def write_token_files(
@@ -155,7 +155,7 @@ def _read_files(manifest: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
     for entry in chain.from_iterable(batch.to_pylist() for batch in manifest):
         with open_file(f"{folder}/{entry['file_name']}") as file:
             stored = TokenFile(file)
-            for first, end in stored.document_ranges(_TOKENS_PER_READ):
+            for first, end in stored.document_ranges(_BLOCKS_PER_READ):
                 starts = stored.document_starts[first : end + 1]
                 yield pa.record_batch(
                     {

@@ -80,7 +80,7 @@ class TokenFile:
         ids = self._code.decode(content, self._checkpoints[first:end] - 8 * first_byte, sizes)
         return ids[start - self._block_starts[first] :][: stop - start]
 
-    def document_ranges(self, tokens: int) -> Iterator[tuple[int, int]]:
-        """Consecutive ranges of documents that hold about ``tokens`` each."""
-        firsts = run_starts(self.document_starts[1:] // tokens).tolist()
+    def document_ranges(self, blocks: int) -> Iterator[tuple[int, int]]:
+        """Consecutive ranges of documents that hold about so many ``blocks`` each, which bounds a decoder's memory."""
+        firsts = run_starts(np.searchsorted(self._block_starts, self.document_starts[1:]) // blocks).tolist()
         return zip(firsts, [*firsts[1:], len(self.doc_ids)])

@@ -24,8 +24,8 @@ from starlot.llm.shared_files import open_file
 
 TOKEN_ID = np.dtype("<u4")
 
-# About 100 MB for each worker process.
-REMEMBERED_FRAGMENTS = 600_000
+# About 100 MB for each worker process. Longer fragments seldom come again, and would leave that without a bound.
+REMEMBERED_FRAGMENTS, LONGEST_REMEMBERED = 600_000, 64
 
 # The split pattern of tokenizers that drop white space and mark word ends, and the normalisers that go with it.
 _WORD_SPLIT = {
@@ -103,7 +103,9 @@ class TextEncoder:
             (words if _PLAIN_WORD.fullmatch(fragments[place]) else others).append(place)
         for places, tokenize in ((words, self._tokenize_words), (others, self._tokenize)):
             for place, ids in zip(places, tokenize([fragments[place] for place in places])):
-                encoded[place] = self._known[fragments[place]] = ids
+                encoded[place] = ids
+                if len(fragments[place]) <= LONGEST_REMEMBERED:
+                    self._known[fragments[place]] = ids
         if len(self._known) > REMEMBERED_FRAGMENTS:
             # Frequent fragments turn up early, so the latest ones are the cheapest to forget.
             for _ in range(len(self._known) - REMEMBERED_FRAGMENTS * 9 // 10):
