@@ -16,6 +16,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def excerpt(text: Column, chars: int) -> Column:
+    """At most ``chars`` characters from a place that the text itself decides, to bound a training sample."""
+    places = F.greatest(F.length(text) - chars, F.lit(0)) + 1
+    return F.substring(text, F.pmod(F.xxhash64(text), places).cast("int") + 1, chars)
+
+
 def words_of(text: Column) -> Column:
     """Every ``WORD`` of the text. Splitting at one character takes half the time of matching the pattern."""
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")

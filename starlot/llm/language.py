@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starlot.llm.arrays import enumerate_runs, from_binary
 from starlot.llm.byte_cnn import WINDOW_BYTES, ByteNetwork, cut_windows
 from starlot.llm.documents import bounded_sample, id_and_text
-from starlot.llm.expressions import whole_text
+from starlot.llm.expressions import excerpt, whole_text
 from starlot.llm.tasks import map_texts
 from starlot.operators.joins import lookup
 from starlot.storage.scratch import materialize
@@ -42,9 +42,8 @@ def train_language_model(
     sizes = materialize(labelled.groupBy("lang").count())
     in_share = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("count")) < sample_size / max(sizes.count(), 1)
     usable = lookup(labelled, sizes, ["lang"]).where(in_share & _has_letter())
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
-    excerpt = F.substring("text", start, excerpt_chars).alias("text")
-    sample = bounded_sample(usable.select("doc_id", excerpt, "lang"), sample_size).toArrow()
+    excerpts = usable.select("doc_id", excerpt(F.col("text"), excerpt_chars).alias("text"), "lang")
+    sample = bounded_sample(excerpts, sample_size).toArrow()
     if not len(sample):
         return LanguageModel((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlot.llm.documents import bounded_sample, id_and_text
-from starlot.llm.expressions import let, whole_text
+from starlot.llm.expressions import excerpt, let, whole_text
 
 # The characters of keys in hexadecimal, base 32 and both forms of base 64. State 0 is the start or any other.
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _STATES = len(ALPHABET) + 1
 
-TRAINING_DOCUMENTS = 500
+_SHORT_WORD = r"(?<![A-Za-z0-9])[A-Za-z0-9]{2,15}(?![A-Za-z0-9])"
 
 # Each state starts out with so many observations, spread evenly.
 _PRIOR_COUNT = 8.0
@@ -47,13 +47,13 @@ class RandomnessModel:
         return F.try_divide(total, F.length(token))
 
 
-def labelled_samples(docs: DataFrame, sample_size: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """Samples to train on for those who have no labelled secrets, from at most ``sample_size`` documents.
+def labelled_samples(docs: DataFrame, sample_size: int = 500, excerpt_chars: int = 2000) -> DataFrame:
+    """Samples for those who have no labelled secrets, from ``excerpt_chars`` of at most ``sample_size`` documents.
 
     Ordinary are the corpus's own short words and numbers, alone and joined the ways programmers join them. Random are
     digests of the same words, spelled in the alphabets of real keys.
     """
-    tokens = F.regexp_extract_all(whole_text(), F.lit(r"(?<![A-Za-z0-9])[A-Za-z0-9]{2,15}(?![A-Za-z0-9])"), 0)
+    tokens = F.regexp_extract_all(excerpt(whole_text(), excerpt_chars), F.lit(_SHORT_WORD), 0)
 
     def triples(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(3))
