@@ -76,3 +76,10 @@ def test_copies_of_one_row_are_spread_over_many_tasks(spark, hot_key):
         per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == size
     assert max(per_task) < 2 * size / tasks
+
+
+def test_hot_keys_are_found_for_several_columns_at_once_or_from_counts(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "SAMPLE_FRACTION", 1.0)
+    keys = spark.range(3200).selectExpr("if(id % 2 = 0, 0, id) AS half", "if(id % 4 = 0, NULL, id) AS quarter", "id")
+    assert sizes.hot_keys_of_each(keys, [["half"], ["quarter"], ["id"]]) == [{(0,): 8}, {(None,): 4}, {}]
+    assert sizes.counted_hot_keys(keys.groupBy("half").count(), ["half"], "count") == {(0,): 8}
