@@ -35,7 +35,8 @@ def test_odd_rows_and_their_extra_columns_pass_through_all_stages(spark, tmp_pat
         docs = spark.read.parquet(str(tmp_path / name))
         counts[name] = docs.count()
     assert [counts[name] for name in ("quality_rules", "exact_dedup", "jaccard_dedup")] == [8, 6, 6]
-    assert Counter(values(docs.where("piece = 0"), "doc_id")) == {6: 1, 8: 3, 9: 6, 2**63 - 1: 3}
+    # The two small sources stop at three copies. Books are wanted 0.988 times, so both documents balance best.
+    assert Counter(values(docs.where("piece = 0"), "doc_id")) == {5: 1, 6: 1, 8: 3, 9: 6, 2**63 - 1: 3}
 
 
 def test_an_empty_table_gives_an_empty_layout(spark, tmp_path):
