@@ -27,6 +27,9 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = 3, least_words: i
     earliest in its text. Every sentence under any other is removed, with the white space after it. Ranges are code
     points of the original text, the end exclusive.
 
+    With the defaults, no verbatim repeat of 50 words or more is missed, however it is punctuated and wherever it is
+    pasted: at most ``LONGEST_SENTENCE`` words remain of either end, and what lies between them always holds a span.
+
     A null text stays null, and a text too short for a span stays whole. Long texts are searched in full. A null id
     ranks last. Rows that share an id tie for first, so neither loses anything to the other. No rows give no rows. Other
     columns are ignored.

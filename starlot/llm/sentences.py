@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -11,8 +13,8 @@ from starlot.llm.words import Words
 
 _STOPS, _CLOSERS = np.frombuffer(b".!?", np.uint8), np.frombuffer(b"\"')]", np.uint8)
 
-# A sentence of more words is cut after each word whose hash is lower than those of so many neighbours on either side.
-LONG_SENTENCE_WORDS, _CUT_NEIGHBOURS = 16, 3
+# A sentence of more words counts as several, none of them longer.
+LONGEST_SENTENCE = 12
 
 
 def sentence_bounds(words: Words, hashes: np.ndarray) -> np.ndarray:
@@ -26,24 +28,32 @@ def sentence_bounds(words: Words, hashes: np.ndarray) -> np.ndarray:
     begins = np.append(True, np.isin(last, _STOPS) | np.isin(last, _CLOSERS) & np.isin(before_last, _STOPS))
     begins[np.searchsorted(words.starts, np.flatnonzero(words.content == ord("\n")))] = True
     begins[words.offsets] = True
-
-    lengths = np.diff(np.flatnonzero(begins))
-    cut_after = np.repeat(lengths > LONG_SENTENCE_WORDS, lengths)
-    sentence = np.cumsum(begins[:-1])
-    for reach in range(1, _CUT_NEIGHBOURS + 1):
-        together = sentence[reach:] == sentence[:-reach]
-        cut_after[reach:] &= together & (hashes[reach:] < hashes[:-reach])
-        cut_after[:-reach] &= together & (hashes[:-reach] < hashes[reach:])
-        cut_after[:reach] = cut_after[-reach:] = False
-    begins[1:] |= cut_after
+    begins[1:] |= _winnow(hashes, ~begins[1:])
     return np.flatnonzero(begins)
 
 
+def _winnow(hashes: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """Which words have the least hash of some ``LONGEST_SENTENCE`` in a row, after all of which the sentence goes on.
+
+    This is winnowing (Schleimer, Wilkerson and Aiken, 2003). All tied words are taken, so that the choice does not
+    depend on where a repetitive stretch begins.
+    """
+    windows = max(len(hashes) - LONGEST_SENTENCE + 1, 0)
+    places = [slice(shift, shift + windows) for shift in range(LONGEST_SENTENCE)]
+    least = reduce(np.minimum, (hashes[place] for place in places))
+    unbroken = reduce(np.logical_and, (goes_on[place] for place in places))
+    chosen = np.zeros(len(hashes), bool)
+    for place in places:
+        chosen[place] |= unbroken & (hashes[place] == least)
+    return chosen
+
+
 def sentence_spans(texts: pa.Array, sentences: int, least_words: int) -> dict[str, np.ndarray]:
     """The shortest runs of at least so many sentences and words that begin or end with each sentence of a text.
 
     Returns each span's ``text`` number, ``start`` and ``end`` in bytes (with the white space after it), a 96-bit hash
-    of its words as ``high`` and ``low``, and whether it came up earlier in the same text (``again``).
+    of its words as ``high`` and ``low``, and whether it came up earlier in the same text (``again``). Such spans
+    need no comparing, so those that overlap are returned as one.
     """
     words = Words.of(texts)
     hashes = words.hashes()
@@ -65,14 +75,24 @@ def sentence_spans(texts: pa.Array, sentences: int, least_words: int) -> dict[st
     order = np.lexsort((high, text))
     again = np.ones(len(order), bool)
     again[order[run_starts(text[order], high[order], low[order])]] = False
+    needed = ~again
+    needed[again], end_words[again] = _merge_overlaps(first_words[again], end_words[again])
 
     text_ends = np.append(words.text_starts[1:], len(words.content))
     ends = np.minimum(np.append(words.starts, len(words.content))[end_words], text_ends[text])
-    return {
+    spans = {
         "text": text,
         "start": (words.starts[first_words] - words.text_starts[text]).astype(np.int32),
         "end": (ends - words.text_starts[text]).astype(np.int32),
-        "high": high.copy(),
+        "high": high,
         "low": low.astype(np.int32),
         "again": again,
     }
+    return {name: values[needed] for name, values in spans.items()}
+
+
+def _merge_overlaps(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges in the order of their starts: which ones open a chain of overlaps, and where each one's chain ends."""
+    reach = np.maximum.accumulate(ends)
+    opens = starts >= np.append(0, reach)[:-1]
+    return opens, reach[np.roll(opens, -1)][np.cumsum(opens) - 1]

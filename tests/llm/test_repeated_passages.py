@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from starlot.llm.queries import texts_without_repeats
 from starlot.llm.repeated_passages import remove_repeated_passages
-from starlot.llm.sentences import sentence_bounds
+from starlot.llm.sentences import LONGEST_SENTENCE, sentence_bounds, sentence_spans
 from starlot.llm.words import Words
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows, with_clashes
 from tests.support import NO_BROADCAST, in_order, rows, settings
@@ -47,7 +47,30 @@ def test_passages_pasted_into_sentences_are_caught_even_without_punctuation(spar
     removed = dict(rows(remove_repeated_passages(documents(spark, records)), "doc_id", "removed_chars"))
     assert not any(removed[1000 + number] for number in range(200))
     assert all(removed[2000 + number] <= len(prose(number, 55)) + 1 for number in range(200))
-    assert sum(removed[2000 + number] > 0 for number in range(200)) >= 196
+    assert all(removed[2000 + number] > 0 for number in range(200))
+
+
+def test_of_any_repeat_of_fifty_words_only_the_ends_can_remain(spark):
+    draw, records, middles = random.Random(1), [], {}
+    for number in range(1000):
+        vocabulary = [f"w{number}x{each}" for each in range(draw.choice([1, 2, 3, 8, 1000]))]
+        stops = draw.choice([0, 0.03, 0.07, 0.3])
+        passage = [word + "." * (draw.random() < stops) for word in draw.choices(vocabulary, k=50)]
+        for doc_id in (number, 1000 + number):
+            before, after = (prose(seed, draw.randrange(30)).split() for seed in (doc_id, 5000 + doc_id))
+            records.append((doc_id, " ".join(before + passage + after)))
+        start, end = (len(" ".join(before + passage[:words])) for words in (LONGEST_SENTENCE, -LONGEST_SENTENCE))
+        middles[1000 + number] = start + 1, end
+
+    removed = dict(remove_repeated_passages(documents(spark, records)).select("doc_id", "removed").collect())
+    for doc_id, (start, end) in middles.items():
+        assert any(cut.start <= start and end <= cut.end for cut in removed[doc_id])
+
+
+def test_a_text_of_one_repeated_word_sends_two_spans():
+    spans = sentence_spans(pa.array(["la " * 10_000] * 2), sentences=3, least_words=20)
+    found = list(zip(*(spans[name].tolist() for name in ("text", "start", "end", "again"))))
+    assert found == [(0, 0, 60, False), (0, 3, 30_000, True), (1, 0, 60, False), (1, 3, 30_000, True)]
 
 
 def test_the_ranges_are_what_is_missing_from_each_text(spark, typical_dir):
