@@ -2,7 +2,8 @@
 
 With A the document-by-shingle incidence matrix, A times its transpose holds every overlap. It is never formed whole:
 
-1. Documents with the same set become one weighted row, and ``incidence`` drops what cannot contribute.
+1. Documents with the same set become one weighted row, and ``incidence`` drops what cannot contribute. Rows
+   that are equal after that, ``twins``, become one as well.
 2. Rows with the same anchor form a family, which is cut into blocks of bounded size.
 3. Two blocks need multiplying only if their sizes fit and their rows' prefixes share a column. These are the size
    and prefix bounds of Bayardo, Ma and Srikant (2007) and Xiao, Wang, Lin and Yu (2008), and they lose no link.
@@ -22,6 +23,7 @@ from starlot.llm.documents import KeyedDocuments
 from starlot.llm.incidence import describe_sets, least_overlap, linkable_rows
 from starlot.llm.tasks import map_groups
 from starlot.llm.tiles import link_tile
+from starlot.llm.twins import Twins
 from starlot.operators.components import linked_groups
 from starlot.operators.joins import lookup
 from starlot.operators.sizes import counted_hot_keys
@@ -67,12 +69,13 @@ def _join(keyed: KeyedDocuments, width: int, threshold: float, count_links: bool
     classes = sets.where("size > 0").groupBy("fingerprint", "size").agg(first, F.count("*").alias("weight"))
     classes = materialize(classes.withColumn("key", F.col("first.key")))
 
-    rows = materialize(linkable_rows(docs, sets, classes, width, share))
+    twins = Twins(linkable_rows(docs, sets, classes, width, share))
     # Rows within half the allowed distance of one pivot all link with each other; within all of it, they are connected.
-    rows, core_links = _split_off_cores(rows, (1 + share) / 2 if count_links else share)
+    rows, core_links = _split_off_cores(twins.leaders(), (1 + share) / 2 if count_links else share)
     tiles = _tiles(rows, share)
     tile_links = map_groups(tiles, ["left", "right"], partial(link_tile, threshold=share), core_links.schema)
-    components = _components(materialize(tile_links.unionByName(core_links)), classes)
+    links = twins.share_out(materialize(tile_links.unionByName(core_links)), share)
+    components = _components(materialize(links), classes)
 
     verdicts = classes.join(components, "key", "left").selectExpr(
         "fingerprint", "coalesce(root, first) AS root", "weight - 1 + coalesce(links, 0) AS n_links"

@@ -77,6 +77,17 @@ def test_one_document_of_each_component_stays(spark, monkeypatch):
     assert values(kept, "doc_id") == sorted({row[2] for row in all_pairs(tangled_corpus())})
 
 
+def test_pages_of_one_template_are_multiplied_once_per_variant(spark, monkeypatch):
+    # Per template, the numbers of own words. Twins link with each other, only through a third text, or not at all.
+    variants = [(1, 0), (1, 4), (1, 10), (1, 16), (1, 20), (2, 10), (3, 11), (3, 15)]
+    texts = [f"{prose(seed, 64)} {prose(100 + number, own)}" for number, (seed, own) in enumerate(variants * 25)]
+    records = list(enumerate(texts + texts[:2]))
+    multiplied, tiles = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda rows, share: multiplied.append(rows.count()) or tiles(rows, share))
+    assert rows(jaccard_join(documents(spark, records))) == all_pairs(records)
+    assert multiplied == [len(variants) + 1]
+
+
 def test_odd_rows_ties_and_short_texts(spark):
     texts = ["a b c d e f g", "A\tb c d e f g  h", "a b c d e f", "É", "é", "one two", "ONE two", "one two one"]
     records = [*odd_rows(), *enumerate(texts, start=100)]
