@@ -93,8 +93,9 @@ def read_archives(warc_files: DataFrame) -> DataFrame:
 
     The columns are ``path``, ``record_id``, ``record_type``, ``date``, ``url``, ``payload_digest``, ``refers_to``,
     ``truncated``, ``http_headers``, ``payload_bytes`` and ``payload``. A revisit's own payload is empty.
+    Null paths are skipped, a repeated one is read again, and none give no records. Other columns are ignored.
     """
-    return _read_each(warc_files.select("path"), _stored_records, _RECORDS)
+    return _read_each(warc_files.select("path").dropna(), _stored_records, _RECORDS)
 
 
 @contextmanager

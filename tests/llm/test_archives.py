@@ -108,3 +108,7 @@ def test_repeated_payloads_become_revisits_across_files(spark, tmp_path, output_
 
 def test_no_files_give_no_records(spark, output_dir):
     assert rows(read_archives(convert_archives(frame(spark, [], schema(path=TEXT)), output_dir))) == []
+
+
+def test_a_null_path_gives_no_records(spark):
+    assert rows(read_archives(frame(spark, [(None,)], schema(path=TEXT)))) == []
