@@ -27,7 +27,7 @@ from starlot.plans.dimensions import key_maps, upsert_dimensions
 from starlot.schemas import BOOKING_DATE, DELIVERY, FACT_KEYS, FACTS, GRAIN, LINEAGE, MEASURES, REFINED_SALES, schema
 from starlot.session import concurrently
 from starlot.sources.dataset import Dataset
-from starlot.storage.periods import PERIOD, UNDATED, period, periods_of
+from starlot.storage.periods import MOST_PERIOD_FOLDERS, PERIOD, UNDATED, period, periods_of
 from starlot.storage.scratch import materialize, scratch_scope
 from starlot.storage.table import Table
 from starlot.storage.warehouse import Warehouse
@@ -58,7 +58,8 @@ def merge_keyed_facts(
     """Merge the result of ``keyed_facts`` into the fact table by ``rule``, creating the table if it is missing.
 
     The rule is shown the stored periods that the rows fall in, and those in ``also_review``. Only periods in which it
-    changes a stored row are rewritten; elsewhere the new rows are put beside the stored files.
+    changes a stored row are rewritten; elsewhere the new rows are put beside the stored files, until a period has
+    more than ``MOST_PERIOD_FOLDERS``. So the calendar, not the number of loads, bounds what a reader has to list.
     """
     table, rewritten = warehouse.facts, []
     with scratch_scope(warehouse.spark):
@@ -71,6 +72,7 @@ def merge_keyed_facts(
             rewritten, revise, added, _ = rule(table.read(reviewed), rows.where(is_reviewed))
             rows = union_all([rows.where(~is_reviewed), added, revise(table.read(rewritten))])
         table.amend(table.stage(rows), batch, replacing=rewritten, period_days=warehouse.period_days())
+    table.compact(MOST_PERIOD_FOLDERS)
 
 
 def upsert_facts(

@@ -13,6 +13,9 @@ UNDATED = -1
 # Four weeks: a correction rewrites little, and decades of sales still make only hundreds of partitions.
 DEFAULT_PERIOD_DAYS = 28
 
+# A period that frequent loads have spread over more folders is gathered into one. Daily loads stay below this.
+MOST_PERIOD_FOLDERS = 64
+
 
 def period(days: int) -> Column:
     """The period of ``date_id`` when periods are ``days`` long; ``UNDATED`` for a null or invalid id."""

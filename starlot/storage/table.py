@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from threading import Lock
 from typing import Any, TypedDict
 from uuid import uuid4
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from starlot.operators.frames import empty_frame
 from starlot.operators.sizes import estimated_bytes
 from starlot.session import for_each
+from starlot.storage import batch_names
 from starlot.storage.catalog import WHOLE_TABLE, WRITE, CatalogEntry, Folders, all_of
 from starlot.storage.files import Folder
 
@@ -142,9 +143,9 @@ class Table:
         grown = {partition: kept.get(partition, []) + names for partition, names in staged.items()}
         self.publish(kept | grown, batch, **notes)
 
-    def compact(self) -> None:
-        """Rewrite as one folder each partition that has grown into several."""
-        if scattered := [partition for partition, names in self.version.folders.items() if len(names) > 1]:
+    def compact(self, most_folders: int = 1) -> None:
+        """Rewrite as one folder each partition that has grown into more than ``most_folders``."""
+        if scattered := [partition for partition, names in self.version.folders.items() if len(names) > most_folders]:
             self.amend(self.stage(self.read(scattered)), replacing=scattered)
 
     def stage(
@@ -180,7 +181,8 @@ class Table:
         batches = earlier.batches if batch is None or batch in earlier.batches else [*earlier.batches, batch]
         version = Version(number, folders, batches, earlier.notes | notes)
         self.register()
-        self.folder.create_text(_version_file(number), json.dumps(asdict(version), indent=1))
+        stored = vars(version) | {"batches": batch_names.fold(batches)}
+        self.folder.create_text(_version_file(number), json.dumps(stored, indent=1))
         self._version = version
         self.register()
 
@@ -203,7 +205,7 @@ class Table:
         """Older version files name a partition's one folder without a list."""
         stored = json.loads(self.folder.read_text(_version_file(number)))
         folders = {key: [names] if isinstance(names, str) else names for key, names in stored.pop("folders").items()}
-        return Version(folders=folders, **stored)
+        return Version(folders=folders, batches=batch_names.unfold(stored.pop("batches")), **stored)
 
     def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
         rows = rows.selectExpr(*schema.names)

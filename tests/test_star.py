@@ -134,6 +134,16 @@ def test_new_days_and_unchanged_grains_rewrite_no_fact_or_dealer_file(spark, war
     assert values(warehouse.facts.read_by_name(), "revenue") == [1, 1, 2, 4]
 
 
+def test_a_period_that_many_loads_have_scattered_is_gathered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starlot.plans.facts.MOST_PERIOD_FOLDERS", 2)
+    sales, folders = [sale(revenue=day, date_id=f"DT0010{day}") for day in range(3)], []
+    for loaded in (1, 2, 3):
+        run_star(frame(spark, sales[:loaded]), warehouse)
+        folders += map(len, warehouse.facts.version.folders.values())
+    assert folders == [1, 2, 1]
+    assert values(warehouse.facts.read_by_name(), "revenue") == [0, 1, 2]
+
+
 @pytest.mark.parametrize("table", ["silver.sales", "gold.fact_sales"])
 def test_corrections_and_cancellations_inside_the_lookback_reach_gold(spark, warehouse, table):
     settled, newest = sale(date_id="DT00001", revenue=9), sale(date_id="DT00150", revenue=2)

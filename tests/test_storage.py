@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from starlot import Warehouse
 from starlot.schemas import BIGINT, INT, schema
 from starlot.session import concurrently
+from starlot.storage import batch_names
 from starlot.storage.catalog import CatalogEntry, all_of
 from starlot.storage.files import Folder
 from starlot.storage.periods import PERIOD
 from starlot.storage.scratch import materialize, scratch_scope, shared_folder
-from starlot.storage.table import BATCH, LEAST_FILE_ROWS, WRITE_LANES
+from starlot.storage.table import BATCH, LEAST_FILE_ROWS, WRITE_LANES, Table
 from tests.support import Crash, frame, rows, split_into, values
 
 NUMBERS = schema(id=BIGINT)
@@ -47,6 +48,22 @@ def test_a_table_can_be_rewritten_from_itself_while_it_is_read(spark, warehouse)
     assert (values(before, "id"), values(spark.table(table.name), "id")) == ([0, 1], [10, 11])
 
 
+def test_the_numbered_batches_of_a_stream_do_not_lengthen_the_version_file(spark, warehouse):
+    table = warehouse.table("gold", "numbers", NUMBERS)
+    table.overwrite(spark.range(1), "history")
+    for number in range(100):
+        table.amend({}, f"sales-{number}")
+    assert len(table.folder.read_text("_versions/0000000101.json")) < 200
+    reopened = Table(spark, table.name, table.folder.uri, NUMBERS)
+    assert reopened.version.batches == ["history", *(f"sales-{number}" for number in range(100))]
+
+
+def test_folded_batch_names_keep_their_order_gaps_and_spelling():
+    names = ["history", "a-1", "a-2", "a-4", "b-5", "a-3", "a-04", "a--1", "a--2", "through-", "through-DT00001"]
+    assert batch_names.fold(names)[:3] == ["history", ["a-", 1, 2], ["a-", 4, 4]]
+    assert batch_names.unfold(batch_names.fold(names)) == batch_names.unfold(names) == names
+
+
 def test_tasks_that_fail_halfway_and_run_again_double_nothing(spark, warehouse):
     def fail_once(batches):
         yield from batches
