@@ -91,7 +91,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found."""
+    """List each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found.
+
+    A pattern's span is its whole match, so that of an assignment includes the name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -101,7 +104,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws(",", items)
 
     docs = read_documents(spark, data_dir)
-    return find_secrets(docs, RandomnessModel.train(labelled_samples(docs))).select(
+    return find_secrets(docs, RandomnessModel.train(labelled_samples(docs)), whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -22,11 +22,17 @@ HEX_KEY = "[0-9a-f]{32,}"
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, *, shortest_token: int = 16, least_score: float = 0.5
+    docs: DataFrame,
+    model: RandomnessModel,
+    *,
+    shortest_token: int = 16,
+    least_score: float = 0.5,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """For every row: ``doc_id`` and its ``spans``, each a ``kind``, ``start`` and exclusive ``end`` in code points.
 
     - ``assign``: the value, of eight or more characters, after a name such as ``password`` and ``=`` or ``:``.
+      With ``whole_assignments`` the span begins at that name.
     - ``access``: a cloud access key id.
     - ``hex``: 32 or more lower-case hexadecimal digits.
     - ``random``: any other token of ``shortest_token`` characters or more that the model scores ``least_score``.
@@ -41,12 +47,21 @@ def find_secrets(
         length = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
         return F.when(length >= SHORTEST_VALUE, length)
 
+    def whole_assignment(match: Column) -> Column:
+        return F.when(long_value(match).isNotNull(), F.length(match))
+
+    def reported(found: Column) -> Column:
+        if not whole_assignments:
+            return found
+        widened = F.array(_spans(text, ASSIGNMENT, whole_assignment), found[1], found[2])
+        return F.when(F.size(found[0]) > 0, widened).otherwise(found)
+
     def random_token(match: Column) -> Column:
         return F.when(model.score(F.rtrim(match, F.lit("="))) >= least_score, F.length(match))
 
     known = F.array(_spans(text, ASSIGNMENT, long_value), _spans(text, ACCESS_KEY), _spans(text, HEX_KEY))
     random = _spans(text, f"{TOKEN_CHARACTER}{{{shortest_token},}}={{0,2}}", random_token)
-    by_kind = let(known, lambda found: F.concat(found, F.array(F.array_except(random, F.flatten(found)))))
+    by_kind = let(known, lambda found: F.concat(reported(found), F.array(F.array_except(random, F.flatten(found)))))
     texts = id_and_text(docs).withColumn("text", whole_text())
     return with_computed(texts, spans=_in_order(by_kind)).select("doc_id", "spans")
 

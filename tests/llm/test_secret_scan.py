@@ -29,7 +29,7 @@ PATTERNS = [
 
 def scanned(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -68,6 +68,13 @@ def test_odd_texts_and_crowded_matches_have_the_spans_of_python(spark, tmp_path)
     assert without_model_spans(found) == in_order(scanned(*row[:2]) for row in records)
 
 
+def test_a_listed_assignment_begins_at_its_name(spark, tmp_path):
+    text = f"\U0001f697 Token = '{'ab' * 16}' passwd: short"
+    listed = "assign:2:43,hex:11:43"
+    found = rows(secret_spans(spark, write_documents(tmp_path, [(1, text)])))
+    assert found == [(1, 1, 0, 1, sha256(listed.encode()).hexdigest(), listed)]
+
+
 def test_unseen_random_tokens_are_found_and_identifiers_are_not(spark, typical_dir, model):
     draw = random.Random(0)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", string.digits + "ABCDEF"]
