@@ -57,7 +57,7 @@ def keep_latest_delivery(rows: DataFrame, grain: list[str]) -> DataFrame:
         .drop("has_earlier")
     )
     is_current = F.isnull("newest") | (F.col("delivery_no") >= F.col("newest"))
-    return lookup(rows, newest, grain).where(is_current).drop("newest")
+    return lookup(rows, newest, grain, sparse=True).where(is_current).drop("newest")
 
 
 def merge_effects(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 The right side has one row per key, or very few. It is broadcast if its size allows, and then the left side is not
 shuffled at all. Beyond that size both sides are shuffled, and the hot keys of the left are salted: their rows are
 cut into pieces, and their partners on the right are repeated once for each piece.
+
+A join may be called ``sparse`` if few rows on the left have a partner and that side is cheap to read again. Its rows
+are then sifted first, and only those that may have one are shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starlot.functions.sales import row_hash
 from starlot.operators.frames import literal_frame
+from starlot.operators.sieve import sift
 from starlot.operators.sizes import HotKeys, fits_broadcast, hot_keys, hot_keys_of_each
 from starlot.schemas import INT, schema
 from starlot.storage.scratch import materialize
@@ -21,12 +25,14 @@ from starlot.storage.scratch import materialize
 _SALT = "_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: list[str], hot: HotKeys | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: list[str], hot: HotKeys | None = None, *, sparse: bool = False
+) -> DataFrame:
     """Add the other columns of ``table``; they are null where it lacks the row's key.
 
     A caller that knows the ``hot`` keys of ``rows`` saves the pass that samples them.
     """
-    return _balanced_join(rows, table, on, "left", hot=hot)
+    return _balanced_join(rows, table, on, "left", hot=hot, sparse=sparse)
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,9 +44,9 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return rows
 
 
-def matching(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+def matching(rows: DataFrame, other: DataFrame, on: list[str], *, sparse: bool = False) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return _filtered_by_keys(rows, other, on, "left_semi")
+    return _filtered_by_keys(rows, other, on, "left_semi", sparse)
 
 
 def possibly_matching(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
@@ -62,19 +68,29 @@ def side_by_side(left: DataFrame, right: DataFrame, on: list[str], how: str = "f
     return _join(left, right, on, how)
 
 
-def _filtered_by_keys(rows: DataFrame, other: DataFrame, on: list[str], how: str) -> DataFrame:
+def _filtered_by_keys(rows: DataFrame, other: DataFrame, on: list[str], how: str, sparse: bool = False) -> DataFrame:
     """A large table may have few distinct keys. Writing them down shows that, and can save the shuffle of ``rows``."""
     keys = other.selectExpr(*on).distinct()
     both_look_large = not fits_broadcast(keys) and not fits_broadcast(rows)
-    return _balanced_join(rows, materialize(keys) if both_look_large else keys, on, how)
+    return _balanced_join(rows, materialize(keys) if both_look_large else keys, on, how, sparse=sparse)
 
 
 def _balanced_join(
-    left: DataFrame, right: DataFrame, on: list[str], how: str, equals: str = "<=>", hot: HotKeys | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    how: str,
+    equals: str = "<=>",
+    hot: HotKeys | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """Broadcast or salt."""
     if fits_broadcast(right):
         return _join(left, F.broadcast(right), on, how, equals)
+    if sparse:
+        candidates, others = sift(left, right, on)
+        joined = _balanced_join(materialize(candidates), right, on, how, equals, hot)
+        return joined if how == "left_semi" else joined.unionByName(others, allowMissingColumns=True)
     if hot is None:
         hot = hot_keys(left, on)
     if not hot:

@@ -44,8 +44,8 @@ def replace_grains(stored: DataFrame, incoming: DataFrame, cleared: DataFrame |
     if cleared is None:
         contested = matching(stored, incoming, FACT_KEYS)
     else:
-        others = not_matching(stored, cleared, cleared.columns)
-        contested = matching(stored, cleared, cleared.columns).unionByName(matching(others, incoming, FACT_KEYS))
+        others = not_matching(matching(stored, incoming, FACT_KEYS, sparse=True), cleared, cleared.columns)
+        contested = matching(stored, cleared, cleared.columns, sparse=True).unionByName(others)
     copies = _both_sides(contested, incoming).groupBy(*FACT_KEYS, PERIOD, *MEASURES)
     balance = copies.agg(F.count_if("is_stored").alias("before"), F.count_if(~F.col("is_stored")).alias("after"))
     grains = balance.groupBy(*FACT_KEYS, PERIOD).agg(

@@ -8,15 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlot.functions.dates import delivery_then_day, has_valid_date_id
+from starlot.functions.dates import delivery_rank, delivery_then_day, has_valid_date_id
 from starlot.operators.dimensions import latest_members, relabel
-from starlot.operators.facts import keep_latest_delivery
+from starlot.operators.facts import keep_latest_delivery, with_keys, with_members
 from starlot.operators.joins import lookup, matching, not_matching
 from starlot.operators.silver import refine
-from starlot.plans.dimensions import highest_key, upsert_dimensions
+from starlot.plans.dimensions import highest_key, key_maps, upsert_dimensions
 from starlot.plans.facts import keyed_facts, replace_facts, upsert_facts
 from starlot.plans.quarantine import quarantine_batch
-from starlot.plans.star import read_star
 from starlot.schemas import BRANCH, DEALER, DIMENSIONS, FACT_KEYS, GRAIN, LINEAGE, REFINED_SALES, Dimension, schema
 from starlot.session import concurrently, for_each
 from starlot.sources.dataset import Dataset
@@ -78,7 +77,7 @@ def withdraw_delivery(warehouse: Warehouse, delivery_no: int) -> None:
     if not warehouse.facts.has_batch(undone):
         highest = for_each(warehouse.spark, DIMENSIONS, partial(highest_key, warehouse))
         warehouse.facts.amend({}, highest_keys={dimension.key: key for dimension, key in highest.items()})
-        restored = keep_latest_delivery(materialize(matching(remaining, gone, GRAIN)), GRAIN)
+        restored = keep_latest_delivery(materialize(matching(remaining, gone, GRAIN, sparse=True)), GRAIN)
         replace_facts(warehouse, restored, materialize(keyed_facts(warehouse, gone).select(*FACT_KEYS, PERIOD)), undone)
 
     def restore_members(dimension: Dimension) -> None:
@@ -92,6 +91,14 @@ def withdraw_delivery(warehouse: Warehouse, delivery_no: int) -> None:
     for_each(warehouse.spark, DIMENSIONS, restore_members)
 
 
+def _restored_grains(warehouse: Warehouse, delivery_no: int) -> DataFrame:
+    """The keys of the grains that a withdrawn delivery had and that only earlier batches still have."""
+    gone = withdrawn_sales_table(warehouse).read([delivery_batch(delivery_no)])
+    remaining = matching(warehouse.silver.read().select(*GRAIN, "delivery_no"), gone, GRAIN, sparse=True)
+    grains = remaining.groupBy(GRAIN).agg((F.max(delivery_rank()) < delivery_no).alias("restored")).where("restored")
+    return materialize(with_keys(materialize(grains), key_maps(warehouse)).select(*FACT_KEYS, "restored"))
+
+
 def star_delivery_rollback(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_no: int = 3
 ) -> DataFrame:
@@ -103,9 +110,8 @@ def star_delivery_rollback(
     load_backlog(warehouse, deliveries(data.sales(), data.increments()))
     withdraw_delivery(warehouse, delivery_no)
 
-    grains = withdrawn_sales_table(warehouse).read([delivery_batch(delivery_no)]).select(GRAIN).distinct()
-    later = warehouse.silver.read().where(F.col("delivery_no") > delivery_no)
-    restored = materialize(not_matching(grains, later, GRAIN).withColumn("restored", F.lit(True)))
-    facts = lookup(read_star(warehouse), restored, GRAIN).fillna({"restored": False})
+    marked = lookup(warehouse.facts.read_by_name(), _restored_grains(warehouse, delivery_no), FACT_KEYS, sparse=True)
+    dimensions = {dimension: table.read_by_name() for dimension, table in warehouse.dimensions.items()}
+    facts = with_members(marked, dimensions).fillna({"restored": False})
     members = [*BRANCH.attributes, *DEALER.attributes, "date_id", "model_id"]
     return facts.select(*members, "revenue", "units_sold", "restored")

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -47,6 +48,14 @@ def sale(**changes) -> dict:
     return ORDINARY_SALE | changes
 
 
+def distinct_sales(count: int) -> list[dict]:
+    """Sales of few members, each with a grain of its own and its place in the list as revenue."""
+    return [
+        sale(branch_id=f"BR{n % 20}", dealer_id=f"DLR{n // 20 % 20}", date_id=f"DT{100 + n // 400:05d}", revenue=n)
+        for n in range(count)
+    ]
+
+
 def arrow_table(records: Iterable[dict | tuple], schema: StructType) -> pa.Table:
     named = [record if isinstance(record, dict) else dict(zip(schema.names, record)) for record in records]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
@@ -106,6 +115,23 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended, the list holds the number of rows that each of its stages wrote to a shuffle."""
+    context, tag, counts = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        if context.statusTracker().getStageInfo(stage):
+            counts.append(status.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 def assert_agrees_with_sql(result: DataFrame, job: Job, data_dir: Path | str) -> None:
     """The result has the types and rows that the job's SQL gives, in the columns that it states."""
     expected = query(data_dir, check_sql(job))

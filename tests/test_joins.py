@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starlot.operators import sizes
+from starlot.operators import sieve, sizes
 from starlot.operators.joins import lookup, lookup_each, matching, not_matching, possibly_matching, side_by_side
 from starlot.schemas import INT, TEXT, schema
 from tests.support import NO_BROADCAST, frame, in_order, plan_of, rows, settings
@@ -50,6 +50,15 @@ def test_matching_and_not_matching_divide_the_rows(strategy, left, right):
     assert rows(not_matching(left, repeated, KEY)) == in_order(each for each in RECORDS if each[:2] not in TABLE)
 
 
+@pytest.mark.parametrize("bits_per_key", [1, 4])
+def test_sparse_joins_are_exact_even_if_the_sieve_is_full(strategy, spark, left, right, monkeypatch, bits_per_key):
+    monkeypatch.setattr(sieve, "MOST_WORDS", 1)
+    monkeypatch.setattr(sieve, "BITS_PER_KEY", bits_per_key)
+    table = right.unionByName(frame(spark, [("filler", number, None) for number in range(60)], RIGHT))
+    assert rows(lookup(left, table, KEY, sparse=True)) == in_order((*each, TABLE.get(each[:2])) for each in RECORDS)
+    assert rows(matching(left, table, KEY, sparse=True)) == in_order(each for each in RECORDS if each[:2] in TABLE)
+
+
 def test_the_cut_by_hash_loses_no_matching_row(strategy, left, right):
     assert rows(possibly_matching(left, right, KEY)) == in_order(each for each in RECORDS if each[:2] in TABLE)
 

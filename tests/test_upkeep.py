@@ -11,7 +11,19 @@ from starlot.plans.recovery import replay_quarantine
 from starlot.plans.rollback import star_delivery_rollback, withdraw_delivery
 from starlot.plans.tasks import TASKS, run_task
 from starlot.schemas import DEALER
-from tests.support import add_file, crash_at, frame, rows, sale, values, write_dataset
+from tests.support import (
+    NO_BROADCAST,
+    add_file,
+    crash_at,
+    distinct_sales,
+    frame,
+    rows,
+    sale,
+    settings,
+    shuffled_rows,
+    values,
+    write_dataset,
+)
 
 
 def dealers(warehouse) -> list[tuple]:
@@ -65,6 +77,17 @@ def test_a_withdrawal_restores_sales_and_names_wherever_it_stops(spark, tmp_path
     assert dealers(warehouse)[1][1] > max(key for _, key in keys)
 
 
+def test_a_withdrawal_does_not_shuffle_the_sales_of_other_grains(spark, tmp_path, output_dir, warehouse):
+    history = [*distinct_sales(4000), sale(date_id="DT00900", revenue=4000)]
+    faulty = [sale(date_id="DT00900", revenue=-1, delivery_no=1)]
+    data_dir = write_dataset(tmp_path / "source", car_sales=history, car_sales_increments=faulty)
+    star_delivery_rollback(spark, data_dir, output_dir, delivery_no=9)
+    with settings(spark, NO_BROADCAST), shuffled_rows(spark) as shuffled:
+        withdraw_delivery(warehouse, 1)
+    assert max(shuffled) < len(history) / 4
+    assert values(warehouse.facts.read(), "revenue") == list(range(4001))
+
+
 def test_a_replay_recovers_each_sale_once_through_stops_and_later_loads(spark, warehouse):
     undated = [sale(revenue=2, date_id=None, dealer_name="Zed")] * 2 + [sale(revenue=3, date_id="?", dealer_id="DLR2")]
     source = frame(spark, [sale(revenue=1), *undated, sale(revenue=4, date_id=None, sale_day=9)])
