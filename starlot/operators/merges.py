@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from starlot.functions.dates import delivery_rank
 from starlot.functions.sales import row_count
 from starlot.operators.joins import lookup, matching, not_matching
-from starlot.operators.sizes import fits_broadcast
+from starlot.operators.sieve import sift
+from starlot.operators.sizes import estimated_bytes, fits_broadcast
 from starlot.schemas import FACT_KEYS, MEASURES
 from starlot.storage.periods import PERIOD, periods_of
 from starlot.storage.scratch import materialize
@@ -42,16 +43,21 @@ def replace_grains(stored: DataFrame, incoming: DataFrame, cleared: DataFrame |
     the stored rows that match it go even if their grain is not sent again.
     """
     if cleared is None:
-        contested = matching(stored, incoming, FACT_KEYS)
+        if _rivals_in_size(incoming, stored):
+            incoming = _without_unchanged_grains(stored, incoming)
+        contested, is_contested = _thinned(stored, incoming), "stored_rows > 0 AND sent_rows > 0"
     else:
         others = not_matching(matching(stored, incoming, FACT_KEYS, sparse=True), cleared, cleared.columns)
         contested = matching(stored, cleared, cleared.columns, sparse=True).unionByName(others)
+        is_contested = "stored_rows > 0"
     copies = _both_sides(contested, incoming).groupBy(*FACT_KEYS, PERIOD, *MEASURES)
     balance = copies.agg(F.count_if("is_stored").alias("before"), F.count_if(~F.col("is_stored")).alias("after"))
     grains = balance.groupBy(*FACT_KEYS, PERIOD).agg(
-        F.sum("before").alias("stored_rows"), F.expr("bool_or(before != after) AS changes")
+        F.sum("before").alias("stored_rows"),
+        F.sum("after").alias("sent_rows"),
+        F.expr("bool_or(before != after) AS changes"),
     )
-    verdicts = materialize(grains.where("stored_rows > 0").drop("stored_rows"))
+    verdicts = materialize(grains.where(is_contested).drop("stored_rows", "sent_rows"))
     return _dropping(verdicts, incoming, stored_go=F.col("changes"), incoming_go=~F.col("changes"))
 
 
@@ -98,8 +104,23 @@ def _both_sides(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _thinned(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows without those that match nothing, if that takes no shuffle of its own."""
-    return matching(stored, incoming, FACT_KEYS) if fits_broadcast(incoming) else stored
+    """The stored rows without those that match nothing, as far as they can be told without shuffling them."""
+    if fits_broadcast(incoming):
+        return matching(stored, incoming, FACT_KEYS)
+    return stored if _rivals_in_size(incoming, stored) else sift(stored, incoming, FACT_KEYS)[0]
+
+
+def _rivals_in_size(incoming: DataFrame, stored: DataFrame) -> bool:
+    """Whether a large load may hold most of the stored grains, as when all of Silver is merged again."""
+    return not fits_broadcast(incoming) and 2 * estimated_bytes(incoming) > estimated_bytes(stored)
+
+
+def _without_unchanged_grains(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rows of the grains that are new or differ. Equal rows cancel out in a single shuffle."""
+    surplus = F.sum(F.when(F.col("is_stored"), -1).otherwise(1)).alias("surplus")
+    balance = _both_sides(stored, incoming).groupBy(*FACT_KEYS, *MEASURES).agg(surplus)
+    differing = materialize(balance.where("surplus != 0").select(FACT_KEYS))
+    return materialize(matching(incoming, differing, FACT_KEYS, sparse=True))
 
 
 def _dropping(verdicts: DataFrame, incoming: DataFrame, stored_go: Column, incoming_go: Column) -> Revision:

@@ -39,6 +39,9 @@ WRITE_LANES = 5
 LEAST_FILE_ROWS, MOST_FILE_ROWS = 64_000, 5_000_000
 TYPICAL_ROW_BYTES = 20
 
+# Partitioned tables hold a row per sale and are written again and again, so a denser codec pays off.
+PARTITION_CODEC = "zstd"
+
 
 class Notes(TypedDict, total=False):
     """What loads remember about a table. It is published with the rows, so the two cannot get out of step."""
@@ -160,12 +163,12 @@ class Table:
         if self.partition_by == BATCH and batch is not None:
             name += f"/{BATCH}={batch}"
             rows = self._conform(rows.withColumn(BATCH, F.lit(batch)), schema).drop(BATCH)
-            _writer(rows, _rows_per_core(rows)).parquet(self._offstage / name)
+            _writer(rows, _rows_per_core(rows)).parquet(self._offstage / name, compression=PARTITION_CODEC)
             return {batch: [name]}
         # Rebalancing gives each partition few, evenly sized files and cuts a large lane into further tasks.
         salted = self._conform(rows, schema).withColumn("_lane", F.spark_partition_id() % lanes)
         balanced = salted.hint("rebalance", self.partition_by, "_lane").drop("_lane")
-        _writer(balanced).partitionBy(self.partition_by).parquet(self._offstage / name)
+        _writer(balanced).partitionBy(self.partition_by).parquet(self._offstage / name, compression=PARTITION_CODEC)
         prefix = f"{self.partition_by}="
         written = [child for child in self._offstage.children(name) if child.startswith(prefix)]
         return {child.removeprefix(prefix): [f"{name}/{child}"] for child in written}

@@ -6,11 +6,15 @@ import pytest
 
 from starlot import read_star, run_star
 from starlot.operators.frames import with_lineage
+from starlot.operators.merges import replace_grains
+from starlot.operators.silver import refine
 from starlot.plans.control import read_watermark
+from starlot.plans.facts import keyed_facts, merge_keyed_facts
 from starlot.plans.recovery import replay_quarantine
 from starlot.plans.rollback import star_delivery_rollback, withdraw_delivery
 from starlot.plans.tasks import TASKS, run_task
 from starlot.schemas import DEALER
+from starlot.storage.scratch import materialize
 from tests.support import (
     NO_BROADCAST,
     add_file,
@@ -30,6 +34,13 @@ def dealers(warehouse) -> list[tuple]:
     return rows(warehouse.dimensions[DEALER].read_by_name(), DEALER.id, DEALER.key)
 
 
+def rows_shuffled_by_merging(warehouse, sales: list[dict]) -> int:
+    facts = materialize(keyed_facts(warehouse, refine(frame(warehouse.spark, sales))))
+    with settings(warehouse.spark, NO_BROADCAST), shuffled_rows(warehouse.spark) as shuffled:
+        merge_keyed_facts(warehouse, facts, replace_grains)
+    return sum(shuffled)
+
+
 def test_tasks_change_their_own_table_and_keep_facts_and_keys_in_step(spark, warehouse):
     tables = [warehouse.bronze, warehouse.silver, *warehouse.dimensions.values(), warehouse.facts]
 
@@ -57,6 +68,13 @@ def test_tasks_change_their_own_table_and_keep_facts_and_keys_in_step(spark, war
     assert dealers(warehouse)[:1] != first_keys
 
 
+def test_merging_all_sales_again_shuffles_each_side_once(spark, warehouse):
+    history = distinct_sales(4000)
+    run_star(frame(spark, history), warehouse)
+    assert rows_shuffled_by_merging(warehouse, [*history[1:], history[-1]]) < 3.5 * len(history)
+    assert values(warehouse.facts.read(), "revenue") == [*range(4000), 3999]
+
+
 def test_a_withdrawal_restores_sales_and_names_wherever_it_stops(spark, tmp_path, output_dir, warehouse):
     faults = [{"dealer_name": "Wrong"}, {"dealer_id": "Ghost"}, {"model_id": "Other"}]
     increments = [sale(delivery_no=2, revenue=revenue, **fault) for revenue, fault in enumerate(faults, start=20)]
