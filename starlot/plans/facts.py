@@ -20,16 +20,17 @@ from starlot.operators.facts import (
 from starlot.operators.frames import empty_frame, union_all, with_lineage
 from starlot.operators.joins import matching, not_matching
 from starlot.operators.merges import MergeRule, Revision, replace_earlier_deliveries, replace_grains, update_or_insert
+from starlot.operators.sieve import sift
 from starlot.operators.silver import refine
-from starlot.operators.sizes import fits_broadcast
+from starlot.operators.sizes import estimated_bytes, fits_broadcast
 from starlot.plans.adoption import adopt_gold, adopt_stored_star
 from starlot.plans.dimensions import key_maps, upsert_dimensions
 from starlot.schemas import BOOKING_DATE, DELIVERY, FACT_KEYS, FACTS, GRAIN, LINEAGE, MEASURES, REFINED_SALES, schema
 from starlot.session import concurrently
 from starlot.sources.dataset import Dataset
-from starlot.storage.periods import MOST_PERIOD_FOLDERS, PERIOD, UNDATED, period, periods_of
+from starlot.storage.periods import MOST_PERIOD_FILES, MOST_PERIOD_FOLDERS, PERIOD, UNDATED, period, periods_of
 from starlot.storage.scratch import materialize, scratch_scope
-from starlot.storage.table import Table
+from starlot.storage.table import SMALL_TASK_BYTES, Table
 from starlot.storage.warehouse import Warehouse
 
 
@@ -61,7 +62,7 @@ def merge_keyed_facts(
     changes a stored row are rewritten; elsewhere the new rows are put beside the stored files, until a period has
     more than ``MOST_PERIOD_FOLDERS``. So the calendar, not the number of loads, bounds what a reader has to list.
     """
-    table, rewritten = warehouse.facts, []
+    table, rewritten, carried = warehouse.facts, [], None
     with scratch_scope(warehouse.spark):
         rows, reviewed = facts.select(table.schema.names), set()
         if table.version.folders:
@@ -69,12 +70,31 @@ def merge_keyed_facts(
             reviewed = table.version.folders.keys() & {*periods_of(rows), *also_review}
         if reviewed:
             is_reviewed = F.expr(f"{PERIOD} IN ({', '.join(reviewed)})")
-            rewritten, revise, added, _ = rule(table.read(reviewed), rows.where(is_reviewed))
-            rows = union_all([rows.where(~is_reviewed), added, revise(table.read(rewritten))])
-        table.amend(table.stage(rows), batch, replacing=rewritten, period_days=warehouse.period_days())
+            revision = rule(table.read_in_small_tasks(reviewed), rows.where(is_reviewed))
+            rewritten, (moved, carried) = revision.periods, _revised_rows(table, revision)
+            rows = union_all([rows.where(~is_reviewed), revision.added, moved])
+        staged = table.stage(rows, carried=carried)
+        table.amend(staged, batch, replacing=rewritten, period_days=warehouse.period_days())
     table.compact(MOST_PERIOD_FOLDERS)
 
 
+def _revised_rows(table: Table, revision: Revision) -> tuple[DataFrame, DataFrame | None]:
+    """What stays of the rewritten periods: the rows to be dealt out anew, and those to be copied from file to file.
+
+    A few corrections can touch every period. Only if those are small or lie in many small files are all rows dealt out.
+    """
+    stored = table.read_in_small_tasks(revision.periods)
+    if not revision.periods:
+        return stored, None
+    most_files = MOST_PERIOD_FILES * len(revision.periods) + estimated_bytes(stored) // SMALL_TASK_BYTES
+    if fits_broadcast(stored) or len(stored.inputFiles()) > most_files:
+        return revision.revise(stored), None
+    if fits_broadcast(revision.grains):
+        return empty_frame(table.spark, table.schema), revision.revise(stored)
+    candidates, others = sift(stored, revision.grains, FACT_KEYS)
+    return revision.revise(materialize(candidates)), others
+
+
 def upsert_facts(
     warehouse: Warehouse,
     silver: DataFrame,

@@ -30,6 +30,7 @@ SETTINGS = {
 }
 
 MAX_CONCURRENT_STEPS = 8
+MOST_SPLIT_FILES = 128
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -38,6 +39,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_small_splits(spark: SparkSession, split_bytes: int) -> SparkSession:
+    """A session with the settings of ``spark``, except that its file scans give no task more than ``split_bytes``."""
+    twin = spark.newSession()
+    for name, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        twin.conf.set(name, value)
+    split_bytes = min(split_bytes, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    twin.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    twin.conf.set("spark.sql.files.openCostInBytes", split_bytes // MOST_SPLIT_FILES)
+    return twin
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that small jobs fill the cores that large ones leave idle.
 

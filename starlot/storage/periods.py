@@ -16,6 +16,9 @@ DEFAULT_PERIOD_DAYS = 28
 # A period that frequent loads have spread over more folders is gathered into one. Daily loads stay below this.
 MOST_PERIOD_FOLDERS = 64
 
+# Periods that are rewritten anyway are gathered too, once they have more small files than this on average.
+MOST_PERIOD_FILES = 64
+
 
 def period(days: int) -> Column:
     """The period of ``date_id`` when periods are ``days`` long; ``UNDATED`` for a null or invalid id."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from threading import Lock
 from typing import Any, TypedDict
 from uuid import uuid4
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from starlot.operators.frames import empty_frame
 from starlot.operators.sizes import estimated_bytes
-from starlot.session import for_each
+from starlot.session import for_each, with_small_splits
 from starlot.storage import batch_names
 from starlot.storage.catalog import WHOLE_TABLE, WRITE, CatalogEntry, Folders, all_of
 from starlot.storage.files import Folder
@@ -42,6 +43,9 @@ TYPICAL_ROW_BYTES = 20
 # Partitioned tables hold a row per sale and are written again and again, so a denser codec pays off.
 PARTITION_CODEC = "zstd"
 
+# Rows take about seven times their stored size in memory. A task can sort or group this much without spilling.
+SMALL_TASK_BYTES = 32 << 20
+
 
 class Notes(TypedDict, total=False):
     """What loads remember about a table. It is published with the rows, so the two cannot get out of step."""
@@ -105,6 +109,12 @@ class Table:
             _, rows = self._last_read = version.number, self.read_folders(version.folders)
         return rows
 
+    def read_in_small_tasks(self, partitions: Iterable[str]) -> DataFrame:
+        """``read`` for steps that sort or group all rows of a task, none of which gets over ``SMALL_TASK_BYTES``."""
+        twin = type(self)(self._small_task_session, self.name, self.folder.uri, self.schema, self.partition_by)
+        # The union belongs to this table's session, while the scan keeps the splits of the other.
+        return empty_frame(self.spark, self.schema).unionByName(twin.read(partitions))
+
     def read_by_name(self) -> DataFrame:
         """The table as any other user of the catalog sees it. A table that was never written has no rows."""
         self.register()
@@ -152,9 +162,19 @@ class Table:
             self.amend(self.stage(self.read(scattered)), replacing=scattered)
 
     def stage(
-        self, rows: DataFrame, batch: str | None = None, schema: StructType | None = None, lanes: int = WRITE_LANES
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        schema: StructType | None = None,
+        lanes: int = WRITE_LANES,
+        carried: DataFrame | None = None,
     ) -> Folders:
-        """Write rows to a new folder without making them live. A wider ``schema`` keeps extra columns in the files."""
+        """Write rows to a new folder without making them live. A wider ``schema`` keeps extra columns in the files.
+
+        ``carried`` are further rows that come straight from the table's partitions, and so need no shuffle.
+        """
+        if carried is not None and (self.partition_by is None or batch is not None):
+            raise ValueError(f"Rows of {self.name} can only be carried over into their own partitions")
         name = f"{WRITE}=v{self.version.number + 1}-{uuid4().hex[:12]}"
         schema = schema or self.schema
         if self.partition_by is None:
@@ -168,6 +188,8 @@ class Table:
         # Rebalancing gives each partition few, evenly sized files and cuts a large lane into further tasks.
         salted = self._conform(rows, schema).withColumn("_lane", F.spark_partition_id() % lanes)
         balanced = salted.hint("rebalance", self.partition_by, "_lane").drop("_lane")
+        if carried is not None:
+            balanced = balanced.unionByName(self._conform(carried, schema))
         _writer(balanced).partitionBy(self.partition_by).parquet(self._offstage / name, compression=PARTITION_CODEC)
         prefix = f"{self.partition_by}="
         written = [child for child in self._offstage.children(name) if child.startswith(prefix)]
@@ -204,6 +226,10 @@ class Table:
             unused += partitions - live if partitions & live else [write]
         return [self._offstage / name for name in sorted(unused)]
 
+    @cached_property
+    def _small_task_session(self) -> SparkSession:
+        return with_small_splits(self.spark, SMALL_TASK_BYTES)
+
     def _stored_version(self, number: int) -> Version:
         """Older version files name a partition's one folder without a list."""
         stored = json.loads(self.folder.read_text(_version_file(number)))

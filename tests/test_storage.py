@@ -110,6 +110,15 @@ def test_one_large_partition_is_written_by_several_tasks(spark, warehouse):
     assert 1 < len(table.read().inputFiles()) <= WRITE_LANES
 
 
+def test_a_read_in_small_tasks_is_whole_and_leaves_other_reads_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starlot.storage.table.SMALL_TASK_BYTES", 1000)
+    table = warehouse.table("gold", "numbers", NUMBERS, PERIOD)
+    table.overwrite(spark.range(20_000).withColumn(PERIOD, F.lit(1)))
+    stored = table.read_in_small_tasks(["1"])
+    assert stored.rdd.getNumPartitions() > 10 > table.read().rdd.getNumPartitions()
+    assert values(stored, "id") == list(range(20_000))
+
+
 def test_rows_of_another_type_are_refused(spark, warehouse):
     with pytest.raises(TypeError, match="id:bigint"):
         warehouse.table("gold", "numbers", NUMBERS).overwrite(spark.range(1).selectExpr("string(id) AS id"))

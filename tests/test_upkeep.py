@@ -71,10 +71,18 @@ def test_tasks_change_their_own_table_and_keep_facts_and_keys_in_step(spark, war
 def test_merging_all_sales_again_shuffles_each_side_once(spark, warehouse):
     history = distinct_sales(4000)
     run_star(frame(spark, history), warehouse)
-    assert rows_shuffled_by_merging(warehouse, [*history[1:], history[-1]]) < 3.5 * len(history)
+    assert rows_shuffled_by_merging(warehouse, [*history[1:], history[-1]]) < 2.5 * len(history)
     assert values(warehouse.facts.read(), "revenue") == [*range(4000), 3999]
 
 
+def test_corrections_do_not_shuffle_the_other_facts_of_their_periods(spark, warehouse):
+    history = distinct_sales(8000)
+    run_star(frame(spark, history), warehouse)
+    corrections = [history[0] | {"revenue": -1}, history[-1] | {"revenue": 8000}]
+    assert rows_shuffled_by_merging(warehouse, corrections) < len(history) / 10
+    assert values(warehouse.facts.read_by_name(), "revenue") == [-1, *range(1, 7999), 8000]
+
+
 def test_a_withdrawal_restores_sales_and_names_wherever_it_stops(spark, tmp_path, output_dir, warehouse):
     faults = [{"dealer_name": "Wrong"}, {"dealer_id": "Ghost"}, {"model_id": "Other"}]
     increments = [sale(delivery_no=2, revenue=revenue, **fault) for revenue, fault in enumerate(faults, start=20)]
