@@ -22,7 +22,7 @@ from starlot.llm.arrays import from_binary, offsets_of, to_binary
 from starlot.llm.documents import id_and_text
 from starlot.llm.huffman import CanonicalCode, block_sizes, code_lengths
 from starlot.llm.shared_files import open_file, publishing
-from starlot.llm.tasks import map_batches, map_texts, spread, text_slices
+from starlot.llm.tasks import map_batches, spread, text_slices
 from starlot.llm.token_format import CHECKPOINT, TokenFile, write_token_file
 from starlot.llm.tokens import broadcast_tokenizer, encoder_for
 from starlot.operators.running import running_totals
@@ -33,6 +33,9 @@ from starlot.storage.scratch import materialize, scratch_scope
 _MANIFEST = "file_name string, start long, n_tokens long"
 _BLOCKS_PER_READ = 2048
 
+# A row holds either a document, or how often one task has seen an id.
+_TOKENIZED = "doc_id long, ids binary, id long, count long"
+
 
 def write_token_files(
     docs: DataFrame,
@@ -61,8 +64,10 @@ def write_token_files(
 
     with scratch_scope(spark):
         tokenize = partial(_tokenize, tokenizer=tokenizer, end_id=end_id, vocabulary=vocabulary)
-        tokenized = materialize(map_texts(id_and_text(docs), tokenize, "doc_id long, ids binary"), compression="zstd")
-        counts = _count_ids(tokenized, vocabulary)
+        # Narrow ids shrink too little to repay compressing them for a single reading.
+        staged = materialize(map_batches(id_and_text(docs), tokenize, _TOKENIZED), compression="none")
+        tokenized = staged.where(F.isnull("id")).select("doc_id", "ids")
+        counts = _count_ids(staged.where(F.isnotnull("id")), vocabulary)
         lengths = code_lengths(counts, max_code_bits)
 
         n_files = max(shuffle_partitions(docs), ceil(counts @ lengths / 8 / file_bytes))
@@ -91,21 +96,24 @@ def _id_type(vocabulary: int) -> np.dtype:
     return np.min_scalar_type(vocabulary - 1)
 
 
-def _tokenize(docs: pa.RecordBatch, tokenizer: Broadcast, end_id: int, vocabulary: int) -> pa.RecordBatch:
-    ids, offsets = encoder_for(tokenizer.value).encode(docs["text"], end_id)
-    return pa.record_batch({"doc_id": docs["doc_id"], "ids": to_binary(ids.astype(_id_type(vocabulary)), offsets)})
-
-
-def _count_ids(tokenized: DataFrame, vocabulary: int) -> np.ndarray:
-    """How often each id occurs in the whole corpus. Each task adds up its own share first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(vocabulary, np.int64)
-        for batch in text_slices(batches, "ids"):
-            seen += np.bincount(from_binary(batch["ids"], _id_type(vocabulary))[0], minlength=vocabulary)
-        yield pa.record_batch({"id": np.flatnonzero(seen), "count": seen[seen > 0]})
-
-    totals = map_batches(tokenized.select("ids"), count, "id long, count long").groupBy("id").sum("count").toArrow()
+def _tokenize(
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, vocabulary: int
+) -> Iterator[pa.RecordBatch]:
+    """A task's documents as ids and then its counts of them, which saves a pass over all ids."""
+    encoder, seen = encoder_for(tokenizer.value), np.zeros(vocabulary, np.int64)
+    for docs in text_slices(batches):
+        ids, offsets = encoder.encode(docs["text"], end_id)
+        seen += np.bincount(ids, minlength=vocabulary)
+        narrow, nulls = to_binary(ids.astype(_id_type(vocabulary)), offsets), pa.nulls(len(docs), pa.int64())
+        yield pa.record_batch({"doc_id": docs["doc_id"], "ids": narrow, "id": nulls, "count": nulls})
+    used = np.flatnonzero(seen)
+    no_documents = {"doc_id": pa.nulls(len(used), pa.int64()), "ids": pa.nulls(len(used), pa.binary())}
+    yield pa.record_batch(no_documents | {"id": used, "count": seen[used]})
+
+
+def _count_ids(task_counts: DataFrame, vocabulary: int) -> np.ndarray:
+    """How often each id occurs in the whole corpus."""
+    totals = task_counts.groupBy("id").sum("count").toArrow()
     counts = np.zeros(vocabulary, np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     return counts

@@ -61,6 +61,22 @@ def test_odd_rows_survive_the_round_trip(spark, output_dir, records):
     assert [row[0] for row in found] == offsets_of([row[1] for row in found])[:-1].tolist()
 
 
+def test_the_code_fits_the_counts_of_all_tasks_without_a_pass_to_count(spark, output_dir, monkeypatch):
+    texts = [f"lot {number} " * number for number in range(40)]
+    docs, passes = documents(spark, enumerate(texts)).repartition(3), []
+    map_in_arrow = type(docs).mapInArrow
+
+    def counted(*arguments):
+        passes.append(arguments)
+        return map_in_arrow(*arguments)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
+    write_token_files(docs, tokenizer_path(STORAGE_TOKENIZER), output_dir)
+    assert len(passes) == 3
+    lengths = code_lengths(np.bincount(np.concatenate(library_ids(texts))), 18)
+    assert {lengths.tobytes() in file.read_bytes() for file in Path(output_dir).glob("*.tokens")} == {True}
+
+
 @pytest.mark.parametrize("max_bits", [3, 4, 5])
 def test_code_lengths_are_the_best_within_the_limit(max_bits):
     counts = np.array([1, 50, 2, 21, 4, 9])
