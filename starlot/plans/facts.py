star_delivery_runs: stop re-reading the history for every delivery

Symptom: A few corrections touch nearly every period, so each delivery read the fact table twice and wrote it again. Each of its steps also searched the whole increments table.
Evidence: On 31,000 sales the job read 662,465 rows: 167,698 from its own facts and 222,000 in 37 scans of the increments.
Fix: Copy each pending delivery out once and look ahead at its grains. A new fact table keeps the history that no delivery sends again in folders that the following merges neither read nor rewrite.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1812 -> 1355 s, shuffle 3.48 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 8.50 -> 4.55 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 371 -> 341 MB; at 6 GB of input CPU 7492 -> 6212 s, shuffle 39.82 -> 37.88 GB, spill 0.00 -> 0.00 GB, read 50.95 -> 28.75 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1671 -> 1450 s, shuffle 3.53 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 4.49 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 373 -> 340 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,7 @@ from starlot.plans.dimensions import key_maps, upsert_dimensions
 from starlot.schemas import BOOKING_DATE, DELIVERY, FACT_KEYS, FACTS, GRAIN, LINEAGE, MEASURES, REFINED_SALES, schema
 from starlot.session import concurrently
 from starlot.sources.dataset import Dataset
+from starlot.storage.catalog import all_of, combined, write_of
 from starlot.storage.periods import MOST_PERIOD_FILES, MOST_PERIOD_FOLDERS, PERIOD, UNDATED, period, periods_of
 from starlot.storage.scratch import materialize, scratch_scope
 from starlot.storage.table import SMALL_TASK_BYTES, Table
@@ -54,13 +55,20 @@ def keyed_facts(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
 
 
 def merge_keyed_facts(
-    warehouse: Warehouse, facts: DataFrame, rule: MergeRule, batch: str | None = None, also_review: Iterable[str] = ()
+    warehouse: Warehouse,
+    facts: DataFrame,
+    rule: MergeRule,
+    batch: str | None = None,
+    also_review: Iterable[str] = (),
+    settled: Collection[str] = (),
 ) -> None:
     """Merge the result of ``keyed_facts`` into the fact table by ``rule``, creating the table if it is missing.
 
     The rule is shown the stored periods that the rows fall in, and those in ``also_review``. Only periods in which it
     changes a stored row are rewritten; elsewhere the new rows are put beside the stored files, until a period has
     more than ``MOST_PERIOD_FOLDERS``. So the calendar, not the number of loads, bounds what a reader has to list.
+
+    ``settled`` names earlier writes that are known to share no grain with the rows. They are neither read nor copied.
     """
     table, rewritten, carried = warehouse.facts, [], None
     with scratch_scope(warehouse.spark):
@@ -70,20 +78,20 @@ def merge_keyed_facts(
             reviewed = table.version.folders.keys() & {*periods_of(rows), *also_review}
         if reviewed:
             is_reviewed = F.expr(f"{PERIOD} IN ({', '.join(reviewed)})")
-            revision = rule(table.read_in_small_tasks(reviewed), rows.where(is_reviewed))
-            rewritten, (moved, carried) = revision.periods, _revised_rows(table, revision)
+            revision = rule(table.read_in_small_tasks(reviewed, settled), rows.where(is_reviewed))
+            rewritten, (moved, carried) = revision.periods, _revised_rows(table, revision, settled)
             rows = union_all([rows.where(~is_reviewed), revision.added, moved])
-        staged = table.stage(rows, carried=carried)
-        table.amend(staged, batch, replacing=rewritten, period_days=warehouse.period_days())
+        folders = combined(table.folders_from(settled, rewritten), table.stage(rows, carried=carried))
+        table.amend(folders, batch, replacing=rewritten, period_days=warehouse.period_days())
     table.compact(MOST_PERIOD_FOLDERS)
 
 
-def _revised_rows(table: Table, revision: Revision) -> tuple[DataFrame, DataFrame | None]:
+def _revised_rows(table: Table, revision: Revision, settled: Collection[str]) -> tuple[DataFrame, DataFrame | None]:
     """What stays of the rewritten periods: the rows to be dealt out anew, and those to be copied from file to file.
 
     A few corrections can touch every period. Only if those are small or lie in many small files are all rows dealt out.
     """
-    stored = table.read_in_small_tasks(revision.periods)
+    stored = table.read_in_small_tasks(revision.periods, settled)
     if not revision.periods:
         return stored, None
     most_files = MOST_PERIOD_FILES * len(revision.periods) + estimated_bytes(stored) // SMALL_TASK_BYTES
@@ -102,10 +110,30 @@ def upsert_facts(
     *,
     again: bool = False,
     rule: MergeRule = replace_grains,
+    settled: Collection[str] = (),
 ) -> None:
     """Merge refined sales into the facts. A ``batch`` that was taken in is skipped, unless it is wanted ``again``."""
     if again or not warehouse.facts.has_batch(batch):
-        merge_keyed_facts(warehouse, keyed_facts(warehouse, silver), rule, batch)
+        merge_keyed_facts(warehouse, keyed_facts(warehouse, silver), rule, batch, settled=settled)
+
+
+def start_facts(warehouse: Warehouse, silver: DataFrame, batch: str, upcoming: Iterable[DataFrame]) -> set[str]:
+    """Create the fact table from refined sales, laid out for the ``upcoming`` batches that are to be merged into it.
+
+    A few corrections can touch every period. So the sales whose grain may be sent again get folders of their own,
+    and the write that holds all others is returned: it is ``settled`` for the merges of these batches, and no others.
+    """
+    table, days = warehouse.facts, warehouse.dimensions[BOOKING_DATE].read()
+    with scratch_scope(warehouse.spark):
+        backdated = materialize(matching(union_all(sales.select(GRAIN) for sales in upcoming), days, ["date_id"]))
+        candidates, others = sift(with_lineage(silver).select(*GRAIN, *MEASURES, *DELIVERY.names), backdated, GRAIN)
+        settled, unsettled = concurrently(
+            warehouse.spark,
+            lambda: table.stage(keyed_facts(warehouse, others)),
+            lambda: table.stage(keyed_facts(warehouse, materialize(candidates))),
+        )
+    table.amend(combined(settled, unsettled), batch, period_days=warehouse.period_days())
+    return set(map(write_of, all_of(settled)))
 
 
 def upsert_delivered_facts(warehouse: Warehouse, silver: DataFrame, batch: str) -> None:

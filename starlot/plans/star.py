@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from contextlib import suppress
+from dataclasses import replace
 from enum import Enum
 from functools import partial
 
@@ -23,7 +24,7 @@ from starlot.plans.adoption import adopt_stored_star, adopt_table
 from starlot.plans.bronze import append_window, load_pending, reload_all
 from starlot.plans.control import has_windows, loaded_through, rows_after, store_watermark, watermark_in, window_batch
 from starlot.plans.dimensions import facts_have_stale_keys, highest_key, upsert_dimensions
-from starlot.plans.facts import fact_rows, replace_days, upsert_facts
+from starlot.plans.facts import fact_rows, replace_days, start_facts, upsert_facts
 from starlot.plans.ingest import ingest_fetch, ingest_lines
 from starlot.plans.quarantine import quarantine_batch
 from starlot.plans.silver import update_silver
@@ -44,6 +45,7 @@ from starlot.sources.deliveries import Delivery, deliveries
 from starlot.sources.parquet_files import ParquetFiles
 from starlot.sources.sales import FrameSource, SalesSource, as_sales
 from starlot.storage.catalog import Folders
+from starlot.storage.scratch import materialize, scratch_scope
 from starlot.storage.warehouse import Feed, Warehouse
 
 
@@ -145,21 +147,39 @@ def load_deliveries(warehouse: Warehouse, batches: Iterable[Delivery]) -> None:
     """Upsert deliveries into Gold in order, however late their sales are: first the dimensions, then the facts.
 
     A delivery's rows replace the stored rows of their grains, and it is finished once the fact table records it.
-    Keys never change, so the facts of one delivery can be merged while the dimensions take in the next.
+    If the call creates that table, the first batch's sales that no later one sends again are written only once.
     """
     warehouse.claim_for(Feed.DELIVERIES)
+    pending = [delivery for delivery in batches if not warehouse.facts.has_batch(delivery.batch)]
+    with scratch_scope(warehouse.spark):
+        _upsert_in_order(warehouse, concurrently(warehouse.spark, *(partial(_set_apart, each) for each in pending)))
+
+
+def _set_apart(delivery: Delivery) -> Delivery:
+    """Copy a delivery out of the table it shares with the others, so that each step need not search for it there."""
+    return delivery if delivery.number is None else replace(delivery, rows=materialize(delivery.rows))
+
+
+def _upsert_in_order(warehouse: Warehouse, batches: list[Delivery]) -> None:
+    """Keys never change, so the facts of one delivery can be merged while the dimensions take in the next."""
+    refined = [refine(delivery.rows.where(has_valid_date_id())) for delivery in batches]
+    settled = set()
+
+    def merge_facts(silver: DataFrame, batch: str) -> None:
+        if warehouse.facts.exists() or len(batches) == 1:
+            upsert_facts(warehouse, silver, batch, settled=settled)
+        else:
+            settled.update(start_facts(warehouse, silver, batch, upcoming=refined[1:]))
+
     unmerged_facts = []
-    for delivery in batches:
-        if warehouse.facts.has_batch(delivery.batch):
-            continue
-        silver = refine(delivery.rows.where(has_valid_date_id()))
+    for delivery, silver in zip(batches, refined):
         concurrently(
             warehouse.spark,
             *unmerged_facts,
             partial(upsert_dimensions, warehouse, silver, delivery.batch),
             partial(quarantine_batch, warehouse, delivery.rows, delivery.batch),
         )
-        unmerged_facts = [partial(upsert_facts, warehouse, silver, delivery.batch)]
+        unmerged_facts = [partial(merge_facts, silver, delivery.batch)]
     concurrently(warehouse.spark, *unmerged_facts)
 
 

@@ -32,6 +32,15 @@ def all_of(folders: Folders) -> list[str]:
     return [name for names in folders.values() for name in names]
 
 
+def combined(first: Folders, second: Folders) -> Folders:
+    return {partition: first.get(partition, []) + second.get(partition, []) for partition in first | second}
+
+
+def write_of(folder: str) -> str:
+    """The id of the write that made a folder."""
+    return folder.partition("/")[0].removeprefix(f"{WRITE}=")
+
+
 class CatalogEntry:
     """The name ``schema.table``. Its schema is created, in the parent folder, if it is absent."""
 

@@ -11,7 +11,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 from threading import Lock
@@ -20,13 +20,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starlot.operators.frames import empty_frame
 from starlot.operators.sizes import estimated_bytes
 from starlot.session import for_each, with_small_splits
 from starlot.storage import batch_names
-from starlot.storage.catalog import WHOLE_TABLE, WRITE, CatalogEntry, Folders, all_of
+from starlot.storage.catalog import WHOLE_TABLE, WRITE, CatalogEntry, Folders, all_of, write_of
 from starlot.storage.files import Folder
 
 # Partition column of tables that grow by appends: the name of the batch that brought a row.
@@ -109,11 +109,21 @@ class Table:
             _, rows = self._last_read = version.number, self.read_folders(version.folders)
         return rows
 
-    def read_in_small_tasks(self, partitions: Iterable[str]) -> DataFrame:
-        """``read`` for steps that sort or group all rows of a task, none of which gets over ``SMALL_TASK_BYTES``."""
+    def read_in_small_tasks(self, partitions: Iterable[str], skipping: Collection[str] = ()) -> DataFrame:
+        """``read`` for steps that sort or group all rows of a task, none of which gets over ``SMALL_TASK_BYTES``.
+
+        The files of the writes in ``skipping`` are not opened, though they count towards the estimated size.
+        """
         twin = type(self)(self._small_task_session, self.name, self.folder.uri, self.schema, self.partition_by)
+        rows = twin._read_without(partitions, skipping) if skipping else twin.read(partitions)
         # The union belongs to this table's session, while the scan keeps the splits of the other.
-        return empty_frame(self.spark, self.schema).unionByName(twin.read(partitions))
+        return empty_frame(self.spark, self.schema).unionByName(rows)
+
+    def folders_from(self, writes: Collection[str], partitions: Iterable[str]) -> Folders:
+        """The live folders that these writes have in these partitions."""
+        live = self.version.folders
+        found = {each: [name for name in live.get(each, []) if write_of(name) in writes] for each in partitions}
+        return {partition: names for partition, names in found.items() if names}
 
     def read_by_name(self) -> DataFrame:
         """The table as any other user of the catalog sees it. A table that was never written has no rows."""
@@ -230,6 +240,11 @@ class Table:
     def _small_task_session(self) -> SparkSession:
         return with_small_splits(self.spark, SMALL_TASK_BYTES)
 
+    def _read_without(self, partitions: Iterable[str], writes: Collection[str]) -> DataFrame:
+        live, columns = self.version.folders, StructType([*self.schema, StructField(WRITE, StringType())])
+        rows = self.read_folders({each: live[each] for each in partitions if each in live}, columns)
+        return rows.where(~F.col(WRITE).isin(*writes)).drop(WRITE)
+
     def _stored_version(self, number: int) -> Version:
         """Older version files name a partition's one folder without a list."""
         stored = json.loads(self.folder.read_text(_version_file(number)))

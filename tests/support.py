@@ -115,9 +115,18 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """Once the block has ended, the list holds the number of rows that each of its stages wrote to a shuffle."""
+    return _counted_by_stage(spark, "shuffleWriteRecords")
+
+
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Once the block has ended, the list holds the number of rows that each of its stages read from files."""
+    return _counted_by_stage(spark, "inputRecords")
+
+
+@contextmanager
+def _counted_by_stage(spark: SparkSession, counter: str) -> Iterator[list[int]]:
     context, tag, counts = spark.sparkContext, uuid4().hex, []
     context.addJobTag(tag)
     try:
@@ -129,7 +138,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
     for stage in {stage for job in jobs for stage in job.stageIds}:
         if context.statusTracker().getStageInfo(stage):
-            counts.append(status.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+            counts.append(getattr(status.statusStore().lastStageAttempt(stage), counter)())
 
 
 def assert_agrees_with_sql(result: DataFrame, job: Job, data_dir: Path | str) -> None:
