star_delivery_runs: find changed members in fewer stages

Symptom: Every dimension upsert grouped the stored members by id although they were known to be unique, and then read its own changes back only to see whether there were any.
Evidence: On 31,000 sales these two steps were 48 of 428 stages, two for each of the 24 upserts.
Fix: Skip the grouping for a table that notes unique ids, as the key lookup already does; inherited tables keep it. Count the changes while they are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1812 -> 1355 s, shuffle 3.48 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 8.50 -> 4.55 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 371 -> 341 MB; at 6 GB of input CPU 7492 -> 6212 s, shuffle 39.82 -> 37.88 GB, spill 0.00 -> 0.00 GB, read 50.95 -> 28.75 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1671 -> 1450 s, shuffle 3.53 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 4.49 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 373 -> 340 MB.

@@ -101,13 +101,22 @@ def relabel(stored: DataFrame, members: DataFrame, dimension: Dimension) -> Data
     return lookup(stored, incoming, [dimension.id]).withColumn(dimension.label, label).drop("new_label", "is_sent")
 
 
-def classify_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Sort the ids of both sides into new, changed, unchanged and absent, as an upsert would find them."""
+def classify_members(
+    stored: DataFrame, members: DataFrame, dimension: Dimension, unique_ids: bool = False
+) -> DataFrame:
+    """Sort the ids of both sides into new, changed, unchanged and absent, as an upsert would find them.
+
+    Knowing that the stored rows have ``unique_ids`` saves the shuffle that groups them.
+    """
     # Wrapped in a struct, a null label compares like any value and differs from a missing row.
     label = F.struct(label_or_null(dimension).alias("text"))
-    held = stored.groupBy(dimension.id).agg(
-        F.min(dimension.key).alias("stored_key"), F.min(label).alias("least"), F.max(label).alias("greatest")
-    )
+    if unique_ids:
+        stored_key = F.col(dimension.key).alias("stored_key")
+        held = stored.select(dimension.id, stored_key, label.alias("least"), label.alias("greatest"))
+    else:
+        held = stored.groupBy(dimension.id).agg(
+            F.min(dimension.key).alias("stored_key"), F.min(label).alias("least"), F.max(label).alias("greatest")
+        )
     incoming = F.col("incoming")
     change_kind = (
         F.when(F.isnull("stored_key"), "new")
@@ -123,9 +132,10 @@ def classify_members(stored: DataFrame, members: DataFrame, dimension: Dimension
     )
 
 
-def changed_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+def changed_members(stored: DataFrame, members: DataFrame, dimension: Dimension, unique_ids: bool = False) -> DataFrame:
     """The members that an upsert has to write; each either ``is_new`` or has another label than is stored."""
-    changes = classify_members(stored, members, dimension).where(F.col("change_kind").isin("new", "changed"))
+    classified = classify_members(stored, members, dimension, unique_ids)
+    changes = classified.where(F.col("change_kind").isin("new", "changed"))
     columns = (F.col(name).alias(own) for name, own in zip(["member_id", "source_label"], dimension.attributes))
     return changes.select(*columns, (F.col("change_kind") == "new").alias("is_new"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starlot.functions.sales import row_count
@@ -62,12 +62,14 @@ def upsert_dimension(
     if not table.exists():
         table.overwrite(keys(members, dimension, highest_key(warehouse, dimension)), batch, unique_ids=True)
         return
+    changed = changed_members(table.read(), members, dimension, table.version.notes.get("unique_ids", False))
+    written = Observation()
     changes, above = concurrently(
         warehouse.spark,
-        lambda: materialize(changed_members(table.read(), members, dimension)),
+        lambda: materialize(changed.observe(written, row_count("changes"))),
         lambda: highest_key(warehouse, dimension),
     )
-    if not changes.isEmpty():
+    if written.get["changes"]:
         added = keys(changes.where("is_new").drop("is_new"), dimension, above)
         table.overwrite(relabel(table.read(), changes, dimension).unionByName(added), batch)
     elif batch is not None and not table.has_batch(batch):

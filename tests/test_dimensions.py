@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starlot.operators.dimensions import latest_members
+from starlot.operators.dimensions import classify_members, latest_members
 from starlot.operators.silver import refine
 from starlot.plans.adoption import adopt_gold
 from starlot.plans.dimensions import (
@@ -13,11 +13,12 @@ from starlot.plans.dimensions import (
     dim_dealer_merge,
     dim_model_merge,
     dims_initial_load,
+    upsert_dimension,
     upsert_dimensions,
 )
 from starlot.schemas import BOOKING_DATE, BRANCH, DEALER, DIMENSIONS, FACTS, MODEL
 from starlot.sources.dataset import Dataset
-from tests.support import crash_at, frame, plan_of, rows, sale, sql_rows, values
+from tests.support import crash_at, frame, plan_of, rows, sale, shuffled_rows, sql_rows, values
 
 MERGES = {BRANCH: dim_branch_merge, DEALER: dim_dealer_merge, MODEL: dim_model_merge, BOOKING_DATE: dim_date_merge}
 
@@ -67,3 +68,19 @@ def test_a_dimension_reads_only_its_own_columns(spark, typical_dir):
     silver = refine(Dataset(spark, typical_dir).sales())
     assert "struct<dealer_id:string,date_id:string,dealer_name:string>" in plan_of(latest_members(silver, DEALER))
     assert "struct<model_id:string>" in plan_of(latest_members(silver, MODEL))
+
+
+def test_unique_ids_are_classified_alike_without_grouping(spark):
+    stored = frame(spark, [(1, None, "Old"), (2, "same", None), (3, "away", "Old")], DEALER.schema)
+    members = frame(spark, [(None, None), ("same", None), ("", "New")], DEALER.attribute_schema)
+    expected = rows(classify_members(stored, members, DEALER))
+    assert rows(classify_members(stored, members, DEALER, unique_ids=True)) == expected
+
+
+def test_an_upsert_shuffles_the_stored_members_once(spark, warehouse):
+    members = [(f"DLR{number}", "Able Cars") for number in range(1000)]
+    upsert_dimension(warehouse, DEALER, frame(spark, members, DEALER.attribute_schema))
+    with shuffled_rows(spark) as shuffled:
+        upsert_dimension(warehouse, DEALER, frame(spark, members[:1], DEALER.attribute_schema))
+    assert sum(shuffled) < 1.5 * len(members)
+    assert warehouse.dimensions[DEALER].version.number == 1
