@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,18 +46,28 @@ def run_task(warehouse: Warehouse, task: str, incremental: bool = True) -> None:
         _load_facts(warehouse, incremental)
 
 
-def table_sizes(warehouse: Warehouse) -> dict[str, int]:
-    """The rows at Silver's path and under the Gold tables' names, and the facts' revenue, for the tables that exist."""
-    spark, figures = warehouse.spark, {}
-    if warehouse.silver.exists():
-        figures["silver_rows"] = spark.read.parquet(warehouse.silver.folder.uri).agg(row_count())
+def table_versions(warehouse: Warehouse) -> dict[str, int]:
+    """The stored version of Silver and of each Gold table, by name. A table that was never written has 0."""
+    tables = warehouse.silver, *warehouse.dimensions.values(), warehouse.facts
+    return {table.name: table.version.number for table in tables}
+
+
+def table_sizes(warehouse: Warehouse, since: Mapping[str, int] | None = None) -> dict[str, int]:
+    """The rows at Silver's path and under the Gold tables' names, and the facts' revenue, for the tables that exist.
+
+    A version's files never change, so tables that were not written ``since`` earlier ``table_versions`` are left out.
+    """
+    written = {name for name, number in table_versions(warehouse).items() if number > (since or {}).get(name, 0)}
+    figures = []
+    if warehouse.silver.name in written:
+        figures.append(warehouse.spark.read.parquet(warehouse.silver.folder.uri).agg(row_count("silver_rows")))
     for dimension, table in warehouse.dimensions.items():
-        if table.exists():
-            figures[f"{dimension.name}_rows"] = table.read_by_name().agg(row_count())
-    if warehouse.facts.exists():
+        if table.name in written:
+            figures.append(table.read_by_name().agg(row_count(f"{dimension.name}_rows")))
+    if warehouse.facts.name in written:
         facts = warehouse.facts.read_by_name()
-        figures |= {"fact_rows": facts.agg(row_count()), "fact_revenue": facts.agg(sum_or_zero("revenue"))}
-    named = [figure.select(F.lit(name), "*").toDF("name", "value") for name, figure in figures.items()]
+        figures.append(facts.agg(row_count("fact_rows"), sum_or_zero("revenue").alias("fact_revenue")))
+    named = [figure.unpivot([], None, "name", "value") for figure in figures]
     return dict(union_all(named).collect()) if named else {}
 
 
@@ -95,12 +107,13 @@ def star_task_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     warehouse.claim_for(Feed.DELIVERIES)
     history, *later = deliveries(data.sales(), data.increments())
-    log = []
+    log, sizes, measured = [], {}, {}
     for round_no, arrived in enumerate([[history], later], start=1):
         warehouse.bronze.append_all({delivery.batch: delivery.rows for delivery in arrived})
         incremental = warehouse.facts.exists()
         for task in TASKS:
             run_task(Warehouse(spark, warehouse.folder.uri), task, incremental)
-            sizes = table_sizes(warehouse)
+            sizes |= table_sizes(warehouse, since=measured)
+            measured = table_versions(warehouse)
             log.append((round_no, task, *map(sizes.get, _SIZES)))
     return literal_frame(spark, log, TASK_LOG)

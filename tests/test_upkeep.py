@@ -12,7 +12,7 @@ from starlot.plans.control import read_watermark
 from starlot.plans.facts import keyed_facts, merge_keyed_facts
 from starlot.plans.recovery import replay_quarantine
 from starlot.plans.rollback import star_delivery_rollback, withdraw_delivery
-from starlot.plans.tasks import TASKS, run_task
+from starlot.plans.tasks import TASKS, run_task, table_sizes, table_versions
 from starlot.schemas import DEALER
 from starlot.storage.scratch import materialize
 from tests.support import (
@@ -23,6 +23,7 @@ from tests.support import (
     frame,
     rows,
     sale,
+    scanned_rows,
     settings,
     shuffled_rows,
     values,
@@ -68,6 +69,22 @@ def test_tasks_change_their_own_table_and_keep_facts_and_keys_in_step(spark, war
     assert dealers(warehouse)[:1] != first_keys
 
 
+def test_sizes_read_a_table_once_and_only_if_it_was_written(spark, warehouse):
+    # Made up for the test: one sale without dealer, day or revenue, sent three times.
+    warehouse.bronze.append(with_lineage(frame(spark, [sale(dealer_id=None, date_id=None, revenue=None)] * 3)), "first")
+    assert table_sizes(warehouse) == {}
+    sizes, rows_read = {}, []
+    for task in TASKS:
+        before = table_versions(warehouse)
+        run_task(warehouse, task, incremental=False)
+        with scanned_rows(spark) as scanned:
+            sizes |= table_sizes(warehouse, since=before)
+        rows_read.append(sum(scanned))
+    assert rows_read == [3, 1, 1, 1, 1, 3]
+    assert sizes == table_sizes(warehouse)
+    assert list(sizes.values()) == [3, 1, 1, 1, 1, 3, 0]
+
+
 def test_merging_all_sales_again_shuffles_each_side_once(spark, warehouse):
     history = distinct_sales(4000)
     run_star(frame(spark, history), warehouse)
