@@ -48,7 +48,8 @@ def replace_grains(stored: DataFrame, incoming: DataFrame, cleared: DataFrame |
             incoming = _without_unchanged_grains(stored, incoming)
         contested, is_contested = _thinned(stored, incoming), "stored_rows > 0 AND sent_rows > 0"
     else:
-        others = not_matching(matching(stored, incoming, FACT_KEYS, sparse=True), cleared, cleared.columns)
+        # As a rule all incoming grains are cleared too. Spark then finds no keys here, and skips this scan.
+        others = matching(stored, not_matching(incoming, cleared, cleared.columns), FACT_KEYS, sparse=True)
         contested = matching(stored, cleared, cleared.columns, sparse=True).unionByName(others)
         is_contested = "stored_rows > 0"
     copies = _both_sides(contested, incoming).groupBy(*FACT_KEYS, PERIOD, *MEASURES)

@@ -16,7 +16,18 @@ from starlot.operators.silver import refine
 from starlot.plans.dimensions import highest_key, key_maps, upsert_dimensions
 from starlot.plans.facts import keyed_facts, replace_facts, upsert_facts
 from starlot.plans.quarantine import quarantine_batch
-from starlot.schemas import BRANCH, DEALER, DIMENSIONS, FACT_KEYS, GRAIN, LINEAGE, REFINED_SALES, Dimension, schema
+from starlot.schemas import (
+    BRANCH,
+    DEALER,
+    DIMENSIONS,
+    FACT_KEYS,
+    GRAIN,
+    LINEAGE,
+    MEASURES,
+    REFINED_SALES,
+    Dimension,
+    schema,
+)
 from starlot.session import concurrently, for_each
 from starlot.sources.dataset import Dataset
 from starlot.sources.deliveries import Delivery, deliveries, delivery_batch
@@ -25,6 +36,8 @@ from starlot.storage.scratch import materialize
 from starlot.storage.table import BATCH, Table
 from starlot.storage.warehouse import Feed, Warehouse
 
+_SALE_COLUMNS = [*GRAIN, *MEASURES, "delivery_no"]
+
 _latest_delivered = partial(latest_members, recency=delivery_then_day)
 
 
@@ -58,11 +71,13 @@ def load_backlog(warehouse: Warehouse, batches: Sequence[Delivery]) -> None:
         warehouse.facts.amend({}, batch)
 
 
-def withdraw_delivery(warehouse: Warehouse, delivery_no: int) -> None:
+def withdraw_delivery(warehouse: Warehouse, delivery_no: int) -> DataFrame:
     """Make Silver and Gold what the other deliveries give. A delivery that Silver never had changes nothing.
 
     Only its own grains and members are recomputed. Members that it alone brought are removed, last, and their keys are
     not given out again. Its rows are set aside first, so a stopped call can be repeated.
+
+    Returns the ids, measures and ``delivery_no`` of the sales that the other batches have for its grains.
     """
     batch, withdrawn = delivery_batch(delivery_no), withdrawn_sales_table(warehouse)
     if batch in warehouse.silver.version.folders:
@@ -71,13 +86,14 @@ def withdraw_delivery(warehouse: Warehouse, delivery_no: int) -> None:
     if not withdrawn.has_batch(batch):
         if warehouse.facts.has_batch(batch):
             raise ValueError(f"Gold has {batch} but Silver has not; use load_backlog first")
-        return
+        return warehouse.silver.read([]).select(_SALE_COLUMNS)
     gone, remaining, undone = withdrawn.read([batch]), warehouse.silver.read(), f"without-{batch}"
+    rivals = materialize(matching(remaining.select(_SALE_COLUMNS), gone, GRAIN, sparse=True))
 
     if not warehouse.facts.has_batch(undone):
         highest = for_each(warehouse.spark, DIMENSIONS, partial(highest_key, warehouse))
         warehouse.facts.amend({}, highest_keys={dimension.key: key for dimension, key in highest.items()})
-        restored = keep_latest_delivery(materialize(matching(remaining, gone, GRAIN, sparse=True)), GRAIN)
+        restored = keep_latest_delivery(rivals, GRAIN)
         replace_facts(warehouse, restored, materialize(keyed_facts(warehouse, gone).select(*FACT_KEYS, PERIOD)), undone)
 
     def restore_members(dimension: Dimension) -> None:
@@ -89,13 +105,12 @@ def withdraw_delivery(warehouse: Warehouse, delivery_no: int) -> None:
             table.overwrite(relabel(stored, members, dimension), undone)
 
     for_each(warehouse.spark, DIMENSIONS, restore_members)
+    return rivals
 
 
-def _restored_grains(warehouse: Warehouse, delivery_no: int) -> DataFrame:
+def _restored_grains(warehouse: Warehouse, rivals: DataFrame, delivery_no: int) -> DataFrame:
     """The keys of the grains that a withdrawn delivery had and that only earlier batches still have."""
-    gone = withdrawn_sales_table(warehouse).read([delivery_batch(delivery_no)])
-    remaining = matching(warehouse.silver.read().select(*GRAIN, "delivery_no"), gone, GRAIN, sparse=True)
-    grains = remaining.groupBy(GRAIN).agg((F.max(delivery_rank()) < delivery_no).alias("restored")).where("restored")
+    grains = rivals.groupBy(GRAIN).agg((F.max(delivery_rank()) < delivery_no).alias("restored")).where("restored")
     return materialize(with_keys(materialize(grains), key_maps(warehouse)).select(*FACT_KEYS, "restored"))
 
 
@@ -108,9 +123,9 @@ def star_delivery_rollback(
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_dir)
     load_backlog(warehouse, deliveries(data.sales(), data.increments()))
-    withdraw_delivery(warehouse, delivery_no)
+    restored = _restored_grains(warehouse, withdraw_delivery(warehouse, delivery_no), delivery_no)
 
-    marked = lookup(warehouse.facts.read_by_name(), _restored_grains(warehouse, delivery_no), FACT_KEYS, sparse=True)
+    marked = lookup(warehouse.facts.read_by_name(), restored, FACT_KEYS, sparse=True)
     dimensions = {dimension: table.read_by_name() for dimension, table in warehouse.dimensions.items()}
     facts = with_members(marked, dimensions).fillna({"restored": False})
     members = [*BRANCH.attributes, *DEALER.attributes, "date_id", "model_id"]

@@ -9,11 +9,12 @@ from starlot.operators.frames import with_lineage
 from starlot.operators.merges import replace_grains
 from starlot.operators.silver import refine
 from starlot.plans.control import read_watermark
-from starlot.plans.facts import keyed_facts, merge_keyed_facts
+from starlot.plans.facts import keyed_facts, merge_keyed_facts, replace_facts
 from starlot.plans.recovery import replay_quarantine
 from starlot.plans.rollback import star_delivery_rollback, withdraw_delivery
 from starlot.plans.tasks import TASKS, run_task, table_sizes, table_versions
-from starlot.schemas import DEALER
+from starlot.schemas import DEALER, FACT_KEYS
+from starlot.storage.periods import PERIOD
 from starlot.storage.scratch import materialize
 from tests.support import (
     NO_BROADCAST,
@@ -131,6 +132,27 @@ def test_a_withdrawal_does_not_shuffle_the_sales_of_other_grains(spark, tmp_path
     assert values(warehouse.facts.read(), "revenue") == list(range(4001))
 
 
+def test_a_withdrawal_searches_silver_and_the_facts_once_for_its_grains(spark, tmp_path, output_dir):
+    # Made up for the test: the overwritten sale has no dealer and comes twice.
+    history = [*distinct_sales(4000), *[sale(dealer_id=None, revenue=-1)] * 2]
+    faulty = [sale(dealer_id=None, revenue=-2, delivery_no=1)]
+    data_dir = write_dataset(tmp_path / "source", car_sales=history, car_sales_increments=faulty)
+    assert star_delivery_rollback(spark, data_dir, output_dir, delivery_no=9).where("restored").isEmpty()
+    with scanned_rows(spark) as scanned:
+        result = star_delivery_rollback(spark, data_dir, output_dir, delivery_no=1)
+    # Two searches, one copy of the period and a pass for each dimension.
+    assert sum(scanned) < 7.5 * len(history)
+    assert rows(result.where("restored"), "dealer_id", "revenue") == [(None, -1)] * 2
+
+
+def test_sales_replace_their_grains_even_if_only_others_are_cleared(spark, warehouse):
+    resent, cancelled = sale(dealer_id=None, revenue=1), sale(branch_id=None, revenue=2)
+    run_star(frame(spark, [resent, resent, cancelled, sale(revenue=3)]), warehouse)
+    cleared = keyed_facts(warehouse, refine(frame(spark, [cancelled]))).select(*FACT_KEYS, PERIOD)
+    replace_facts(warehouse, refine(frame(spark, [resent | {"revenue": 4}])), cleared)
+    assert values(warehouse.facts.read(), "revenue") == [3, 4]
+
+
 def test_a_replay_recovers_each_sale_once_through_stops_and_later_loads(spark, warehouse):
     undated = [sale(revenue=2, date_id=None, dealer_name="Zed")] * 2 + [sale(revenue=3, date_id="?", dealer_id="DLR2")]
     source = frame(spark, [sale(revenue=1), *undated, sale(revenue=4, date_id=None, sale_day=9)])
